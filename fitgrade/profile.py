@@ -1,0 +1,169 @@
+"""What a dataset's columns mean and how its values are read.
+
+Every operator takes its column roles, spellings and vocabulary from a :class:`Profile`. ``VEHICLES``
+describes the vehicle listings; ``dataclasses.replace`` adapts it to another wide table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
+
+ABSENT, OPTIONAL, STANDARD = LEVELS = (0, 1, 2)
+LEVEL_NAMES = {ABSENT: "absent", OPTIONAL: "optional", STANDARD: "standard"}
+
+# How sure the classifier is of a label; the lowest grade marks a guess.
+CONFIDENCES = ("high", "medium", "low")
+GUESS = "low"
+
+# Where a level comes from.
+BY_RULE, BY_LABEL, UNRESOLVED = SOURCES = ("rule", "llm", "unresolved")
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Column roles and vocabulary of one dataset.
+
+    Attributes:
+        descriptive_columns: Name and Spark type of the known columns that are not equipment.
+        core_features: Equipment columns whose texts state a level. Only these are scored.
+        other_features: Equipment columns that are stored but never scored.
+        missing_tokens: CSV field values that stand for a missing value.
+        placeholders: Per column, the number that means "not recorded".
+        code_fixes: Per column of upper-case codes, the correction of each known typo.
+        spellings: Per column of labels, the preferred spelling of each lower-cased variant.
+        counts_in_text: Per free-text column, the new column that receives its first number.
+        rule_levels: The level of each keyword that needs no classifier.
+        year, segment, outcome, make, model: The columns that the analyses group and compare by.
+        segments: The values of ``segment`` that have enough rows to analyse.
+        bin_years: Width of an era in years.
+        protocol_year: First year of the present rating protocol.
+        dashboard_columns: Descriptive columns of the dashboard extract.
+        messy_features: Features whose variety of texts the analysis report tracks.
+    """
+
+    descriptive_columns: Mapping[str, str]
+    core_features: tuple[str, ...]
+    other_features: tuple[str, ...]
+    missing_tokens: tuple[str, ...]
+    placeholders: Mapping[str, float]
+    code_fixes: Mapping[str, Mapping[str, str]]
+    spellings: Mapping[str, Mapping[str, str]]
+    counts_in_text: Mapping[str, str]
+    rule_levels: Mapping[str, int]
+    year: str
+    segment: str
+    outcome: str
+    make: str
+    model: str
+    segments: tuple[str, ...]
+    bin_years: int
+    protocol_year: int
+    dashboard_columns: tuple[str, ...]
+    messy_features: tuple[str, ...]
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """Every equipment column."""
+        return self.core_features + self.other_features
+
+    @property
+    def column_types(self) -> dict[str, str]:
+        """The Spark type of every known column of a delivery."""
+        return {**self.descriptive_columns, **dict.fromkeys(self.features, "string")}
+
+    @property
+    def repaired_columns(self) -> tuple[str, ...]:
+        """The columns that cleaning reads, which every delivery must have."""
+        return (*self.placeholders, *self.code_fixes, *self.spellings, *self.counts_in_text)
+
+    def with_agency(self, agency: str) -> Profile:
+        """This profile for files in which the rating agency's columns start with its own short name."""
+
+        def renamed(features: tuple[str, ...]) -> tuple[str, ...]:
+            return tuple(name.replace("agency_", f"{agency.lower()}_", 1) for name in features)
+
+        return replace(
+            self, core_features=renamed(self.core_features), other_features=renamed(self.other_features)
+        )
+
+
+# Equipment that is absent, optional or standard.
+_CORE_FEATURES = """
+    abs adaptive_cruise_control adl agency_esc anti_theft_device ars auto_crash_notification
+    backup_camera beti blind_spot_detection crash_imminent_brake day_run_lights dynamic_brake_support
+    frnt_belt_indicator frnt_collision_warning head_sab knee_bolsters lane_departure_warning
+    load_limiters pelvis_sab rear_belt_indicator seat_belt_pretensioner torso_sab upper_belt_anchorage
+"""
+
+# Places, kinds and test verdicts, which do not fit that scale.
+_OTHER_FEATURES = """
+    agency_backup_camera agency_cib_evaluation agency_crash_imminent_brake agency_dbs_evaluation
+    agency_dynamic_brake_support agency_fcw_evaluation agency_frnt_collision_warning
+    agency_lane_departure_warning agency_ldw_evaluation anti_theft_device_type ars_loc
+    crash_data_recorder dynamic_head_restraint_ind frnt_belt_loc head_restraint_ind
+    head_sab_deploy_in_rollover head_sab_loc head_sab_meet_requirements head_sab_mount_loc head_sab_type
+    knee_bolsters_loc latch_rear_position load_limiters_loc pelvis_sab_loc pelvis_sab_mount_loc
+    pelvis_sab_type seat_belt_pretensioner_loc torso_sab_loc torso_sab_mount_loc torso_sab_type
+    upper_belt_anchorage_loc
+"""
+
+# What spreadsheets and statistics packages write for a missing value. Case matters.
+_MISSING_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+)
+
+# Keywords with one clear meaning. A bare "a" is left to the classifier: it may mean "all" or "available".
+_KEYWORDS = {
+    STANDARD: ("standard", "std", "std.", "s"),
+    OPTIONAL: ("optional", "opt", "o", "avl", "available", "avail"),
+    ABSENT: ("not available", "none", "n", "no"),
+}
+
+VEHICLES = Profile(
+    descriptive_columns={
+        "make": "string",
+        "model": "string",
+        "model_yr": "bigint",
+        "body_style": "string",
+        "vehicle_type": "string",
+        "vehicle_class": "string",
+        "drive_train": "string",
+        "body_frame": "string",
+        "num_of_seating": "string",
+        "curb_weight": "double",
+        "gross_weight": "double",
+        "overall_stars": "double",
+        "notes": "string",
+    },
+    core_features=tuple(_CORE_FEATURES.split()),
+    other_features=tuple(_OTHER_FEATURES.split()),
+    missing_tokens=_MISSING_TOKENS,
+    placeholders={"curb_weight": 0},
+    # Known typos and variant spellings, each with the form that is stored.
+    code_fixes={"drive_train": {"ADW": "AWD", "4X4": "4WD", "4X2": "2WD"}},
+    spellings={
+        "body_frame": {
+            "uni-body": "Uni-Body",
+            "uni body": "Uni-Body",
+            "body-on-frame": "Body-on-Frame",
+            "body on frame": "Body-on-Frame",
+            "frame-based": "Body-on-Frame",
+        }
+    },
+    counts_in_text={"num_of_seating": "num_of_seating_min"},
+    rule_levels={keyword: level for level, keywords in _KEYWORDS.items() for keyword in keywords},
+    year="model_yr",
+    segment="vehicle_type",
+    outcome="overall_stars",
+    make="make",
+    model="model",
+    segments=("PC", "MPV", "TRUCK"),
+    bin_years=5,
+    protocol_year=2011,
+    dashboard_columns=(
+        "make", "model", "model_yr", "vehicle_type", "vehicle_class", "drive_train", "overall_stars",
+    ),
+    messy_features=("abs", "seat_belt_pretensioner", "day_run_lights"),
+)
