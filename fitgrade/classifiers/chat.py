@@ -7,6 +7,8 @@ import os
 import urllib.request
 from dataclasses import dataclass
 
+from pyspark.sql import SparkSession
+
 from fitgrade.classifiers.protocol import INSTRUCTIONS, REPLY_SCHEMA
 
 
@@ -28,6 +30,16 @@ class ChatClassifier:
     max_tokens: int = 4096
     timeout_seconds: float = 120.0
 
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> ChatClassifier:
+        """The classifier named by ``spark.fitgrade.classifier.url``, ``.model`` and ``.keyVariable``."""
+        url, model, key_variable = (
+            spark.conf.get(f"spark.fitgrade.classifier.{name}", None) for name in ("url", "model", "keyVariable")
+        )
+        if not (url and model):
+            raise ValueError("Set spark.fitgrade.classifier.url and spark.fitgrade.classifier.model to use a model.")
+        return cls(url, model, key_variable)
+
     def __call__(self, request: str) -> str:
         payload = {
             "model": self.model,

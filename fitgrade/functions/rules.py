@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitgrade.functions.text import fold, look_up, strip
+from fitgrade.functions.text import WHITE_SPACE_CLASS, fold, look_up, strip
 
-# A remark in brackets at the very end, such as "(57%)". The two brackets need not be of one kind.
-_QUALIFIER = r"[(\[][^()\[\]]*+[)\]]\z"
+# A remark in brackets, such as "(57%)". The two brackets need not be of one kind.
+_QUALIFIER = r"[(\[][^()\[\]]*+[)\]]"
 
 
 def rule_token(text: Column) -> Column:
     """What the rules see of a text: stripped, lower-cased and without one final qualifier."""
-    return strip(F.regexp_replace(fold(text), _QUALIFIER, ""))
+    return strip(F.regexp_replace(fold(text), rf"{_QUALIFIER}\z", ""))
 
 
 def rule_level(text: Column, levels: Mapping[str, int]) -> Column:
-    """The level of the text's whole token, or null if ``levels``, which is keyed by token, has none.
+    """The level that ``levels`` gives the text's :func:`rule_token`, or null.
 
-    Most cells are a bare keyword. The first lookup settles those without trimming or a regular expression.
+    This runs on every equipment row, so it avoids building the token. Most cells are a bare keyword, which
+    one lookup settles. The rest meet a single anchored pattern, which gives up at the first wrong letter.
     """
-    return F.coalesce(look_up(F.lower(text), levels), look_up(rule_token(text), levels))
+    for token in levels:
+        if not token or token != token.strip().lower() or re.search(rf"{_QUALIFIER}$", token):
+            raise ValueError(f"A keyword is lower-case text without padding or a qualifier, not {token!r}.")
+    lowered, padding = F.lower(text), f"{WHITE_SPACE_CLASS}*+"
+    keywords = "|".join(map(re.escape, levels))
+    keyword = F.regexp_extract(lowered, rf"\A{padding}({keywords}){padding}(?:{_QUALIFIER}{padding})?\z", 1)
+    return F.coalesce(look_up(lowered, levels), look_up(keyword, levels))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 # Unicode white space and the separators U+001C to U+001F. Spark's own trim knows only the plain space.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+WHITE_SPACE_CLASS = r"[\s\x1c-\x1f\x85\p{Z}]"
 
 
 def quoted(name: str) -> str:

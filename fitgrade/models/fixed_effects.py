@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.cohorts import year_bin
 from fitgrade.functions.stats import correlation_from_sums, total, varies
-from fitgrade.models.linear import NOISE
-from fitgrade.models.moments import moments_of
+from fitgrade.models.moments import NOISE, moments_of
 from fitgrade.profile import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
@@ -65,7 +64,8 @@ def within_line_and_year(design: DataFrame, profile: Profile = VEHICLES) -> Data
     in_year = [F.count_if(F.col("year") == year) for year in years]
     totals = [summed / F.sqrt(F.count("*")) for summed in (*in_year, F.sum("x"), F.sum("y"))]
     names = [f"total_{place}" for place in range(len(totals))]
-    lines = moments_of(rows.groupBy("make", "model").agg(*totals).toDF("make", "model", *names), names)
+    per_line = rows.groupBy("make", "model").agg(*totals).toDF("make", "model", *names)
+    lines = moments_of(per_line, names, origin=[0.0] * len(names))
 
     n = int(np.trace(products[:-2, :-2]))
     (sxx, sxy), (_, syy) = _without_years(products - lines.products, NOISE * n)

@@ -16,14 +16,11 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.text import quoted
 from fitgrade.models.design import design_rows, segment_indicators
-from fitgrade.models.moments import Moments, moments_of
+from fitgrade.models.moments import NOISE, Moments, moments_of
 from fitgrade.profile import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 
-# Variation this far below the size of the values is floating-point error.
-NOISE = 1e-11
-
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -41,9 +38,8 @@ class LinearModel:
 def solve(moments: Moments, predictors: Sequence[str]) -> LinearModel:
     """The least-squares fit of the moments' last column on the others with the smallest coefficients."""
     means, scatter = moments.mean[:-1], moments.scatter[:-1, :-1]
-    spread = np.sqrt(np.diag(scatter).clip(min=0))
-    varying = spread > NOISE * np.abs(means) * np.sqrt(moments.n)
-    scale = spread[varying]
+    varying = np.diag(scatter) > NOISE * np.diag(moments.products)[:-1]
+    scale = np.sqrt(np.diag(scatter)[varying])
 
     # Collinearity is judged on correlations, so that a predictor's unit does not matter.
     strengths, directions = np.linalg.eigh(scatter[np.ix_(varying, varying)] / np.outer(scale, scale))

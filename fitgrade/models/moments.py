@@ -16,50 +16,68 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.text import quoted
 
+# A sum of squares that cancels to this share of its size is floating-point error.
+NOISE = 1e-11
+
 
 @dataclass(frozen=True)
 class Moments:
-    """The number of rows, each column's mean, and the centred sum of products of every two columns."""
+    """The sums of products of a leading column of ones and of each value's distance from an ``origin``."""
 
-    n: int
-    mean: np.ndarray
-    scatter: np.ndarray
+    origin: np.ndarray
+    sums: np.ndarray
 
     def __add__(self, other: Moments) -> Moments:
-        n, gap = self.n + other.n, other.mean - self.mean
-        between = np.outer(gap, gap) * (self.n * other.n / n)
-        return Moments(n, self.mean + gap * (other.n / n), self.scatter + other.scatter + between)
+        """The moments of two groups together, which must share their origin."""
+        return Moments(self.origin, self.sums + other.sums)
+
+    @property
+    def n(self) -> int:
+        return int(self.sums[0, 0])
+
+    @property
+    def mean(self) -> np.ndarray:
+        return self.origin + self.sums[0, 1:] / self.n
 
     @property
     def products(self) -> np.ndarray:
-        """The plain, uncentred sums of products."""
-        return self.scatter + self.n * np.outer(self.mean, self.mean)
+        """The sums of products about the origin."""
+        return self.sums[1:, 1:]
+
+    @property
+    def scatter(self) -> np.ndarray:
+        """The sums of products about the means."""
+        return self.products - np.outer(self.sums[0, 1:], self.sums[0, 1:]) / self.n
 
 
-def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
+def moments_by(
+    rows: DataFrame, columns: Sequence[str], group: Column, origin: Sequence[float] | None = None
+) -> dict[int, Moments]:
     """The moments of some never-null columns for each of a few groups, such as folds or years.
 
-    Each row is repeated once per column, which keeps the number of aggregates linear in the columns.
+    The origin defaults to one of the rows, which keeps large values such as years from drowning their own
+    variation. Each row is repeated once per column, so the number of aggregates is linear in the columns.
     """
     values = [F.col(quoted(name)).cast("double") for name in columns]
-    value = F.col("_value")
+    origin = origin or rows.select(values).first()
+    if origin is None:
+        return {}
+    names = [f"_{place}" for place in range(len(columns) + 1)]
+    distances = [value - centre for value, centre in zip(values, origin, strict=True)]
     lines = (
-        rows.select("*", F.posexplode(F.array(*values)).alias("_place", "_value"))
-        .groupBy(group, "_place")
-        .agg(F.count("*"), F.avg(value), F.array(*(F.covar_pop(value, other) for other in values)))
+        rows.select(group, F.lit(1.0), *distances)
+        .toDF("group", *names)
+        .select("*", F.posexplode(F.array(*names)))
+        .where("col != 0")
+        .groupBy("group", "pos")
+        .agg(*(F.expr(f"sum(col * {name})") for name in names))
     )
-    groups = defaultdict(list)
-    for key, *line in lines.collect():
-        groups[key].append(line)
-    return {key: _assemble(lines) for key, lines in sorted(groups.items())}
+    sums = defaultdict(lambda: np.zeros((len(names), len(names))))
+    for key, place, *line in lines.collect():
+        sums[key][place] = line
+    return {key: Moments(np.array(origin), sums[key]) for key in sorted(sums)}
 
 
-def moments_of(rows: DataFrame, columns: Sequence[str]) -> Moments | None:
+def moments_of(rows: DataFrame, columns: Sequence[str], origin: Sequence[float] | None = None) -> Moments | None:
     """The moments of some never-null columns over all rows; None without rows."""
-    return moments_by(rows, columns, F.lit(True)).get(True)
-
-
-def _assemble(lines: list[list]) -> Moments:
-    _, counts, means, covariances = zip(*sorted(lines), strict=True)
-    covariance = np.array(covariances)
-    return Moments(counts[0], np.array(means), (covariance + covariance.T) * (counts[0] / 2))
+    return moments_by(rows, columns, F.lit(0), origin).get(0)

@@ -57,7 +57,7 @@ def copies_after_repair(rows: DataFrame, position: str, profile: Profile = VEHIC
         .agg(F.min(position).alias(f"first_{position}"), F.count("*").alias("group_size"))
         .where("group_size > 1")
     )
-    return lookup_join(digests, groups, ["digest"], "inner").drop("digest")
+    return lookup_join(digests, materialize(groups, "groups"), ["digest"], "inner").drop("digest")
 
 
 def text_column_profile(rows: DataFrame) -> DataFrame:

@@ -7,10 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitgrade.session import shuffle_partitions
+
 # Only this many keys are ever spread out, which bounds the list of them that is broadcast.
 # Any other key holds fewer than one in this many rows.
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to tasks, so each task needs quite a few for the load to even out.
+_SALTS_PER_TASK = 16
+
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -33,11 +38,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffled ``left`` or ``inner`` join that spreads each hot key of ``rows`` over many tasks.
 
-    A key gets a few salts for every task's worth of rows that it holds, and only the lookup rows of such
+    A key gets salts in proportion to its share of the rows, so only the lookup rows of the most common
     keys are repeated. A row's salt is a hash of the row, so a retried task sends it the same way again.
     """
     keys = list(keys)
-    n_slots = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slots = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
     counts = rows.dropna(subset=keys).groupBy(keys).agg(F.count("*").alias("_n"))
     share = F.col("_n") / counts.agg(F.sum("_n")).scalar()
     hot = F.broadcast(

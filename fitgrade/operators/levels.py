@@ -44,22 +44,21 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
     label's where one was used. With a small cache no row is shuffled. With a large one, only the few
     rows that the rules miss are.
     """
-    core = with_rule_level(of_features(rows, profile.core_features), profile)
-    cached = labels.select(*PAIR, F.col("level").alias("label_level"), "confidence")
     by_rule = F.col("rule_level").isNotNull()
+    # A null key spares the rows that the rules have read from being looked up at all.
+    core = with_rule_level(of_features(rows, profile.core_features), profile).withColumn(
+        "unread", F.when(~by_rule, F.col("raw_value"))
+    )
+    cached = labels.selectExpr("feature", "raw_value AS unread", "level AS label_level", "confidence")
+    key = ["feature", "unread"]
     if fits_broadcast(cached):
-        matched = lookup_join(core, cached, PAIR)
+        matched = lookup_join(core, cached, key)
     else:
-        missed = lookup_join(core.where(~by_rule), cached, PAIR)
+        missed = lookup_join(core.where(~by_rule), cached, key)
         matched = missed.unionByName(core.where(by_rule), allowMissingColumns=True)
     source = F.when(by_rule, BY_RULE).when(F.col("label_level").isNotNull(), BY_LABEL).otherwise(UNRESOLVED)
-    return matched.withColumns(
-        {
-            "level": F.coalesce("rule_level", "label_level"),
-            "source": source,
-            "confidence": F.when(~by_rule, F.col("confidence")),
-        }
-    ).drop("rule_level", "label_level")
+    level = F.coalesce("rule_level", "label_level")
+    return matched.select(*rows.columns, level.alias("level"), source.alias("source"), "confidence")
 
 
 def equipment_levels(equipment: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> DataFrame:

@@ -29,7 +29,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     place plus the sizes of the ranges before it, so only one count per range is collected. Every reader of
     the result sees the same numbers, and none repeats the work that led to the rows.
     """
-    placed = materialize(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()), name)
+    in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = materialize(in_ranges.withColumn("_place", F.monotonically_increasing_id()), name)
     range_no = F.shiftright("_place", _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitgrade.functions.rules import rule_token
+from fitgrade.functions.rules import rule_level
 from fitgrade.profile import BY_RULE, GUESS
 
 
@@ -42,17 +42,13 @@ def label_effect(variants: DataFrame) -> DataFrame:
 
 def scores_under_rule(graded: DataFrame, token: str, level: int) -> DataFrame:
     """The vehicles that a proposed rule would touch, with their scores before and after it."""
-    text = F.col("raw_value")
-    # A token is part of its lower-cased text; that cheap test spares many rows the full one.
-    matches = F.lower(text).contains(token) & (rule_token(text) == token)
-    matched = F.col("matched")
     return (
-        graded.withColumn("matched", matches)
+        graded.withColumn("proposed", rule_level(F.col("raw_value"), {token: level}))
         .groupBy("vehicle_id")
         .agg(
-            F.count_if(matched).alias("n_matched"),
+            F.count("proposed").alias("n_matched"),
             F.avg("level").alias("score_before"),
-            F.avg(F.when(matched, level).otherwise(F.col("level"))).alias("score_after"),
+            F.avg(F.coalesce("proposed", "level")).alias("score_after"),
         )
         .where("n_matched > 0")
     )

@@ -9,6 +9,7 @@ from fitgrade.functions.text import fold
 from fitgrade.operators.components import connected_components
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.numbering import number_rows
+from fitgrade.session import shuffle_partitions
 from fitgrade.sources.scratch import materialize
 
 # Long texts are hashed in pieces of this many code points.
@@ -28,7 +29,8 @@ def spelling_families(pairs: DataFrame, min_length: int = 4) -> DataFrame:
     sizes = members.groupBy("root").agg((F.count("*") + 1).alias("family_size"))
     names = texts.select(F.col("node").alias("root"), F.col("text").alias("family_value"))
     families = materialize(sizes.join(names, "root"), "families")
-    return texts.join(lookup_join(members, families, ["root"]), "node", "left").select(
+    related = lookup_join(members, families, ["root"]).unionByName(families.withColumn("node", F.col("root")))
+    return texts.join(related, "node", "left").select(
         F.col("text").alias("folded_value"),
         "n_rows",
         F.coalesce("family_value", "text").alias("family_value"),
@@ -50,7 +52,9 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     # A wildcard takes up one code point of the text or none, and each piece yields as many of the pattern.
     taken = _PIECE - 1 + width
     pieces = (
-        texts.select("node", text, F.explode(F.array(F.lit(0), F.lit(1))).alias("width"))
+        # Each text turns into many patterns, so even a small table of texts deserves every task.
+        texts.repartition(shuffle_partitions(texts.sparkSession), "node")
+        .select("node", text, F.explode(F.array(F.lit(0), F.lit(1))).alias("width"))
         .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width, F.lit(_PIECE))))
         .select(
             "node",

@@ -94,6 +94,13 @@ def append_rows(
     return append_numbered(store, kept, delivery_id, profile)
 
 
+def append_csv(store: Store, source: str | DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
+    """Like :func:`append_rows` for a CSV delivery. Its unreadable records join those already set aside."""
+    delivery = read_delivery(store.spark, source, profile)
+    set_aside(store, delivery.rejected, delivery_id)
+    return append_rows(store, delivery.accepted, "record_no", delivery_id, profile)
+
+
 def append_numbered(store: Store, kept: DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
     """Repair and add rows whose ``vehicle_id`` counts from 0, moving their ids above all stored ones.
 

@@ -48,7 +48,7 @@ def refresh(
         ran.append(stage)
 
     once("load", partial(load_csv, store, source, profile))
-    once("score", partial(build_scores, store, profile=profile))
+    once("score", partial(build_scores, store, profile))
     concurrently(
         store.spark,
         lambda: once("export", partial(write_dashboard, store, output or store.path("exports"), profile=profile)),

@@ -35,12 +35,11 @@ class RescoreReport:
     cells: DataFrame = field(repr=False)
 
 
-def build_scores(store: Store, labels: DataFrame | None = None, profile: Profile = VEHICLES) -> ScoreReport:
-    """Replace the level and score tables, using the given labels or else the store's own cache, if any."""
-    labels = store.read_or_empty(LABEL_CACHE) if labels is None else labels
+def build_scores(store: Store, profile: Profile = VEHICLES) -> ScoreReport:
+    """Replace the level and score tables, using the rules and whatever labels the store has cached."""
     sources = Observation()
     counts = [F.count_if(F.col("source") == source).alias(source) for source in SOURCES]
-    graded = equipment_levels(store.read(EQUIPMENT), labels, profile)
+    graded = equipment_levels(store.read(EQUIPMENT), store.read_or_empty(LABEL_CACHE), profile)
     levels = store.replace(LEVEL_TABLE, graded.observe(sources, *counts))
     scores = store.replace(SCORE_TABLE, vehicle_scores(levels.rows))
     report = ScoreReport({source: sources.get[source] for source in SOURCES}, scores.n_rows)

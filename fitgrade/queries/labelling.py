@@ -1,6 +1,6 @@
 """Queries on the labelling work: requests, replies and the label cache.
 
-Those that ask a classifier use the offline one unless they are given another.
+Those that take a classifier use the offline one by default.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitgrade.classifiers.chat import ChatClassifier
 from fitgrade.classifiers.offline import guess_by_initial
 from fitgrade.classifiers.protocol import Classifier, prompt_line
 from fitgrade.classifiers.requests import pack
@@ -47,6 +48,11 @@ def classify_residual_values(spark: SparkSession, data_dir: str, classifier: Cla
     return store.read(LABEL_CACHE).select(*LABEL, report.asked.added.alias("is_new"))
 
 
+def classify_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that a real model gives the pending texts. The session's settings name its endpoint."""
+    return classify_residual_values(spark, data_dir, ChatClassifier.from_session(spark)).where("is_new").select(LABEL)
+
+
 def classify_chosen_features(
     spark: SparkSession,
     data_dir: str,

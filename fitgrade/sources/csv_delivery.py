@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from fitgrade.functions.numbers import to_number
 from fitgrade.functions.text import is_filled
 from fitgrade.profile import VEHICLES, Profile
-from fitgrade.sources.csv_records import OPEN_FIELD, read_records
+from fitgrade.sources.csv_records import OPEN_FIELD, QUOTING, read_records
 from fitgrade.sources.tables import small_frame
 
 # The reason given to the header of a file that is laid out differently from the rest.
 OTHER_HEADER = "other_header"
 
+# Columns that loading adds.
+_OWN_COLUMNS = ("record_no", "vehicle_id", "n_copies", "fingerprint")
+
 _FIELD = rf'(?:{OPEN_FIELD}"|[^",\n]*+)'
 
 
@@ -55,22 +59,28 @@ def header_columns(records: DataFrame, profile: Profile = VEHICLES) -> list[str]
         if records.where(is_filled(F.col("record"))).isEmpty():
             return list(profile.column_types)
         raise DeliveryError(f"No header names the columns {', '.join(profile.repaired_columns)}.")
-    columns = [name.strip(" ").lower() for name in next(csv.reader([header.record]))]
-    if len(set(columns)) < len(columns):
-        raise DeliveryError(f"The header names a column twice: {header.record}")
+    names = enumerate(next(csv.reader([header.record])), start=1)
+    columns = [name.strip(" ").lower() or f"column_{place}" for place, name in names]
+    clashes = sorted(name for name, uses in Counter([*columns, *_OWN_COLUMNS]).items() if uses > 1)
+    if clashes:
+        raise DeliveryError(f"The header repeats, or loading needs for itself, the names {', '.join(clashes)}.")
     return columns
 
 
 def _split(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The data records with a ``reason`` if they are misshapen, and their texts in the struct ``fields``."""
     record = F.col("record")
-    is_header = record.rlike(r"(?iu)\A" + "".join(map(_field_naming, columns)) + r"\z")
+    named = (
+        _field_naming(name, "") if name == f"column_{place}" else _field_naming(name)
+        for place, name in enumerate(columns, start=1)
+    )
+    is_header = record.rlike(rf"(?iu)\A{''.join(named)}\z")
     reason = (
         F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z"), F.lit(None))
         .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "too_many_fields")
         .otherwise("broken_quoting")
     )
-    fields = F.from_csv(record, ", ".join(f"_{place} string" for place in range(len(columns))), {"escape": '"'})
+    fields = F.from_csv(record, ", ".join(f"_{place} string" for place in range(len(columns))), QUOTING)
     # A generator keeps the optimizer from copying the parse into every filter and projection that follows.
     once = F.inline(F.array(F.struct(reason.alias("reason"), fields.alias("fields"))))
     return records.where(is_filled(record) & ~is_header).select("*", once)

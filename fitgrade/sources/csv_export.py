@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fitgrade.sources import files
+from fitgrade.sources.csv_records import QUOTING
 
-# By default Spark escapes quotes with a backslash and trims values as it writes them.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {**QUOTING, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str], single_file: bool = False) -> None:

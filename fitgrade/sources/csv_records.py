@@ -15,6 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from fitgrade.sources.scratch import materialize
 
+# Quoting by RFC 4180. Left alone, Spark escapes with a backslash and swallows a NUL that precedes a quote.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
+
 # A quoted field up to, but without, its closing quote.
 OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 
@@ -45,11 +48,12 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     Records are numbered from 0 by file name and place in the file, and lose their final line break.
     """
     traced = materialize(_trace_blocks(lines), "lines")
+    blocks = materialize(_settle_blocks(traced), "blocks")
 
     def actual(figure: str) -> Column:
         return F.when(F.col("starts_inside"), F.col(f"{figure}_inside")).otherwise(F.col(f"{figure}_outside"))
 
-    placed = traced.join(_settle_blocks(traced), _BLOCK).select(
+    placed = traced.join(blocks, _BLOCK).select(
         (F.col("first_record") + actual("ends_before")).alias("record_no"),
         (actual("open_before") | actual("open_after")).alias("is_piece"),
         *_BLOCK,

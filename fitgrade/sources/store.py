@@ -3,9 +3,9 @@
 Overwriting a Parquet folder empties it first, and an append cannot be repeated safely. So each write goes
 to a new numbered subfolder, which counts only once Spark has put its ``_SUCCESS`` marker there::
 
-    equipment/000001-replace             the whole table
-    equipment/000002-append-march        more rows; the tag shows that this load is done
-    equipment/000003-upsert              changed and deleted rows, by key
+    equipment/000001-replace                  the whole table
+    equipment/000002-append_5c1e07aa-march    more rows: a checksum of their schema, and the load's tag
+    equipment/000003-upsert                   changed and deleted rows, by key
 
 A write therefore costs as much as the rows it touches, not as much as the table. Nothing is ever deleted:
 :meth:`Store.superseded` lists the folders that a retention policy may drop. One job writes a table at a time.
@@ -14,18 +14,20 @@ A write therefore costs as much as the rows it touches, not as much as the table
 from __future__ import annotations
 
 import re
+import zlib
 from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fitgrade.functions.text import quoted
 from fitgrade.sources import files
 from fitgrade.sources.scratch import scratch_path
 from fitgrade.sources.tables import KEYS, SCHEMAS, read_parquet, small_frame, table_path
 
 _TAG = r"[\w.-]+"
-_PART_NAME = re.compile(rf"(\d+)-(replace|link|append|upsert|compact)(?:-({_TAG}))?")
+_PART_NAME = re.compile(rf"(\d+)-(replace|link|append_[0-9a-f]+|upsert|compact)(?:-({_TAG}))?")
 
 
 class Written(NamedTuple):
@@ -46,6 +48,14 @@ def _since_last(parts: list[_Part], *kinds: str) -> list[_Part]:
     return parts[max((place for place, part in enumerate(parts) if part.kind in kinds), default=0) :]
 
 
+def _union(one: DataFrame, other: DataFrame) -> DataFrame:
+    """All rows and columns of two frames. A column that is text on one side only becomes text."""
+    shared = set(one.columns) & set(other.columns)
+    to_text = {name for name, kind in set(one.dtypes) ^ set(other.dtypes) if kind == "string" and name in shared}
+    casts = {name: F.col(quoted(name)).cast("string") for name in to_text}
+    return one.withColumns(casts).unionByName(other.withColumns(casts), allowMissingColumns=True)
+
+
 class Store:
     """Named tables under one root folder.
 
@@ -68,8 +78,10 @@ class Store:
         A copy shares the original's files, which must stay in place. Later writes change only the copy.
         """
         for table in tables:
-            part = self._new_part(table, "link")
             original = files.absolute(self.spark, table_path(folder, table))
+            if not files.exists(self.spark, original):
+                raise FileNotFoundError(original)
+            part = self._new_part(table, "link")
             files.write_note(self.spark, files.join(part.path, "_TARGET"), original)
             files.write_note(self.spark, files.join(part.path, "_SUCCESS"))
         return self
@@ -93,7 +105,7 @@ class Store:
                 rows = self._with_upserts(rows, table, paths)
             else:
                 added = read_parquet(self.spark, table, *paths)
-                rows = added if rows is None else rows.unionByName(added, allowMissingColumns=True)
+                rows = added if rows is None else _union(rows, added)
         if rows is None:
             raise FileNotFoundError(f"The store at {self.root} has no table '{table}'.")
         return rows
@@ -110,7 +122,9 @@ class Store:
         """Add rows. Appending again under the same tag adds nothing, so a tagged load can be repeated."""
         if tag is not None and self.appended(table, tag) is not None:
             return Written(rows.limit(0), 0)
-        return self._write(self._new_part(table, "append", tag), rows)
+        # Appends with the same schema are later read in one scan, without a look into each one's files.
+        kind = f"append_{zlib.crc32(rows.schema.simpleString().encode()):08x}"
+        return self._write(self._new_part(table, kind, tag), rows)
 
     def appended(self, table: str, tag: str) -> DataFrame | None:
         """The rows added under a tag since the table was last replaced; None if no such append finished."""

@@ -95,11 +95,8 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_parquet(spark: SparkSession, table: str, *paths: str) -> DataFrame:
-    """Scan a table's files. Columns that only some of the paths have are null for the others."""
-    if table in SCHEMAS:
-        reader = spark.read.schema(SCHEMAS[table])
-    else:
-        reader = spark.read.option("mergeSchema", len(paths) > 1)
+    """Scan the files at some paths, which all have the same columns."""
+    reader = spark.read.schema(SCHEMAS[table]) if table in SCHEMAS else spark.read
     return reader.parquet(*map(files.literal, paths))
 
 

@@ -35,6 +35,6 @@ def follow_corrections(store: Store, changes: DataFrame, every: str | None = Non
     A vehicle that is left without a resolved level loses its score.
     """
     if not store.has(SCORE_TABLE):
-        build_scores(store, profile=profile)
+        build_scores(store, profile)
     sink = Sink("corrections", changes, lambda batch, _: correct_and_rescore(store, batch, profile))
     run_sinks(store, sink, every=every)
