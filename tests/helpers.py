@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from fitgrade.classifiers.offline import guess_by_initial
+from fitgrade.classifiers.protocol import Classifier, pairs_in
 from fitgrade.sources import tables
+from fitgrade.sources.store import Store
 
 INPUT_TABLES = (
     tables.CSV_RECORDS,
@@ -75,12 +83,54 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def table_of(spark: SparkSession, table: str, *rows: tuple) -> DataFrame:
     """Rows of a table with fixed columns. Columns left out at the end of a row are null."""
-    width = len(tables.small_frame(spark, [], tables.SCHEMAS[table]).columns)
+    width = len(StructType.fromDDL(tables.SCHEMAS[table]))
     return tables.small_frame(spark, [(*row, *[None] * (width - len(row))) for row in rows], tables.SCHEMAS[table])
 
 
+def applied(spark: SparkSession, function: Callable[[Column], Column], texts: Sequence[str | None]) -> list:
+    """What a column function gives for each text."""
+    frame = tables.small_frame(spark, [[text] for text in texts], "text string")
+    return [value for (value,) in frame.coalesce(1).select(function(F.col("text"))).collect()]
+
+
+def recording_classifier(folder: Path, refused: str | None = None) -> Classifier:
+    """The offline classifier, which leaves each prompt in a folder and fails on a refused text."""
+    folder.mkdir(exist_ok=True)
+
+    def classify(request: str) -> str:
+        (folder / uuid4().hex).write_text(request)
+        if refused and refused in request:
+            raise ConnectionError("refused")
+        return guess_by_initial(request)
+
+    return classify
+
+
+def texts_asked(folder: Path) -> list[str]:
+    """Every text in the prompts that a recording classifier received."""
+    return sorted(text for path in folder.iterdir() for _, text in pairs_in(path.read_text()))
+
+
+class Stop(Exception):
+    """Stands for a crash."""
+
+
+@contextmanager
+def stopping_at(table: str) -> Iterator[None]:
+    """Expect the block to crash when it is about to write the given table."""
+    write = Store._write
+
+    def write_or_stop(store: Store, part, rows: DataFrame):
+        if Path(part.path).parent.name == table:
+            raise Stop(f"stopped at {table}")
+        return write(store, part, rows)
+
+    with mock.patch.object(Store, "_write", write_or_stop), pytest.raises(Exception, match=f"stopped at {table}"):
+        yield
+
+
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
