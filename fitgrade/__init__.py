@@ -6,7 +6,7 @@ writes files and tables. ``classifiers`` talks to a language model and ``models`
 result as one call on a folder of Parquet tables.
 """
 
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import build_session
 from fitgrade.sources.store import Store
 

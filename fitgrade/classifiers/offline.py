@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from fitgrade.classifiers.protocol import pairs_in, reply_with
-from fitgrade.profile import ABSENT, GUESS, OPTIONAL, STANDARD
+from fitgrade.profiles import ABSENT, GUESS, OPTIONAL, STANDARD
 
 _LEVEL_BY_INITIAL = {"s": STANDARD, "n": ABSENT}
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitgrade.profile import CONFIDENCES, LEVELS
+from fitgrade.profiles import CONFIDENCES, LEVELS
 
 # Takes a prompt and returns the reply's text. It signals a failed call by raising.
 Classifier = Callable[[str], str]
@@ -33,22 +33,27 @@ plain, "medium" if you had to interpret it and "low" if you had to guess.
 Reply with a single JSON object that has one entry per line, such as
 {"classifications": [{"index": 0, "level": 2, "confidence": "high"}]}"""
 
-
-def _object_of(**properties: dict) -> dict:
-    return {"type": "object", "properties": properties, "required": list(properties), "additionalProperties": False}
-
-
 # The reply format as a JSON Schema, for services that can enforce one.
-REPLY_SCHEMA = _object_of(
-    classifications={
-        "type": "array",
-        "items": _object_of(
-            index={"type": "integer"},
-            level={"type": "integer", "enum": list(LEVELS)},
-            confidence={"type": "string", "enum": list(CONFIDENCES)},
-        ),
-    }
-)
+REPLY_SCHEMA = {
+    "type": "object",
+    "properties": {
+        "classifications": {
+            "type": "array",
+            "items": {
+                "type": "object",
+                "properties": {
+                    "index": {"type": "integer"},
+                    "level": {"type": "integer", "enum": list(LEVELS)},
+                    "confidence": {"type": "string", "enum": list(CONFIDENCES)},
+                },
+                "required": ["index", "level", "confidence"],
+                "additionalProperties": False,
+            },
+        }
+    },
+    "required": ["classifications"],
+    "additionalProperties": False,
+}
 
 # JSON leaves these as they are, but many programs break lines at them.
 _UNICODE_LINE_BREAKS = "\N{NEXT LINE}\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"

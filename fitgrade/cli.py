@@ -13,7 +13,7 @@ from fitgrade.classifiers.chat import ChatClassifier
 from fitgrade.classifiers.offline import guess_by_initial
 from fitgrade.classifiers.requests import DEFAULT_POLICY, RequestPolicy
 from fitgrade.plans import cache, correct, export, label, load, refresh, report, score, train
-from fitgrade.profile import VEHICLES
+from fitgrade.profiles import VEHICLES
 from fitgrade.queries import analysis, deliveries, labelling, modelling, scoring, streams, texts
 from fitgrade.session import build_session
 from fitgrade.sources.label_files import read_label_files, write_label_files
@@ -139,8 +139,8 @@ def _train(store: Store, options: Namespace) -> None:
 
 
 def _predict(store: Store, options: Namespace) -> None:
-    """Estimate the ratings of untested vehicles with saved models."""
-    _show(options, train.predict_ratings(store, options.models, options.profile))
+    """Estimate the ratings of untested vehicles with the models that were trained last."""
+    _show(options, train.predict_ratings(store, options.profile))
 
 
 def _refresh(store: Store, options: Namespace) -> None:
@@ -167,6 +167,12 @@ def _follow(store: Store, options: Namespace) -> None:
     }[options.stream]()
 
 
+def _compact(store: Store, options: Namespace) -> None:
+    """Rewrite a table in one piece, and list the folders whose data is no longer needed."""
+    store.compact(options.table)
+    print("\n".join(store.superseded(options.table)))
+
+
 def _show_table(store: Store, options: Namespace) -> None:
     """Show a stored table."""
     _show(options, store.read(options.table))
@@ -213,7 +219,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("--single-file", action="store_true")
     job("report", _report)
     job("train", _train)
-    job("predict", _predict).add_argument("models", help="the folder that 'train' printed")
+    job("predict", _predict)
     command = job("refresh", _refresh)
     command.add_argument("source", help=csv_help)
     command.add_argument("name", help="the run's name")
@@ -224,6 +230,7 @@ def _parser() -> ArgumentParser:
     )
     command.add_argument("folder", help="the folder of CSV files, or the one that holds <table>.parquet")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    job("compact", _compact).add_argument("table")
     job("show", _show_table).add_argument("table")
 
     command = commands.add_parser("query", help="Run one query on a folder of Parquet tables.", parents=[common])

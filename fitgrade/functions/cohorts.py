@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fitgrade.functions.numbers import is_known
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 
 
 def is_rated(profile: Profile = VEHICLES) -> Column:

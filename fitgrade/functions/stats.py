@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitgrade.profile import LEVEL_NAMES
+from fitgrade.profiles import LEVEL_NAMES
 
 
 def total(count: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fitgrade.functions.cohorts import year_bin
 from fitgrade.functions.stats import correlation_from_sums, varies
 from fitgrade.models.design import SEED
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 
 
 def correlation_intervals(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from fitgrade.functions.cohorts import in_main_segment, is_rated
 from fitgrade.operators.numbering import number_rows
 from fitgrade.operators.populations import comparable_vehicles
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 
 SEED = 42
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitgrade.functions.cohorts import year_bin
 from fitgrade.functions.stats import correlation_from_sums, total, varies
 from fitgrade.models.moments import NOISE, moments_of
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 

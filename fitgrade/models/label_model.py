@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.text import fold, trigrams
 from fitgrade.operators.levels import of_features
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.tables import PAIR
 
 
@@ -62,7 +62,7 @@ def proposals_with_holdout(pending: DataFrame, labels: DataFrame, profile: Profi
     """
     core = of_features(labels, profile.core_features)
     held_out = F.md5("raw_value") < "3"
-    checks = core.where(held_out).select(*PAIR, F.lit("holdout").alias("pair_set"), F.col("level").alias("cached_level"))
-    unlabelled = pending.select(*PAIR, F.lit("pending").alias("pair_set"))
+    checks = core.where(held_out).selectExpr(*PAIR, "'holdout' AS pair_set", "level AS cached_level")
+    unlabelled = pending.selectExpr(*PAIR, "'pending' AS pair_set")
     pairs = checks.unionByName(unlabelled, allowMissingColumns=True)
     return propose_levels(fit_label_model(core.where(~held_out)), pairs)

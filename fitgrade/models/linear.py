@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fitgrade.functions.text import quoted
 from fitgrade.models.design import design_rows, segment_indicators
 from fitgrade.models.moments import NOISE, Moments, moments_of
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 
@@ -81,6 +81,6 @@ def fit_on_feature_levels(vehicles: DataFrame, levels: DataFrame, profile: Profi
     )
     predictors = [profile.year, *segment_indicators(profile), *features]
     rows = materialize(design_rows(vehicles, wide, profile).select(*predictors, profile.outcome), "levels")
-    means = rows.agg(*map(F.avg, features)).first()
-    filled = rows.withColumns({name: F.coalesce(name, F.lit(means[place] or 0.0)) for place, name in enumerate(features)})
+    means = dict(zip(features, rows.agg(*map(F.avg, features)).first(), strict=True))
+    filled = rows.withColumns({name: F.coalesce(name, F.lit(mean or 0.0)) for name, mean in means.items()})
     return fit_linear(filled, predictors, profile.outcome)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitgrade.models.design import Split, predictors
 from fitgrade.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from fitgrade.models.linear import LinearModel, fit_linear
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources import files
 

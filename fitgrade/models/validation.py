@@ -17,7 +17,7 @@ from fitgrade.models.moments import moments_by
 from fitgrade.models.rating import RatingModels
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.pairs import OVERALL
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.numbers import nan_to_null, placeholder_to_null
 from fitgrade.functions.text import canonical_label, first_integer, is_filled, normalize_code, quoted
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.csv_delivery import DeliveryError
 
 

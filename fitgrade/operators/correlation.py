@@ -6,12 +6,12 @@ Comparing vehicles of one era removes it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitgrade.functions.cohorts import is_rated, year_bin
 from fitgrade.functions.stats import pearson, slope
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 
 
 def _both_correlations(profile: Profile) -> list[Column]:
@@ -68,3 +68,35 @@ def by_feature_and_era(vehicles: DataFrame, levels: DataFrame, profile: Profile
             pearson(level, F.col(profile.outcome)).alias("corr_level"),
         )
     )
+
+
+def after_equipment_changes(vehicles: DataFrame, levels: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
+    """Per feature, how a model line's rating moves in a year in which its level is raised, lowered or kept.
+
+    A step compares the means of one line's rated vehicles in two consecutive years, over those that have a
+    level for the feature. Vehicles are averaged first, so a window holds one row per year however big the line.
+    """
+    line, year = [profile.make, profile.model], F.col(profile.year)
+    rated = vehicles.where(is_rated(profile)).dropna(subset=[*line, profile.year])
+    yearly = (
+        levels.where(F.col("level").isNotNull())
+        .join(rated, "vehicle_id")
+        .groupBy(*line, "feature", year)
+        .agg(F.avg("level").alias("level"), F.avg(profile.outcome).alias("stars"))
+    )
+
+    def change(value: Column) -> Column:
+        return value - F.lag(value).over(Window.partitionBy(*line, "feature").orderBy(year))
+
+    rise = change(F.col("level"))
+    steps = yearly.select(
+        "feature",
+        F.when(rise > 0, "raised").when(rise < 0, "lowered").otherwise("kept").alias("step"),
+        change(year).alias("years"),
+        change(F.col("stars")).alias("stars"),
+    )
+    return (
+        steps.where("years = 1")
+        .groupBy("feature", "step")
+        .agg(F.count("*").alias("n_steps"), F.avg("stars").alias("avg_stars_change"))
+    )

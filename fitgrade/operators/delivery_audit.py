@@ -11,7 +11,7 @@ from fitgrade.functions.stats import total
 from fitgrade.functions.text import fingerprint, fold, quoted
 from fitgrade.operators.cleaning import drop_copies, repair, text_repairs
 from fitgrade.operators.joins import lookup_join
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 

@@ -9,23 +9,29 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.stats import level_counts, total, varies
 from fitgrade.functions.text import fold, is_filled
-from fitgrade.operators.levels import grade, of_features, with_rule_level
+from fitgrade.operators.levels import of_features, with_rule_level
 from fitgrade.operators.pairs import OVERALL, pair_counts, rule_covered
-from fitgrade.profile import BY_RULE, LEVELS, UNRESOLVED, VEHICLES, Profile
+from fitgrade.profiles import LEVELS, VEHICLES, Profile
 from fitgrade.sources.tables import PAIR
 
 
 def coverage(equipment: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
     """Per core feature and overall: the share of rows resolved, and the pairs left at each step."""
-    graded = grade(pair_counts(equipment), labels, profile).withColumn("filled", is_filled(F.col("raw_value")))
-    n_rows, source, filled = F.col("n_rows"), F.col("source"), F.col("filled")
-    features = graded.groupBy("feature").agg(
-        total(n_rows).alias("n_rows"),
-        total(F.when(source == BY_RULE, n_rows)).alias("n_by_rule"),
-        total(F.when(source != UNRESOLVED, n_rows)).alias("n_resolved"),
-        F.count_if(filled).alias("n_pairs"),
-        F.count_if(filled & (source != BY_RULE)).alias("n_residual_pairs"),
-        F.count_if(filled & (source == UNRESOLVED)).alias("n_pending_pairs"),
+    n_rows, filled = F.col("n_rows"), F.col("filled")
+    by_rule, resolved = F.col("rule_level").isNotNull(), F.coalesce("rule_level", "level").isNotNull()
+    features = (
+        with_rule_level(pair_counts(equipment, profile.core_features), profile)
+        .withColumn("filled", is_filled(F.col("raw_value")))
+        .join(labels, PAIR, "left")
+        .groupBy("feature")
+        .agg(
+            total(n_rows).alias("n_rows"),
+            total(F.when(by_rule, n_rows)).alias("n_by_rule"),
+            total(F.when(resolved, n_rows)).alias("n_resolved"),
+            F.count_if(filled).alias("n_pairs"),
+            F.count_if(filled & ~by_rule).alias("n_residual_pairs"),
+            F.count_if(filled & ~resolved).alias("n_pending_pairs"),
+        )
     )
     sums = [total(F.col(name)).alias(name) for name in features.columns[1:]]
     return features.unionByName(features.agg(F.lit(OVERALL).alias("feature"), *sums)).select(

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fitgrade.functions.rules import rule_level, rule_token
 from fitgrade.functions.text import look_up
 from fitgrade.operators.joins import fits_broadcast, lookup_join
-from fitgrade.profile import BY_LABEL, BY_RULE, SOURCES, UNRESOLVED, VEHICLES, Profile
-from fitgrade.sources.tables import CELL, PAIR
+from fitgrade.profiles import BY_LABEL, BY_RULE, SOURCES, UNRESOLVED, VEHICLES, Profile
+from fitgrade.sources.scratch import materialize
+from fitgrade.sources.tables import CELL
 
 
 def of_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -41,8 +42,8 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
     """Keep the core rows of any frame of pairs and add ``level``, ``source`` and ``confidence``.
 
     A rule beats a label, and a label counts only for its exact feature and text. ``confidence`` is the
-    label's where one was used. With a small cache no row is shuffled. With a large one, only the few
-    rows that the rules miss are.
+    label's where one was used. With a small cache no row is shuffled. With a large one, the few rows
+    that the rules miss are set apart, and only they are.
     """
     by_rule = F.col("rule_level").isNotNull()
     # A null key spares the rows that the rules have read from being looked up at all.
@@ -54,8 +55,9 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
     if fits_broadcast(cached):
         matched = lookup_join(core, cached, key)
     else:
-        missed = lookup_join(core.where(~by_rule), cached, key)
-        matched = missed.unionByName(core.where(by_rule), allowMissingColumns=True)
+        missed = core.where(~by_rule)
+        looked_up = lookup_join(missed if rows.isStreaming else materialize(missed, "missed"), cached, key)
+        matched = looked_up.unionByName(core.where(by_rule), allowMissingColumns=True)
     source = F.when(by_rule, BY_RULE).when(F.col("label_level").isNotNull(), BY_LABEL).otherwise(UNRESOLVED)
     level = F.coalesce("rule_level", "label_level")
     return matched.select(*rows.columns, level.alias("level"), source.alias("source"), "confidence")

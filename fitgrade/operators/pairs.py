@@ -16,7 +16,7 @@ from fitgrade.functions.rules import rule_token
 from fitgrade.functions.stats import total
 from fitgrade.functions.text import is_filled
 from fitgrade.operators.levels import of_features, with_rule_level
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.tables import PAIR
 
 # The name of the row that sums up all the others.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.functions.cohorts import in_main_segment, is_rated, protocol_era, year_bin
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 
 
 def comparable_vehicles(vehicles: DataFrame, scores: DataFrame, profile: Profile = VEHICLES) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from fitgrade.classifiers.protocol import STATUS_OK
 from fitgrade.functions.documents import parse_object
+from fitgrade.functions.evaluation import once
 from fitgrade.functions.stats import total
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.pairs import uncached
-from fitgrade.profile import BY_LABEL, CONFIDENCES, LEVELS
+from fitgrade.profiles import BY_LABEL, CONFIDENCES, LEVELS
 from fitgrade.sources.tables import PAIR
 
 ACCEPTED = "accepted"
@@ -32,13 +33,12 @@ def judge(replies: DataFrame, batches: DataFrame) -> DataFrame:
 
     A reply is accepted if the call succeeded, every answer is valid and every pair of its batch has one.
     Extra, repeated and shuffled answers do no harm. ``n_missing`` counts the unanswered pairs of a reply
-    that is otherwise sound. Redelivered rows stay, and the replies may be a stream.
+    that is otherwise sound. Redelivered rows stay.
     """
     succeeded = F.col("status").eqNullSafe(STATUS_OK)
     answers, n_pairs = F.col("answers"), F.col("n_pairs")
     parsed = F.when(succeeded, parse_object(F.col("body"), _REPLY)["classifications"])
-    # A generator makes sure that each body is parsed once, and before any shuffle.
-    read = replies.withColumn("answers", F.explode(F.array(parsed))).drop("body")
+    read = replies.withColumn("answers", once(parsed)).drop("body")
     sizes = batches.select("batch_id", F.array_size("pairs").alias("n_pairs"))
     answered = F.array_distinct(F.filter(answers["index"], lambda index: (index >= 0) & (index < n_pairs)))
     sound = F.forall(answers, _is_valid)
@@ -121,21 +121,13 @@ def unanswered_pairs(replies: DataFrame, batches: DataFrame, labels: DataFrame)
     return uncached(tried.where("n_accepted = 0").drop("n_accepted"), labels)
 
 
-def hourly_health(replies: DataFrame, batches: DataFrame) -> DataFrame:
-    """Per UTC hour, the distinct replies by outcome and how many were retries.
-
-    On a stream there is no watermark, because a reply counts however late it is; the state is one id each.
-    """
+def hourly_health(judged: DataFrame) -> DataFrame:
+    """Per UTC hour, some distinct judged replies by outcome, and how many of them were retries."""
     verdict = F.col("verdict")
-    judged = judge(replies, batches).select("reply_id", "replied_at", "attempt", "verdict")
-    return (
-        judged.dropDuplicates(["reply_id"])
-        .groupBy(F.window("replied_at", "1 hour")["start"].alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_replies"),
-            F.count_if(verdict == ACCEPTED).alias("n_accepted"),
-            F.count_if(verdict == CALL_FAILED).alias("n_call_failed"),
-            F.count_if(verdict.isin(MALFORMED, INCOMPLETE)).alias("n_bad_answer"),
-            F.count_if(F.col("attempt") > 1).alias("n_retries"),
-        )
+    return judged.groupBy(F.window("replied_at", "1 hour")["start"].alias("hour_start")).agg(
+        F.count("*").alias("n_replies"),
+        F.count_if(verdict == ACCEPTED).alias("n_accepted"),
+        F.count_if(verdict == CALL_FAILED).alias("n_call_failed"),
+        F.count_if(verdict.isin(MALFORMED, INCOMPLETE)).alias("n_bad_answer"),
+        F.count_if(F.col("attempt") > 1).alias("n_retries"),
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.functions.rules import rule_level
-from fitgrade.profile import BY_RULE, GUESS
+from fitgrade.profiles import BY_RULE, GUESS
 
 
 def vehicle_scores(levels: DataFrame, keep_unscored: bool = False) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.text import fold, trigrams
 from fitgrade.operators.joins import lookup_join
+from fitgrade.session import shuffle_partitions
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import PAIR
 
@@ -73,7 +74,9 @@ def similar_texts(texts: DataFrame, known_texts: DataFrame, threshold: float) ->
 def _trigram_sets(texts: DataFrame) -> DataFrame:
     """Each distinct text with its trigrams and a short ``id`` that stands in for it in shuffles."""
     text = F.col("text")
-    return texts.toDF("text").distinct().select(F.unhex(F.md5(text)).alias("id"), text, trigrams(text).alias("grams"))
+    distinct = texts.toDF("text").distinct().select(F.unhex(F.md5(text)).alias("id"), text)
+    # Partitioned by id, a set can be taken apart and put together again without a shuffle.
+    return distinct.repartition(shuffle_partitions(texts.sparkSession), "id").withColumn("grams", trigrams(text))
 
 
 def _rarest_trigrams(sets: DataFrame, frequencies: DataFrame, threshold: float) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.cohorts import in_main_segment, is_rated, year_bin
 from fitgrade.functions.stats import level_counts
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 
 
 def _mean_rating(vehicles: DataFrame, by: list[str], profile: Profile) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fitgrade.functions.text import is_filled
 from fitgrade.operators.levels import grade
 from fitgrade.plans.score import RescoreReport, update_levels
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import APPLIED_CHANGES, CELL, EQUIPMENT, LABEL_CACHE, REJECTED_CHANGES

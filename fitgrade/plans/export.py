@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.operators.populations import dashboard_rows
 from fitgrade.plans.score import current_scores
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources import files
 from fitgrade.sources.csv_export import write_csv
 from fitgrade.sources.scratch import materialize
@@ -30,16 +30,17 @@ class ExportReport:
 
 
 def write_dashboard(store: Store, output: str, single_file: bool = False, profile: Profile = VEHICLES) -> ExportReport:
-    """Write the rated, scored vehicles of the main types as CSV by model year, into ``<output>/dashboard``.
+    """Write the rated, scored vehicles of the main types as CSV, in order of model year.
 
-    That folder replaces an earlier export, and nothing else in ``output`` is touched.
+    The files go into a new subfolder of ``output``. When they are complete, they replace the earlier export
+    as the one that ``<output>/LATEST`` names.
     """
     counted = Observation()
     extract = dashboard_rows(store.read(VEHICLE_TABLE), current_scores(store, profile), profile)
     rows = materialize(extract.observe(counted, F.count("*").alias("n")), "dashboard")
-    path = files.join(output, "dashboard")
-    # The id also lets the sort spread one large year over several files.
-    write_csv(rows, path, [F.asc_nulls_last(profile.year), "vehicle_id"], single_file)
+    with files.new_version(store.spark, output) as path:
+        # The id also lets the sort spread one large year over several files.
+        write_csv(rows, path, [F.asc_nulls_last(profile.year), "vehicle_id"], single_file)
     report = ExportReport(path, counted.get["n"], rows)
     log.info("%s", report)
     return report

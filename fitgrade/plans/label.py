@@ -20,7 +20,7 @@ from fitgrade.functions.text import is_filled
 from fitgrade.operators.levels import with_rule_level
 from fitgrade.operators.pairs import first_sample, pair_counts, uncached
 from fitgrade.operators.replies import answered_pairs, first_labels
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import EQUIPMENT, LABEL_BATCHES, LABEL_CACHE, LABEL_REPLIES, PAIR, small_frame
@@ -79,7 +79,9 @@ def chosen_features(features: str | Sequence[str] | None, profile: Profile = VEH
     return list(dict.fromkeys(filter(None, names)))
 
 
-def label_pairs(store: Store, pairs: DataFrame, classifier: Classifier, policy: RequestPolicy = DEFAULT_POLICY) -> Asked:
+def label_pairs(
+    store: Store, pairs: DataFrame, classifier: Classifier, policy: RequestPolicy = DEFAULT_POLICY
+) -> Asked:
     """Ask the classifier about those of some distinct pairs that have no label, and cache its answers.
 
     Raises:
@@ -116,8 +118,8 @@ def label_residual(
     features = chosen_features(features, profile)
     unread, counts = F.col("rule_level").isNull(), Observation()
     filled = pair_counts(store.read(EQUIPMENT), features).where(is_filled(F.col("raw_value")))
-    counted = with_rule_level(filled, profile).observe(counts, F.count("*").alias("all"), F.count_if(unread).alias("unread"))
-    pairs = materialize(counted, "pairs")
+    measures = [F.count("*").alias("all"), F.count_if(unread).alias("unread")]
+    pairs = materialize(with_rule_level(filled, profile).observe(counts, *measures), "pairs")
     asked = label_pairs(store, pairs.where(unread), classifier, policy)
     labels = store.read_or_empty(LABEL_CACHE)
     report = LabelReport(

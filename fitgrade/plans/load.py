@@ -22,7 +22,7 @@ from fitgrade.operators.cleaning import (
     without_equipment,
 )
 from fitgrade.operators.numbering import number_rows
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.csv_delivery import OTHER_HEADER, DeliveryError, read_delivery
 from fitgrade.sources.store import Store
@@ -107,8 +107,12 @@ def append_numbered(store: Store, kept: DataFrame, delivery_id: str, profile: Pr
     The vehicles go in first and so claim their ids. If the job stops before the equipment is in, the next
     call finds those ids and adds only the equipment, even after other deliveries.
     """
-    claimed = store.appended(VEHICLE_TABLE, delivery_id)
-    first_id = _next_vehicle_id(store) if claimed is None else claimed.agg(F.min("vehicle_id")).first()[0] or 0
+    if store.has_tag(EQUIPMENT, delivery_id):
+        return AppendReport(delivery_id, 0, 0)
+    if store.has_tag(VEHICLE_TABLE, delivery_id):
+        first_id = store.appended(VEHICLE_TABLE, delivery_id).agg(F.min("vehicle_id")).first()[0] or 0
+    else:
+        first_id = _next_vehicle_id(store)
     rows = repair(kept.withColumn("vehicle_id", F.col("vehicle_id") + first_id), profile)
     vehicles = store.append(VEHICLE_TABLE, without_equipment(rows, profile), delivery_id)
     equipment = store.append(EQUIPMENT, equipment_cells(rows, "vehicle_id", profile), delivery_id)

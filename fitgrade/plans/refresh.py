@@ -14,7 +14,7 @@ from fitgrade.plans.load import load_csv
 from fitgrade.plans.report import write_report
 from fitgrade.plans.score import build_scores
 from fitgrade.plans.train import train_models
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources import files
 from fitgrade.sources.store import Store
@@ -33,7 +33,7 @@ def refresh(
     """Load a CSV delivery, score it with the cached labels, then export, analyse and model it.
 
     Each finished stage leaves a marker under ``run_id``. Call again with the same id to resume after a stop,
-    and with a new one to start over. The dashboard goes to ``output``, by default the store's ``exports``
+    and with a new one to start over. The dashboard goes to ``output``, by default the store's ``dashboard``
     folder. Returns the stages that this call ran.
     """
     ran = []
@@ -51,7 +51,7 @@ def refresh(
     once("score", partial(build_scores, store, profile))
     concurrently(
         store.spark,
-        lambda: once("export", partial(write_dashboard, store, output or store.path("exports"), profile=profile)),
+        lambda: once("export", partial(write_dashboard, store, output or store.path("dashboard"), profile=profile)),
         lambda: once("report", partial(write_report, store, profile)),
         lambda: once("train", partial(train_models, store, settings, profile)),
     )

@@ -12,7 +12,7 @@ from fitgrade.operators.pairs import distinct_texts
 from fitgrade.operators.populations import ratings_with_scores
 from fitgrade.operators.scores import scores_with_and_without_labels
 from fitgrade.plans.score import current_levels
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import ANALYSIS_REPORT, EQUIPMENT, VEHICLE_TABLE
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.operators.levels import equipment_levels
 from fitgrade.operators.scores import vehicle_scores
-from fitgrade.profile import BY_LABEL, SOURCES, UNRESOLVED, VEHICLES, Profile
+from fitgrade.profiles import BY_LABEL, SOURCES, UNRESOLVED, VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import CELL, EQUIPMENT, LABEL_CACHE, LEVEL_TABLE, SCORE_TABLE

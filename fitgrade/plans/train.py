@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
@@ -13,8 +12,9 @@ from fitgrade.models.linear import coefficient_table
 from fitgrade.models.rating import RatingModels
 from fitgrade.models.validation import compare_models
 from fitgrade.plans.score import current_scores
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
+from fitgrade.sources import files
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
     FOREST_IMPORTANCES,
@@ -40,7 +40,9 @@ def training_split(store: Store, profile: Profile = VEHICLES) -> Split:
     return holdout(design_matrix(store.read(VEHICLE_TABLE), current_scores(store, profile), profile))
 
 
-def train_models(store: Store, settings: ForestSettings = DEFAULT_FOREST, profile: Profile = VEHICLES) -> TrainingReport:
+def train_models(
+    store: Store, settings: ForestSettings = DEFAULT_FOREST, profile: Profile = VEHICLES
+) -> TrainingReport:
     """Fit both models on one split, and store their held-out measures, coefficients and importances."""
     spark, split = store.spark, training_split(store, profile)
     models = RatingModels.fit(split, settings, profile)
@@ -54,15 +56,15 @@ def train_models(store: Store, settings: ForestSettings = DEFAULT_FOREST, profil
 
 
 def save_models(store: Store, models: RatingModels) -> str:
-    """Save both models in a new folder of the store, beside any earlier ones, and return its path."""
-    folder = store.path("models", uuid4().hex)
-    models.save(store.spark, folder)
+    """Save both models as the store's current ones, and return their folder."""
+    with files.new_version(store.spark, store.path("models")) as folder:
+        models.save(store.spark, folder)
     return folder
 
 
-def predict_ratings(store: Store, model_folder: str, profile: Profile = VEHICLES) -> DataFrame:
+def predict_ratings(store: Store, profile: Profile = VEHICLES) -> DataFrame:
     """Replace and return ``predicted_ratings``: both saved models' estimates for the untested vehicles."""
-    untested = untested_rows(store.read(VEHICLE_TABLE), current_scores(store, profile), profile)
-    predicted = RatingModels.load(store.spark, model_folder).predict(untested)
+    models = RatingModels.load(store.spark, files.latest_version(store.spark, store.path("models")))
+    predicted = models.predict(untested_rows(store.read(VEHICLE_TABLE), current_scores(store, profile), profile))
     columns = ["vehicle_id", profile.year, profile.segment, "equipment_score", "linear_stars", "forest_stars"]
     return store.replace(PREDICTED_RATINGS, predicted.select(columns)).rows

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.models.bootstrap import correlation_intervals
 from fitgrade.operators import correlation, populations, trends
+from fitgrade.operators.integrity import integrity_counts
 from fitgrade.operators.scores import label_effect, scores_with_and_without_labels
 from fitgrade.plans.export import ExportReport, write_dashboard
 from fitgrade.plans.refresh import refresh
@@ -22,7 +23,7 @@ def _comparable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _export(spark: SparkSession, data_dir: str) -> ExportReport:
     store = working_copy(spark, data_dir, VEHICLE_TABLE, EQUIPMENT, LABEL_CACHE)
-    return write_dashboard(store, store.path("exports"))
+    return write_dashboard(store, store.path("dashboard"))
 
 
 def trend_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +67,11 @@ def cohort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return populations.population_sizes(*vehicles_and_scores(spark, data_dir))
 
 
+def store_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many vehicles and cells have gaps or oddities that keep them out of an analysis or distort it."""
+    return integrity_counts(read_table(spark, data_dir, VEHICLE_TABLE), read_table(spark, data_dir, EQUIPMENT))
+
+
 def score_outcome_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rated vehicle's rating beside its full and rule-only scores."""
     variants = scores_with_and_without_labels(graded_equipment(spark, data_dir))
@@ -102,6 +108,12 @@ def feature_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.by_feature_and_era(read_table(spark, data_dir, VEHICLE_TABLE), graded_equipment(spark, data_dir))
 
 
+def model_line_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a model line's rating rises more in the years when it gains a feature than when it does not."""
+    vehicles = read_table(spark, data_dir, VEHICLE_TABLE)
+    return correlation.after_equipment_changes(vehicles, graded_equipment(spark, data_dir))
+
+
 def trend_analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the whole analysis, one row per figure."""
     return write_report(working_copy(spark, data_dir, VEHICLE_TABLE, EQUIPMENT, LABEL_CACHE))

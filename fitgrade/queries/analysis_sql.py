@@ -1,7 +1,8 @@
 """The results of ``analysis`` in DuckDB SQL."""
 
+from fitgrade.profiles import VEHICLES
 from fitgrade.queries.deliveries_sql import WITH_LOADED_CSV
-from fitgrade.queries.inputs_sql import MAIN_TYPE, PROTOCOL_ERA, RATED, WITH_SCORES, YEAR_BIN, pearson
+from fitgrade.queries.inputs_sql import CORE, MAIN_TYPE, PROTOCOL_ERA, RATED, WITH_SCORES, YEAR_BIN, listed, pearson
 from fitgrade.queries.texts_sql import FEATURE_CARDINALITY
 
 _CORRELATIONS = f"""count(*) AS n, {pearson("score_full", "overall_stars")} AS corr_full,
@@ -57,6 +58,17 @@ SELECT {PROTOCOL_ERA} AS protocol_era, {YEAR_BIN} AS yr_bin, count(*) AS n_vehic
 FROM vehicles LEFT JOIN scores USING (vehicle_id) GROUP BY ALL
 """
 
+STORE_INTEGRITY = f"""
+SELECT 'vehicles_without_equipment' AS finding, count(*) AS n FROM vehicles ANTI JOIN equipment USING (vehicle_id)
+UNION ALL SELECT 'vehicles_with_only_unscored_features', count(*) FROM vehicles SEMI JOIN equipment USING (vehicle_id)
+          WHERE vehicle_id NOT IN (SELECT vehicle_id FROM equipment WHERE feature IN ({CORE}))
+UNION ALL SELECT 'vehicles_without_year', count(*) FROM vehicles WHERE model_yr IS NULL
+UNION ALL SELECT 'ratings_before_the_protocol', count(*) FROM vehicles WHERE {RATED} AND model_yr < 2011
+UNION ALL SELECT 'ratings_outside_the_main_types', count(*) FROM vehicles WHERE {RATED} AND ({MAIN_TYPE}) IS NOT true
+UNION ALL SELECT 'cells_of_unknown_vehicles', count(*) FROM equipment ANTI JOIN vehicles USING (vehicle_id)
+UNION ALL SELECT 'cells_of_unknown_features', count(*) FROM equipment WHERE feature NOT IN ({listed(VEHICLES.features)})
+"""
+
 SCORE_OUTCOME_FRAME = f"{WITH_SCORES} SELECT * FROM rated_variants"
 
 SCORE_GAP = f"""{WITH_SCORES}
@@ -83,6 +95,16 @@ FROM levels JOIN vehicles USING (vehicle_id)
 WHERE level IS NOT NULL AND model_yr IS NOT NULL AND {RATED} GROUP BY feature, yr_bin
 """
 
+MODEL_LINE_UPGRADES = f"""{WITH_SCORES}, yearly AS (
+    SELECT make, model, feature, model_yr, avg(level) AS level, avg(overall_stars) AS stars
+    FROM levels JOIN vehicles USING (vehicle_id) WHERE level IS NOT NULL AND {RATED} GROUP BY ALL
+)
+SELECT feature, ['lowered', 'kept', 'raised'][sign(later.level - earlier.level) + 2] AS step,
+       count(*) AS n_steps, avg(later.stars - earlier.stars) AS avg_stars_change
+FROM yearly earlier JOIN yearly later USING (make, model, feature)
+WHERE later.model_yr = earlier.model_yr + 1 GROUP BY ALL
+"""
+
 
 def _figures(section: str, result: str, period: str, category: str, *measures: str) -> str:
     doubles = ", ".join(f"{name}::DOUBLE AS {name}" for name in measures)

@@ -1,7 +1,7 @@
 """The results of ``deliveries`` in DuckDB SQL."""
 
 from fitgrade.functions.text import decimal_digits
-from fitgrade.profile import VEHICLES
+from fitgrade.profiles import VEHICLES
 from fitgrade.queries.inputs_sql import FILLED, folded, graded, listed, stripped
 
 _TYPES = VEHICLES.column_types

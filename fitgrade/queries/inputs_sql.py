@@ -1,6 +1,6 @@
 """DuckDB SQL for the intermediate tables that many results start from."""
 
-from fitgrade.profile import VEHICLES
+from fitgrade.profiles import VEHICLES
 
 _SPACE = r"[\t-\r\x1c- \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 

@@ -41,7 +41,9 @@ def batch_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed.items.withColumns({"prompt_line": line, "n_batches": F.lit(packed.n_batches).cast("bigint")})
 
 
-def classify_residual_values(spark: SparkSession, data_dir: str, classifier: Classifier = guess_by_initial) -> DataFrame:
+def classify_residual_values(
+    spark: SparkSession, data_dir: str, classifier: Classifier = guess_by_initial
+) -> DataFrame:
     """Label every pending core text, and return the whole cache with the new labels marked."""
     store = working_copy(spark, data_dir, EQUIPMENT, LABEL_CACHE)
     report = label_residual(store, classifier)

@@ -11,7 +11,7 @@ from fitgrade.models.linear import LinearModel, coefficient_table, fit_linear, f
 from fitgrade.models.rating import RatingModels, predict
 from fitgrade.plans.score import current_scores
 from fitgrade.plans.train import predict_ratings, save_models, train_models, training_split
-from fitgrade.profile import VEHICLES
+from fitgrade.profiles import VEHICLES
 from fitgrade.queries.inputs import graded_equipment, vehicles_and_scores, working_copy
 from fitgrade.sources.tables import EQUIPMENT, LABEL_CACHE, SCORE_TABLE, VEHICLE_TABLE, read_table
 
@@ -77,7 +77,8 @@ def predict_unrated_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save both models, then load them to estimate the ratings of vehicles never crash-tested."""
     store = working_copy(spark, data_dir, VEHICLE_TABLE, EQUIPMENT, LABEL_CACHE)
     store.replace(SCORE_TABLE, current_scores(store))
-    return predict_ratings(store, save_models(store, RatingModels.fit(training_split(store))))
+    save_models(store, RatingModels.fit(training_split(store)))
+    return predict_ratings(store)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:

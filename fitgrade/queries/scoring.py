@@ -16,7 +16,7 @@ from fitgrade.plans.correct import apply_changes
 from fitgrade.plans.label import label_residual
 from fitgrade.plans.load import load_rows
 from fitgrade.plans.score import apply_new_labels, build_scores
-from fitgrade.profile import BY_LABEL
+from fitgrade.profiles import BY_LABEL
 from fitgrade.queries.inputs import equipment_and_labels, graded_equipment, working_copy
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
@@ -79,7 +79,9 @@ def score_from_cache_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cell_count(store.read(SCORE_TABLE), _labelled_cells(store), "n_from_labels")
 
 
-def label_and_score_delivery(spark: SparkSession, data_dir: str, classifier: Classifier = guess_by_initial) -> DataFrame:
+def label_and_score_delivery(
+    spark: SparkSession, data_dir: str, classifier: Classifier = guess_by_initial
+) -> DataFrame:
     """Load the typed delivery, label its new texts and score it, counting how each vehicle's cells were read."""
     store = working_copy(spark, data_dir, LABEL_CACHE)
     load_rows(store, read_table(spark, data_dir, RAW_VEHICLES), "row_no")

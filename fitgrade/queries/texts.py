@@ -11,7 +11,7 @@ from fitgrade.operators import label_audit, pairs
 from fitgrade.operators.levels import grade_texts
 from fitgrade.operators.similarity import similar_labels
 from fitgrade.operators.spelling import spelling_families
-from fitgrade.profile import VEHICLES
+from fitgrade.profiles import VEHICLES
 from fitgrade.queries.inputs import equipment_and_labels
 from fitgrade.sources.tables import EQUIPMENT, PAIR, read_table
 

@@ -15,9 +15,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitgrade.functions.evaluation import once
 from fitgrade.functions.numbers import to_number
 from fitgrade.functions.text import is_filled
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.csv_records import OPEN_FIELD, QUOTING, read_records
 from fitgrade.sources.tables import small_frame
 
@@ -67,8 +68,8 @@ def header_columns(records: DataFrame, profile: Profile = VEHICLES) -> list[str]
     return columns
 
 
-def _split(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The data records with a ``reason`` if they are misshapen, and their texts in the struct ``fields``."""
+def _split(records: DataFrame, columns: Sequence[str], profile: Profile) -> DataFrame:
+    """The data records with a ``reason`` if they are misshapen, and their fields as ``texts``, null where missing."""
     record = F.col("record")
     named = (
         _field_naming(name, "") if name == f"column_{place}" else _field_naming(name)
@@ -81,13 +82,15 @@ def _split(records: DataFrame, columns: Sequence[str]) -> DataFrame:
         .otherwise("broken_quoting")
     )
     fields = F.from_csv(record, ", ".join(f"_{place} string" for place in range(len(columns))), QUOTING)
-    # A generator keeps the optimizer from copying the parse into every filter and projection that follows.
-    once = F.inline(F.array(F.struct(reason.alias("reason"), fields.alias("fields"))))
-    return records.where(is_filled(record) & ~is_header).select("*", once)
-
-
-def _missing_values(profile: Profile) -> list[Column]:
-    return [F.lit(token) for token in ("", *profile.missing_tokens)]
+    missing = ["", *profile.missing_tokens]
+    texts = F.transform(F.array("fields.*"), lambda text: F.when(~text.isin(missing), text))
+    return (
+        records.where(is_filled(record) & ~is_header)
+        .withColumn("reason", once(reason))
+        .withColumn("fields", once(fields))
+        .withColumn("texts", once(texts))
+        .drop("fields")
+    )
 
 
 def infer_types(records: DataFrame, columns: Sequence[str], profile: Profile = VEHICLES) -> DataFrame:
@@ -98,13 +101,13 @@ def infer_types(records: DataFrame, columns: Sequence[str], profile: Profile = V
     """
     text, kinds = F.col("text"), ("missing", "integer", "decimal", "text")
     kind = (
-        F.when(text.isNull() | text.isin(_missing_values(profile)), "missing")
+        F.when(text.isNull(), "missing")
         .when(to_number(text, "double").isNull(), "text")
         .when(to_number(text, "bigint").isNull(), "decimal")
         .otherwise("integer")
     )
-    fields = _split(records, columns).where("reason IS NULL")
-    cells = fields.select(F.posexplode(F.array("fields.*")).alias("place", "text"))
+    fields = _split(records, columns, profile).where("reason IS NULL")
+    cells = fields.select(F.posexplode("texts").alias("place", "text"))
     every_column = small_frame(records.sparkSession, [[place] for place in range(len(columns))], "place int")
     counts = (
         cells.select("place", kind.alias("kind"))
@@ -133,18 +136,16 @@ def column_types(records: DataFrame, profile: Profile = VEHICLES) -> dict[str, s
 
 def parse_delivery(records: DataFrame, types: dict[str, str], profile: Profile = VEHICLES) -> Delivery:
     """Read records whose columns have the given order and types. Text keeps its padding."""
-    missing = _missing_values(profile)
     values, has_bad_number = [], F.lit(False)
     for place, (name, data_type) in enumerate(types.items()):
-        text = F.col(f"fields._{place}")
-        value = F.when(~text.isin(missing), text)
+        value = F.get("texts", place)
         if data_type != "string":
             number = to_number(value, data_type)
             has_bad_number |= value.isNotNull() & number.isNull()
             value = number
         values.append(value.alias(name))
     reason = F.coalesce("reason", F.when(has_bad_number, "bad_number"))
-    checked = _split(records, list(types)).withColumn("reason", reason)
+    checked = _split(records, list(types), profile).withColumn("reason", reason)
     final_reason = F.when(_is_some_header(profile), OTHER_HEADER).otherwise(F.col("reason"))
     return Delivery(
         accepted=checked.where("reason IS NULL").select("record_no", *values),

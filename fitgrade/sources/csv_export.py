@@ -14,13 +14,13 @@ _DIALECT = {**QUOTING, "header": True, "ignoreLeadingWhiteSpace": False, "ignore
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str], single_file: bool = False) -> None:
-    """Replace the export at ``path`` with these rows. Nulls become empty fields.
+    """Write the rows into a new folder. Nulls become empty fields.
 
     The rows are in order within each part file and from one file name to the next. ``single_file`` sends
     them all through one task, so ask for it only where the extract is small.
     """
     ordered = rows.repartition(1).sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    ordered.write.csv(path, mode="overwrite", **_DIALECT)
+    ordered.write.csv(path, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

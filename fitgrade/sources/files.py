@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -55,10 +57,34 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
-    file_system, located = _locate(spark, path)
-    if file_system.exists(located):
-        raise FileExistsError(path)
-    file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+@contextmanager
+def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A numbered, unused path in a folder. Once the block has filled it, it takes the place of the last one.
+
+    The folder's file ``LATEST`` names the current version, so a reader never meets one that is half written.
+    """
+    numbers = [int(path[-6:]) for path in matching(spark, folder, "[0-9]" * 6)]
+    name = f"{max(numbers, default=0) + 1:06d}"
+    yield join(folder, name)
+    write_note(spark, join(folder, "LATEST"), name)
+
+
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """The path of the last version that :func:`new_version` finished in a folder."""
+    if not exists(spark, join(folder, "LATEST")):
+        raise FileNotFoundError(f"Nothing has been saved in {folder} yet.")
+    return join(folder, read_note(spark, join(folder, "LATEST")))
+
+
+class TemporaryFolder:
+    """A newly made folder below ``parent``, which lasts until it is removed or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = join(parent, f"fitgrade-{uuid4().hex}")
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)

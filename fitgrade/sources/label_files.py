@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgrade.functions.documents import STRICT_JSON, json_string, parse_object
-from fitgrade.profile import CONFIDENCES, LEVELS
+from fitgrade.functions.evaluation import once
+from fitgrade.profiles import CONFIDENCES, LEVELS
 from fitgrade.sources import files
 from fitgrade.sources.tables import LABEL_FILES, PAIR, SCHEMAS, small_frame
 
@@ -49,14 +50,14 @@ def label_entries(documents: DataFrame) -> DataFrame:
     texts = F.coalesce(typed, F.map_values(parse_object(content, "map<string, string>")))
     entries = (
         documents.where(content.isNotNull())
-        .select("file_id", "file_name", F.explode(F.array(texts)).alias("texts"))
+        .withColumn("texts", once(texts))
         .select(
             "file_id",
             "file_name",
             F.col("texts").isNull().alias("rejected"),
             F.posexplode(F.coalesce("texts", F.array(F.lit("{}")))).alias("entry_no", "text"),
         )
-        .withColumn("entry", F.explode(F.array(F.from_json("text", _ENTRY, STRICT_JSON))))
+        .withColumn("entry", once(F.from_json("text", _ENTRY, STRICT_JSON)))
     )
     level = F.to_json(entry["level"]).try_cast("double")
     labels = entries.withColumns(

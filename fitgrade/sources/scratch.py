@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitgrade.sources import files
 
-_working_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scoped_folder: ContextVar[str | None] = ContextVar("scoped_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +31,28 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own working folder, which is removed when the application ends."""
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
-    if owner not in _working_folders:
-        folder = files.join(owner[1], f"fitgrade-{uuid4().hex}")
-        files.make_temporary_folder(spark, folder)
-        _working_folders[owner] = folder
-    return files.join(_working_folders[owner], f"{purpose}-{uuid4().hex}")
+    """An unused path in a working folder, which goes away with the application or the current scope."""
+    return files.join(_scoped_folder.get() or _application_folder(spark), f"{purpose}-{uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own working folder and remove that afterwards, so that a long run piles nothing up."""
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    outer = _scoped_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, parent)
+    if key not in _application_folders:
+        _application_folders[key] = files.TemporaryFolder(spark, parent).path
+    return _application_folders[key]
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:

@@ -120,18 +120,19 @@ class Store:
 
     def append(self, table: str, rows: DataFrame, tag: str | None = None) -> Written:
         """Add rows. Appending again under the same tag adds nothing, so a tagged load can be repeated."""
-        if tag is not None and self.appended(table, tag) is not None:
+        if tag is not None and self.has_tag(table, tag):
             return Written(rows.limit(0), 0)
         # Appends with the same schema are later read in one scan, without a look into each one's files.
         kind = f"append_{zlib.crc32(rows.schema.simpleString().encode()):08x}"
         return self._write(self._new_part(table, kind, tag), rows)
 
-    def appended(self, table: str, tag: str) -> DataFrame | None:
-        """The rows added under a tag since the table was last replaced; None if no such append finished."""
-        for part in _since_last(self._parts(table), "replace", "link"):
-            if part.tag == tag:
-                return read_parquet(self.spark, table, part.path)
-        return None
+    def has_tag(self, table: str, tag: str) -> bool:
+        """Whether an append under this tag has finished since the table was last replaced."""
+        return tag in self._tagged(table)
+
+    def appended(self, table: str, tag: str) -> DataFrame:
+        """The rows that were added under a tag."""
+        return read_parquet(self.spark, table, self._tagged(table)[tag])
 
     def upsert(self, table: str, rows: DataFrame, delete_where: Column | None = None) -> Written:
         """Insert or update one row per key; where ``delete_where`` holds, remove the key instead."""
@@ -164,6 +165,9 @@ class Store:
     def _live_parts(self, table: str) -> list[_Part]:
         return _since_last(self._parts(table), "replace", "link", "compact")
 
+    def _tagged(self, table: str) -> dict[str, str]:
+        return {part.tag: part.path for part in _since_last(self._parts(table), "replace", "link") if part.tag}
+
     def _new_part(self, table: str, kind: str, tag: str | None = None) -> _Part:
         if tag is not None and not re.fullmatch(_TAG, tag):
             raise ValueError(f"A tag holds only letters, digits, '_', '.' and '-', not {tag!r}.")

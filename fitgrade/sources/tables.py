@@ -23,6 +23,7 @@ LABEL_FILES = "cache_files"
 LABEL_FILE_PROBLEMS = "cache_file_problems"
 LABEL_BATCHES = "label_batches"
 LABEL_REPLIES = "label_replies"
+JUDGED_REPLIES = "judged_replies"
 REPLY_HEALTH = "reply_health"
 
 LEVEL_TABLE = "equipment_levels"
@@ -67,6 +68,7 @@ SCHEMAS = {
     LABEL_REPLIES: (
         "reply_id bigint, batch_id bigint, attempt int, replied_at timestamp, status int, body string"
     ),
+    JUDGED_REPLIES: "reply_id bigint, replied_at timestamp, attempt int, verdict string",
     LEVEL_TABLE: "vehicle_id bigint, feature string, level int, source string",
     SCORE_TABLE: "vehicle_id bigint, equipment_score double, n_features_scored bigint",
     CHANGES: _CHANGE,

@@ -8,7 +8,7 @@ from fitgrade.functions.text import fingerprint
 from fitgrade.operators.cleaning import drop_copies, require_columns
 from fitgrade.operators.numbering import number_rows
 from fitgrade.plans.load import append_numbered, set_aside
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.csv_delivery import parse_delivery
 from fitgrade.sources.csv_records import assemble_records, read_lines
@@ -41,7 +41,7 @@ def follow_csv(
 
     def load(batch: DataFrame, tag: str) -> None:
         # The digests are written last, so until they are there a repeat finds the same new records.
-        if store.appended(SEEN_RECORDS, tag) is not None:
+        if store.has_tag(SEEN_RECORDS, tag):
             return
         delivery = parse_delivery(batch if are_records else assemble_records(batch), types, profile)
         distinct = drop_copies(delivery.accepted, "record_no").withColumn("fingerprint", fingerprint(types))

@@ -11,14 +11,16 @@ from fitgrade.operators import correlation, trends
 from fitgrade.operators.populations import ratings_with_scores
 from fitgrade.operators.scores import scores_with_and_without_labels
 from fitgrade.plans.score import current_levels
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import ERA_CORRELATION, RATING_TREND
 from fitgrade.streaming.sinks import Sink, run_sinks
 
 
-def follow_rating_trend(store: Store, vehicles: DataFrame, every: str | None = None, profile: Profile = VEHICLES) -> None:
+def follow_rating_trend(
+    store: Store, vehicles: DataFrame, every: str | None = None, profile: Profile = VEHICLES
+) -> None:
     """Keep the table ``rating_trend``, the mean rating per model year and main type, current."""
     _keep_current(store, RATING_TREND, trends.rating_by_year_and_segment(vehicles, profile), every)
 

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitgrade.classifiers.protocol import Classifier
 from fitgrade.classifiers.requests import DEFAULT_POLICY, RequestPolicy
 from fitgrade.operators.levels import of_features
 from fitgrade.operators.pairs import residual
-from fitgrade.operators.replies import hourly_health
+from fitgrade.operators.replies import hourly_health, judge
 from fitgrade.plans.label import chosen_features, label_pairs
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.store import Store
-from fitgrade.sources.tables import LABEL_BATCHES, PAIR, REPLY_HEALTH
+from fitgrade.sources.tables import JUDGED_REPLIES, LABEL_BATCHES, PAIR, REPLY_HEALTH
 from fitgrade.streaming.sinks import Sink, run_sinks
 
+_HOUR = 3600
+
 
 def follow_new_texts(
     store: Store,
@@ -37,7 +40,21 @@ def follow_new_texts(
 
 
 def follow_reply_health(store: Store, replies: DataFrame, every: str | None = None) -> None:
-    """Keep the hourly table ``reply_health`` current, judging replies by the requests stored at the start."""
-    hours = hourly_health(replies, store.read_or_empty(LABEL_BATCHES))
-    sink = Sink("reply_health", hours, lambda changed, _: store.upsert(REPLY_HEALTH, changed), "update")
-    run_sinks(store, sink, every=every)
+    """Keep the hourly table ``reply_health`` current. A reply counts once, however late or often it comes.
+
+    Verdicts are kept in ``judged_replies``, and each micro-batch recounts only the hours that it touches.
+    Unlike streaming state, that table needs no watermark, and a flood of redeliveries is collapsed before
+    it is shuffled. Replies are judged by the requests that the store holds when they arrive.
+    """
+
+    def count(batch: DataFrame, tag: str) -> None:
+        judged = judge(batch, store.read_or_empty(LABEL_BATCHES))
+        store.append(JUDGED_REPLIES, judged.select("reply_id", "replied_at", "attempt", "verdict").distinct(), tag)
+        hour = F.floor(F.unix_seconds("replied_at") / _HOUR) * _HOUR
+        first, last = store.appended(JUDGED_REPLIES, tag).agg(F.min(hour), F.max(hour)).first()
+        if first is not None:
+            start, end = (F.timestamp_seconds(F.lit(second)) for second in (first, last + _HOUR))
+            recent = store.read(JUDGED_REPLIES).where((F.col("replied_at") >= start) & (F.col("replied_at") < end))
+            store.upsert(REPLY_HEALTH, hourly_health(recent.distinct()))
+
+    run_sinks(store, Sink("reply_health", replies, count), every=every)

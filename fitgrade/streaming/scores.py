@@ -8,7 +8,7 @@ from fitgrade.operators.levels import equipment_levels
 from fitgrade.operators.scores import vehicle_scores
 from fitgrade.plans.correct import correct_and_rescore
 from fitgrade.plans.score import build_scores
-from fitgrade.profile import VEHICLES, Profile
+from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import LABEL_CACHE, LEVEL_TABLE, SCORE_TABLE
 from fitgrade.streaming.sinks import Sink, run_sinks

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fitgrade.sources.scratch import scratch_scope
 from fitgrade.sources.store import Store
 
 
@@ -38,7 +39,8 @@ def run_sinks(store: Store, *sinks: Sink, every: str | None = None) -> None:
 
 def _start(store: Store, sink: Sink, every: str | None) -> StreamingQuery:
     def write(rows: DataFrame, batch_id: int) -> None:
-        sink.write(rows, f"{sink.name}-{batch_id}")
+        with scratch_scope(store.spark):
+            sink.write(rows, f"{sink.name}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = sink.stream.writeStream.outputMode(sink.output_mode).trigger(**trigger).foreachBatch(write)

@@ -12,7 +12,7 @@ from tests.helpers import INPUT_TABLES
 BIG = 2**40
 NAN = float("nan")
 NOON = datetime(2026, 2, 3, 12, tzinfo=UTC)
-TEXTS = ["", "\xa0", "a (x)", "A ", "S (a) (b)", "No\x1f", "ALL", "(5%)", "😀" * 70, "😀" * 69 + "x", "S​"]
+TEXTS = ["", "\xa0", "a (x)", "A ", "S (a) (b)", "No\x1f", "ALL", "(5%)", "😀" * 70, "😀" * 69 + "x", "S\u200b"]
 
 
 def _reply(*indices):

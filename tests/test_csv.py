@@ -45,7 +45,7 @@ def test_records_are_whole_wherever_the_blocks_end(spark, tmp_path, line_end):
 
 
 def test_damage_stays_within_its_record_or_file(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('﻿one\n17" wheels,x\n"two\nlines"\n\n"cut\noff')
+    (tmp_path / "a.csv").write_text('\ufeffone\n17" wheels,x\n"two\nlines"\n\n"cut\noff')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"next file\n"))
     expected = ["one", '17" wheels,x', '"two\nlines"', "", '"cut\noff', "next file"]
     assert sorted(rows_of(read_records(spark, tmp_path).select("record_no", "record"))) == list(enumerate(expected))
@@ -112,11 +112,11 @@ def test_unnamed_columns_are_named_by_their_place(spark):
 def test_an_export_is_ordered_and_reads_back_exactly(spark, tmp_path, single_file):
     rows = list(enumerate([None, *awkward_texts(400, seed=1)]))
     frame, path = small_frame(spark, rows[::-1], "id bigint, text string"), tmp_path / "out"
-    write_csv(frame.limit(3), str(path), ["id"])
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         write_csv(frame, str(path), ["id"], single_file)
 
-    parts = [list(csv.reader(io.StringIO(part.read_bytes().decode(), newline=""))) for part in sorted(path.glob("*.csv"))]
+    texts = [part.read_bytes().decode() for part in sorted(path.glob("*.csv"))]
+    parts = [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
     assert (len(parts) == 1) == single_file
     assert all(part[0] == ["id", "text"] for part in parts)
     assert [row for part in parts for row in part[1:]] == [[str(number), text or ""] for number, text in rows]

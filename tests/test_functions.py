@@ -26,7 +26,7 @@ from fitgrade.functions.text import (
 from fitgrade.sources.tables import small_frame
 from tests.helpers import applied, assert_rows, rows_of
 
-PIECES = [*WHITE_SPACE, *VEHICLES.rule_levels, "STD", "No", "(", ")", "[", "]", "(5%)", "​", "é", "😀", "4x4"]
+PIECES = [*WHITE_SPACE, *VEHICLES.rule_levels, "STD", "No", "(", ")", "[", "]", "(5%)", "\u200b", "é", "😀", "4x4"]
 messy_texts = st.lists(st.lists(st.sampled_from(PIECES), max_size=5).map("".join), min_size=200, max_size=200)
 
 
@@ -49,7 +49,7 @@ def assert_maps(spark, function, expected):
 def test_drive_trains_are_fixed_only_as_whole_values(spark):
     known = {"ADW": "AWD", "\tawd\xa0": "AWD", "4x4": "4WD", "4x2": "2WD"}
     others = {"rwd/4x4": "RWD/4X4", "intégrale": "INTÉGRALE", "straße": "STRASSE"}
-    assert_maps(spark, drive_train, known | others | dict.fromkeys(["", "　 ", None]))
+    assert_maps(spark, drive_train, known | others | dict.fromkeys(["", "\u3000 ", None]))
 
 
 def test_unknown_frames_keep_their_case(spark):
@@ -64,10 +64,10 @@ def test_the_seat_count_is_the_first_number_in_any_script(spark):
 
 
 def test_rules_read_whole_keywords_with_one_qualifier(spark):
-    unread = ["A", "S2", "Yes", "opt.", "s (a) (b)", "s ((a))", "(57%)", "not  available", "S​", "", None]
+    unread = ["A", "S2", "Yes", "opt.", "s (a) (b)", "s ((a))", "(57%)", "not  available", "S\u200b", "", None]
     expected = {
         **dict.fromkeys(["Standard", " std. ", "Std [23%]", "s (a]", "\x1fS", "S(left\nright] "], 2),
-        **dict.fromkeys(["O", "avl", "Avail (57%)", "Opt "], 1),
+        **dict.fromkeys(["O", "avl", "Avail (57%)", "Opt\u2003"], 1),
         **dict.fromkeys(["No\n", "NONE", "Not Available"], 0),
         **dict.fromkeys(unread),
     }

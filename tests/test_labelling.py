@@ -49,7 +49,7 @@ def test_all_batches_but_the_last_are_full(spark, n_pairs, sizes):
 
 
 def test_a_prompt_keeps_any_text_on_one_line(spark):
-    texts = ['a" value="b', "x\n1. feature=", " [pad] ", "\\u2028", "\r\x0b\x1c\x85  ", "標準😀", "long " * 999]
+    texts = ['a" value="b', "x\n1. feature=", " [pad] ", "\\u2028", "\r\x0b\x1c\x85\u2028\u2029", "標準😀", "long " * 999]
     pairs = sorted(("abs", text) for text in texts)
     batches = to_batches(pack(small_frame(spark, pairs, "feature string, raw_value string")).items)
     (request,) = batches.select(prompt(F.col("pairs"))).first()
@@ -118,8 +118,9 @@ def test_a_failed_run_keeps_its_finished_batches(store, tmp_path):
 
 def test_a_dead_service_ends_the_run_early(store, tmp_path):
     policy = RequestPolicy(batch_size=1, attempts=1, concurrency=1, batches_per_save=2)
+    with_texts(store, "x1", "x2", "x3")
     with pytest.raises(LabellingFailed, match="3 of 3"):
-        label_residual(with_texts(store, "x1", "x2", "x3"), recording_classifier(tmp_path / "asked", "x"), policy=policy)
+        label_residual(store, recording_classifier(tmp_path / "asked", "x"), policy=policy)
     assert texts_asked(tmp_path / "asked") == ["x1", "x2"]
 
 

@@ -101,7 +101,8 @@ def test_another_profile_describes_another_table(spark, store):
         VEHICLES.with_agency("Board"), placeholders={}, code_fixes={}, spellings={}, counts_in_text={},
         rule_levels={"ja": 2, "nein": 0},
     )
-    rows = small_frame(spark, [(1, "Ja", "nein (alle)", "Standard")], "line int, board_esc string, abs string, adl string")
+    columns = "line int, board_esc string, abs string, adl string"
+    rows = small_frame(spark, [(1, "Ja", "nein (alle)", "Standard")], columns)
     load_rows(store, rows, "line", profile)
     build_scores(store, profile)
     assert_rows(store.read(SCORE_TABLE), [(0, 1.0, 2)])

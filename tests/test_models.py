@@ -179,7 +179,8 @@ def test_both_models_on_held_out_vehicles_and_after_reloading(spark, store, medi
         [("vehicle_type_mpv",), ("vehicle_type_pc",)],
     )
 
-    reloaded = predict_ratings(store, save_models(store, trained.models))
+    save_models(store, trained.models)
+    reloaded = predict_ratings(store)
     direct = trained.models.predict(design.untested_rows(*vehicles_and_scores(spark, medium_data)))
     assert_rows(reloaded, rows_of(direct.select(reloaded.columns)))
     assert reloaded.count() == reloaded.where("forest_stars BETWEEN 1 AND 5 AND model_yr >= 2011").count() > 0

@@ -59,6 +59,7 @@ FIXED_ROWS = {
     "score_gap": 1,
     "segment_era_fixed_effects": 1,
     "source_counts": 3,
+    "store_integrity": 7,
     "train_rating_models": 2,
     "trend_analysis_report": 4,
 }

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitgrade import Store
-from fitgrade.sources.scratch import materialize, shared_folder
+from fitgrade.session import concurrently
+from fitgrade.sources import files
+from fitgrade.sources.scratch import materialize, scratch_scope, shared_folder
 from fitgrade.sources.tables import SCORE_TABLE, VEHICLE_TABLE, read_table, small_frame
 from tests.helpers import assert_rows, table_of
 
@@ -84,9 +86,18 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file://") in path for path in written)
 
 
+def test_a_scope_removes_only_its_own_intermediate_results(spark):
+    outside = materialize(spark.range(3), "outside")
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, lambda: materialize(spark.range(3), "inside").inputFiles())
+    assert not any(files.exists(spark, path) for path in inside)
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
     assert shared_folder(session("local[2]", {})).startswith("file://")

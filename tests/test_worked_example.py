@@ -2,6 +2,7 @@
 
 import csv
 import json
+from unittest import mock
 
 import pytest
 
@@ -9,11 +10,12 @@ from fitgrade import Store
 from fitgrade.cli import main
 from fitgrade.models.forest import ForestSettings
 from fitgrade.operators import correlation, pairs, populations, scores
+from fitgrade.plans.export import write_dashboard
 from fitgrade.plans.load import load_csv
 from fitgrade.plans.refresh import refresh
 from fitgrade.plans.score import build_scores
-from fitgrade.sources import tables
-from tests.helpers import assert_rows, rows_of, stopping_at, table_of
+from fitgrade.sources import files, tables
+from tests.helpers import Stop, assert_rows, rows_of, stopping_at, table_of
 
 DELIVERY = """\
 model,model_yr,vehicle_type,overall_stars,abs,head_sab,head_sab_loc,\
@@ -75,6 +77,15 @@ def test_findings(scored):
     assert_rows(scores.label_effect(rated), [(4, 0.125, 0.125)])
 
 
+def test_only_a_finished_export_replaces_the_earlier_one(spark, scored, tmp_path):
+    first = write_dashboard(scored, tmp_path)
+    with mock.patch("fitgrade.plans.export.write_csv", side_effect=Stop), pytest.raises(Stop):
+        write_dashboard(scored, tmp_path)
+    assert files.latest_version(spark, tmp_path) == first.path
+    second = write_dashboard(scored, tmp_path)
+    assert files.latest_version(spark, tmp_path) == second.path != first.path
+
+
 def test_a_stopped_refresh_resumes_and_ends_the_same(spark, source, tmp_path):
     steady, stopped = labelled_store(spark, tmp_path / "steady"), labelled_store(spark, tmp_path / "stopped")
     assert len(refresh(steady, source, "monday", settings=FEW_TREES)) == 5
@@ -102,7 +113,7 @@ def test_the_same_work_from_the_command_line(store, source, tmp_path, capsys):
     assert "n_added=2" in run("import-labels", saved)
     assert "n_vehicles=6" in run("score")
     assert "n_rows=4" in run("export", tmp_path, "--single-file")
-    (part,) = (tmp_path / "dashboard").glob("*.csv")
+    (part,) = (tmp_path / (tmp_path / "LATEST").read_text()).glob("*.csv")
     assert [row["vehicle_id"] for row in csv.DictReader(part.read_text().splitlines())] == ["0", "2", "1", "3"]
     assert "n_cached=3" in run("label", "--offline", "--features", "abs, adl")
     assert "n_cells=1, n_vehicles=1" in run("rescore")
