@@ -16,6 +16,7 @@ from fitgrade.plans import cache, correct, export, label, load, refresh, report,
 from fitgrade.profiles import VEHICLES
 from fitgrade.queries import analysis, deliveries, labelling, modelling, scoring, streams, texts
 from fitgrade.session import build_session
+from fitgrade.sources.csv_delivery import DeliveryError
 from fitgrade.sources.label_files import read_label_files, write_label_files
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
@@ -77,7 +78,7 @@ def _append(store: Store, options: Namespace) -> None:
 
 def _import_labels(store: Store, options: Namespace) -> None:
     """Add the labels of JSON label files to the cache."""
-    print(cache.import_labels(store, read_label_files(store.spark, *options.paths)))
+    print(cache.import_labels(store, read_label_files(store.spark, *options.paths), options.profile))
 
 
 def _export_labels(store: Store, options: Namespace) -> None:
@@ -184,9 +185,9 @@ def _parser() -> ArgumentParser:
     common.add_argument("--rows", type=int, default=40, help="how many rows of a result to show")
     stored = ArgumentParser(add_help=False, parents=[common])
     stored.add_argument("store", help="the store's folder")
-    stored.add_argument("--agency", help="what the rating agency's columns start with, if not 'agency'")
+    stored.add_argument("--agency", help="what the rating agency's columns start with in the files")
     asking = ArgumentParser(add_help=False)
-    asking.add_argument("--features", help="comma-separated features; the core ones by default")
+    asking.add_argument("--features", type=str.lower, help="comma-separated features; the core ones by default")
     asking.add_argument("--concurrency", type=int, default=DEFAULT_POLICY.concurrency, help="requests at once")
     asking.add_argument("--offline", action="store_true", help="cache first-letter guesses; for trial stores only")
 
@@ -248,7 +249,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(settings=dict(setting.split("=", 1) for setting in options.conf))
     if "run" in options:
         options.profile = VEHICLES.with_agency(options.agency) if options.agency else VEHICLES
-        options.run(Store(spark, options.store), options)
+        try:
+            options.run(Store(spark, options.store), options)
+        except (DeliveryError, FileNotFoundError, label.LabellingFailed) as problem:
+            raise SystemExit(f"fitgrade: {problem}") from problem
     elif options.output:
         all_queries()[options.query](spark, options.folder).write.parquet(options.output)
     else:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitgrade.operators.pairs import uncached
 from fitgrade.operators.replies import answered_pairs, first_labels
 from fitgrade.session import concurrently
-from fitgrade.sources.label_files import file_problems, label_entries, oldest_labels
+from fitgrade.sources.label_files import file_problems, label_entries, oldest_labels, with_column_names
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store, Written
 from fitgrade.sources.tables import LABEL_BATCHES, LABEL_CACHE, LABEL_FILE_PROBLEMS, LABEL_REPLIES
@@ -45,14 +45,18 @@ def add_labels(store: Store, labels: DataFrame) -> Written:
     return store.append(LABEL_CACHE, uncached(labels, store.read_or_empty(LABEL_CACHE)))
 
 
-def import_labels(store: Store, documents: DataFrame) -> ImportReport:
+def import_labels(store: Store, documents: DataFrame, as_columns_of: Profile | None = None) -> ImportReport:
     """Add the valid labels of JSON documents, as ``sources.label_files.read_label_files`` returns them.
 
-    The table ``cache_file_problems`` names the files that were rejected or had entries skipped.
+    The table ``cache_file_problems`` names the files that were rejected or had entries skipped. Features are
+    taken as they are, unless ``as_columns_of`` says that they are spelled like that profile's CSV headers.
     """
+    entries = label_entries(documents)
+    if as_columns_of:
+        entries = with_column_names(entries, as_columns_of)
     problems = Observation()
     counts = [F.count_if(F.col("problem") == name).alias(name) for name in ("rejected_file", "skipped_entry")]
-    entries = materialize(label_entries(documents).observe(problems, *counts), "entries")
+    entries = materialize(entries.observe(problems, *counts), "entries")
     added, _ = concurrently(
         store.spark,
         lambda: add_labels(store, oldest_labels(entries)),

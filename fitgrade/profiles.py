@@ -28,6 +28,7 @@ class Profile:
         descriptive_columns: Name and Spark type of the known columns that are not equipment.
         core_features: Equipment columns whose texts state a level. Only these are scored.
         other_features: Equipment columns that are stored but never scored.
+        aliases: The column that each other, lower-case name in a file stands for.
         missing_tokens: CSV field values that stand for a missing value.
         placeholders: Per column, the number that means "not recorded".
         code_fixes: Per column of upper-case codes, the correction of each known typo.
@@ -45,6 +46,7 @@ class Profile:
     descriptive_columns: Mapping[str, str]
     core_features: tuple[str, ...]
     other_features: tuple[str, ...]
+    aliases: Mapping[str, str]
     missing_tokens: tuple[str, ...]
     placeholders: Mapping[str, float]
     code_fixes: Mapping[str, Mapping[str, str]]
@@ -79,13 +81,9 @@ class Profile:
 
     def with_agency(self, agency: str) -> Profile:
         """This profile for files in which the rating agency's columns start with its own short name."""
-
-        def renamed(features: tuple[str, ...]) -> tuple[str, ...]:
-            return tuple(name.replace("agency_", f"{agency.lower()}_", 1) for name in features)
-
-        return replace(
-            self, core_features=renamed(self.core_features), other_features=renamed(self.other_features)
-        )
+        theirs = [name for name in self.features if name.startswith("agency_")]
+        aliases = {name.replace("agency", agency.lower(), 1): name for name in theirs}
+        return replace(self, aliases={**self.aliases, **aliases})
 
 
 # Equipment that is absent, optional or standard.
@@ -139,6 +137,7 @@ VEHICLES = Profile(
     },
     core_features=tuple(_CORE_FEATURES.split()),
     other_features=tuple(_OTHER_FEATURES.split()),
+    aliases={},
     missing_tokens=_MISSING_TOKENS,
     placeholders={"curb_weight": 0},
     # Known typos and variant spellings, each with the form that is stored.

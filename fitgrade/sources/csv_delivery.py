@@ -7,6 +7,7 @@ Headers and blank records are skipped. A short record is filled up with nulls. A
 from __future__ import annotations
 
 import csv
+import logging
 import re
 from collections import Counter
 from collections.abc import Sequence
@@ -19,9 +20,11 @@ from fitgrade.functions.evaluation import once
 from fitgrade.functions.numbers import to_number
 from fitgrade.functions.text import is_filled
 from fitgrade.profiles import VEHICLES, Profile
-from fitgrade.sources.csv_records import OPEN_FIELD, QUOTING, read_records
+from fitgrade.sources.csv_records import OPEN_FIELD, QUOTING, read_lines, read_records
 from fitgrade.sources.tables import small_frame
 
+log = logging.getLogger(__name__)
+
 # The reason given to the header of a file that is laid out differently from the rest.
 OTHER_HEADER = "other_header"
 
@@ -53,6 +56,15 @@ def _is_some_header(profile: Profile) -> Column:
     return F.col("record").rlike(rf"(?i)\A(?:(?:(?!{name}){_FIELD},)*+{name}){{{min(2, len(required))}}}")
 
 
+def _is_header_of(columns: Sequence[str], profile: Profile) -> Column:
+    """Whether the record is a header that :func:`header_columns` would read as exactly these columns."""
+    fields = []
+    for place, column in enumerate(columns, start=1):
+        aliases = {**profile.aliases, "": f"column_{place}"}
+        fields.append(_field_naming(column, *(name for name in aliases if aliases[name] == column)))
+    return F.col("record").rlike(rf"(?iu)\A{''.join(fields)}\z")
+
+
 def header_columns(records: DataFrame, profile: Profile = VEHICLES) -> list[str]:
     """The lower-cased names in a delivery's header; the profile's own columns if the delivery is empty."""
     header = records.where(_is_some_header(profile)).select("record").first()
@@ -60,8 +72,8 @@ def header_columns(records: DataFrame, profile: Profile = VEHICLES) -> list[str]
         if records.where(is_filled(F.col("record"))).isEmpty():
             return list(profile.column_types)
         raise DeliveryError(f"No header names the columns {', '.join(profile.repaired_columns)}.")
-    names = enumerate(next(csv.reader([header.record])), start=1)
-    columns = [name.strip(" ").lower() or f"column_{place}" for place, name in names]
+    names = [name.strip(" ").lower() for name in next(csv.reader([header.record]))]
+    columns = [profile.aliases.get(name, name) or f"column_{place}" for place, name in enumerate(names, start=1)]
     clashes = sorted(name for name, uses in Counter([*columns, *_OWN_COLUMNS]).items() if uses > 1)
     if clashes:
         raise DeliveryError(f"The header repeats, or loading needs for itself, the names {', '.join(clashes)}.")
@@ -71,11 +83,6 @@ def header_columns(records: DataFrame, profile: Profile = VEHICLES) -> list[str]
 def _split(records: DataFrame, columns: Sequence[str], profile: Profile) -> DataFrame:
     """The data records with a ``reason`` if they are misshapen, and their fields as ``texts``, null where missing."""
     record = F.col("record")
-    named = (
-        _field_naming(name, "") if name == f"column_{place}" else _field_naming(name)
-        for place, name in enumerate(columns, start=1)
-    )
-    is_header = record.rlike(rf"(?iu)\A{''.join(named)}\z")
     reason = (
         F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z"), F.lit(None))
         .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "too_many_fields")
@@ -85,7 +92,7 @@ def _split(records: DataFrame, columns: Sequence[str], profile: Profile) -> Data
     missing = ["", *profile.missing_tokens]
     texts = F.transform(F.array("fields.*"), lambda text: F.when(~text.isin(missing), text))
     return (
-        records.where(is_filled(record) & ~is_header)
+        records.where(is_filled(record) & ~_is_header_of(columns, profile))
         .withColumn("reason", once(reason))
         .withColumn("fields", once(fields))
         .withColumn("texts", once(texts))
@@ -128,7 +135,8 @@ def column_types(records: DataFrame, profile: Profile = VEHICLES) -> dict[str, s
     """The delivery's columns in order, with the profile's types. Only unknown columns cost a further pass."""
     columns = header_columns(records, profile)
     types = profile.column_types
-    if not set(columns) <= set(types):
+    if unknown := [name for name in columns if name not in types]:
+        log.warning("These columns are unknown, so they pass through and are not scored: %s", ", ".join(unknown))
         inferred = infer_types(records, columns, profile).select("column_name", "inferred_type")
         types = dict(inferred.collect()) | types
     return {name: types[name] for name in columns}
@@ -157,5 +165,10 @@ def parse_delivery(records: DataFrame, types: dict[str, str], profile: Profile =
 
 def read_delivery(spark: SparkSession, source: str | DataFrame, profile: Profile = VEHICLES) -> Delivery:
     """Read a file or folder of headed CSV files, or a frame of their records, by the columns in its header."""
-    records = source if isinstance(source, DataFrame) else read_records(spark, source)
+    if isinstance(source, DataFrame):
+        records = source
+    elif read_lines(spark.read, source).isEmpty():
+        raise DeliveryError(f"There is no CSV data in {source}.")
+    else:
+        records = read_records(spark, source)
     return parse_delivery(records, column_types(records, profile), profile)

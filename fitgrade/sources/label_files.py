@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.documents import STRICT_JSON, json_string, parse_object
 from fitgrade.functions.evaluation import once
-from fitgrade.profiles import CONFIDENCES, LEVELS
+from fitgrade.functions.text import look_up
+from fitgrade.profiles import CONFIDENCES, LEVELS, Profile
 from fitgrade.sources import files
 from fitgrade.sources.tables import LABEL_FILES, PAIR, SCHEMAS, small_frame
 
@@ -74,6 +75,12 @@ def label_entries(documents: DataFrame) -> DataFrame:
     return labels.withColumn("problem", problem).drop("rejected", "text", "entry")
 
 
+def with_column_names(entries: DataFrame, profile: Profile) -> DataFrame:
+    """Spell the features as a CSV header is read: in lower case, and with aliases resolved."""
+    name = F.lower("feature")
+    return entries.withColumn("feature", F.coalesce(look_up(name, profile.aliases), name))
+
+
 def oldest_labels(entries: DataFrame) -> DataFrame:
     """One label per pair. Saved labels never change, so the oldest file wins; within it, the last entry."""
     label = F.struct("level", "confidence", "source", "file_id")

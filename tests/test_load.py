@@ -5,10 +5,11 @@ from dataclasses import replace
 import pytest
 
 from fitgrade import VEHICLES
+from fitgrade.plans.cache import import_labels
 from fitgrade.plans.load import LoadReport, append_csv, append_rows, load_csv, load_rows
 from fitgrade.plans.score import build_scores
 from fitgrade.sources.csv_delivery import DeliveryError
-from fitgrade.sources.tables import EQUIPMENT, REJECTED_RECORDS, SCORE_TABLE, VEHICLE_TABLE, small_frame
+from fitgrade.sources.tables import EQUIPMENT, LABEL_FILES, REJECTED_RECORDS, SCORE_TABLE, VEHICLE_TABLE, small_frame
 from tests.helpers import assert_rows, stopping_at, table_of
 
 HEADER = "MAKE,CURB_WEIGHT,DRIVE_TRAIN,BODY_FRAME,NUM_OF_SEATING,ABS,Wheel.Base\n"
@@ -58,6 +59,20 @@ def test_a_missing_column_stops_the_load(store, tmp_path):
     assert not store.has(VEHICLE_TABLE)
 
 
+def test_an_empty_folder_is_no_delivery(store, tmp_path):
+    with pytest.raises(DeliveryError, match="no CSV data"):
+        load_csv(store, folder_with(tmp_path, a=""))
+
+
+def test_columns_and_labels_meet_however_the_files_spell_them(spark, store, tmp_path):
+    profile = VEHICLES.with_agency("Board")
+    saved = '{"k": {"feature": "BOARD_ESC", "value": "A", "level": 1, "confidence": "low"}}'
+    load_csv(store, folder_with(tmp_path, a=HEADER.replace("Wheel.Base", "BOARD_ESC") + "A,,,,,S,A\n"), profile)
+    import_labels(store, table_of(spark, LABEL_FILES, (0, "saved.json", saved)), profile)
+    build_scores(store)
+    assert_rows(store.read(SCORE_TABLE), [(0, 1.5, 2)])
+
+
 def test_files_with_different_layouts_stop_the_load(store, tmp_path):
     swapped = HEADER.replace("DRIVE_TRAIN,BODY_FRAME", "BODY_FRAME,DRIVE_TRAIN")
     with pytest.raises(DeliveryError, match="other columns"):
@@ -98,10 +113,10 @@ def test_deliveries_may_disagree_on_the_type_of_an_unknown_column(store, tmp_pat
 
 def test_another_profile_describes_another_table(spark, store):
     profile = replace(
-        VEHICLES.with_agency("Board"), placeholders={}, code_fixes={}, spellings={}, counts_in_text={},
+        VEHICLES, placeholders={}, code_fixes={}, spellings={}, counts_in_text={},
         rule_levels={"ja": 2, "nein": 0},
     )
-    columns = "line int, board_esc string, abs string, adl string"
+    columns = "line int, agency_esc string, abs string, adl string"
     rows = small_frame(spark, [(1, "Ja", "nein (alle)", "Standard")], columns)
     load_rows(store, rows, "line", profile)
     build_scores(store, profile)
