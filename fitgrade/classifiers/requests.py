@@ -6,17 +6,16 @@ import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitgrade import classifiers
 from fitgrade.classifiers.protocol import STATUS_OK, Classifier, is_acceptable, prompt
-from fitgrade.operators.numbering import number_rows
+from fitgrade.operators.numbering import Numbered, number_rows
 from fitgrade.sources.tables import PAIR
 
 # This package's code travels with each task, so executors need not have the library installed.
@@ -44,42 +43,69 @@ class RequestPolicy:
         batch_size: The most pairs in one request.
         attempts: How often a request is tried.
         first_wait_seconds: The pause after the first failure. It doubles after each further one.
-        concurrency: The most requests under way at once. Set it from the service's rate limit.
-        batches_per_save: How many requests are sent before their labels are saved, and so the most
-            work that a crash can lose.
+        concurrency: The most requests under way at once. Set it from the service's rate limit; None uses
+            every core of the cluster.
+        batches_per_task: How many requests each task sends before the labels are saved, which bounds the
+            work that a lost executor or a crash can waste.
     """
 
     batch_size: int = 25
     attempts: int = 3
     first_wait_seconds: float = 2.0
-    concurrency: int = 8
-    batches_per_save: int = 5000
+    concurrency: int | None = None
+    batches_per_task: int = 1000
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.attempts, self.concurrency, self.batches_per_save) < 1:
+        counts = (self.batch_size, self.attempts, self.concurrency, self.batches_per_task)
+        if any(count is not None and count < 1 for count in counts):
             raise ValueError(f"Sizes and counts must be at least 1: {self}")
         if self.attempts >= _REPLY_IDS_PER_BATCH:
             raise ValueError(f"A request is tried fewer than {_REPLY_IDS_PER_BATCH} times.")
 
+    def n_tasks(self, spark: SparkSession) -> int:
+        """How many tasks send requests, one at a time each."""
+        return self.concurrency or spark.sparkContext.defaultParallelism
+
 
 DEFAULT_POLICY = RequestPolicy()
 
+# A cautious start for a service that is paid for and rate-limited.
+METERED_POLICY = RequestPolicy(concurrency=8, batches_per_task=25)
+
+
+@dataclass(frozen=True)
+class Packed:
+    """Numbered pairs, dealt into as few batches as possible: all but the last are full."""
+
+    numbered: Numbered
+    batch_size: int
+
+    @property
+    def n_pairs(self) -> int:
+        return self.numbered.n_rows
+
+    @property
+    def n_batches(self) -> int:
+        return -(-self.n_pairs // self.batch_size)
+
+    @property
+    def items(self) -> DataFrame:
+        """The pairs with their ``batch_no``, from 1, and ``item_index``, from 0."""
+        return self._dealt(self.numbered.rows)
 
-class Packed(NamedTuple):
-    """Pairs with their ``batch_no`` (from 1) and ``item_index`` (from 0)."""
+    def portions(self, n_batches: int) -> Iterator[DataFrame]:
+        """The items, so many batches at a time."""
+        step = n_batches * self.batch_size
+        return (self._dealt(self.numbered.between(start, start + step)) for start in range(0, self.n_pairs, step))
 
-    items: DataFrame
-    n_pairs: int
-    n_batches: int
+    def _dealt(self, pairs: DataFrame) -> DataFrame:
+        size = self.batch_size
+        return pairs.selectExpr(*PAIR, f"pair_no DIV {size} + 1 AS batch_no", f"INT(pair_no % {size}) AS item_index")
 
 
 def pack(pairs: DataFrame, batch_size: int = DEFAULT_POLICY.batch_size) -> Packed:
-    """Deal distinct pairs into as few batches as possible: all but the last are full."""
-    numbered, n_pairs = number_rows(pairs.select(PAIR), PAIR, "pair_no")
-    items = numbered.selectExpr(
-        *PAIR, f"pair_no DIV {batch_size} + 1 AS batch_no", f"INT(pair_no % {batch_size}) AS item_index"
-    )
-    return Packed(items, n_pairs, -(-n_pairs // batch_size))
+    """Put distinct pairs into batches, in order of feature and text."""
+    return Packed(number_rows(pairs.select(PAIR), PAIR, "pair_no"), batch_size)
 
 
 def to_batches(items: DataFrame, after_id: int = 0) -> DataFrame:
@@ -130,6 +156,7 @@ def send(batches: DataFrame, classifier: Classifier, policy: RequestPolicy = DEF
 
     pairs = F.col("pairs")
     requests = batches.select("batch_id", prompt(pairs).alias("prompt"), F.array_size(pairs).alias("n_pairs"))
-    attempts = requests.repartition(policy.concurrency, "batch_id").mapInArrow(ask, from_arrow_schema(_ATTEMPT))
+    shared_out = requests.repartition(policy.n_tasks(batches.sparkSession), "batch_id")
+    attempts = shared_out.mapInArrow(ask, from_arrow_schema(_ATTEMPT))
     reply_id = F.col("batch_id") * _REPLY_IDS_PER_BATCH + F.col("attempt")
     return attempts.select(reply_id.alias("reply_id"), "*")

@@ -6,12 +6,13 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitgrade.classifiers.chat import ChatClassifier
 from fitgrade.classifiers.offline import guess_by_initial
-from fitgrade.classifiers.requests import DEFAULT_POLICY, RequestPolicy
+from fitgrade.classifiers.requests import METERED_POLICY
 from fitgrade.plans import cache, correct, export, label, load, refresh, report, score, train
 from fitgrade.profiles import VEHICLES
 from fitgrade.queries import analysis, deliveries, labelling, modelling, scoring, streams, texts
@@ -56,7 +57,7 @@ def _labelling(store: Store, options: Namespace) -> dict:
     return {
         "classifier": guess_by_initial if options.offline else ChatClassifier.from_session(store.spark),
         "features": options.features,
-        "policy": RequestPolicy(concurrency=options.concurrency),
+        "policy": replace(METERED_POLICY, concurrency=options.concurrency),
         "profile": options.profile,
     }
 
@@ -188,7 +189,7 @@ def _parser() -> ArgumentParser:
     stored.add_argument("--agency", help="what the rating agency's columns start with in the files")
     asking = ArgumentParser(add_help=False)
     asking.add_argument("--features", type=str.lower, help="comma-separated features; the core ones by default")
-    asking.add_argument("--concurrency", type=int, default=DEFAULT_POLICY.concurrency, help="requests at once")
+    asking.add_argument("--concurrency", type=int, default=METERED_POLICY.concurrency, help="requests at once")
     asking.add_argument("--offline", action="store_true", help="cache first-letter guesses; for trial stores only")
 
     parser = ArgumentParser(prog="fitgrade", description="Grade vehicle equipment and relate it to crash ratings.")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json_object(text: Column) -> Column:
@@ -16,14 +16,14 @@ def is_json_object(text: Column) -> Column:
     """
     digest = F.md5(text)
     items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", STRICT_JSON
+        F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT
     )
     return text.isNotNull() & text.rlike(r"\A\s*+\{") & F.get(items, 1).eqNullSafe(digest)
 
 
 def parse_object(text: Column, schema: str) -> Column:
     """The document as the given struct or map; null unless it is exactly one JSON object."""
-    return F.from_json(F.when(is_json_object(text), text), schema, STRICT_JSON)
+    return F.from_json(F.when(is_json_object(text), text), schema, _STRICT)
 
 
 def json_string(value: Column) -> Column:

@@ -14,7 +14,8 @@ _NUMBER_PATTERNS = {
 
 def to_number(text: Column, data_type: str) -> Column:
     """The text as a ``bigint`` or ``double``, ignoring spaces around it; null if it is no such number."""
-    return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+    # Spaces, signs, points and digits all sort before ":", which rules out most words without the pattern.
+    return F.when((text < ":") & text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
 
 
 def is_known(number: Column) -> Column:

@@ -79,7 +79,7 @@ def holdout(design: DataFrame, test_share: Fraction = Fraction(1, 5), seed: int
     Unlike ``randomSplit``, this gives exact sizes and the same vehicles however the data is partitioned.
     """
     lot = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("vehicle_id").cast("string"))), 1, 8)
-    ranked, n_rows = number_rows(design, [lot, "vehicle_id"], "split_rank")
-    n_test = math.ceil(n_rows * test_share)
+    ranked = number_rows(design, [lot, "vehicle_id"], "split_rank")
+    n_test = math.ceil(ranked.n_rows * test_share)
     side = F.when(F.col("split_rank") < n_test, "test").otherwise("train")
-    return Split(ranked.withColumn("split", side), n_rows - n_test, n_test)
+    return Split(ranked.rows.withColumn("split", side), ranked.n_rows - n_test, n_test)

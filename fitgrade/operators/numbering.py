@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,44 @@ from fitgrade.sources.scratch import materialize
 _ROW_BITS = 33
 
 
-class Numbered(NamedTuple):
-    """Numbered rows and how many they are."""
+@dataclass(frozen=True)
+class Numbered:
+    """Rows that are stored in sorted ranges. ``firsts`` holds each range's first number, and then the total."""
 
-    rows: DataFrame
-    n_rows: int
+    placed: DataFrame
+    firsts: list[int]
+    name: str
 
+    @property
+    def n_rows(self) -> int:
+        return self.firsts[-1]
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> Numbered:
-    """Put a column in front that counts the rows from ``start`` in the given order, which must have no ties.
+    @property
+    def rows(self) -> DataFrame:
+        """All rows, with their number as the first column."""
+        return self._with_numbers(self.placed)
+
+    def between(self, start: int, stop: int) -> DataFrame:
+        """The rows numbered from ``start`` up to, but without, ``stop``. Only their row groups are read."""
+        place = F.col("_place")
+        return self._with_numbers(self.placed.where((place >= self._place_of(start)) & (place < self._place_of(stop))))
+
+    def _place_of(self, number: int) -> int:
+        range_no = bisect_right(self.firsts, number) - 1
+        return (range_no << _ROW_BITS) + number - self.firsts[range_no]
+
+    def _with_numbers(self, placed: DataFrame) -> DataFrame:
+        first_of_range = F.get(F.from_json(F.lit(str(self.firsts)), "array<bigint>"), _range_no())
+        number = first_of_range + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+        return placed.select(number.alias(self.name), "*").drop("_place")
+
+
+def _range_no() -> Column:
+    return F.shiftright("_place", _ROW_BITS).cast("int")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Numbered:
+    """Count the rows from 0 in the given order, which must have no ties.
 
     The rows are sorted into ranges and written once with their place in their range. A row's number is that
     place plus the sizes of the ranges before it, so only one count per range is collected. Every reader of
@@ -31,9 +61,6 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
     """
     in_ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialize(in_ranges.withColumn("_place", F.monotonically_increasing_id()), name)
-    range_no = F.shiftright("_place", _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(range_no).count().collect())
-    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    first_of_range = F.get(F.from_json(F.lit(str(list(firsts))), "array<bigint>"), range_no)
-    number = first_of_range + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return Numbered(placed.select(number.alias(name), "*").drop("_place"), sum(sizes.values()))
+    sizes = dict(placed.groupBy(_range_no()).count().collect())
+    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)), initial=0)
+    return Numbered(placed, list(firsts), name)

@@ -18,6 +18,7 @@ from fitgrade.operators.levels import grade
 from fitgrade.plans.score import RescoreReport, update_levels
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
+from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import APPLIED_CHANGES, CELL, EQUIPMENT, LABEL_CACHE, REJECTED_CHANGES
 
@@ -47,8 +48,8 @@ def apply_changes(store: Store, changes: DataFrame) -> CorrectionReport:
     usable = F.expr("vehicle_id IS NOT NULL AND feature IS NOT NULL AND changed_at IS NOT NULL")
     contenders = changes.where(usable)
     if store.has(APPLIED_CHANGES):
-        earlier = store.read(APPLIED_CHANGES).join(contenders.select(CELL).distinct(), CELL, "left_semi")
-        contenders = contenders.unionByName(earlier)
+        arrived = materialize(latest_changes(contenders), "changes")
+        contenders = arrived.unionByName(store.read(APPLIED_CHANGES, matching=arrived.select(CELL)))
     rejected, winners = concurrently(
         store.spark,
         lambda: store.upsert(REJECTED_CHANGES, changes.where(~usable).distinct()),

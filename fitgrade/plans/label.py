@@ -21,6 +21,7 @@ from fitgrade.operators.levels import with_rule_level
 from fitgrade.operators.pairs import first_sample, pair_counts, uncached
 from fitgrade.operators.replies import answered_pairs, first_labels
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.session import concurrently
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import EQUIPMENT, LABEL_BATCHES, LABEL_CACHE, LABEL_REPLIES, PAIR, small_frame
@@ -88,11 +89,10 @@ def label_pairs(
         LabellingFailed: if a request never got an acceptable reply. The other requests are still sent and
             saved, unless so many fail in a row that the service must be down. Run again to ask for the rest.
     """
-    packed = pack(uncached(pairs, store.read_or_empty(LABEL_CACHE)), policy.batch_size)
-    after_id = _last_batch_id(store)
+    wanted = uncached(pairs, store.read_or_empty(LABEL_CACHE))
+    packed, after_id = concurrently(store.spark, lambda: pack(wanted, policy.batch_size), lambda: _last_batch_id(store))
     n_saved = 0
-    for first in range(1, packed.n_batches + 1, policy.batches_per_save):
-        items = packed.items.where(F.col("batch_no").between(first, first + policy.batches_per_save - 1))
+    for items in packed.portions(policy.n_tasks(store.spark) * policy.batches_per_task):
         batches = store.append(LABEL_BATCHES, to_batches(items, after_id)).rows
         replies = store.append(LABEL_REPLIES, send(batches, classifier, policy)).rows
         n_added = store.append(LABEL_CACHE, first_labels(answered_pairs(replies, batches))).n_rows

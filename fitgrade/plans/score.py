@@ -73,7 +73,7 @@ def update_levels(store: Store, changed: DataFrame) -> RescoreReport:
     The scores are written first. If the job stops in between, the level table still shows the work to do.
     """
     changed = materialize(changed, "levels")
-    unchanged = store.read(LEVEL_TABLE).join(changed, "vehicle_id", "left_semi").join(changed, CELL, "left_anti")
+    unchanged = store.read(LEVEL_TABLE, matching=changed.select("vehicle_id")).join(changed, CELL, "left_anti")
     scores = vehicle_scores(unchanged.unionByName(changed), keep_unscored=True)
     rescored = store.upsert(SCORE_TABLE, scores, delete_where=F.col("equipment_score").isNull())
     cells = store.upsert(LEVEL_TABLE, changed, delete_where=F.col("source").isNull())

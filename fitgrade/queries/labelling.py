@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fitgrade.classifiers.chat import ChatClassifier
 from fitgrade.classifiers.offline import guess_by_initial
 from fitgrade.classifiers.protocol import Classifier, prompt_line
-from fitgrade.classifiers.requests import pack
+from fitgrade.classifiers.requests import METERED_POLICY, pack
 from fitgrade.operators import replies
 from fitgrade.operators.pairs import pending
 from fitgrade.plans.cache import import_labels, merge_replies
@@ -52,7 +52,9 @@ def classify_residual_values(
 
 def classify_with_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that a real model gives the pending texts. The session's settings name its endpoint."""
-    return classify_residual_values(spark, data_dir, ChatClassifier.from_session(spark)).where("is_new").select(LABEL)
+    store = working_copy(spark, data_dir, EQUIPMENT, LABEL_CACHE)
+    report = label_residual(store, ChatClassifier.from_session(spark), policy=METERED_POLICY)
+    return store.read(LABEL_CACHE).where(report.asked.added).select(LABEL)
 
 
 def classify_chosen_features(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgrade.functions.documents import STRICT_JSON, json_string, parse_object
+from fitgrade.functions.documents import json_string, parse_object
 from fitgrade.functions.evaluation import once
 from fitgrade.functions.text import look_up
 from fitgrade.profiles import CONFIDENCES, LEVELS, Profile
@@ -46,19 +46,22 @@ def label_entries(documents: DataFrame) -> DataFrame:
     entry is not a valid label, and null otherwise. Missing content is an empty cache.
     """
     content, entry = F.col("content"), F.col("entry")
-    # Variants tell an object from a string that merely holds one, but refuse a repeated property.
-    typed = F.transform(F.map_values(parse_object(content, "map<string, variant>")), lambda v: F.to_json(v))
-    texts = F.coalesce(typed, F.map_values(parse_object(content, "map<string, string>")))
+    # The direct parse gives up if any entry is no object. Such a document is then read entry by entry.
+    direct = F.map_values(parse_object(content, f"map<string, struct<{_ENTRY}>>"))
+    one_by_one = F.transform(
+        F.map_values(parse_object(content, "map<string, variant>")),
+        lambda value: F.from_json(F.to_json(value), _ENTRY),
+    )
     entries = (
         documents.where(content.isNotNull())
-        .withColumn("texts", once(texts))
+        .withColumn("entries", once(F.coalesce(direct, one_by_one)))
         .select(
             "file_id",
             "file_name",
-            F.col("texts").isNull().alias("rejected"),
-            F.posexplode(F.coalesce("texts", F.array(F.lit("{}")))).alias("entry_no", "text"),
+            F.col("entries").isNull().alias("rejected"),
+            F.posexplode_outer("entries").alias("entry_no", "entry"),
         )
-        .withColumn("entry", once(F.from_json("text", _ENTRY, STRICT_JSON)))
+        .where("rejected OR entry_no IS NOT NULL")
     )
     level = F.to_json(entry["level"]).try_cast("double")
     labels = entries.withColumns(
@@ -72,7 +75,7 @@ def label_entries(documents: DataFrame) -> DataFrame:
     )
     invalid = F.greatest(*(F.col(name).isNull() for name in (*PAIR, "level", "confidence")))
     problem = F.when(F.col("rejected"), "rejected_file").when(invalid, "skipped_entry")
-    return labels.withColumn("problem", problem).drop("rejected", "text", "entry")
+    return labels.withColumn("problem", problem).drop("rejected", "entry")
 
 
 def with_column_names(entries: DataFrame, profile: Profile) -> DataFrame:

@@ -56,6 +56,16 @@ def _union(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.withColumns(casts).unionByName(other.withColumns(casts), allowMissingColumns=True)
 
 
+def _with_upserts(rows: DataFrame | None, upserts: DataFrame, key: list[str], n_writes: int) -> DataFrame:
+    """The rows whose key no upsert has, and the newest upsert of every other key unless that deletes it."""
+    newest = upserts
+    if n_writes > 1:
+        age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_part")))
+        newest = upserts.withColumn("_age", age).where("_age = 1")
+    kept = newest.where("NOT _deleted").drop("_deleted", "_part", "_age")
+    return kept if rows is None else rows.join(upserts, key, "left_anti").unionByName(kept)
+
+
 class Store:
     """Named tables under one root folder.
 
@@ -94,18 +104,22 @@ class Store:
         """Whether any write to the table has finished."""
         return bool(self._parts(table))
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later writes do not affect the returned frame."""
+    def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it is now. Later writes do not affect the returned frame.
+
+        ``matching`` holds values of some key columns and keeps only the rows with those. It is applied before
+        upserts are merged in, so looking up a few keys never shuffles the table.
+        """
         rows = None
         for kind, run in groupby(self._live_parts(table), key=lambda part: part.kind):
-            paths = [part.path for part in run]
-            if kind == "link":
-                paths = [files.read_note(self.spark, files.join(paths[0], "_TARGET"))]
+            parts = list(run)
+            scanned = self._scan(table, parts)
+            if matching is not None:
+                scanned = scanned.join(matching, matching.columns, "left_semi")
             if kind == "upsert":
-                rows = self._with_upserts(rows, table, paths)
+                rows = _with_upserts(rows, scanned, KEYS[table], len(parts))
             else:
-                added = read_parquet(self.spark, table, *paths)
-                rows = added if rows is None else _union(rows, added)
+                rows = scanned if rows is None else _union(rows, scanned)
         if rows is None:
             raise FileNotFoundError(f"The store at {self.root} has no table '{table}'.")
         return rows
@@ -182,13 +196,12 @@ class Store:
         written = self.spark.read.schema(rows.schema).parquet(files.literal(part.path))
         return Written(written, counted.get["n"])
 
-    def _with_upserts(self, rows: DataFrame | None, table: str, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{SCHEMAS[table]}, _deleted boolean, _part int")
-        upserts = newest = reader.parquet(*map(files.literal, paths))
-        if len(paths) > 1:
-            age = F.row_number().over(Window.partitionBy(KEYS[table]).orderBy(F.desc("_part")))
-            newest = upserts.withColumn("_age", age).where("_age = 1")
-        kept = newest.where("NOT _deleted").drop("_deleted", "_part", "_age")
-        if rows is None:
-            return kept
-        return rows.join(upserts, KEYS[table], "left_anti").unionByName(kept)
+    def _scan(self, table: str, parts: list[_Part]) -> DataFrame:
+        """The rows in consecutive parts of one kind."""
+        paths = [part.path for part in parts]
+        if parts[0].kind == "upsert":
+            reader = self.spark.read.schema(f"{SCHEMAS[table]}, _deleted boolean, _part int")
+            return reader.parquet(*map(files.literal, paths))
+        if parts[0].kind == "link":
+            paths = [files.read_note(self.spark, files.join(paths[0], "_TARGET"))]
+        return read_parquet(self.spark, table, *paths)

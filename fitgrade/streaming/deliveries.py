@@ -61,5 +61,4 @@ def _unseen(store: Store, rows: DataFrame) -> DataFrame:
     if not store.has(SEEN_RECORDS):
         return rows
     rows = materialize(rows, "arrivals")
-    repeats = store.read(SEEN_RECORDS).join(rows.select("fingerprint"), "fingerprint", "left_semi")
-    return rows.join(repeats, "fingerprint", "left_anti")
+    return rows.join(store.read(SEEN_RECORDS, matching=rows.select("fingerprint")), "fingerprint", "left_anti")

@@ -20,15 +20,18 @@ def test_numbers_have_no_gaps_whatever_the_keys_and_layout(spark, n_partitions):
     keys = [-(2**62), *random.Random(1).sample(range(5000), 500), 2**62]
     rows = small_frame(spark, [[key] for key in keys], "key bigint").repartition(n_partitions)
     with session_settings(spark, UNMERGED):
-        numbered, n_rows = number_rows(rows, ["key"], "number", start=2**40)
-    assert len(numbered.inputFiles()) > 1
-    assert n_rows == len(keys)
-    assert sorted(rows_of(numbered)) == list(enumerate(sorted(keys), start=2**40))
+        numbered = number_rows(rows, ["key"], "number")
+    expected = list(enumerate(sorted(keys)))
+    assert len(numbered.rows.inputFiles()) > 1
+    assert numbered.n_rows == len(keys)
+    assert sorted(rows_of(numbered.rows)) == expected
+    for start, stop in [(0, 1), (30, 400), (numbered.firsts[1], numbered.firsts[2]), (490, 9999)]:
+        assert sorted(rows_of(numbered.between(start, stop))) == expected[start:stop]
 
 
 def test_numbering_nothing(spark):
-    numbered, n_rows = number_rows(spark.range(0), ["id"], "number")
-    assert (numbered.columns, numbered.count(), n_rows) == (["number", "id"], 0, 0)
+    numbered = number_rows(spark.range(0), ["id"], "number")
+    assert (numbered.rows.columns, numbered.rows.count(), numbered.n_rows) == (["number", "id"], 0, 0)
 
 
 def test_only_small_tables_are_broadcast(spark):

@@ -46,6 +46,13 @@ def test_an_import_reports_what_it_cannot_use_and_keeps_old_labels(spark, store)
     )
 
 
+def test_an_entry_that_is_no_object_harms_no_other_wherever_it_stands(spark):
+    good = [entry("x", 0), entry("y", 1)]
+    contents = [document(*good[:at], odd, *good[at:]) for at in range(3) for odd in (3, "x", "", None, [entry("z", 2)])]
+    valid = label_entries(documents(spark, *contents)).where("problem IS NULL").select("raw_value", "level")
+    assert_rows(valid, [("x", 0), ("y", 1)] * len(contents))
+
+
 def test_files_count_in_the_order_given_and_may_be_missing(spark, tmp_path):
     paths = [tmp_path / "z ältere [1].json", tmp_path / "missing.json", tmp_path / "a.json"]
     paths[0].write_text(document(entry("x", 0)))

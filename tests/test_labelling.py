@@ -103,7 +103,7 @@ def test_no_pair_is_asked_twice(spark, store, tmp_path):
 
 def test_a_failed_run_keeps_its_finished_batches(store, tmp_path):
     with_texts(store, "a1", "a2", "b1", "b2", "c1")
-    policy = RequestPolicy(batch_size=2, first_wait_seconds=0, concurrency=2, batches_per_save=2)
+    policy = RequestPolicy(batch_size=2, first_wait_seconds=0, concurrency=2, batches_per_task=1)
     with pytest.raises(LabellingFailed, match="2 of 5"):
         label_residual(store, recording_classifier(tmp_path / "first", refused="b1"), policy=policy)
     assert texts_asked(tmp_path / "first") == ["a1", "a2", *["b1"] * 3, *["b2"] * 3, "c1"]
@@ -117,7 +117,7 @@ def test_a_failed_run_keeps_its_finished_batches(store, tmp_path):
 
 
 def test_a_dead_service_ends_the_run_early(store, tmp_path):
-    policy = RequestPolicy(batch_size=1, attempts=1, concurrency=1, batches_per_save=2)
+    policy = RequestPolicy(batch_size=1, attempts=1, concurrency=1, batches_per_task=2)
     with_texts(store, "x1", "x2", "x3")
     with pytest.raises(LabellingFailed, match="3 of 3"):
         label_residual(store, recording_classifier(tmp_path / "asked", "x"), policy=policy)

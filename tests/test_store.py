@@ -69,6 +69,8 @@ def test_upserts_and_appends_apply_in_order(spark, tmp_path, compact_after):
     store.upsert(SCORE_TABLE, scores(spark, (1, -1.0), (2, 2.0), (6, None)), gone)
     store.append(SCORE_TABLE, scores(spark, (3, 0.0)))
     assert_rows(stored(store), [(2, 2.0), (3, 0.0), (4, 1.0), (5, 0.5), (6, None)])
+    some = store.read(SCORE_TABLE, matching=spark.range(4).toDF("vehicle_id"))
+    assert_rows(some.select("vehicle_id", "equipment_score"), [(2, 2.0), (3, 0.0)])
 
 
 def test_a_copy_leaves_its_original_alone_and_takes_new_columns(spark, store, tmp_path):
