@@ -15,10 +15,9 @@ def is_json_object(text: Column) -> Column:
     ahead of its own digest: only a single complete value lets the parser find that digest in second place.
     """
     digest = F.md5(text)
-    items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT
-    )
-    return text.isNotNull() & text.rlike(r"\A\s*+\{") & F.get(items, 1).eqNullSafe(digest)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"digest":"'), digest, F.lit('"}]'))
+    found = F.get(F.from_json(wrapped, "array<struct<digest: string>>", _STRICT), 1)["digest"]
+    return text.isNotNull() & text.rlike(r"\A\s*+\{") & found.eqNullSafe(digest)
 
 
 def parse_object(text: Column, schema: str) -> Column:
@@ -28,4 +27,4 @@ def parse_object(text: Column, schema: str) -> Column:
 
 def json_string(value: Column) -> Column:
     """The text of a variant that holds a JSON string; null for numbers, objects and the like."""
-    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

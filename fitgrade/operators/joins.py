@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitgrade.session import shuffle_partitions
+from fitgrade.sizing import fits_broadcast, shuffle_partitions
 
 # Only this many keys are ever spread out, which bounds the list of them that is broadcast.
 # Any other key holds fewer than one in this many rows.
@@ -17,12 +17,6 @@ MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 16
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate of a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a lookup table, ``left`` or ``inner``: by broadcast if it is small, else with salt.
 

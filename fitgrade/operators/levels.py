@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.rules import rule_level, rule_token
 from fitgrade.functions.text import look_up
-from fitgrade.operators.joins import fits_broadcast, lookup_join
+from fitgrade.operators.joins import lookup_join
 from fitgrade.profiles import BY_LABEL, BY_RULE, SOURCES, UNRESOLVED, VEHICLES, Profile
+from fitgrade.sizing import fits_broadcast
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import CELL
 

@@ -12,6 +12,7 @@ from fitgrade.functions.stats import total
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.pairs import uncached
 from fitgrade.profiles import BY_LABEL, CONFIDENCES, LEVELS
+from fitgrade.sizing import on_all_cores
 from fitgrade.sources.tables import PAIR
 
 ACCEPTED = "accepted"
@@ -38,7 +39,7 @@ def judge(replies: DataFrame, batches: DataFrame) -> DataFrame:
     succeeded = F.col("status").eqNullSafe(STATUS_OK)
     answers, n_pairs = F.col("answers"), F.col("n_pairs")
     parsed = F.when(succeeded, parse_object(F.col("body"), _REPLY)["classifications"])
-    read = replies.withColumn("answers", once(parsed)).drop("body")
+    read = on_all_cores(replies).withColumn("answers", once(parsed)).drop("body")
     sizes = batches.select("batch_id", F.array_size("pairs").alias("n_pairs"))
     answered = F.array_distinct(F.filter(answers["index"], lambda index: (index >= 0) & (index < n_pairs)))
     sound = F.forall(answers, _is_valid)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.text import fold, trigrams
 from fitgrade.operators.joins import lookup_join
-from fitgrade.session import shuffle_partitions
+from fitgrade.sizing import shuffle_partitions
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import PAIR
 

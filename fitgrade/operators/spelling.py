@@ -9,7 +9,7 @@ from fitgrade.functions.text import fold
 from fitgrade.operators.components import connected_components
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.numbering import number_rows
-from fitgrade.session import shuffle_partitions
+from fitgrade.sizing import shuffle_partitions
 from fitgrade.sources.scratch import materialize
 
 # Long texts are hashed in pieces of this many code points.

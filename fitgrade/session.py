@@ -33,11 +33,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session uses for a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:

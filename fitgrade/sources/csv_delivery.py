@@ -20,6 +20,7 @@ from fitgrade.functions.evaluation import once
 from fitgrade.functions.numbers import to_number
 from fitgrade.functions.text import is_filled
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.sizing import on_all_cores
 from fitgrade.sources.csv_records import OPEN_FIELD, QUOTING, read_lines, read_records
 from fitgrade.sources.tables import small_frame
 
@@ -92,7 +93,8 @@ def _split(records: DataFrame, columns: Sequence[str], profile: Profile) -> Data
     missing = ["", *profile.missing_tokens]
     texts = F.transform(F.array("fields.*"), lambda text: F.when(~text.isin(missing), text))
     return (
-        records.where(is_filled(record) & ~_is_header_of(columns, profile))
+        on_all_cores(records)
+        .where(is_filled(record) & ~_is_header_of(columns, profile))
         .withColumn("reason", once(reason))
         .withColumn("fields", once(fields))
         .withColumn("texts", once(texts))

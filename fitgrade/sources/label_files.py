@@ -13,6 +13,7 @@ from fitgrade.functions.documents import json_string, parse_object
 from fitgrade.functions.evaluation import once
 from fitgrade.functions.text import look_up
 from fitgrade.profiles import CONFIDENCES, LEVELS, Profile
+from fitgrade.sizing import on_all_cores
 from fitgrade.sources import files
 from fitgrade.sources.tables import LABEL_FILES, PAIR, SCHEMAS, small_frame
 
@@ -53,7 +54,8 @@ def label_entries(documents: DataFrame) -> DataFrame:
         lambda value: F.from_json(F.to_json(value), _ENTRY),
     )
     entries = (
-        documents.where(content.isNotNull())
+        on_all_cores(documents)
+        .where(content.isNotNull())
         .withColumn("entries", once(F.coalesce(direct, one_by_one)))
         .select(
             "file_id",

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitgrade.operators.components import connected_components
-from fitgrade.operators.joins import fits_broadcast, lookup_join
+from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.numbering import number_rows
+from fitgrade.sizing import fits_broadcast, on_all_cores
 from fitgrade.sources.tables import small_frame
 from tests.helpers import assert_rows, rows_of, session_settings
 
@@ -41,6 +42,13 @@ def test_only_small_tables_are_broadcast(spark):
         assert not fits_broadcast(spark.range(10))
 
 
+def test_only_a_modest_table_is_shared_out_before_parsing(spark):
+    tiny, modest, huge = (spark.range(0, n_rows, 1, 1) for n_rows in (10, 10**5, 10**13))
+    assert on_all_cores(tiny) is tiny
+    assert on_all_cores(huge) is huge
+    assert on_all_cores(modest).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_key_is_spread_without_changing_the_result(spark, how):
     rows = spark.range(6000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id END AS key", "id")

@@ -1,4 +1,4 @@
-"""The column expressions, on known values and on generated ones."""
+"""The column expressions, on known values and on generated ones. The garbled texts are made up for these tests."""
 
 import sys
 

@@ -1,4 +1,4 @@
-"""Loading and appending deliveries."""
+"""Loading and appending deliveries. The records, damaged ones included, are made up for these tests."""
 
 from dataclasses import replace
 

@@ -1,4 +1,7 @@
-"""Spelling families, similar texts, sketches and the label model, against exhaustive computations."""
+"""Spelling families, similar texts, sketches and the label model, against exhaustive computations.
+
+The texts and their typos are made up for these tests.
+"""
 
 import random
 from itertools import combinations, product
