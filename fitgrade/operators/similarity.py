@@ -30,11 +30,8 @@ def similar_labels(pairs: DataFrame, labels: DataFrame, threshold: float = 0.6)
         folded.alias("known_text"),
     )
     matches = similar_texts(wanted.select("text"), known.select("known_text"), threshold)
-    return (
-        wanted.join(matches, "text")
-        .join(known, ["feature", "known_text"])
-        .select(*PAIR, "cached_value", "cached_level", "similarity")
-    )
+    labelled = lookup_join(wanted.join(matches, "text"), known, ["feature", "known_text"], "inner")
+    return labelled.select(*PAIR, "cached_value", "cached_level", "similarity")
 
 
 def similar_texts(texts: DataFrame, known_texts: DataFrame, threshold: float) -> DataFrame:

@@ -26,7 +26,16 @@ from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.csv_delivery import OTHER_HEADER, DeliveryError, read_delivery
 from fitgrade.sources.store import Store
-from fitgrade.sources.tables import APPLIED_CHANGES, EQUIPMENT, REJECTED_RECORDS, SEEN_RECORDS, VEHICLE_TABLE
+from fitgrade.sources.tables import (
+    APPLIED_CHANGES,
+    EQUIPMENT,
+    LEVEL_TABLE,
+    PREDICTED_RATINGS,
+    REJECTED_RECORDS,
+    SCORE_TABLE,
+    SEEN_RECORDS,
+    VEHICLE_TABLE,
+)
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +93,7 @@ def append_rows(
     """Add a delivery of typed rows after the stored vehicles, which keep their ids.
 
     Copies are dropped within the delivery only. A delivery is known by ``delivery_id``, or else by its
-    content, and loading it again adds nothing.
+    content, and loading it again adds nothing. The new vehicles get their scores from the next scoring run.
     """
     require_columns(rows.columns, profile)
     kept = number_distinct(rows, position).drop("n_copies").withColumnRenamed(position, f"source_{position}")
@@ -150,6 +159,8 @@ def _next_vehicle_id(store: Store) -> int:
 
 
 def _replace_tables(store: Store, kept: DataFrame, n_rejected: int, n_columns: int, profile: Profile) -> LoadReport:
+    # The new vehicles reuse the old ids, so nothing that was derived from the old ones may be joined to them.
+    store.drop(LEVEL_TABLE, SCORE_TABLE, PREDICTED_RATINGS, APPLIED_CHANGES, SEEN_RECORDS)
     counts = Observation()
     counted = kept.observe(
         counts, total(F.col("n_copies")).alias("raw"), F.count_if(has_placeholder(profile)).alias("placeholders")
@@ -159,9 +170,6 @@ def _replace_tables(store: Store, kept: DataFrame, n_rejected: int, n_columns: i
         lambda: store.replace(VEHICLE_TABLE, repair(without_equipment(counted.drop("n_copies"), profile), profile)),
         lambda: store.replace(EQUIPMENT, equipment_cells(kept, "vehicle_id", profile)),
     )
-    # These remember things about the vehicles that have just been replaced.
-    for table in filter(store.has, (APPLIED_CHANGES, SEEN_RECORDS)):
-        store.replace(table, store.read(table).limit(0))
     report = LoadReport(
         rejected_records=n_rejected,
         raw_rows=counts.get["raw"],

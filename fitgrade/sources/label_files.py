@@ -6,12 +6,15 @@ A document is one object from ``<feature>||<value>`` to an entry with ``feature`
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgrade.functions.documents import json_string, parse_object
 from fitgrade.functions.evaluation import once
 from fitgrade.functions.text import look_up
+from fitgrade.operators.numbering import number_rows
 from fitgrade.profiles import CONFIDENCES, LEVELS, Profile
 from fitgrade.sizing import on_all_cores
 from fitgrade.sources import files
@@ -26,18 +29,16 @@ def read_label_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     ``file_id`` follows the order of the paths, and of the file names within a folder.
     """
-    present = [files.literal(path) for path in paths if files.exists(spark, path)]
-    names = dict.fromkeys(name for path in present for name in sorted(spark.read.text(path).inputFiles()))
-    if not names:
+    present = [
+        spark.read.text(files.literal(path), wholetext=True).selectExpr(
+            f"{path_no} AS path_no", "_metadata.file_path AS file_name", "value AS content"
+        )
+        for path_no, path in enumerate(paths)
+        if files.exists(spark, path)
+    ]
+    if not present:
         return small_frame(spark, [], SCHEMAS[LABEL_FILES])
-
-    def normal(name: str) -> Column:
-        return F.regexp_replace(name, r"\Afile:/+", "file:/").alias("file_name")
-
-    ids = small_frame(spark, enumerate(names), "file_id bigint, name string").select("file_id", normal("name"))
-    documents = spark.read.text(present, wholetext=True)
-    contents = documents.select(normal("_metadata.file_path"), F.col("value").alias("content"))
-    return contents.join(ids, "file_name").select("file_id", "file_name", "content")
+    return number_rows(reduce(DataFrame.union, present), ["path_no", "file_name"], "file_id").rows.drop("path_no")
 
 
 def label_entries(documents: DataFrame) -> DataFrame:

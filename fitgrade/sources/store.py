@@ -27,7 +27,7 @@ from fitgrade.sources.scratch import scratch_path
 from fitgrade.sources.tables import KEYS, SCHEMAS, read_parquet, small_frame, table_path
 
 _TAG = r"[\w.-]+"
-_PART_NAME = re.compile(rf"(\d+)-(replace|link|append_[0-9a-f]+|upsert|compact)(?:-({_TAG}))?")
+_PART_NAME = re.compile(rf"(\d+)-(replace|link|append_[0-9a-f]+|upsert|compact|drop)(?:-({_TAG}))?")
 
 
 class Written(NamedTuple):
@@ -45,7 +45,8 @@ class _Part(NamedTuple):
 
 
 def _since_last(parts: list[_Part], *kinds: str) -> list[_Part]:
-    return parts[max((place for place, part in enumerate(parts) if part.kind in kinds), default=0) :]
+    start = max((place for place, part in enumerate(parts) if part.kind in ("drop", *kinds)), default=0)
+    return [part for part in parts[start:] if part.kind != "drop"]
 
 
 def _union(one: DataFrame, other: DataFrame) -> DataFrame:
@@ -101,8 +102,8 @@ class Store:
         return files.join(self.root, *names)
 
     def has(self, table: str) -> bool:
-        """Whether any write to the table has finished."""
-        return bool(self._parts(table))
+        """Whether the table has been written, and not dropped since."""
+        return bool(self._live_parts(table))
 
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame.
@@ -162,6 +163,11 @@ class Store:
         """Rewrite the table in one piece without changing its rows or forgetting its tags."""
         return self._write(self._new_part(table, "compact"), self.read(table))
 
+    def drop(self, *tables: str) -> None:
+        """Make tables count as missing. Their files stay."""
+        for table in filter(self.has, tables):
+            files.write_note(self.spark, files.join(self._new_part(table, "drop").path, "_SUCCESS"))
+
     def superseded(self, table: str) -> list[str]:
         """The folders whose Parquet files are no longer read. Keep their markers, which record the tags."""
         live = self._live_parts(table)

@@ -11,7 +11,7 @@ from fitgrade.plans.score import build_scores
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import LABEL_CACHE, LEVEL_TABLE, SCORE_TABLE
-from fitgrade.streaming.sinks import Sink, run_sinks
+from fitgrade.streaming.sinks import Sink, has_started, run_sinks
 
 
 def follow_equipment(store: Store, equipment: DataFrame, every: str | None = None, profile: Profile = VEHICLES) -> None:
@@ -19,7 +19,10 @@ def follow_equipment(store: Store, equipment: DataFrame, every: str | None = Non
 
     A vehicle's rows may arrive far apart, so its running sum and count stay in streaming state with no
     watermark. Each micro-batch appends its levels and upserts only the vehicles that it touched.
+    On its first start the stream takes the place of any such tables that the store already has.
     """
+    if not has_started(store, "levels"):
+        store.drop(LEVEL_TABLE, SCORE_TABLE)
     levels = equipment_levels(equipment, store.read_or_empty(LABEL_CACHE), profile)
     run_sinks(
         store,

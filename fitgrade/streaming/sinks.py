@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fitgrade.sources import files
 from fitgrade.sources.scratch import scratch_scope
 from fitgrade.sources.store import Store
 
@@ -26,6 +27,11 @@ class Sink(NamedTuple):
     output_mode: str = "append"
 
 
+def has_started(store: Store, name: str) -> bool:
+    """Whether a sink of this name has run on the store before."""
+    return files.exists(store.spark, _checkpoint(store, name))
+
+
 def run_sinks(store: Store, *sinks: Sink, every: str | None = None) -> None:
     """Run sinks until they have caught up, or with ``every`` until stopped. If one fails, all stop."""
     with ExitStack() as cleanup:
@@ -39,9 +45,15 @@ def run_sinks(store: Store, *sinks: Sink, every: str | None = None) -> None:
 
 def _start(store: Store, sink: Sink, every: str | None) -> StreamingQuery:
     def write(rows: DataFrame, batch_id: int) -> None:
+        # Batch ids start over with a new checkpoint, and so does the query's id.
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(store.spark):
-            sink.write(rows, f"{sink.name}-{batch_id}")
+            sink.write(rows, f"{sink.name}-{query_id[:8]}-{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = sink.stream.writeStream.outputMode(sink.output_mode).trigger(**trigger).foreachBatch(write)
-    return writer.start(checkpointLocation=store.path("checkpoints", sink.name))
+    return writer.start(checkpointLocation=_checkpoint(store, sink.name))
+
+
+def _checkpoint(store: Store, name: str) -> str:
+    return store.path("checkpoints", name)

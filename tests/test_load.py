@@ -7,7 +7,7 @@ import pytest
 from fitgrade import VEHICLES
 from fitgrade.plans.cache import import_labels
 from fitgrade.plans.load import LoadReport, append_csv, append_rows, load_csv, load_rows
-from fitgrade.plans.score import build_scores
+from fitgrade.plans.score import build_scores, current_scores
 from fitgrade.sources.csv_delivery import DeliveryError
 from fitgrade.sources.tables import EQUIPMENT, LABEL_FILES, REJECTED_RECORDS, SCORE_TABLE, VEHICLE_TABLE, small_frame
 from tests.helpers import assert_rows, stopping_at, table_of
@@ -47,7 +47,9 @@ def test_csv_files_become_vehicles_and_equipment(store, tmp_path):
     assert_rows(cells(store), [(0, " Std "), (1, "a\nb"), (2, " Std ")])
     assert_rows(store.read(REJECTED_RECORDS).select("record", "reason"), [("C,heavy", "bad_number")])
 
+    build_scores(store)
     load_csv(store, folder_with(tmp_path, c=HEADER + "E,1,,,,No,1\n"))
+    assert_rows(current_scores(store), [(0, 0.0, 1)])
     assert_rows(store.read(VEHICLE_TABLE).select("vehicle_id", "make"), [(0, "E")])
     assert_rows(cells(store), [(0, "No")])
     assert store.read(REJECTED_RECORDS).isEmpty()

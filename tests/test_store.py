@@ -38,6 +38,14 @@ def test_a_table_can_be_replaced_by_a_result_of_itself(spark, store):
     assert [Path(path).name for path in store.superseded(SCORE_TABLE)] == ["000001-replace"]
 
 
+def test_a_dropped_table_starts_afresh(spark, store):
+    store.append(SCORE_TABLE, scores(spark, (1, 1.0)), "march")
+    store.drop(SCORE_TABLE, VEHICLE_TABLE)
+    assert not store.has(SCORE_TABLE)
+    store.append(SCORE_TABLE, scores(spark, (2, 2.0)), "march")
+    assert_rows(stored(store), [(2, 2.0)])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, store):
     store.replace(SCORE_TABLE, scores(spark, (1, 1.0)))
     failing = spark.range(0, 4, 1, 4).selectExpr("IF(id = 3, raise_error('lost'), id) AS vehicle_id")

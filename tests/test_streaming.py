@@ -13,7 +13,15 @@ from fitgrade.streaming.deliveries import follow_csv
 from fitgrade.streaming.findings import follow_era_correlation, follow_rating_trend
 from fitgrade.streaming.labels import follow_new_texts, follow_reply_health
 from fitgrade.streaming.scores import follow_corrections, follow_equipment
-from tests.helpers import assert_rows, assert_same_table, recording_classifier, run_sql, stopping_at, texts_asked
+from tests.helpers import (
+    assert_rows,
+    assert_same_table,
+    recording_classifier,
+    run_sql,
+    stopping_at,
+    table_of,
+    texts_asked,
+)
 
 
 @pytest.fixture
@@ -77,6 +85,7 @@ def test_reply_health(store, small_data, feed, check):
 
 def test_scoring(store, small_data, feed, check):
     store.copy_from(small_data, tables.LABEL_CACHE)
+    store.replace(tables.LEVEL_TABLE, table_of(store.spark, tables.LEVEL_TABLE, (-1, "left over")))
     feed(tables.EQUIPMENT, lambda rows: follow_equipment(store, rows), tables.SCORE_TABLE)
     check(store.read(tables.LEVEL_TABLE), scoring_sql.RESOLVE_LEVELS)
     check(store.read(tables.SCORE_TABLE), scoring_sql.BUILD_EQUIPMENT_SCORES)
