@@ -14,6 +14,7 @@ from fitgrade.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from fitgrade.models.linear import LinearModel, fit_linear
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
+from fitgrade.sizing import on_all_cores
 from fitgrade.sources import files
 
 
@@ -23,7 +24,7 @@ def predict(model: LinearModel | PipelineModel | None, rows: DataFrame, name: st
         return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
     if isinstance(model, LinearModel):
         return rows.withColumn(name, model.prediction())
-    return model.transform(rows).drop("features").withColumnRenamed("prediction", name)
+    return model.transform(on_all_cores(rows)).drop("features").withColumnRenamed("prediction", name)
 
 
 @dataclass(frozen=True)

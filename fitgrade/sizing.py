@@ -19,9 +19,9 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def on_all_cores(frame: DataFrame) -> DataFrame:
-    """Share out the rows ahead of a costly parse, if their files are too few to occupy the cluster.
+    """Share out the rows ahead of a costly step, if their files are too few to occupy the cluster.
 
-    A Parquet row group goes to one task, so a modest table would be parsed on a single core. A table that
+    A Parquet row group goes to one task, so a modest table would be worked through on a single core. A table that
     has a full split for every core is left as it is.
     """
     n_cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -6,6 +6,7 @@ import hypothesis
 import pytest
 
 from fitgrade import Store, build_session
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.helpers")
 
@@ -44,6 +45,13 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(small_data, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(small_data, folder)
+    return folder
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, tmp_path / "store")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -18,20 +19,10 @@ from pyspark.sql.types import StructType
 
 from fitgrade.classifiers.offline import guess_by_initial
 from fitgrade.classifiers.protocol import Classifier, pairs_in
+from fitgrade.cli import all_queries
 from fitgrade.sources import tables
 from fitgrade.sources.store import Store
-
-INPUT_TABLES = (
-    tables.CSV_RECORDS,
-    tables.RAW_VEHICLES,
-    tables.VEHICLE_TABLE,
-    tables.EQUIPMENT,
-    tables.LABEL_CACHE,
-    tables.LABEL_FILES,
-    tables.LABEL_BATCHES,
-    tables.LABEL_REPLIES,
-    tables.CHANGES,
-)
+from tests.odd_tables import INPUT_TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
@@ -44,6 +35,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def run_all(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, Future[pa.Table]]:
+    """Run some queries, a few at a time because they are too small to keep the cores busy."""
+    queries = all_queries()
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), queries[name]) for name in names}
+
+
 def _in_any_order(rows: list[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]

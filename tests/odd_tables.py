@@ -7,7 +7,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from fitgrade.sources import tables
-from tests.helpers import INPUT_TABLES
 
 BIG = 2**40
 NAN = float("nan")
@@ -78,6 +77,8 @@ ODD_ROWS = {
     ],
 }
 
+INPUT_TABLES = tuple(ODD_ROWS)
+
 
 def write_odd_tables(source, target):
     """Copy a folder's tables, adding the awkward rows."""

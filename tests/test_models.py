@@ -12,12 +12,13 @@ from fitgrade.models.forest import ForestSettings, bundle_rows, fit_forest, impo
 from fitgrade.models.linear import fit_linear
 from fitgrade.models.rating import RatingModels, predict
 from fitgrade.plans.train import predict_ratings, save_models, train_models
-from fitgrade.queries import modelling, scoring
+from fitgrade.queries import modelling
 from fitgrade.queries.inputs import vehicles_and_scores
 from fitgrade.sources.tables import EQUIPMENT, LABEL_CACHE, VEHICLE_TABLE
+from tests import direct_fits
+from tests.direct_fits import PREDICTORS, STARS
 from tests.helpers import assert_rows, rows_of
 
-PREDICTORS, STARS = design.predictors(), "overall_stars"
 FEW_TREES = ForestSettings(n_trees=10)
 
 
@@ -43,18 +44,6 @@ def with_indicators(rows):
     return rows.assign(**{f"vehicle_type_{v.lower()}": (rows.vehicle_type == v) * 1 for v in VEHICLES.segments})
 
 
-def smallest_fit(rows, predictors=PREDICTORS):
-    x, y = rows[predictors].to_numpy(float), rows[STARS].to_numpy(float)
-    centred = np.where(np.ptp(x, axis=0) > 0, x - x.mean(axis=0), 0)
-    slopes = np.linalg.lstsq(centred, y - y.mean(), rcond=1e-9)[0]
-    return y.mean() - x.mean(axis=0) @ slopes, slopes
-
-
-def errors(train, test):
-    intercept, slopes = smallest_fit(train)
-    return intercept + test[PREDICTORS].to_numpy(float) @ slopes - test[STARS].to_numpy()
-
-
 AWKWARD_DESIGNS = {
     "ordinary": lambda rows: rows,
     "one row": lambda rows: rows[:1],
@@ -69,7 +58,7 @@ AWKWARD_DESIGNS = {
 def test_the_linear_fit_has_the_smallest_coefficients(spark, case):
     rows = AWKWARD_DESIGNS[case](invented_vehicles(200))
     model = fit_linear(spark.createDataFrame(rows), PREDICTORS, STARS)
-    intercept, slopes = smallest_fit(rows)
+    intercept, slopes = direct_fits.smallest_fit(rows)
     assert [model.intercept, *model.coefficients.values()] == pytest.approx([intercept, *slopes], rel=1e-8, abs=1e-9)
 
 
@@ -83,37 +72,26 @@ def test_the_split_does_not_depend_on_the_layout(spark):
 def test_the_backtest_sees_only_earlier_years(spark):
     rows = invented_vehicles(500)
     rows.loc[rows.model_yr == 2011, "equipment_score"] = 0.3
-    expected = []
-    for year, test in rows.groupby("model_yr"):
-        train = rows[rows.model_yr < year]
-        if len(train) >= 30:
-            error, baseline = errors(train, test), (test[STARS] - train[STARS].mean()).abs().mean()
-            expected.append((year, len(train), len(test), np.abs(error).mean(), error.mean(), baseline))
+    expected = direct_fits.backtest(rows, min_training_rows=30)
     assert expected[0][0] == 2012
     assert_rows(validation.backtest_by_year(spark.createDataFrame(rows), min_training_rows=30), expected)
 
 
 def test_cross_validation_tests_every_vehicle_once(spark):
     split = design.holdout(spark.createDataFrame(invented_vehicles(403)))
-    rows, folds = split.rows.toPandas(), validation.cross_validate(split, settings=FEW_TREES).collect()
-    expected = []
-    for fold, test in rows.groupby(rows.split_rank % 5):
-        error = errors(rows.drop(test.index), test)
-        r2 = 1 - np.mean(error**2) / test[STARS].var(ddof=0)
-        expected.append((fold, len(rows) - len(test), len(test), r2, np.abs(error).mean()))
-    assert_rows([fold[:5] for fold in folds], expected)
+    folds = validation.cross_validate(split, settings=FEW_TREES).collect()
+    assert_rows([fold[:5] for fold in folds], direct_fits.folds(split.rows.toPandas()))
     assert all(0.3 < fold.forest_r2 < 0.8 for fold in folds)
 
 
-def test_the_regression_on_feature_levels(spark, small_data):
-    features = list(VEHICLES.core_features)
-    levels = scoring.resolve_levels(spark, small_data).toPandas()
-    rows = modelling.model_design_matrix(spark, small_data).toPandas()
-    rows = rows.join(levels.pivot(index="vehicle_id", columns="feature", values="level"), on="vehicle_id")
-    predictors = ["model_yr", *design.segment_indicators(), *features]
-    intercept, slopes = smallest_fit(rows.fillna(rows[features].mean()), predictors)
-    expected = [("intercept", intercept), *zip(predictors, slopes, strict=True)]
-    assert_rows(modelling.feature_level_regression(spark, small_data), expected, 1e-8)
+def test_held_out_ratings_change_no_prediction(spark):
+    def predictions(rows):
+        split = design.holdout(rows)
+        return RatingModels.fit(split, FEW_TREES).predict(split.test).drop(STARS)
+
+    rows = spark.createDataFrame(invented_vehicles(300))
+    tampered = design.holdout(rows).rows.withColumn(STARS, F.expr(f"IF(split = 'test', 99, {STARS})"))
+    assert_rows(predictions(tampered.select(rows.columns)), rows_of(predictions(rows)))
 
 
 LINE_DESIGNS = {
@@ -132,11 +110,8 @@ LINE_DESIGNS = {
 def test_line_and_year_effects_equal_a_fit_with_all_indicators(spark, case):
     change, has_slope = LINE_DESIGNS[case]
     rows = change(invented_vehicles(150))
-    lines, years = pd.get_dummies(rows.make + "/" + rows.model), pd.get_dummies(rows.model_yr)
-    x = np.column_stack([rows.equipment_score, lines, years]).astype(float)
-    fit = np.linalg.lstsq(x, rows[STARS], rcond=1e-9)[0]
-    rmse = np.sqrt(np.mean((x @ fit - rows[STARS]) ** 2))
-    expected = (len(rows), lines.shape[1], years.shape[1], fit[0] if has_slope else None, rmse)
+    expected = direct_fits.line_and_year_effects(rows)
+    assert (expected[3] is not None) == has_slope
     assert_rows(fixed_effects.within_line_and_year(spark.createDataFrame(rows)), [expected], 1e-6)
 
 

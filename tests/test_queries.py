@@ -1,14 +1,13 @@
 """Every query against the SQL that states its result, and on tables without rows."""
 
-from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from fitgrade.cli import all_queries
 from fitgrade.queries import analysis_sql, scoring_sql
-from tests.helpers import assert_same_table, run_sql, session_settings
-from tests.odd_tables import write_empty_tables, write_odd_tables
+from tests.helpers import assert_same_table, run_all, run_sql, session_settings
+from tests.odd_tables import write_empty_tables
 
 # The query that needs a model's endpoint has its own test.
 QUERIES = {name: query for name, query in all_queries().items() if name != "classify_with_language_model"}
@@ -65,19 +64,6 @@ FIXED_ROWS = {
 }
 
 
-def run_all(spark, data_dir, names):
-    """Run some queries, a few at a time because they are too small to keep the cores busy."""
-    with ThreadPoolExecutor(4) as pool:
-        return {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
-
-
-@pytest.fixture(scope="module")
-def odd_data(small_data, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("odd"))
-    write_odd_tables(small_data, folder)
-    return folder
-
-
 @pytest.fixture(scope="module")
 def results(spark, odd_data):
     return run_all(spark, odd_data, SQL)
