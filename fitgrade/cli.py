@@ -100,7 +100,7 @@ def _label(store: Store, options: Namespace) -> None:
 
 
 def _merge_replies(store: Store, options: Namespace) -> None:
-    """Add the logged answers that the cache lacks, for instance after a crash."""
+    """Add the logged answers that the cache lacks, without asking anything."""
     print(cache.merge_replies(store))
 
 

@@ -28,8 +28,8 @@ def varies(value: Column) -> Column:
 
 def correlation_from_sums(sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson's r from centred sums of products, kept between -1 and 1; null if either spread is zero."""
-    r = sxy / F.sqrt(sxx * syy)
-    return F.when((sxx > 0) & (syy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when((sxx > 0) & (syy > 0) & ~F.isnan(r), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def pearson(x: Column, y: Column) -> Column:

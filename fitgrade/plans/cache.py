@@ -67,9 +67,10 @@ def import_labels(store: Store, documents: DataFrame, as_columns_of: Profile | N
     return report
 
 
-def merge_replies(store: Store) -> MergeReport:
-    """Add the labels in the reply log, such as those of a run that stopped before it could save them."""
-    answered = answered_pairs(store.read_or_empty(LABEL_REPLIES), store.read_or_empty(LABEL_BATCHES))
+def merge_replies(store: Store, after_id: int | None = None) -> MergeReport:
+    """Add the labels in the reply log: all of them, or those of the batches that follow ``after_id``."""
+    wanted = F.lit(True) if after_id is None else F.col("batch_id") > after_id
+    answered = answered_pairs(*(store.read_or_empty(table).where(wanted) for table in (LABEL_REPLIES, LABEL_BATCHES)))
     added = add_labels(store, first_labels(answered))
     report = MergeReport(added.n_rows, store.read(LABEL_CACHE).count())
     log.info("%s", report)

@@ -20,6 +20,7 @@ from fitgrade.functions.text import is_filled
 from fitgrade.operators.levels import with_rule_level
 from fitgrade.operators.pairs import first_sample, pair_counts, uncached
 from fitgrade.operators.replies import answered_pairs, first_labels
+from fitgrade.plans.cache import merge_replies
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.scratch import materialize
@@ -89,8 +90,8 @@ def label_pairs(
         LabellingFailed: if a request never got an acceptable reply. The other requests are still sent and
             saved, unless so many fail in a row that the service must be down. Run again to ask for the rest.
     """
-    wanted = uncached(pairs, store.read_or_empty(LABEL_CACHE))
-    packed, after_id = concurrently(store.spark, lambda: pack(wanted, policy.batch_size), lambda: _last_batch_id(store))
+    after_id = _catch_up_with_log(store)
+    packed = pack(uncached(pairs, store.read_or_empty(LABEL_CACHE)), policy.batch_size)
     n_saved = 0
     for items in packed.portions(policy.n_tasks(store.spark) * policy.batches_per_task):
         batches = store.append(LABEL_BATCHES, to_batches(items, after_id)).rows
@@ -161,9 +162,13 @@ def validate(
     return validation
 
 
-def _last_batch_id(store: Store) -> int:
-    used = [store.read_or_empty(table).select("batch_id") for table in (LABEL_BATCHES, LABEL_CACHE)]
-    return used[0].union(used[1]).agg(F.max("batch_id")).first()[0] or 0
+def _catch_up_with_log(store: Store) -> int:
+    """Cache any answers that a stopped run paid for but did not save, and return the last batch id in use."""
+    largest = (store.read_or_empty(table).agg(F.max("batch_id")).first for table in (LABEL_BATCHES, LABEL_CACHE))
+    last_sent, last_saved = (batch_id or 0 for (batch_id,) in concurrently(store.spark, *largest))
+    if last_sent > last_saved:
+        merge_replies(store, after_id=last_saved)
+    return max(last_sent, last_saved)
 
 
 def _work_by_feature(features: list[str], pairs: DataFrame, labels: DataFrame, asked: Asked) -> DataFrame:

@@ -144,6 +144,11 @@ def test_statistics_of_a_constant_are_null_across_partitions(spark):
     assert rows_of(rows.agg(*measures)) == [(None, None, None)]
 
 
+def test_an_infinite_value_gives_no_correlation(spark):
+    rows = small_frame(spark, [(1.0, 2.0), (2.0, float("inf")), (3.0, 1.0)], "x double, y double")
+    assert rows_of(rows.agg(stats.pearson(F.col("x"), F.col("y")))) == [(None,)]
+
+
 def test_correlation_skips_incomplete_rows(spark):
     rows = small_frame(spark, [(1.0, 2.0, 5.0), (2.0, 4.0, 5.0), (None, 9.0, 6.0)], "x double, y double, z double")
     x, y, z = map(F.col, "xyz")

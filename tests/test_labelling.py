@@ -131,6 +131,14 @@ def test_logged_replies_survive_a_crash_before_the_cache_is_written(store):
     assert merge_replies(store) == MergeReport(n_added=0, n_cached=1)
 
 
+def test_a_restart_does_not_pay_again_for_logged_replies(store, tmp_path):
+    classifier = recording_classifier(tmp_path / "asked")
+    with stopping_at(LABEL_CACHE):
+        label_residual(with_texts(store, "Sd"), classifier, policy=QUICK)
+    assert label_residual(store, classifier, policy=QUICK).n_cached == 1
+    assert texts_asked(tmp_path / "asked") == ["Sd"]
+
+
 def test_validation_reuses_labels_and_lists_disagreements(spark, store, tmp_path):
     with_texts(store, "Avail", "No", "No", "S", "Std", "garbled")
     store.replace(LABEL_CACHE, table_of(spark, LABEL_CACHE, ("abs", "No", 1)))
