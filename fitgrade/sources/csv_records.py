@@ -24,6 +24,9 @@ OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 # A quote opens a field only at the field's start, so a stray one (17" wheels) spoils just its own record.
 _ENDS_INSIDE_FIELD = rf'\A(?:(?:{OPEN_FIELD}"|(?!"))[^,]*+,)*+{OPEN_FIELD}\z'
 
+# A record's lines meet in one task. One this long can only come from a quote that is never closed.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
 _BLOCK = ["file_name", "block"]
 _CASES = ("outside", "inside")
 
@@ -117,6 +120,7 @@ def _settle_blocks(traced: DataFrame) -> DataFrame:
     summaries = traced.groupBy(_BLOCK).agg(
         F.max_by("open_after_outside", "line").alias("opens"),
         F.max_by("open_after_inside", "line").alias("stays"),
+        F.sum(F.octet_length("text")).alias("n_bytes"),
         *(F.count_if(~F.col(f"open_after_{case}")).alias(f"ends_{case}") for case in _CASES),
     )
     in_file = Window.partitionBy("file_name").orderBy("block")
@@ -131,4 +135,9 @@ def _settle_blocks(traced: DataFrame) -> DataFrame:
     n_records = n_ends + F.col("cut_off").cast("int")
     # This window is not partitioned, but it has only one row per input block.
     first_record = F.sum(n_records).over(Window.orderBy(_BLOCK)) - n_records
-    return blocks.select(*_BLOCK, "starts_inside", first_record.alias("first_record"))
+    numbered = blocks.withColumn("first_record", first_record)
+
+    swallowed = F.sum(F.when(n_ends == 0, F.col("n_bytes"))).over(Window.partitionBy("first_record"))
+    problem = F.format_string("A quote in %s is not closed; see before byte %d.", "file_name", "block")
+    checked = F.when(swallowed > MAX_RECORD_BYTES, F.raise_error(problem)).otherwise(F.col("first_record"))
+    return numbered.select(*_BLOCK, "starts_inside", checked.alias("first_record"))

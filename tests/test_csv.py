@@ -51,6 +51,14 @@ def test_damage_stays_within_its_record_or_file(spark, tmp_path):
     assert sorted(rows_of(read_records(spark, tmp_path).select("record_no", "record"))) == list(enumerate(expected))
 
 
+def test_a_quote_that_swallows_the_rest_of_a_large_file_is_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("fitgrade.sources.csv_records.MAX_RECORD_BYTES", 1000)
+    (tmp_path / "a.csv").write_text('one\n"never closed\n' + "more\n" * 1000)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 600}):
+        with pytest.raises(Exception, match="a.csv is not closed"):
+            read_records(spark, tmp_path)
+
+
 def test_every_text_survives_parsing(spark):
     rows = [awkward_texts(3, seed) for seed in range(1500)]
     delivery = read_delivery(spark, records_of(spark, HEADER, *(as_record(["1", *row]) for row in rows)))
