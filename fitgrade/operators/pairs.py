@@ -17,6 +17,7 @@ from fitgrade.functions.stats import total
 from fitgrade.functions.text import is_filled
 from fitgrade.operators.levels import of_features, with_rule_level
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.sizing import fits_broadcast
 from fitgrade.sources.tables import PAIR
 
 # The name of the row that sums up all the others.
@@ -42,6 +43,9 @@ def rule_covered(pairs: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
 
 def uncached(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     """The pairs without a label. One under another feature, case or padding does not count."""
+    if not fits_broadcast(labels) and fits_broadcast(pairs):
+        # An anti join cannot broadcast its left side, so a few pairs would have a large cache shuffled.
+        labels = labels.join(pairs.select(PAIR), PAIR, "left_semi")
     return pairs.join(labels, PAIR, "left_anti")
 
 

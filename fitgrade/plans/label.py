@@ -54,8 +54,9 @@ class LabelReport:
 
     n_pairs: int
     n_residual: int
-    asked: Asked
+    n_uncached: int
     n_cached: int
+    asked: Asked = field(repr=False)
     by_feature: DataFrame = field(repr=False)
 
 
@@ -126,8 +127,9 @@ def label_residual(
     report = LabelReport(
         n_pairs=counts.get["all"],
         n_residual=counts.get["unread"],
-        asked=asked,
+        n_uncached=asked.n_pairs,
         n_cached=labels.count(),
+        asked=asked,
         by_feature=_work_by_feature(features, pairs, labels, asked),
     )
     log.info("%s", report)

@@ -24,7 +24,7 @@ from fitgrade.operators.cleaning import (
 from fitgrade.operators.numbering import number_rows
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
-from fitgrade.sources.csv_delivery import OTHER_HEADER, DeliveryError, read_delivery
+from fitgrade.sources.csv_delivery import OTHER_HEADER, Delivery, DeliveryError, read_delivery
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
     APPLIED_CHANGES,
@@ -69,15 +69,8 @@ def load_csv(store: Store, source: str | DataFrame, profile: Profile = VEHICLES)
     ``source`` is a file or folder of headed CSV files, or a frame of their records. Unreadable records go
     to the table ``rejected_records`` with a reason. Vehicle ids count from 0 in reading order.
     """
-    delivery = read_delivery(store.spark, source, profile)
-    columns = delivery.accepted.drop("record_no").columns
-    require_columns(columns, profile)
-    n_rejected, kept = concurrently(
-        store.spark,
-        lambda: set_aside(store, delivery.rejected),
-        lambda: number_distinct(delivery.accepted, "record_no"),
-    )
-    return _replace_tables(store, kept.drop("record_no"), n_rejected, len(columns), profile)
+    kept, n_rejected = _distinct_csv_rows(store, source, None, profile)
+    return _replace_tables(store, kept, n_rejected, len(kept.drop("vehicle_id", "n_copies").columns), profile)
 
 
 def load_rows(store: Store, rows: DataFrame, position: str, profile: Profile = VEHICLES) -> LoadReport:
@@ -105,9 +98,10 @@ def append_rows(
 
 def append_csv(store: Store, source: str | DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
     """Like :func:`append_rows` for a CSV delivery. Its unreadable records join those already set aside."""
-    delivery = read_delivery(store.spark, source, profile)
-    set_aside(store, delivery.rejected, delivery_id)
-    return append_rows(store, delivery.accepted, "record_no", delivery_id, profile)
+    if store.has_tag(EQUIPMENT, delivery_id):
+        return AppendReport(delivery_id, 0, 0)
+    kept, _ = _distinct_csv_rows(store, source, delivery_id, profile)
+    return append_numbered(store, kept.drop("n_copies"), delivery_id, profile)
 
 
 def append_numbered(store: Store, kept: DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
@@ -135,6 +129,14 @@ def number_distinct(rows: DataFrame, position: str) -> DataFrame:
     return number_rows(drop_copies(rows, position), [position], "vehicle_id").rows
 
 
+def number_records(distinct: DataFrame) -> Delivery:
+    """Give the distinct rows of a parsed delivery their ``vehicle_id``, in reading order.
+
+    Rejected records ride along at the end, where they use up no vehicle's id, so the source is parsed once.
+    """
+    return Delivery(number_rows(distinct, [F.col("rejection").isNotNull(), "record_no"], "vehicle_id").rows)
+
+
 def set_aside(store: Store, rejected: DataFrame, delivery_id: str | None = None) -> int:
     """Store and count rejected records: in place of earlier ones, or beside them under a ``delivery_id``.
 
@@ -152,6 +154,16 @@ def set_aside(store: Store, rejected: DataFrame, delivery_id: str | None = None)
     return n_rejected
 
 
+def _distinct_csv_rows(
+    store: Store, source: str | DataFrame, delivery_id: str | None, profile: Profile
+) -> tuple[DataFrame, int]:
+    """The numbered, distinct rows of a CSV delivery, and how many records were set aside on the way."""
+    parsed = read_delivery(store.spark, source, profile).rows
+    require_columns(parsed.columns, profile)
+    delivery = number_records(drop_copies(parsed, "record_no"))
+    return delivery.accepted.drop("record_no"), set_aside(store, delivery.rejected, delivery_id)
+
+
 def _next_vehicle_id(store: Store) -> int:
     stored = [store.read(table) for table in (VEHICLE_TABLE, EQUIPMENT) if store.has(table)]
     largest = concurrently(store.spark, *(rows.agg(F.max("vehicle_id")).first for rows in stored))

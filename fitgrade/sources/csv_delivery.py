@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 OTHER_HEADER = "other_header"
 
 # Columns that loading adds.
-_OWN_COLUMNS = ("record_no", "vehicle_id", "n_copies", "fingerprint")
+_OWN_COLUMNS = ("record_no", "rejection", "vehicle_id", "n_copies", "fingerprint")
 
 _FIELD = rf'(?:{OPEN_FIELD}"|[^",\n]*+)'
 
@@ -40,10 +40,18 @@ class DeliveryError(ValueError):
 
 
 class Delivery(NamedTuple):
-    """The accepted rows (``record_no`` and the typed columns) and the rejected records with their reason."""
+    """Parsed records: ``record_no``, the typed columns, and a ``rejection`` that is null for sound records."""
 
-    accepted: DataFrame
-    rejected: DataFrame
+    rows: DataFrame
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.rows.where("rejection IS NULL").drop("rejection")
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The number, file, text and reason of each rejected record."""
+        return self.rows.where("rejection IS NOT NULL").select("rejection.*")
 
 
 def _field_naming(*names: str) -> str:
@@ -155,14 +163,9 @@ def parse_delivery(records: DataFrame, types: dict[str, str], profile: Profile =
             value = number
         values.append(value.alias(name))
     reason = F.coalesce("reason", F.when(has_bad_number, "bad_number"))
-    checked = _split(records, list(types), profile).withColumn("reason", reason)
-    final_reason = F.when(_is_some_header(profile), OTHER_HEADER).otherwise(F.col("reason"))
-    return Delivery(
-        accepted=checked.where("reason IS NULL").select("record_no", *values),
-        rejected=checked.where("reason IS NOT NULL").select(
-            "record_no", "file_name", "record", final_reason.alias("reason")
-        ),
-    )
+    final_reason = F.when(_is_some_header(profile), OTHER_HEADER).otherwise(reason).alias("reason")
+    rejection = F.when(reason.isNotNull(), F.struct("record_no", "file_name", "record", final_reason))
+    return Delivery(_split(records, list(types), profile).select("record_no", *values, rejection.alias("rejection")))
 
 
 def read_delivery(spark: SparkSession, source: str | DataFrame, profile: Profile = VEHICLES) -> Delivery:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 
 from fitgrade.functions.text import fingerprint
 from fitgrade.operators.cleaning import drop_copies, require_columns
-from fitgrade.operators.numbering import number_rows
-from fitgrade.plans.load import append_numbered, set_aside
+from fitgrade.plans.load import append_numbered, number_records, set_aside
 from fitgrade.profiles import VEHICLES, Profile
-from fitgrade.session import concurrently
 from fitgrade.sources.csv_delivery import parse_delivery
 from fitgrade.sources.csv_records import assemble_records, read_lines
 from fitgrade.sources.scratch import materialize
@@ -43,13 +41,11 @@ def follow_csv(
         # The digests are written last, so until they are there a repeat finds the same new records.
         if store.has_tag(SEEN_RECORDS, tag):
             return
-        delivery = parse_delivery(batch if are_records else assemble_records(batch), types, profile)
-        distinct = drop_copies(delivery.accepted, "record_no").withColumn("fingerprint", fingerprint(types))
-        _, kept = concurrently(
-            store.spark,
-            lambda: set_aside(store, delivery.rejected, tag),
-            lambda: number_rows(_unseen(store, distinct), ["record_no"], "vehicle_id").rows,
-        )
+        parsed = parse_delivery(batch if are_records else assemble_records(batch), types, profile).rows
+        distinct = drop_copies(parsed, "record_no").withColumn("fingerprint", fingerprint([*types, "rejection"]))
+        delivery = number_records(_unseen(store, distinct))
+        set_aside(store, delivery.rejected, tag)
+        kept = delivery.accepted
         append_numbered(store, kept.drop("record_no", "n_copies", "fingerprint"), tag, profile)
         store.append(SEEN_RECORDS, kept.select("fingerprint"), tag)
 

@@ -42,7 +42,7 @@ def follow_new_texts(
 def follow_reply_health(store: Store, replies: DataFrame, every: str | None = None) -> None:
     """Keep the hourly table ``reply_health`` current. A reply counts once, however late or often it comes.
 
-    Verdicts are kept in ``judged_replies``, and each micro-batch recounts only the hours that it touches.
+    Verdicts are kept in ``judged_replies``, and each micro-batch recounts only the span of hours that it covers.
     Unlike streaming state, that table needs no watermark, and a flood of redeliveries is collapsed before
     it is shuffled. Replies are judged by the requests that the store holds when they arrive.
     """

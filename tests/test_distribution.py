@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fitgrade.operators.components import connected_components
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.numbering import number_rows
+from fitgrade.operators.pairs import uncached
 from fitgrade.sizing import fits_broadcast, on_all_cores
 from fitgrade.sources.tables import small_frame
 from tests.helpers import assert_rows, rows_of, session_settings
@@ -60,6 +61,13 @@ def test_a_hot_key_is_spread_without_changing_the_result(spark, how):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_a_few_pairs_are_checked_against_a_large_cache(spark):
+    labels = spark.range(0, 100_000, 2).selectExpr("'abs' AS feature", "STRING(id) AS raw_value")
+    pairs = small_frame(spark, [("abs", "4"), ("abs", "5"), ("adl", "4")], "feature string, raw_value string")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert_rows(uncached(pairs, labels), [("abs", "5"), ("adl", "4")])
+
+
 def test_components_of_long_chains_and_hubs(spark):
     nodes = random.Random(2).sample(range(1000), 1000)
     chain, hub = nodes[:400], nodes[400:]

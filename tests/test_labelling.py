@@ -95,7 +95,7 @@ def test_no_pair_is_asked_twice(spark, store, tmp_path):
     classifier = recording_classifier(tmp_path / "asked")
 
     report = label_residual(store, classifier, policy=QUICK)
-    assert (report.n_pairs, report.n_residual, report.asked.n_pairs, report.n_cached) == (5, 4, 3, 5)
+    assert (report.n_pairs, report.n_residual, report.n_uncached, report.n_cached) == (5, 4, 3, 5)
     assert label_residual(store, classifier, policy=QUICK).asked.n_batches == 0
     assert texts_asked(tmp_path / "asked") == ["Nil", "Sd", "sd "]
     assert_rows(cached(store), [("known", 0), ("Sd", 1), ("Sd", 2), ("sd ", 2), ("Nil", 0)])
