@@ -14,8 +14,9 @@ from fitgrade.plans.export import write_dashboard
 from fitgrade.plans.load import load_csv
 from fitgrade.plans.refresh import refresh
 from fitgrade.plans.score import build_scores
+from fitgrade.queries.scoring_sql import APPLY_EQUIPMENT_CHANGES
 from fitgrade.sources import files, tables
-from tests.helpers import Stop, assert_rows, rows_of, stopping_at, table_of
+from tests.helpers import Stop, assert_rows, assert_same_table, rows_of, run_sql, stopping_at, table_of
 
 DELIVERY = """\
 model,model_yr,vehicle_type,overall_stars,abs,head_sab,head_sab_loc,\
@@ -58,6 +59,15 @@ def scored(spark, source, tmp_path_factory):
     return store
 
 
+@pytest.fixture
+def run(store, capsys):
+    def run_job(job, *arguments):
+        main([job, store.root, *map(str, arguments)])
+        return capsys.readouterr().out
+
+    return run_job
+
+
 def test_pending_texts(scored):
     pending = pairs.pending(scored.read(tables.EQUIPMENT), scored.read(tables.LABEL_CACHE))
     assert_rows(pending, [("abs", "S2", 1), ("head_sab", "A", 1)])
@@ -100,15 +110,11 @@ def test_a_stopped_refresh_resumes_and_ends_the_same(spark, source, tmp_path):
         assert_rows(stopped.read(table), rows_of(steady.read(table)))
 
 
-def test_the_same_work_from_the_command_line(store, source, tmp_path, capsys):
+def test_the_same_work_from_the_command_line(store, source, tmp_path, run):
     saved = tmp_path / "labels.json"
     names = ("feature", "value", "level", "confidence", "source")
     saved.write_text(json.dumps({f"abs||{label[1]}": dict(zip(names, label, strict=True)) for label in LABELS}))
 
-    def run(job, *arguments):
-        main([job, store.root, *map(str, arguments)])
-        return capsys.readouterr().out
-
     assert "duplicate_rows=1" in run("load", source)
     assert "n_added=2" in run("import-labels", saved)
     assert "n_vehicles=6" in run("score")
@@ -123,3 +129,14 @@ def test_the_same_work_from_the_command_line(store, source, tmp_path, capsys):
 def test_a_query_from_the_command_line(spark, small_data, capsys):
     main(["query", "source_counts", small_data])
     assert "unresolved" in capsys.readouterr().out
+
+
+def test_upkeep_from_the_command_line(store, source, small_data, run):
+    with pytest.raises(SystemExit, match="has no table 'equipment'"):
+        run("score")
+    run("copy", small_data, tables.VEHICLE_TABLE, tables.EQUIPMENT)
+    run("correct", tables.table_path(small_data, tables.CHANGES))
+    assert len(run("compact", tables.EQUIPMENT).splitlines()) == 2
+    assert_same_table(store.read(tables.EQUIPMENT).toArrow(), run_sql(small_data, APPLY_EQUIPMENT_CHANGES))
+    assert "vehicles=8" in run("append", source, "march")
+    assert "vehicles=0" in run("append", source, "march")
