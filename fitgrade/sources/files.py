@@ -43,6 +43,13 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder another name, which must be free."""
+    file_system, located = _locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"{path} could not be renamed to {new_path}.")
+
+
 def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a short text file, such as a marker."""
     file_system, located = _locate(spark, path)
