@@ -44,3 +44,13 @@ def unpack(packed: DataFrame, **added: Column) -> DataFrame:
     """The columns that :func:`pack` put away, followed by the added ones or replaced by those of their name."""
     own = {name.lower(): F.col("row")[name].alias(name) for name in packed.schema["row"].dataType.names}
     return packed.select(*(own | {name: column.alias(name) for name, column in added.items()}).values())
+
+
+def set_aside(documents: DataFrame) -> DataFrame:
+    """Leave only ``doc_id`` and ``text`` in view, so that no column which an operator adds can replace another."""
+    return pack(documents, F.col("doc_id"), F.col("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
+
+
+def restore(documents: DataFrame) -> DataFrame:
+    """Just the columns that :func:`set_aside` was given, with the text as it is now."""
+    return unpack(documents, text=F.col("text"))

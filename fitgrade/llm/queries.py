@@ -6,15 +6,28 @@ The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitgrade.llm import bpe, mixing, quantized_search, segment_search, warc
-from fitgrade.llm.words import word_count
+from fitgrade.llm import (
+    bpe,
+    mixing,
+    quality,
+    quantized_search,
+    segment_search,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+    warc,
+)
+from fitgrade.llm.words import single_spaced, word_count
 from fitgrade.sources.scratch import scratch_path
 from fitgrade.sources.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
+QUALITY_THRESHOLD = 0.3
+TOXICITY_THRESHOLD = 0.5
 
 _IS_QUERY = "vec_id % 20 = 0"
 _NEIGHBOURS = 20
@@ -45,7 +58,7 @@ def top_grid_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, digests of its ids and of what they decode to, and the characters they span."""
     vocabulary = bpe.Vocabulary.from_rank_file()
-    encoded = bpe.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary, offsets=True)
+    encoded = bpe.encode(_texts(spark, sf_dir), vocabulary, offsets=True)
     summed_up = encoded.select(
         "doc_id",
         "n_tokens",
@@ -67,3 +80,59 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     warc.write_archives(warc.captures_of_pages(read_table(spark, sf_dir, "pages")), folder)
     records = warc.resolve_revisits(warc.read_archives(spark, folder))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's SimHash over 3-word shingles, and the smallest id that steps of at most 3 bits lead to."""
+    groups = simhash.near_duplicate_groups(_texts(spark, sf_dir))
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses, and a digest of what it keeps, when every repeated string of 400 bytes goes."""
+    return suffix_dedup.remove_repeated_bytes(_texts(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.array_size("removed_spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_windows_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each document loses, and a digest of the words it keeps, when later copies of any 20 words go."""
+    cut = substring_dedup.remove_repeated_windows(_texts(spark, sf_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced(F.col("text")), 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality from 0 to 1, and whether it passes, by a model that never saw the held-out labels."""
+    texts = _texts(spark, sf_dir)
+    model = quality.train(texts, training_labels(spark, sf_dir, "quality"))
+    return quality.score(texts, model).select(*_verdict(QUALITY_THRESHOLD))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and its number of toxic passages, learned in the same way."""
+    texts = _texts(spark, sf_dir)
+    model = toxicity.train(texts, training_labels(spark, sf_dir, "toxic"))
+    n_passages = F.array_size("passages").alias("n_passages")
+    return toxicity.score(texts, model).select(*_verdict(TOXICITY_THRESHOLD), n_passages)
+
+
+def training_labels(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    """One column of the labels as ``label``, without the fifth of all ids that is held out for judging a model."""
+    return read_table(spark, sf_dir, "labels").where(~_is_held_out()).select("doc_id", F.col(column).alias("label"))
+
+
+def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def _verdict(threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted")]

@@ -26,6 +26,20 @@ def first_words(text: Column, n_words: Column) -> Column:
     return F.array_join(F.slice(pieces, 1, n_words.cast("int")), "")
 
 
+def single_spaced(text: Column) -> Column:
+    """A text's words joined by one space; empty if it is null."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"[{_BLANKS}](?:[{_BLANKS}]+|(?<! ))", " "))
+
+
+def without_words(text: bytes, firsts: np.ndarray, stops: np.ndarray) -> bytes:
+    """A text without some ordered, separate runs of words, nor the white space after each or before a final one."""
+    is_blank = np.frombuffer(b" " + text.translate(_BLANKS_TO_SPACES), np.uint8) == ord(" ")
+    starts = np.append(np.flatnonzero(is_blank[:-1] & ~is_blank[1:]), len(text))
+    kept = zip([0, *starts[stops].tolist()], [*starts[firsts].tolist(), len(text)], strict=True)
+    rest = b"".join(text[start:stop] for start, stop in kept)
+    return rest.rstrip() if starts[stops[-1]] == len(text) else rest
+
+
 def _one_space_after_each_word(text: bytes) -> bytes:
     text = text.translate(_BLANKS_TO_SPACES) + b" "
     while b"  " in text:
