@@ -26,18 +26,14 @@ class ForestSettings:
     Attributes:
         n_trees: The number of trees.
         max_depth: The most splits between a tree's root and a leaf.
-        max_bins: The most thresholds tried per predictor.
+        max_bins: The most thresholds tried per predictor; by default more than the values that a score can take.
         seed: Fixes the bootstrap samples.
-        bootstrap_units: Up to this many training rows, the bootstrap draws single rows. Beyond it, identical
-            rows are merged into about this many weighted bundles, and it draws those. Every row still counts
-            in full, but the trees then cost the same however large the table is. None always draws rows.
     """
 
     n_trees: int = 200
     max_depth: int = 6
-    max_bins: int = 256
+    max_bins: int = 512
     seed: int = SEED
-    bootstrap_units: int | None = 50_000
 
 
 DEFAULT_FOREST = ForestSettings()
@@ -50,39 +46,28 @@ def fit_forest(
     outcome: str,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> PipelineModel | None:
-    """Grow each tree on a bootstrap sample, trying every predictor at every split; None without rows.
+    """Grow each tree on a bootstrap sample of the rows, trying every predictor at every split; None without rows.
 
     The model's ``transform`` adds a ``prediction`` column. MLlib draws its samples per partition, so the rows
-    are laid out by their values and number alone. The samples are then the same on any cluster.
+    are laid out by their ``vehicle_id`` and their number alone. The samples are then the same on any cluster.
     """
     if not n_rows:
         return None
-    bundle_size = math.ceil(n_rows / (settings.bootstrap_units or n_rows))
-    order = [*predictors, outcome, "bundle"]
-    units = (
-        bundle_rows(rows.select(*predictors, outcome), bundle_size)
-        .repartition(_partitions_for(n_rows // bundle_size), *order)
-        .sortWithinPartitions(order)
+    laid_out = (
+        rows.select("vehicle_id", *predictors, outcome)
+        .repartition(_partitions_for(n_rows), "vehicle_id")
+        .sortWithinPartitions("vehicle_id")
     )
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
     forest = RandomForestRegressor(
         labelCol=outcome,
-        weightCol="weight",
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
         maxBins=settings.max_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(units))])
-
-
-def bundle_rows(rows: DataFrame, size: int) -> DataFrame:
-    """Merge identical rows into bundles of at most ``size``, each with a ``weight`` that counts its rows."""
-    count = F.col("count")
-    firsts = F.sequence(F.lit(0), count - 1, F.lit(size))
-    bundles = rows.groupBy(rows.columns).count().withColumn("bundle", F.explode(firsts))
-    return bundles.withColumn("weight", F.least(F.lit(size), count - F.col("bundle"))).drop("count")
+    return PipelineModel([assembler, forest.fit(assembler.transform(laid_out))])
 
 
 def _partitions_for(n_rows: int) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -14,6 +16,8 @@ from fitgrade.operators.levels import of_features
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.tables import PAIR
 
+log = logging.getLogger(__name__)
+
 
 def _wording(text: Column) -> Column:
     """The folded text with all numbers made alike, since serial numbers and percentages only add noise."""
@@ -27,19 +31,25 @@ def _terms() -> Column:
     return F.concat(words, F.array(F.concat(F.lit("^"), words[0])), trigrams(marked)).alias("terms")
 
 
-def fit_label_model(labels: DataFrame, n_buckets: int = 1 << 14) -> PipelineModel | None:
+def fit_label_model(
+    labels: DataFrame, n_buckets: int = 1 << 14, tolerance: float = 1e-4, max_iterations: int = 200
+) -> PipelineModel | None:
     """Fit a logistic regression of the level on hashed terms of the text; None without labels.
 
     A wording means much the same for every feature, so its labels are merged into one weighted row per level.
+    The fit ends when it gains less than ``tolerance``, and warns if it runs out of iterations first.
     """
     if labels.isEmpty():
         return None
     examples = labels.groupBy(_wording(F.col("raw_value")), "level").count().select("*", _terms())
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_buckets, binary=True)
     regression = LogisticRegression(
-        labelCol="level", weightCol="count", family="multinomial", regParam=0.05, maxIter=15
+        labelCol="level", weightCol="count", family="multinomial", regParam=0.05, tol=tolerance, maxIter=max_iterations
     )
-    return PipelineModel([hashing, regression.fit(hashing.transform(examples))])
+    fitted = regression.fit(hashing.transform(examples))
+    if fitted.summary.totalIterations >= max_iterations:
+        log.warning("The label model has not converged after %d iterations.", max_iterations)
+    return PipelineModel([hashing, fitted])
 
 
 def propose_levels(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:

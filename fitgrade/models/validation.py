@@ -22,6 +22,9 @@ from fitgrade.session import concurrently
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 
+# Each forest keeps its own bootstrapped copy of the rows in the executors' memory.
+_FORESTS_AT_ONCE = 2
+
 
 def _measures(prediction: str, profile: Profile, prefix: str = "") -> list[Column]:
     actual, predicted = F.col(profile.outcome), F.col(prediction)
@@ -58,7 +61,7 @@ def cross_validate(
 ) -> DataFrame:
     """Both models' measures on each fold, after fitting them on the other folds.
 
-    One pass gives the moments behind all the linear fits, and the forests grow side by side.
+    One pass gives the moments behind all the linear fits, and the forests grow two at a time.
     """
     spark, columns = split.rows.sparkSession, predictors(profile)
     fold = F.pmod("split_rank", F.lit(n_folds)).cast("int")
@@ -74,7 +77,7 @@ def cross_validate(
     folds = list(moments) if len(moments) > 1 else []
     return small_frame(
         spark,
-        concurrently(spark, *(partial(measure, number) for number in folds)),
+        concurrently(spark, *(partial(measure, number) for number in folds), at_most=_FORESTS_AT_ONCE),
         "fold int, n_train bigint, n_test bigint, "
         "linear_r2 double, linear_mae double, forest_r2 double, forest_mae double",
     )

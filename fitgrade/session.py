@@ -35,8 +35,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
+def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_most: int | None = None) -> list[Any]:
+    """Run independent Spark actions side by side, all or ``at_most`` so many, and return their results in order."""
+    with ThreadPoolExecutor(max_workers=at_most or max(1, len(actions))) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

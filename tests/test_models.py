@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fitgrade import VEHICLES
 from fitgrade.models import design, fixed_effects, validation
 from fitgrade.models.bootstrap import correlation_intervals
-from fitgrade.models.forest import ForestSettings, bundle_rows, fit_forest, importance_table
+from fitgrade.models.forest import ForestSettings, fit_forest, importance_table
 from fitgrade.models.linear import fit_linear
 from fitgrade.models.rating import RatingModels, predict
 from fitgrade.plans.train import predict_ratings, save_models, train_models
@@ -122,11 +122,9 @@ def test_a_score_that_varies_only_between_groups_has_no_within_effect(spark):
     assert_rows(fixed_effects.within_segment_and_era(spark.createDataFrame(rows)), [(200, 6, None, None, pooled)])
 
 
-@pytest.mark.parametrize("bootstrap_units", [None, 200])
-def test_the_forest_finds_a_planted_signal_in_any_layout(spark, bootstrap_units):
-    settings = ForestSettings(n_trees=10, bootstrap_units=bootstrap_units)
+def test_the_forest_finds_a_planted_signal_in_any_layout(spark):
     rows = spark.createDataFrame(invented_vehicles(2000).assign(model_yr=2015))
-    one, other = (fit_forest(laid, 2000, PREDICTORS, STARS, settings) for laid in (rows, rows.repartition(3)))
+    one, other = (fit_forest(laid, 2000, PREDICTORS, STARS, FEW_TREES) for laid in (rows, rows.repartition(3)))
 
     importances = importance_table(spark, one).collect()
     assert importances[0].feature == "equipment_score"
@@ -138,9 +136,10 @@ def test_the_forest_finds_a_planted_signal_in_any_layout(spark, bootstrap_units)
     assert ((unseen.prediction - unseen[STARS]) ** 2).mean() < 0.5 * unseen[STARS].var()
 
 
-def test_bundles_keep_the_weight_of_every_row(spark):
-    rows = spark.range(9).select((F.col("id") < 7).alias("x"))
-    assert_rows(bundle_rows(rows, 3).drop("bundle"), [(True, 3), (True, 3), (True, 1), (False, 2)])
+def test_with_ten_thousand_training_rows_the_forest_beats_the_linear_model(spark, large_data):
+    linear, forest = modelling.train_rating_models(spark, large_data).orderBy("model").collect()
+    assert forest.n_train >= 10_000
+    assert forest.r2 > linear.r2
 
 
 def test_both_models_on_held_out_vehicles_and_after_reloading(spark, store, medium_data):
