@@ -157,8 +157,9 @@ def _shapes(tokens: Tokens, words: np.ndarray) -> np.ndarray:
     """A hash of the kinds of a word's first and last letter, or of a sign itself, and of whether it is a repeat."""
     kinds = np.frombuffer(tokens.data.translate(_SHAPES), np.uint8)
     outlines = kinds[tokens.starts].astype(np.uint64) << np.uint64(8) | kinds[tokens.stops - 1]
-    is_repeat = ~run_starts(words)
-    is_repeat[2:] |= words[2:] == words[:-2]
+    in_text = words + owners(tokens.counts).view(np.uint64)
+    is_repeat = ~run_starts(in_text)
+    is_repeat[2:] |= in_text[2:] == in_text[:-2]
     return scramble(np.where(tokens.is_word, outlines, words) << np.uint64(1) | is_repeat)
 
 

@@ -62,7 +62,7 @@ def segment_statistics(vectors: np.ndarray, segment_length: int) -> np.ndarray:
     return np.hstack([means * np.sqrt(sizes), np.sqrt(spreads)])
 
 
-def _resolutions(vectors: np.ndarray) -> list[np.ndarray]:
+def resolutions(vectors: np.ndarray) -> list[np.ndarray]:
     """The statistics of one segment for the whole vector, and then of ever shorter ones, down to two components."""
     lengths = [2]
     while lengths[-1] < vectors.shape[1]:
@@ -77,11 +77,11 @@ class SegmentIndex:
         lengths = np.linalg.norm(vectors, axis=1)
         self._order, self._longest = np.argsort(-lengths), lengths.max()
         self._vectors = vectors[self._order]
-        self._statistics = _resolutions(self._vectors)
+        self._statistics = resolutions(self._vectors)
 
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query rows, candidate rows and scores of the pairs that reach their query's k-th best score."""
-        statistics = _resolutions(queries)
+        statistics = resolutions(queries)
         largest = np.linalg.norm(queries, axis=1) * self._longest
         exact_type = np.float64 if largest.max() < 2**52 else np.int64
         to_beat = np.full(len(queries), np.iinfo(np.int64).min)
