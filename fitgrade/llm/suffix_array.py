@@ -13,7 +13,11 @@ from fitgrade.llm.arrays import offsets_of, place_in_run, ranges, run_starts
 
 # A slot that a scan passes over, and one that it has yet to fill.
 _EMPTY, _DUE = -1, -2
-_SHORTEST_STEP, _LONGEST_STEP = 256, 1 << 15
+_STEP_BITS = np.int64(13)
+_SHORTEST_STEP, _LONGEST_STEP = 256, 1 << int(_STEP_BITS)
+
+# In a run of one symbol each slot waits for the one before, and a plain loop is faster than such short steps.
+_FEWEST_AT_ONCE = 32
 
 
 def suffix_array(data: bytes) -> np.ndarray:
@@ -107,16 +111,28 @@ class _Buckets:
 
 def _scan(order: np.ndarray, symbol_before: np.ndarray, next_slots: np.ndarray) -> None:
     """Go through the slots, and put the suffix in front of each into the next free slot of its bucket."""
-    at, step = 0, _SHORTEST_STEP
+    at, step, counting = 0, _SHORTEST_STEP, np.arange(min(len(order), _LONGEST_STEP))
     while at < len(order):
         ready = order[at : at + step]
         if ready[first_due := ready.argmin()] == _DUE:
             ready = ready[:first_due]
+        if len(ready) < _FEWEST_AT_ONCE:
+            _scan_one_by_one(order.data, symbol_before.data, next_slots.data, at, at + 4 * _FEWEST_AT_ONCE)
+            at += 4 * _FEWEST_AT_ONCE
+            continue
         at, step = at + len(ready), min(2 * len(ready) + _SHORTEST_STEP, _LONGEST_STEP)
-        symbols = symbol_before[ready]
-        chosen = (symbols >= 0).nonzero()[0]
-        chosen = chosen[symbols[chosen].argsort(kind="stable")]
-        symbols = symbols[chosen]
-        slots = next_slots[symbols] + place_in_run(run_starts(symbols))
-        order[slots] = ready[chosen] - 1
+        # With its place in its low bits, a symbol sorts stably, and those that are not wanted come first.
+        keys = symbol_before.take(ready) << _STEP_BITS | counting[: len(ready)]
+        keys.sort()
+        keys = keys[keys.searchsorted(0) :]
+        symbols = keys >> _STEP_BITS
+        slots = next_slots.take(symbols) + counting[: len(keys)] - symbols.searchsorted(symbols)
+        order[slots] = ready.take(keys & _LONGEST_STEP - 1) - 1
         next_slots[symbols] = slots + 1
+
+
+def _scan_one_by_one(order: memoryview, symbol_before: memoryview, next_slots: memoryview, at: int, stop: int) -> None:
+    for suffix in order[at:stop]:
+        if (symbol := symbol_before[suffix]) >= 0:
+            order[next_slots[symbol]] = suffix - 1
+            next_slots[symbol] += 1

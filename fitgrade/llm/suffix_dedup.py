@@ -112,7 +112,7 @@ def _repeats(documents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
         pieces = lookup_join(pieces, crowded, ["minimizer"])
         for_shards.append(pieces.where(F.isnull("count")).drop("count"))
         pieces = pieces.where(F.isnotnull("count")).drop("count")
-        copies.append(repeated_spans(pieces, _whole_pieces, 2, spare_first=False))
+        copies.append(save_step(repeated_spans(pieces, _whole_pieces, 2, spare_first=False), "copied-pieces"))
         first = F.min(F.struct(*KEY, "start", "text")).alias("first")
         stretches = pieces.groupBy(F.sha2("text", 256)).agg(first).select("first.*")
 
@@ -181,36 +181,46 @@ def _cut_pieces(stretches: Iterator[pa.RecordBatch], length: int, width: int) ->
             yield pa.record_batch([keys.ravel().view(np.int64), *places, texts], schema=_PIECE)
 
 
-def _shards(pieces: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Regroup pieces that come in order of minimizer into lots of about ``shard_bytes`` that part no minimizer."""
+def _whole_minimizers(pieces: Iterable[pa.RecordBatch], n_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Regroup pieces that come in order of minimizer into lots of about ``n_bytes`` that part no minimizer."""
     rest = []
     for batch in pieces:
         batch = pa.concat_batches([*rest, batch])
         firsts = np.flatnonzero(run_starts(batch["minimizer"].to_numpy()))
-        cuts = firsts[run_starts(flat_bytes(batch["text"])[1][firsts] // shard_bytes)].tolist()
+        cuts = firsts[run_starts(flat_bytes(batch["text"])[1][firsts] // n_bytes)].tolist()
         yield from (batch[start:stop] for start, stop in pairwise(cuts))
         rest = [batch[cuts[-1] :]]
     yield from rest
 
 
 def _search_shards(pieces: Iterator[pa.RecordBatch], length: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
-    for shard in _shards(pieces, shard_bytes):
-        kinds = shard["text"].dictionary_encode().indices.to_numpy()
-        groups = np.cumsum(run_starts(shard["minimizer"].to_numpy()))
+    shard = []
+    for lot in _whole_minimizers(pieces, shard_bytes // 4 + 1):
+        kinds = lot["text"].dictionary_encode().indices.to_numpy()
+        groups = np.cumsum(run_starts(lot["minimizer"].to_numpy()))
         n_copies, n_peers = np.bincount(kinds)[kinds], np.bincount(groups)[groups]
         # Identical pieces repeat in full. They are indexed once, and only if another piece could match them.
-        copied = np.flatnonzero(n_copies > 1)
-        indexed = np.unique(kinds, return_index=True)[1]
-        indexed = indexed[((n_copies == 1) | (n_copies < n_peers))[indexed]]
-
-        data, offsets = flat_bytes(shard["text"].take(indexed))
-        starts, stops = repeats_in_shard(data.tobytes(), offsets, length)
-        found = np.searchsorted(offsets, starts, "right") - 1
-        rows = np.concatenate([indexed[found], copied])
-        starts_in_piece = np.concatenate([starts - offsets[found], np.zeros_like(copied)])
-        lengths = np.concatenate([stops - starts, np.diff(flat_bytes(shard["text"])[1])[copied]])
-        spans = pack_spans(shard["start"].to_numpy()[rows] + starts_in_piece, lengths)
-        yield pa.record_batch([*(shard[name].take(rows) for name in KEY), spans], schema=_SPAN)
+        copied = lot.filter(n_copies > 1)
+        yield _spans(copied, 0, np.diff(flat_bytes(copied["text"])[1]))
+        distinct = np.unique(kinds, return_index=True)[1]
+        shard.append(lot.take(distinct[((n_copies == 1) | (n_copies < n_peers))[distinct]]))
+        if sum(part["text"].nbytes for part in shard) >= shard_bytes:
+            yield _search_shard(pa.concat_batches(shard), length)
+            shard = []
+    if shard:
+        yield _search_shard(pa.concat_batches(shard), length)
+
+
+def _search_shard(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    data, offsets = flat_bytes(shard["text"])
+    starts, stops = repeats_in_shard(data.tobytes(), offsets, length)
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    return _spans(shard.drop_columns("text").take(rows), starts - offsets[rows], stops - starts)
+
+
+def _spans(pieces: pa.RecordBatch, starts_within: np.ndarray | int, lengths: np.ndarray) -> pa.RecordBatch:
+    spans = pack_spans(pieces["start"].to_numpy() + starts_within, lengths)
+    return pa.record_batch([*(pieces[name] for name in KEY), spans], schema=_SPAN)
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
