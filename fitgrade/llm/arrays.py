@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,15 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 17
 
 
+def text_lots(texts: pa.Array, n_bytes: int) -> Iterator[slice]:
+    """Runs of whole texts, each of about ``n_bytes``."""
+    lots = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // n_bytes
+    return starmap(slice, pairwise([*np.flatnonzero(run_starts(lots)).tolist(), len(texts)]))
+
+
 def text_chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
     """Whole binary texts, about ``CHUNK_BYTES`` at a time, each lot with the position of its first text."""
-    lots = offsets_of(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
-    for start, stop in pairwise([*np.flatnonzero(run_starts(lots)).tolist(), len(texts)]):
-        yield start, texts[start:stop].to_pylist()
+    return ((lot.start, texts[lot].to_pylist()) for lot in text_lots(texts, CHUNK_BYTES))
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

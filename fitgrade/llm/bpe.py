@@ -15,18 +15,19 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from fitgrade.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of
+from fitgrade.llm.arrays import as_binary, as_lists, flat_bytes, offsets_of, text_lots
 from fitgrade.llm.documents import pack, unpack
 from fitgrade.llm.execution import use_small_batches
 
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # A task forgets the chunks that it has encoded once they take this many bytes.
-_MEMO_BYTES = 12 << 20
+_MEMO_BYTES = 6 << 20
+_BYTES_AT_ONCE = 2 << 20
 _CHUNKS_PER_CALL = 256
 
 # The bytes that a white space character can start with in UTF-8.
@@ -84,11 +85,12 @@ def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     return parts
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, *, offsets: bool = False) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, *, offsets: bool = False, decoded: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole ``text``, and their number ``n_tokens``.
 
     With ``offsets``, ``token_starts`` and ``token_ends`` give each token's half-open span in characters. Where a
-    character's bytes are split over several tokens, each of them spans the whole character.
+    character's bytes are split over several tokens, each of them spans the whole character. With ``decoded``, the
+    ids are also decoded as by :func:`decode`, in the same Python worker, so that a round trip needs no second one.
 
     A null or empty text has no tokens, the spelling of a special token is ordinary text, and bytes that are not
     UTF-8 are read as U+FFFD. Each row is encoded by itself, so repeated rows and ids do not matter. Other columns
@@ -98,16 +100,20 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, offsets: bool = Fals
     shared = documents.sparkSession.sparkContext.broadcast((vocabulary.tokenizer, vocabulary.token_bytes))
     names = ["token_ids", "token_starts", "token_ends"] if offsets else ["token_ids"]
 
-    @F.arrow_udf(", ".join(f"{name} array<int>" for name in names))
+    @F.arrow_udf(", ".join([*(f"{name} array<int>" for name in names), "bytes binary"]))
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(*shared.value)
+        tokenizer, token_bytes = shared.value
+        encoder = _Encoder(tokenizer, token_bytes)
         for texts in batches:
-            ids = encoder.encode(texts)
-            yield pa.StructArray.from_arrays([ids, *encoder.spans(ids)] if offsets else [ids], names)
+            for lot in text_lots(texts, _BYTES_AT_ONCE):
+                ids = encoder.encode(texts[lot])
+                spans = encoder.spans(ids) if offsets else ()
+                joined = _joined_bytes(ids, token_bytes) if decoded else pa.nulls(len(ids), pa.binary())
+                yield pa.StructArray.from_arrays([ids, *spans, joined], [*names, "bytes"])
 
     text = F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
     encoded = pack(documents, encode_texts.asNondeterministic()(text).alias("tokens"))
-    added = {name: F.col("tokens")[name] for name in names}
+    added = {name: F.col("tokens")[name] for name in names} | (_decoded_columns("tokens.bytes") if decoded else {})
     return unpack(encoded, n_tokens=F.array_size(added["token_ids"]).cast("bigint"), **added)
 
 
@@ -123,13 +129,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode_ids(lists: pa.Array) -> pa.Array:
-        unknown = len(shared.value) - 1
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        data, token_offsets = flat_bytes(shared.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
-        return as_binary(data, token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+        return _joined_bytes(lists, shared.value)
 
-    decoded = pack(encoded, decode_ids("token_ids").alias("bytes"))
-    return unpack(decoded, decoded_bytes=F.col("bytes"), decoded_text=F.make_valid_utf8(F.col("bytes").cast("string")))
+    return unpack(pack(encoded, decode_ids("token_ids").alias("bytes")), **_decoded_columns("bytes"))
+
+
+def _joined_bytes(lists: pa.ListArray, token_bytes: pa.Array) -> pa.BinaryArray:
+    unknown = len(token_bytes) - 1
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    data, token_offsets = flat_bytes(token_bytes.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+    return as_binary(data, token_offsets[offsets_of(lists.value_lengths().fill_null(0).to_numpy())])
+
+
+def _decoded_columns(joined: str) -> dict[str, Column]:
+    return {"decoded_bytes": F.col(joined), "decoded_text": F.make_valid_utf8(F.col(joined).cast("string"))}
 
 
 def _safe_cuts() -> np.ndarray:

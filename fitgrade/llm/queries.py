@@ -57,20 +57,12 @@ def top_grid_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's token count, digests of its ids and of what they decode to, and the characters they span."""
-    vocabulary = bpe.Vocabulary.from_rank_file()
-    encoded = bpe.encode(_texts(spark, sf_dir), vocabulary, offsets=True)
-    summed_up = encoded.select(
-        "doc_id",
-        "n_tokens",
-        "token_ids",
-        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("n_chars_spanned"),
-    )
-    return bpe.decode(summed_up, vocabulary).select(
+    return bpe.encode(_texts(spark, sf_dir), bpe.Vocabulary.from_rank_file(), offsets=True, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        "n_chars_spanned",
+        F.coalesce(F.try_element_at("token_ends", F.lit(-1)), F.lit(0)).alias("n_chars_spanned"),
     )
 
 

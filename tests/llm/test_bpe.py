@@ -50,7 +50,8 @@ def test_ids_equal_those_of_another_library_and_decode_to_the_text(spark, file_n
 
 
 def test_offsets_equal_those_of_encoding_each_text_whole(spark, vocabulary):
-    for row in bpe.encode(frame(spark, enumerate(awkward_texts(500))), vocabulary, offsets=True).collect():
+    for row in bpe.encode(frame(spark, enumerate(awkward_texts(500))), vocabulary, offsets=True, decoded=True).collect():
+        assert row.decoded_text == row.text
         assert list(zip(row.token_starts, row.token_ends, strict=True)) == vocabulary.tokenizer.encode(row.text).offsets
 
 
