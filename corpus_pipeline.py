@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``source``, ``n_tokens`` and ``token_ids``, and whether those decode to its text."""
-    vocabulary = bpe.Vocabulary.from_rank_file()
-    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "source", "text"), vocabulary), vocabulary)
+    decoded = bpe.encode(docs.select("doc_id", "source", "text"), bpe.Vocabulary.from_rank_file(), decoded=True)
     round_trips = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "source", "n_tokens", "token_ids", round_trips.alias("round_trips"))
 
