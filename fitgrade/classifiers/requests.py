@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fitgrade import classifiers
+from fitgrade.classifiers.journal import Journal
 from fitgrade.classifiers.protocol import STATUS_OK, Classifier, is_acceptable, prompt
 from fitgrade.operators.numbering import Numbered, number_rows
 from fitgrade.sources.tables import PAIR
@@ -24,8 +25,12 @@ cloudpickle.register_pickle_by_value(classifiers)
 # A reply's id is its batch's id times this, plus its attempt.
 _REPLY_IDS_PER_BATCH = 100
 
+# Client errors that can pass: a timeout, a conflict, too early, and too many requests. No other is tried again.
+_PASSING_CLIENT_ERRORS = (408, 409, 425, 429)
+
 _ATTEMPT = pa.schema(
     {
+        "reply_id": pa.int64(),
         "batch_id": pa.int64(),
         "attempt": pa.int32(),
         "replied_at": pa.timestamp("us", "UTC"),
@@ -41,22 +46,27 @@ class RequestPolicy:
 
     Attributes:
         batch_size: The most pairs in one request.
-        attempts: How often a request is tried.
+        attempts: How often a request is tried, unless the service refuses it for good.
         first_wait_seconds: The pause after the first failure. It doubles after each further one.
+        longest_wait_seconds: The longest pause that a service may ask for instead, by ``Retry-After``.
         concurrency: The most requests under way at once. Set it from the service's rate limit; None uses
             every core of the cluster.
-        batches_per_task: How many requests each task sends before the labels are saved, which bounds the
-            work that a lost executor or a crash can waste.
+        batches_per_task: How many requests each task sends in one portion, after which the labels are added to
+            the cache and progress is reported. Each answer is saved as it arrives, whatever this is.
+        give_up_after: If set, a run ends after so many portions in a row without any label, taking the service
+            to be down. By default every pair is asked.
     """
 
     batch_size: int = 25
     attempts: int = 3
     first_wait_seconds: float = 2.0
+    longest_wait_seconds: float = 300.0
     concurrency: int | None = None
-    batches_per_task: int = 1000
+    batches_per_task: int = 50
+    give_up_after: int | None = None
 
     def __post_init__(self) -> None:
-        counts = (self.batch_size, self.attempts, self.concurrency, self.batches_per_task)
+        counts = (self.batch_size, self.attempts, self.concurrency, self.batches_per_task, self.give_up_after)
         if any(count is not None and count < 1 for count in counts):
             raise ValueError(f"Sizes and counts must be at least 1: {self}")
         if self.attempts >= _REPLY_IDS_PER_BATCH:
@@ -103,9 +113,10 @@ class Packed:
         return pairs.selectExpr(*PAIR, f"pair_no DIV {size} + 1 AS batch_no", f"INT(pair_no % {size}) AS item_index")
 
 
-def pack(pairs: DataFrame, batch_size: int = DEFAULT_POLICY.batch_size) -> Packed:
-    """Put distinct pairs into batches, in order of feature and text."""
-    return Packed(number_rows(pairs.select(PAIR), PAIR, "pair_no"), batch_size)
+def pack(pairs: DataFrame, batch_size: int = DEFAULT_POLICY.batch_size, first_by: Sequence[str] = ()) -> Packed:
+    """Put distinct pairs into batches, in order of any columns ``first_by``, then of feature and text."""
+    order = [*first_by, *PAIR]
+    return Packed(number_rows(pairs.select(order), order, "pair_no"), batch_size)
 
 
 def to_batches(items: DataFrame, after_id: int = 0) -> DataFrame:
@@ -121,42 +132,58 @@ def try_request(classifier: Classifier, request: str, n_pairs: int, policy: Requ
 
     An error becomes a logged outcome. Raising it would make Spark repeat, and pay for, the whole task.
     """
+    asked_wait = 0.0
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
-            time.sleep(policy.first_wait_seconds * 2 ** (attempt - 2))
+            time.sleep(max(policy.first_wait_seconds * 2 ** (attempt - 2), min(asked_wait, policy.longest_wait_seconds)))
         try:
-            status, body = STATUS_OK, classifier(request)
+            status, body, asked_wait = STATUS_OK, classifier(request), 0.0
         except Exception as error:
-            status, body = _status_of(error), f"{type(error).__name__}: {error}"
+            status, body, asked_wait = _status_of(error), f"{type(error).__name__}: {error}", _retry_after(error)
         yield {"attempt": attempt, "replied_at": datetime.now(UTC), "status": status, "body": body}
-        if status == STATUS_OK and is_acceptable(body, n_pairs):
+        is_hopeless = status in range(400, 500) and status not in _PASSING_CLIENT_ERRORS
+        if is_hopeless or (status == STATUS_OK and is_acceptable(body, n_pairs)):
             return
 
 
+def _retry_after(error: Exception) -> float:
+    """The seconds that the ``Retry-After`` header of an error's response asks for; 0 if it names none."""
+    headers = getattr(error, "headers", None) or getattr(getattr(error, "response", None), "headers", None) or {}
+    seconds = str(headers.get("Retry-After", "")).strip()
+    return float(seconds) if seconds.isdecimal() else 0.0
+
+
 def _status_of(error: Exception) -> int | None:
     """The HTTP status that a client library attached to its error, if any."""
     status = getattr(error, "status_code", None) or getattr(error, "status", None)
     return status if isinstance(status, int) else None
 
 
-def send(batches: DataFrame, classifier: Classifier, policy: RequestPolicy = DEFAULT_POLICY) -> DataFrame:
+def send(batches: DataFrame, classifier: Classifier, journal_folder: str, policy: RequestPolicy) -> DataFrame:
     """Rows for the reply log, one per attempt at each batch.
 
-    Every action on the result calls the classifier again, so write it once and work from what was written.
+    A request's outcome is saved in the journal before the task starts its next. One that is there already is not
+    sent again, so a lost task wastes at most the request that it had under way.
     """
 
-    def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            outcomes = [
-                {"batch_id": batch["batch_id"], **outcome}
-                for batch in chunk.to_pylist()
+    def attempts_at(batch: dict, journal: Journal) -> list[dict]:
+        batch_id = batch["batch_id"]
+        if not (attempts := journal.load(batch_id)):
+            attempts = [
+                {"reply_id": batch_id * _REPLY_IDS_PER_BATCH + outcome["attempt"], "batch_id": batch_id, **outcome}
                 for outcome in try_request(classifier, batch["prompt"], batch["n_pairs"], policy)
             ]
-            yield pa.RecordBatch.from_pylist(outcomes, _ATTEMPT)
+            journal.save(batch_id, attempts)
+        return attempts
+
+    def ask(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        journal = Journal(journal_folder)
+        for chunk in chunks:
+            attempts = [attempt for batch in chunk.to_pylist() for attempt in attempts_at(batch, journal)]
+            yield pa.RecordBatch.from_pylist(attempts, _ATTEMPT)
 
     pairs = F.col("pairs")
     requests = batches.select("batch_id", prompt(pairs).alias("prompt"), F.array_size(pairs).alias("n_pairs"))
-    shared_out = requests.repartition(policy.n_tasks(batches.sparkSession), "batch_id")
-    attempts = shared_out.mapInArrow(ask, from_arrow_schema(_ATTEMPT))
-    reply_id = F.col("batch_id") * _REPLY_IDS_PER_BATCH + F.col("attempt")
-    return attempts.select(reply_id.alias("reply_id"), "*")
+    n_tasks = policy.n_tasks(batches.sparkSession)
+    shared_out = requests.repartitionById(n_tasks, (F.col("batch_id") % n_tasks).cast("int"))
+    return shared_out.mapInArrow(ask, from_arrow_schema(_ATTEMPT))

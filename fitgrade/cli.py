@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fitgrade.classifiers.chat import ChatClassifier
 from fitgrade.classifiers.offline import guess_by_initial
 from fitgrade.classifiers.requests import METERED_POLICY
-from fitgrade.plans import cache, correct, export, label, load, refresh, report, score, train
+from fitgrade.operators.replies import answered_pairs, first_labels
+from fitgrade.plans import cache, correct, export, label, load, refresh, report, score, sync, train, update
 from fitgrade.profiles import VEHICLES
 from fitgrade.queries import analysis, deliveries, labelling, modelling, scoring, streams, texts
 from fitgrade.session import build_session
@@ -23,11 +24,14 @@ from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
     CHANGES,
     EQUIPMENT,
+    LABEL_BATCHES,
     LABEL_CACHE,
     LABEL_REPLIES,
+    RAW_VEHICLES,
     SCORE_TABLE,
     VEHICLE_TABLE,
     read_parquet,
+    read_table,
     stream_table,
 )
 from fitgrade.streaming.deliveries import follow_csv
@@ -57,7 +61,7 @@ def _labelling(store: Store, options: Namespace) -> dict:
     return {
         "classifier": guess_by_initial if options.offline else ChatClassifier.from_session(store.spark),
         "features": options.features,
-        "policy": replace(METERED_POLICY, concurrency=options.concurrency),
+        "policy": replace(METERED_POLICY, concurrency=options.concurrency, give_up_after=options.give_up_after),
         "profile": options.profile,
     }
 
@@ -77,6 +81,22 @@ def _append(store: Store, options: Namespace) -> None:
     print(load.append_csv(store, options.source, options.name, options.profile))
 
 
+def _sync(store: Store, options: Namespace) -> None:
+    """Bring the store in line with a complete new edition of its CSV source. Unchanged vehicles keep their ids."""
+    print(sync.sync_csv(store, options.source, options.profile))
+
+
+def _update(store: Store, options: Namespace) -> None:
+    """Add new vehicles, corrections and labels, keeping the scores true, and republish the dashboard."""
+    spark, logs = store.spark, (LABEL_REPLIES, LABEL_BATCHES)
+    arrivals = update.Arrivals(
+        delivery=options.delivery and read_parquet(spark, RAW_VEHICLES, options.delivery),
+        changes=options.changes and read_parquet(spark, CHANGES, options.changes),
+        labels=options.log and first_labels(answered_pairs(*(read_table(spark, options.log, name) for name in logs))),
+    )
+    print(update.update_and_publish(store, arrivals, options.output, options.single_file, options.profile))
+
+
 def _import_labels(store: Store, options: Namespace) -> None:
     """Add the labels of JSON label files to the cache."""
     print(cache.import_labels(store, read_label_files(store.spark, *options.paths), options.profile))
@@ -124,7 +144,7 @@ def _correct(store: Store, options: Namespace) -> None:
 
 
 def _export(store: Store, options: Namespace) -> None:
-    """Write the dashboard's CSV."""
+    """Publish the dashboard as dashboard.csv in a folder."""
     print(export.write_dashboard(store, options.output, options.single_file, options.profile))
 
 
@@ -190,6 +210,7 @@ def _parser() -> ArgumentParser:
     asking = ArgumentParser(add_help=False)
     asking.add_argument("--features", type=str.lower, help="comma-separated features; the core ones by default")
     asking.add_argument("--concurrency", type=int, default=METERED_POLICY.concurrency, help="requests at once")
+    asking.add_argument("--give-up-after", type=int, help="stop after so many portions in a row without a label")
     asking.add_argument("--offline", action="store_true", help="cache first-letter guesses; for trial stores only")
 
     parser = ArgumentParser(prog="fitgrade", description="Grade vehicle equipment and relate it to crash ratings.")
@@ -208,6 +229,13 @@ def _parser() -> ArgumentParser:
     command = job("append", _append)
     command.add_argument("source", help=csv_help)
     command.add_argument("name", help="the delivery's name")
+    job("sync", _sync).add_argument("source", help=csv_help)
+    command = job("update", _update)
+    command.add_argument("output", help="the dashboard's folder")
+    command.add_argument("--delivery", help="a Parquet table of typed rows, in order of row_no")
+    command.add_argument("--changes", help="a Parquet table of corrections")
+    command.add_argument("--log", help="a folder with label_batches.parquet and label_replies.parquet")
+    command.add_argument("--single-file", action="store_true")
     job("import-labels", _import_labels).add_argument("paths", nargs="+", help="files or folders, oldest first")
     job("export-labels", _export_labels).add_argument("output")
     job("validate", _validate, asking).add_argument("--sample-size", type=int, default=40)

@@ -18,6 +18,13 @@ def to_number(text: Column, data_type: str) -> Column:
     return F.when((text < ":") & text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
 
 
+def to_whole_number(text: Column) -> Column:
+    """The text as a ``bigint``, also where a tool that knows only floats wrote it as "2011.0" or "2.011E3"."""
+    as_float = to_number(text, "double")
+    is_exactly_whole = (as_float % 1 == 0) & (F.abs(as_float) < 2**53)
+    return F.coalesce(to_number(text, "bigint"), F.when(is_exactly_whole, as_float.try_cast("bigint")))
+
+
 def is_known(number: Column) -> Column:
     """Whether a number is neither null nor NaN."""
     return number.isNotNull() & ~F.isnan(number)

@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitgrade.functions.cohorts import is_rated, year_bin
-from fitgrade.functions.stats import pearson, slope
+from fitgrade.functions.stats import correlation_from_sums, pearson, slope
 from fitgrade.profiles import VEHICLES, Profile
 
+_VARIANTS = ("full", "rule_only")
+
 
 def _both_correlations(profile: Profile) -> list[Column]:
     rating = F.col(profile.outcome)
@@ -40,6 +42,37 @@ def by_era(rated: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
     return _dated(rated, profile).groupBy(year_bin(profile)).agg(*_both_correlations(profile))
 
 
+def era_sums(rated: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
+    """Per era and kind of score, the sums and extremes behind :func:`by_era`, which add up over any number of lots."""
+    x, y = F.col("x"), F.when(F.col("x").isNotNull(), F.col(profile.outcome))
+    scores = _dated(rated, profile).unpivot(
+        [year_bin(profile), profile.outcome], [f"score_{variant}" for variant in _VARIANTS], "variant", "x"
+    )
+    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    return scores.groupBy("yr_bin", "variant").agg(
+        F.count("*").alias("n"),
+        F.count(x).alias("n_scored"),
+        *(F.sum(term).alias(f"sum_{name}") for name, term in terms.items()),
+        *(F.min(terms[name]).alias(f"min_{name}") for name in "xy"),
+        *(F.max(terms[name]).alias(f"max_{name}") for name in "xy"),
+    )
+
+
+def by_era_from_sums(sums: DataFrame) -> DataFrame:
+    """The rows of :func:`by_era` for all the vehicles whose :func:`era_sums` are given."""
+
+    def centred(a: str, b: str) -> Column:
+        return F.sum(f"sum_{a}{b}") - F.try_divide(F.sum(f"sum_{a}") * F.sum(f"sum_{b}"), F.sum("n_scored"))
+
+    both_vary = (F.min("min_x") < F.max("max_x")) & (F.min("min_y") < F.max("max_y"))
+    r = F.when(both_vary, correlation_from_sums(centred("x", "y"), centred("x", "x"), centred("y", "y")))
+    figures = sums.groupBy("yr_bin", "variant").agg(F.sum("n").alias("n"), r.alias("r"))
+    of_variant = {name: F.when(F.col("variant") == f"score_{name}", F.col("r")) for name in _VARIANTS}
+    return figures.groupBy("yr_bin").agg(
+        F.max("n").alias("n"), *(F.max(value).alias(f"corr_{name}") for name, value in of_variant.items())
+    )
+
+
 def by_segment_and_era(comparable: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
     """Correlation and slope of the rating on the score among vehicles of one type and era."""
     score, rating = F.col("equipment_score"), F.col(profile.outcome)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.sizing import fits_broadcast, shuffle_partitions
@@ -16,16 +17,17 @@ MAX_HOT_KEYS = 1000
 # Salts are hashed to tasks, so each task needs quite a few for the load to even out.
 _SALTS_PER_TASK = 16
 
+# The filter that stands in for many keys has at most 2 ** this many 64-bit words, which bounds its broadcast.
+_FILTER_WORD_BITS = 21
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a lookup table, ``left`` or ``inner``: by broadcast if it is small, else with salt.
+# At most this many ranges of ids are handed to a scan.
+_MAX_RANGES = 32
 
-    A stream's keys cannot be counted in advance, so it takes a plain join of each bounded micro-batch.
-    """
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows to a lookup table, ``left`` or ``inner``: by broadcast if it is small, else with salt."""
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    if rows.isStreaming:
-        return rows.join(lookup, list(keys), how)
     return salted_join(rows, lookup, keys, how)
 
 
@@ -48,3 +50,32 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     spread = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
     repeated = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.drop("_salts").join(repeated.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal some row of ``keys`` in its columns. Hardly any other row is shuffled.
+
+    Keys too many to broadcast are first hashed into a blocked Bloom filter of bounded size, which is.
+    """
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 64 - _FILTER_WORD_BITS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), may_match, "left_semi").join(keys, keys.columns, "left_semi")
+
+
+def within_ranges(keys: DataFrame, name: str) -> Column:
+    """A filter that holds for every value in an integer column of ``keys``, in a form that lets a scan skip pages.
+
+    The values are cut into slices of equal width, and each slice that has any gives one range.
+    """
+    key = F.col(name)
+    low, high = keys.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    ranges = keys.dropna(subset=name).groupBy(F.floor((key - float(low)) * _MAX_RANGES / (high - low + 1.0)))
+    return reduce(lambda a, b: a | b, (key.between(*row[1:]) for row in ranges.agg(F.min(key), F.max(key)).collect()))

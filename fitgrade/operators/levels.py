@@ -56,8 +56,7 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
     if fits_broadcast(cached):
         matched = lookup_join(core, cached, key)
     else:
-        missed = core.where(~by_rule)
-        looked_up = lookup_join(missed if rows.isStreaming else materialize(missed, "missed"), cached, key)
+        looked_up = lookup_join(materialize(core.where(~by_rule), "missed"), cached, key)
         matched = looked_up.unionByName(core.where(by_rule), allowMissingColumns=True)
     source = F.when(by_rule, BY_RULE).when(F.col("label_level").isNotNull(), BY_LABEL).otherwise(UNRESOLVED)
     level = F.coalesce("rule_level", "label_level")

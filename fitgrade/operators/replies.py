@@ -12,7 +12,7 @@ from fitgrade.functions.stats import total
 from fitgrade.operators.joins import lookup_join
 from fitgrade.operators.pairs import uncached
 from fitgrade.profiles import BY_LABEL, CONFIDENCES, LEVELS
-from fitgrade.sizing import on_all_cores
+from fitgrade.sizing import fits_broadcast, on_all_cores
 from fitgrade.sources.tables import PAIR
 
 ACCEPTED = "accepted"
@@ -34,13 +34,15 @@ def judge(replies: DataFrame, batches: DataFrame) -> DataFrame:
 
     A reply is accepted if the call succeeded, every answer is valid and every pair of its batch has one.
     Extra, repeated and shuffled answers do no harm. ``n_missing`` counts the unanswered pairs of a reply
-    that is otherwise sound. Redelivered rows stay.
+    that is otherwise sound. A redelivered reply may come out more than once.
     """
     succeeded = F.col("status").eqNullSafe(STATUS_OK)
     answers, n_pairs = F.col("answers"), F.col("n_pairs")
     parsed = F.when(succeeded, parse_object(F.col("body"), _REPLY)["classifications"])
-    read = on_all_cores(replies).withColumn("answers", once(parsed)).drop("body")
     sizes = batches.select("batch_id", F.array_size("pairs").alias("n_pairs"))
+    # Identical rows would get one salt, so redeliveries are collapsed where the lookup has to shuffle.
+    spread = on_all_cores(replies) if fits_broadcast(sizes) else replies.distinct()
+    read = spread.withColumn("answers", once(parsed)).drop("body")
     answered = F.array_distinct(F.filter(answers["index"], lambda index: (index >= 0) & (index < n_pairs)))
     sound = F.forall(answers, _is_valid)
     verdict = (

@@ -24,6 +24,15 @@ def vehicle_scores(levels: DataFrame, keep_unscored: bool = False) -> DataFrame:
     )
 
 
+def combined_scores(scores: DataFrame) -> DataFrame:
+    """One score per vehicle from several over different features. A sum of levels is whole, so nothing is lost."""
+    n_features = F.sum("n_features_scored")
+    level_sum = F.sum(F.round(F.col("equipment_score") * F.col("n_features_scored")))
+    return scores.groupBy("vehicle_id").agg(
+        (level_sum / n_features).alias("equipment_score"), n_features.alias("n_features_scored")
+    )
+
+
 def scores_with_and_without_labels(levels: DataFrame) -> DataFrame:
     """``score_full`` and ``score_rule_only`` of every vehicle with a level row; either may be null."""
     return levels.groupBy("vehicle_id").agg(

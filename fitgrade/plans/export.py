@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from fitgrade.operators.populations import dashboard_rows
 from fitgrade.plans.score import current_scores
 from fitgrade.profiles import VEHICLES, Profile
-from fitgrade.sources import files
-from fitgrade.sources.csv_export import write_csv
+from fitgrade.sources.csv_export import publish_csv
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import VEHICLE_TABLE
 
 log = logging.getLogger(__name__)
 
+DASHBOARD = "dashboard.csv"
+
 
 @dataclass(frozen=True)
 class ExportReport:
-    """Where the CSV files are, and the rows in them."""
+    """Where the CSV is, and the rows in it."""
 
     path: str
     n_rows: int
@@ -32,15 +33,14 @@ class ExportReport:
 def write_dashboard(store: Store, output: str, single_file: bool = False, profile: Profile = VEHICLES) -> ExportReport:
     """Write the rated, scored vehicles of the main types as CSV, in order of model year.
 
-    The files go into a new subfolder of ``output``. When they are complete, they replace the earlier export
-    as the one that ``<output>/LATEST`` names.
+    Every export is published as ``<output>/dashboard.csv``: a folder of CSV files, or with ``single_file`` one such
+    file. It replaces the earlier export only once it is complete.
     """
     counted = Observation()
     extract = dashboard_rows(store.read(VEHICLE_TABLE), current_scores(store, profile), profile)
     rows = materialize(extract.observe(counted, F.count("*").alias("n")), "dashboard")
-    with files.new_version(store.spark, output) as path:
-        # The id also lets the sort spread one large year over several files.
-        write_csv(rows, path, [F.asc_nulls_last(profile.year), "vehicle_id"], single_file)
+    # The id also lets the sort spread one large year over several files.
+    path = publish_csv(rows, output, DASHBOARD, [F.asc_nulls_last(profile.year), "vehicle_id"], single_file)
     report = ExportReport(path, counted.get["n"], rows)
     log.info("%s", report)
     return report

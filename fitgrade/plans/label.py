@@ -2,6 +2,7 @@
 
 Requests and replies are logged in ``label_batches`` and ``label_replies``. Labels are only ever added to
 ``label_cache``, and that table alone decides what is still to be asked. A missing cache is an empty one.
+Until a portion's replies are in the log they lie in a journal in the store, from which the next run recovers them.
 """
 
 from __future__ import annotations
@@ -22,13 +23,24 @@ from fitgrade.operators.pairs import first_sample, pair_counts, uncached
 from fitgrade.operators.replies import answered_pairs, first_labels
 from fitgrade.plans.cache import merge_replies
 from fitgrade.profiles import VEHICLES, Profile
-from fitgrade.session import concurrently
+from fitgrade.sources import files
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
-from fitgrade.sources.tables import EQUIPMENT, LABEL_BATCHES, LABEL_CACHE, LABEL_REPLIES, PAIR, small_frame
+from fitgrade.sources.tables import (
+    EQUIPMENT,
+    FAILED_PAIRS,
+    LABEL_BATCHES,
+    LABEL_CACHE,
+    LABEL_REPLIES,
+    PAIR,
+    SCHEMAS,
+    small_frame,
+)
 
 log = logging.getLogger(__name__)
 
+_JOURNALS = "label_journals"
+
 
 class LabellingFailed(RuntimeError):
     """Some requests failed on every attempt. The labels of all the others are saved."""
@@ -36,10 +48,11 @@ class LabellingFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class Asked:
-    """How many pairs were sent, in how many batches. The batches' ids follow ``after_id``."""
+    """How many pairs were sent, in how many batches, and the labels afterwards. Batch ids follow ``after_id``."""
 
     n_pairs: int
     n_batches: int
+    n_cached: int
     after_id: int
 
     @property
@@ -87,26 +100,30 @@ def label_pairs(
 ) -> Asked:
     """Ask the classifier about those of some distinct pairs that have no label, and cache its answers.
 
+    Pairs go in order of how often they have failed before, so those that the service refuses hold up no others.
+
     Raises:
-        LabellingFailed: if a request never got an acceptable reply. The other requests are still sent and
-            saved, unless so many fail in a row that the service must be down. Run again to ask for the rest.
+        LabellingFailed: if a request never got an acceptable reply. All other requests are still sent and saved,
+            unless the policy says to give up. Run again to ask for the rest.
     """
-    after_id = _catch_up_with_log(store)
-    packed = pack(uncached(pairs, store.read_or_empty(LABEL_CACHE)), policy.batch_size)
-    n_saved = 0
+    after_id, n_cached = _catch_up_with_log(store)
+    wanted = uncached(pairs, store.read_or_empty(LABEL_CACHE)).select(PAIR)
+    failures = store.read_or_empty(FAILED_PAIRS).groupBy(PAIR).agg(F.count("*").alias("n_failures"))
+    packed = pack(wanted.join(failures, PAIR, "left"), policy.batch_size, first_by=["n_failures"])
+    n_saved = n_fruitless = 0
     for items in packed.portions(policy.n_tasks(store.spark) * policy.batches_per_task):
-        batches = store.append(LABEL_BATCHES, to_batches(items, after_id)).rows
-        replies = store.append(LABEL_REPLIES, send(batches, classifier, policy)).rows
-        n_added = store.append(LABEL_CACHE, first_labels(answered_pairs(replies, batches))).n_rows
-        n_saved += n_added
+        n_added = _label_portion(store, to_batches(items, after_id), classifier, policy)
+        n_saved, n_fruitless = n_saved + n_added, 0 if n_added else n_fruitless + 1
         log.info("Saved labels for %d of %d pairs", n_saved, packed.n_pairs)
-        if not n_added:
+        if n_fruitless == policy.give_up_after:
             break
     if n_saved < packed.n_pairs:
+        sent = store.read(LABEL_BATCHES).where(F.col("batch_id") > after_id).select(F.inline("pairs"))
+        store.append(FAILED_PAIRS, uncached(sent, store.read(LABEL_CACHE)))
         raise LabellingFailed(
             f"{packed.n_pairs - n_saved} of {packed.n_pairs} pairs got no label; see the table {LABEL_REPLIES}."
         )
-    return Asked(packed.n_pairs, packed.n_batches, after_id)
+    return Asked(packed.n_pairs, packed.n_batches, n_cached + n_saved, after_id)
 
 
 def label_residual(
@@ -128,7 +145,7 @@ def label_residual(
         n_pairs=counts.get["all"],
         n_residual=counts.get["unread"],
         n_uncached=asked.n_pairs,
-        n_cached=labels.count(),
+        n_cached=asked.n_cached,
         asked=asked,
         by_feature=_work_by_feature(features, pairs, labels, asked),
     )
@@ -164,13 +181,32 @@ def validate(
     return validation
 
 
-def _catch_up_with_log(store: Store) -> int:
-    """Cache any answers that a stopped run paid for but did not save, and return the last batch id in use."""
-    largest = (store.read_or_empty(table).agg(F.max("batch_id")).first for table in (LABEL_BATCHES, LABEL_CACHE))
-    last_sent, last_saved = (batch_id or 0 for (batch_id,) in concurrently(store.spark, *largest))
+def _label_portion(store: Store, batches: DataFrame, classifier: Classifier, policy: RequestPolicy) -> int:
+    """Log some requests, send them, log their replies, and return how many labels those gave."""
+    batches = store.append(LABEL_BATCHES, batches).rows
+    journal = files.TemporaryFolder(store.spark, files.absolute(store.spark, store.path(_JOURNALS)), "journal")
+    journal.outlive_application()
+    replies = store.append(LABEL_REPLIES, send(batches, classifier, journal.path, policy), _tag_of(journal.path)).rows
+    journal.close()
+    return store.append(LABEL_CACHE, first_labels(answered_pairs(replies, batches))).n_rows
+
+
+def _tag_of(journal: str) -> str:
+    return journal.rsplit("/", 1)[1]
+
+
+def _catch_up_with_log(store: Store) -> tuple[int, int]:
+    """Cache any answers that a stopped run paid for. Returns the last batch id in use, and the labels there are."""
+    for journal in files.matching(store.spark, store.path(_JOURNALS), "journal-*"):
+        if not store.has_tag(LABEL_REPLIES, _tag_of(journal)):
+            saved = store.spark.read.json(files.literal(journal), SCHEMAS[LABEL_REPLIES], mode="DROPMALFORMED")
+            store.append(LABEL_REPLIES, saved, _tag_of(journal))
+    last_id = F.coalesce(F.max("batch_id"), F.lit(0))
+    last_saved, n_cached = store.read_or_empty(LABEL_CACHE).agg(last_id, F.count("*")).first()
+    last_sent = store.read(LABEL_BATCHES).agg(last_id).first()[0] if store.has(LABEL_BATCHES) else 0
     if last_sent > last_saved:
-        merge_replies(store, after_id=last_saved)
-    return max(last_sent, last_saved)
+        n_cached = merge_replies(store, after_id=last_saved).n_cached
+    return max(last_sent, last_saved), n_cached
 
 
 def _work_by_feature(features: list[str], pairs: DataFrame, labels: DataFrame, asked: Asked) -> DataFrame:

@@ -1,11 +1,14 @@
 """Loading a delivery into the store: drop copies, number the rest, repair them and split them in two tables.
 
-Copies are dropped before the repairs, so rows that differ only in a spelling both stay.
+Copies are dropped before the repairs, so rows that differ only in a spelling both stay. The table
+``seen_records`` keeps a digest of each vehicle's values before repair, by which later deliveries recognise it.
 """
 
 from __future__ import annotations
 
+import json
 import logging
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -22,8 +25,10 @@ from fitgrade.operators.cleaning import (
     without_equipment,
 )
 from fitgrade.operators.numbering import number_rows
+from fitgrade.plans.score import add_scores
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
+from fitgrade.sources import files
 from fitgrade.sources.csv_delivery import OTHER_HEADER, Delivery, DeliveryError, read_delivery
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
@@ -39,6 +44,9 @@ from fitgrade.sources.tables import (
 
 log = logging.getLogger(__name__)
 
+# Holds the next free vehicle id, and the versions of the tables for which that is known without a scan.
+_NEXT_ID_NOTE = "next_vehicle_id.json"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -68,16 +76,22 @@ def load_csv(store: Store, source: str | DataFrame, profile: Profile = VEHICLES)
 
     ``source`` is a file or folder of headed CSV files, or a frame of their records. Unreadable records go
     to the table ``rejected_records`` with a reason. Vehicle ids count from 0 in reading order.
+
+    Raises:
+        DeliveryError: before anything is stored, if the headers are unusable or every record is rejected.
     """
-    kept, n_rejected = _distinct_csv_rows(store, source, None, profile)
-    return _replace_tables(store, kept, n_rejected, len(kept.drop("vehicle_id", "n_copies").columns), profile)
+    delivery = read_distinct(store, source, profile)
+    require_accepted(delivery)
+    n_rejected = store.replace(REJECTED_RECORDS, delivery.rejected).n_rows
+    kept = delivery.accepted.drop("record_no")
+    n_columns = len(kept.drop("vehicle_id", "n_copies", "fingerprint").columns)
+    return _replace_tables(store, kept, n_rejected, n_columns, profile)
 
 
 def load_rows(store: Store, rows: DataFrame, position: str, profile: Profile = VEHICLES) -> LoadReport:
     """Like :func:`load_csv` for typed rows. Their unique ``position`` is kept as ``source_<position>``."""
     require_columns(rows.columns, profile)
-    kept = number_distinct(rows, position).withColumnRenamed(position, f"source_{position}")
-    return _replace_tables(store, kept, 0, len(rows.columns) - 1, profile)
+    return _replace_tables(store, _number_distinct(rows, position), 0, len(rows.columns) - 1, profile)
 
 
 def append_rows(
@@ -86,47 +100,54 @@ def append_rows(
     """Add a delivery of typed rows after the stored vehicles, which keep their ids.
 
     Copies are dropped within the delivery only. A delivery is known by ``delivery_id``, or else by its
-    content, and loading it again adds nothing. The new vehicles get their scores from the next scoring run.
+    content, and loading it again adds nothing. If the store has levels and scores, the new vehicles get theirs.
     """
     require_columns(rows.columns, profile)
-    kept = number_distinct(rows, position).drop("n_copies").withColumnRenamed(position, f"source_{position}")
-    if delivery_id is None:
-        n_rows, checksum = kept.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(fingerprint(kept.columns))))).first()
-        delivery_id = f"{n_rows}-{checksum}"
-    return append_numbered(store, kept, delivery_id, profile)
+    kept = _number_distinct(rows, position)
+    return append_numbered(store, kept, delivery_id or content_tag(kept), profile)
 
 
 def append_csv(store: Store, source: str | DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
     """Like :func:`append_rows` for a CSV delivery. Its unreadable records join those already set aside."""
-    if store.has_tag(EQUIPMENT, delivery_id):
+    if store.has_tag(SEEN_RECORDS, delivery_id):
         return AppendReport(delivery_id, 0, 0)
-    kept, _ = _distinct_csv_rows(store, source, delivery_id, profile)
-    return append_numbered(store, kept.drop("n_copies"), delivery_id, profile)
+    delivery = read_distinct(store, source, profile)
+    require_accepted(delivery)
+    store.append(REJECTED_RECORDS, delivery.rejected, delivery_id)
+    return append_numbered(store, delivery.accepted.drop("record_no"), delivery_id, profile)
 
 
 def append_numbered(store: Store, kept: DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
-    """Repair and add rows whose ``vehicle_id`` counts from 0, moving their ids above all stored ones.
+    """Repair and add distinct rows whose ``vehicle_id`` counts from 0, moving their ids above all stored ones.
 
-    The vehicles go in first and so claim their ids. If the job stops before the equipment is in, the next
-    call finds those ids and adds only the equipment, even after other deliveries.
+    The vehicles go in first and so claim their ids, and their digests last. If the job stops in between, the next
+    call finds those ids and adds only what is missing, even after other deliveries. Scores go in before their
+    equipment, so that a rebuild of the scores in between cannot lead to any being added twice.
     """
-    if store.has_tag(EQUIPMENT, delivery_id):
+    if store.has_tag(SEEN_RECORDS, delivery_id):
         return AppendReport(delivery_id, 0, 0)
+    first_id = free_id = next_vehicle_id(store)
     if store.has_tag(VEHICLE_TABLE, delivery_id):
         first_id = store.appended(VEHICLE_TABLE, delivery_id).agg(F.min("vehicle_id")).first()[0] or 0
-    else:
-        first_id = _next_vehicle_id(store)
-    rows = repair(kept.withColumn("vehicle_id", F.col("vehicle_id") + first_id), profile)
-    vehicles = store.append(VEHICLE_TABLE, without_equipment(rows, profile), delivery_id)
-    equipment = store.append(EQUIPMENT, equipment_cells(rows, "vehicle_id", profile), delivery_id)
+    rows = kept.withColumn("vehicle_id", F.col("vehicle_id") + first_id)
+    cells = equipment_cells(rows, "vehicle_id", profile)
+    vehicles = store.append(VEHICLE_TABLE, _vehicle_rows(rows, profile), delivery_id)
+    if not store.has_tag(EQUIPMENT, delivery_id):
+        add_scores(store, cells, delivery_id, profile)
+    equipment = store.append(EQUIPMENT, cells, delivery_id)
+    note_next_vehicle_id(store, free_id + vehicles.n_rows)
+    store.append(SEEN_RECORDS, rows.select("vehicle_id", "fingerprint"), delivery_id)
     report = AppendReport(delivery_id, vehicles.n_rows, equipment.n_rows)
     log.info("%s", report)
     return report
 
 
-def number_distinct(rows: DataFrame, position: str) -> DataFrame:
-    """The first of each set of copies, with ``n_copies`` and a gapless ``vehicle_id`` in order of position."""
-    return number_rows(drop_copies(rows, position), [position], "vehicle_id").rows
+def read_distinct(store: Store, source: str | DataFrame, profile: Profile = VEHICLES) -> Delivery:
+    """The numbered, distinct rows of a CSV delivery with their ``fingerprint``, and its rejected records."""
+    parsed = read_delivery(store.spark, source, profile).rows
+    require_columns(parsed.columns, profile)
+    rows = number_records(drop_copies(parsed, "record_no")).rows
+    return Delivery(rows.withColumn("fingerprint", fingerprint(parsed.drop("record_no", "rejection").columns)))
 
 
 def number_records(distinct: DataFrame) -> Delivery:
@@ -137,37 +158,61 @@ def number_records(distinct: DataFrame) -> Delivery:
     return Delivery(number_rows(distinct, [F.col("rejection").isNotNull(), "record_no"], "vehicle_id").rows)
 
 
-def set_aside(store: Store, rejected: DataFrame, delivery_id: str | None = None) -> int:
-    """Store and count rejected records: in place of earlier ones, or beside them under a ``delivery_id``.
-
-    A header with other columns stops the load, since its file's values would land in the wrong columns.
-    """
-    if delivery_id is None:
-        stored = store.replace(REJECTED_RECORDS, rejected).rows
-    else:
-        store.append(REJECTED_RECORDS, rejected, delivery_id)
-        stored = store.appended(REJECTED_RECORDS, delivery_id)
-    other_layout = F.when(F.col("reason") == OTHER_HEADER, F.col("file_name"))
-    n_rejected, file_name = stored.agg(F.count("*"), F.min(other_layout)).first()
+def count_accepted(delivery: Delivery) -> int:
+    """How many rows are sound. A header with other columns is an error, as its file's values would be misplaced."""
+    other_layout = F.when(F.col("rejection.reason") == OTHER_HEADER, F.col("rejection.file_name"))
+    n_accepted, file_name = delivery.rows.agg(F.count_if(F.isnull("rejection")), F.min(other_layout)).first()
     if file_name is not None:
         raise DeliveryError(f"{file_name} has other columns than the rest of the delivery.")
-    return n_rejected
+    return n_accepted
 
 
-def _distinct_csv_rows(
-    store: Store, source: str | DataFrame, delivery_id: str | None, profile: Profile
-) -> tuple[DataFrame, int]:
-    """The numbered, distinct rows of a CSV delivery, and how many records were set aside on the way."""
-    parsed = read_delivery(store.spark, source, profile).rows
-    require_columns(parsed.columns, profile)
-    delivery = number_records(drop_copies(parsed, "record_no"))
-    return delivery.accepted.drop("record_no"), set_aside(store, delivery.rejected, delivery_id)
+def require_accepted(delivery: Delivery) -> None:
+    """Raise a :class:`DeliveryError` if a delivery has records, and every one of them is rejected."""
+    if not count_accepted(delivery) and (example := delivery.rejected.first()):
+        raise DeliveryError(f"Every record is rejected, such as one in {example.file_name} for {example.reason}.")
+
 
+def content_tag(rows: DataFrame) -> str:
+    """A name for some numbered, distinct rows that depends on nothing but their values and order."""
+    n_rows, checksum = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("vehicle_id", "fingerprint")))).first()
+    return f"{n_rows}-{checksum}"
 
-def _next_vehicle_id(store: Store) -> int:
+
+def next_vehicle_id(store: Store) -> int:
+    """An id above all that are or were in use. The tables are scanned only if another job has written to them."""
+    noted, path = {"next_id": 0, "versions": None}, store.path(_NEXT_ID_NOTE)
+    if files.exists(store.spark, path):
+        # A note that a stop cut short is as good as none.
+        with suppress(ValueError):
+            noted = json.loads(files.read_note(store.spark, path))
+    if noted["versions"] == _versions(store):
+        return noted["next_id"]
     stored = [store.read(table) for table in (VEHICLE_TABLE, EQUIPMENT) if store.has(table)]
     largest = concurrently(store.spark, *(rows.agg(F.max("vehicle_id")).first for rows in stored))
-    return 1 + max((vehicle_id for (vehicle_id,) in largest if vehicle_id is not None), default=-1)
+    above = [vehicle_id + 1 for (vehicle_id,) in largest if vehicle_id is not None]
+    return max(above + [noted["next_id"]] if noted["versions"] else above, default=0)
+
+
+def note_next_vehicle_id(store: Store, next_id: int) -> None:
+    """Remember the next free id for the vehicles and equipment as they are now."""
+    note = json.dumps({"next_id": next_id, "versions": _versions(store)})
+    files.write_note(store.spark, store.path(_NEXT_ID_NOTE), note)
+
+
+def _versions(store: Store) -> list[int]:
+    return [store.version(VEHICLE_TABLE), store.version(EQUIPMENT)]
+
+
+def _number_distinct(rows: DataFrame, position: str) -> DataFrame:
+    """The first of each set of copies, with ``n_copies``, a ``fingerprint`` and a gapless ``vehicle_id``."""
+    kept = number_rows(drop_copies(rows, position), [position], "vehicle_id").rows
+    kept = kept.withColumn("fingerprint", fingerprint(rows.drop(position).columns))
+    return kept.withColumnRenamed(position, f"source_{position}")
+
+
+def _vehicle_rows(kept: DataFrame, profile: Profile) -> DataFrame:
+    return repair(without_equipment(kept.drop("n_copies", "fingerprint"), profile), profile)
 
 
 def _replace_tables(store: Store, kept: DataFrame, n_rejected: int, n_columns: int, profile: Profile) -> LoadReport:
@@ -177,11 +222,13 @@ def _replace_tables(store: Store, kept: DataFrame, n_rejected: int, n_columns: i
     counted = kept.observe(
         counts, total(F.col("n_copies")).alias("raw"), F.count_if(has_placeholder(profile)).alias("placeholders")
     )
-    vehicles, equipment = concurrently(
+    vehicles, equipment, _ = concurrently(
         store.spark,
-        lambda: store.replace(VEHICLE_TABLE, repair(without_equipment(counted.drop("n_copies"), profile), profile)),
+        lambda: store.replace(VEHICLE_TABLE, _vehicle_rows(counted, profile)),
         lambda: store.replace(EQUIPMENT, equipment_cells(kept, "vehicle_id", profile)),
+        lambda: store.replace(SEEN_RECORDS, kept.select("vehicle_id", "fingerprint")),
     )
+    note_next_vehicle_id(store, vehicles.n_rows)
     report = LoadReport(
         rejected_records=n_rejected,
         raw_rows=counts.get["raw"],

@@ -47,6 +47,14 @@ def build_scores(store: Store, profile: Profile = VEHICLES) -> ScoreReport:
     return report
 
 
+def add_scores(store: Store, equipment: DataFrame, tag: str, profile: Profile = VEHICLES) -> None:
+    """Add the levels and scores of new vehicles, given all their equipment, to those tables if they are built."""
+    if store.has(LEVEL_TABLE):
+        store.append(LEVEL_TABLE, equipment_levels(equipment, store.read_or_empty(LABEL_CACHE), profile), tag)
+        if store.has(SCORE_TABLE):
+            store.append(SCORE_TABLE, vehicle_scores(store.appended(LEVEL_TABLE, tag)), tag)
+
+
 def current_levels(store: Store, profile: Profile = VEHICLES) -> DataFrame:
     """The stored level table, or the same rows worked out on the fly if it has not been built."""
     if store.has(LEVEL_TABLE):

@@ -10,6 +10,7 @@ from fitgrade.operators import cleaning, delivery_audit
 from fitgrade.operators.numbering import number_rows
 from fitgrade.plans.load import append_rows, load_csv
 from fitgrade.plans.score import build_scores
+from fitgrade.plans.sync import sync_csv
 from fitgrade.queries.inputs import working_copy
 from fitgrade.session import concurrently
 from fitgrade.sources.csv_delivery import header_columns, infer_types, read_delivery
@@ -20,6 +21,7 @@ from fitgrade.sources.tables import (
     LABEL_CACHE,
     LEVEL_TABLE,
     RAW_VEHICLES,
+    REISSUED_RECORDS,
     SCORE_TABLE,
     VEHICLE_TABLE,
     read_table,
@@ -98,3 +100,17 @@ def append_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     append_rows(store, read_table(spark, data_dir, RAW_VEHICLES), "row_no")
     vehicles = store.read(VEHICLE_TABLE).select("vehicle_id", "source_row_no", "make", "model_yr", "drive_train")
     return cleaning.with_cell_count(vehicles, store.read(EQUIPMENT))
+
+
+def sync_reissued_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and score the CSV delivery, sync the store with its next edition, and list what became of each vehicle."""
+    store = working_copy(spark, data_dir, LABEL_CACHE)
+    load_csv(store, read_table(spark, data_dir, CSV_RECORDS))
+    build_scores(store)
+    shown = ["vehicle_id", "make", "model", "model_yr", "drive_train", "overall_stars"]
+    before = store.read(VEHICLE_TABLE).select(shown)
+    outcomes = sync_csv(store, read_table(spark, data_dir, REISSUED_RECORDS)).outcomes
+    withdrawn = outcomes.where("outcome = 'withdrawn'").join(before, "vehicle_id")
+    vehicles = outcomes.join(store.read(VEHICLE_TABLE).select(shown), "vehicle_id").unionByName(withdrawn)
+    scores = store.read(SCORE_TABLE).select("vehicle_id", "equipment_score")
+    return cleaning.with_cell_count(vehicles, store.read(EQUIPMENT)).join(scores, "vehicle_id", "left")

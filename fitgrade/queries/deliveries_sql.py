@@ -8,7 +8,7 @@ _TYPES = VEHICLES.column_types
 _FEATURES = ", ".join(VEHICLES.features)
 _TEXT_COLUMNS = ", ".join(name for name, data_type in _TYPES.items() if data_type == "string")
 _MISSING = f"'', {listed(VEHICLES.missing_tokens)}"
-_FIELD = r'"(?:[^"]|"")*"|[^",\n]*'
+_FIELD = r'"(?:[^"]|"")*"|(?:[^",\n][^,\n]*)?'
 _NUMBER = {"bigint": " *[+-]?[0-9]+ *", "double": r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"}
 
 
@@ -16,6 +16,12 @@ def _number(text: str, data_type: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{_NUMBER[data_type]}') THEN try_cast({text} AS {data_type}) END"
 
 
+def _typed_number(text: str, data_type: str) -> str:
+    as_float = _number(text, "double")
+    whole = f"CASE WHEN {as_float} % 1 = 0 AND abs({as_float}) < {2**53} THEN try_cast({as_float} AS BIGINT) END"
+    return f"coalesce({_number(text, data_type)}, {whole})" if data_type == "bigint" else as_float
+
+
 def _drive_train(text: str) -> str:
     code = f"nullif(upper({stripped(text)}), '')"
     return f"CASE {code} WHEN 'ADW' THEN 'AWD' WHEN '4X4' THEN '4WD' WHEN '4X2' THEN '2WD' ELSE {code} END"
@@ -31,7 +37,7 @@ def _seats(text: str) -> str:
     return f"try_cast(regexp_extract(translate({text}, {listed(decimal_digits())}), '[0-9]+') AS BIGINT)"
 
 
-def _repaired(table: str) -> str:
+def repaired(table: str) -> str:
     return f"""
     SELECT * REPLACE (nullif(curb_weight, 0) AS curb_weight, {_drive_train("drive_train")} AS drive_train,
                       {_body_frame("body_frame")} AS body_frame),
@@ -46,15 +52,18 @@ def filled_cells(table: str, key: str) -> str:
 
 
 _TEXTS = {name: f"texts[{place}]" for place, name in enumerate(_TYPES, start=1)}
-_NUMBERS = {name: _number(_TEXTS[name], kind) for name, kind in _TYPES.items() if kind != "string"}
+_NUMBERS = {name: _typed_number(_TEXTS[name], kind) for name, kind in _TYPES.items() if kind != "string"}
 _TYPED = ", ".join(f"{value} AS {name}" for name, value in (_TEXTS | _NUMBERS).items())
 _BAD_NUMBER = " OR ".join(f"({_TEXTS[name]} IS NOT NULL AND {value} IS NULL)" for name, value in _NUMBERS.items())
 
-WITH_LOADED_CSV = f"""
+
+def _with_loaded(table: str) -> str:
+    return f"""
 WITH split AS (
     SELECT *, list_transform(regexp_extract_all(record || ',', '({_FIELD}),', 1),
                              lambda f: if(f LIKE '"%', replace(f[2:-2], '""', '"'), f)) AS fields
-    FROM vehicle_csv WHERE {stripped("record")} <> '' AND record <> '{",".join(_TYPES)}'
+    FROM (SELECT * REPLACE (rtrim(ltrim(record, chr(65279)), chr(13)) AS record) FROM {table})
+    WHERE {stripped("record")} <> '' AND replace(record, '"', '') <> '{",".join(_TYPES)}'
 ), shaped AS (
     SELECT *, list_transform(fields, lambda f: if(f IN ({_MISSING}), NULL, f)) AS texts,
            CASE WHEN NOT regexp_full_match(record || ',', '(({_FIELD}),)*') THEN 'broken_quoting'
@@ -68,13 +77,16 @@ WITH split AS (
     SELECT row_number() OVER (ORDER BY first_no) - 1 AS vehicle_id, * EXCLUDE (first_no)
     FROM (SELECT min(record_no) AS first_no, * EXCLUDE (record_no) FROM accepted GROUP BY ALL)
 ), loaded_vehicles AS (
-    SELECT * EXCLUDE ({_FEATURES}) FROM ({_repaired("kept")})
+    SELECT * EXCLUDE ({_FEATURES}) FROM ({repaired("kept")})
 ), loaded_equipment AS (
     {filled_cells("kept", "vehicle_id")}
 ), loaded_levels AS (
     {graded("loaded_equipment", "label_cache")}
 )"""
 
+
+WITH_LOADED_CSV = _with_loaded("vehicle_csv")
+
 WITH_DISTINCT_ROWS = """
 WITH without_nan AS (
     SELECT * REPLACE (if(isnan(curb_weight), NULL, curb_weight) AS curb_weight,
@@ -129,7 +141,7 @@ GROUP BY column_name, raw_value
 
 VARIANT_DUPLICATES = f"""{WITH_DISTINCT_ROWS}
 SELECT row_no, min(row_no) OVER alike AS first_row_no, count(*) OVER alike AS group_size
-FROM ({_repaired("kept")}) WINDOW alike AS (PARTITION BY {", ".join(_TYPES)}) QUALIFY group_size > 1
+FROM ({repaired("kept")}) WINDOW alike AS (PARTITION BY {", ".join(_TYPES)}) QUALIFY group_size > 1
 """
 
 DEDUPE_AND_NUMBER_ROWS = f"""{WITH_DISTINCT_ROWS}
@@ -138,7 +150,7 @@ SELECT vehicle_id, row_no, n_copies, make, model, model_yr FROM kept
 
 NORMALIZE_VEHICLE_FIELDS = f"""{WITH_DISTINCT_ROWS}
 SELECT row_no, curb_weight, gross_weight, drive_train, body_frame, num_of_seating, num_of_seating_min
-FROM ({_repaired("without_nan")})
+FROM ({repaired("without_nan")})
 """
 
 UNPIVOT_EQUIPMENT = filled_cells("raw_vehicles", "row_no")
@@ -176,3 +188,29 @@ SELECT vehicle_id + (SELECT coalesce(max(vehicle_id) + 1, 0)
        (SELECT count(*) FROM new_cells c WHERE c.row_no = k.row_no)
 FROM kept k
 """
+
+SYNC_REISSUED_DELIVERY = f"""
+WITH stored AS (
+    {WITH_LOADED_CSV} SELECT vehicle_id, struct_pack({", ".join(_TYPES)}) AS fields FROM kept
+), edition AS (
+    {_with_loaded("reissued_csv")}
+    SELECT min(record_no) AS record_no, struct_pack({", ".join(_TYPES)}) AS fields FROM accepted GROUP BY ALL
+), matched AS (
+    SELECT coalesce(vehicle_id, count(vehicle_id) OVER ()
+                                + row_number() OVER (ORDER BY vehicle_id NULLS FIRST, record_no) - 1) AS vehicle_id,
+           CASE WHEN stored.vehicle_id IS NULL THEN 'added' WHEN record_no IS NULL THEN 'withdrawn' ELSE 'kept' END
+               AS outcome,
+           record_no, coalesce(stored.fields, edition.fields) AS fields
+    FROM stored FULL JOIN edition ON to_json(stored.fields)::VARCHAR = to_json(edition.fields)::VARCHAR
+    WHERE EXISTS (FROM edition)
+), spread AS (
+    SELECT vehicle_id, outcome, record_no, unnest(fields) FROM matched
+), cells AS (
+    {filled_cells("(FROM spread WHERE outcome <> 'withdrawn')", "vehicle_id")}
+)
+SELECT vehicle_id, outcome, record_no, make, model, model_yr, drive_train, overall_stars,
+       (SELECT count(*) FROM cells c WHERE c.vehicle_id = v.vehicle_id) AS n_equipment, equipment_score
+FROM ({repaired("spread")}) v
+LEFT JOIN (SELECT vehicle_id, avg(level) AS equipment_score FROM ({graded("cells", "label_cache")}) GROUP BY ALL)
+    USING (vehicle_id)
+"""

@@ -1,7 +1,8 @@
 """Turning the records of a CSV delivery into typed rows, and setting aside those that cannot be read.
 
-Headers and blank records are skipped. A short record is filled up with nulls. A record is rejected for
-``broken_quoting`` (by RFC 4180), ``too_many_fields`` or a ``bad_number``. All files share one header.
+Headers and blank records are skipped. A short record is filled up with nulls. A quote within unquoted text is
+ordinary text. A record is rejected for ``broken_quoting`` (a quoted field that is not closed, or goes on after it
+is), ``too_many_fields`` or a ``bad_number``. All files share one header.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgrade.functions.evaluation import once
-from fitgrade.functions.numbers import to_number
+from fitgrade.functions.numbers import to_number, to_whole_number
 from fitgrade.functions.text import is_filled
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sizing import on_all_cores
@@ -32,7 +33,7 @@ OTHER_HEADER = "other_header"
 # Columns that loading adds.
 _OWN_COLUMNS = ("record_no", "rejection", "vehicle_id", "n_copies", "fingerprint")
 
-_FIELD = rf'(?:{OPEN_FIELD}"|[^",\n]*+)'
+_FIELD = rf'(?:{OPEN_FIELD}"|(?!")[^,\n]*+)'
 
 
 class DeliveryError(ValueError):
@@ -54,18 +55,25 @@ class Delivery(NamedTuple):
         return self.rows.where("rejection IS NOT NULL").select("rejection.*")
 
 
+def plain_records(records: DataFrame) -> DataFrame:
+    """Records without a byte order mark or the carriage return of their line end, and with the flag ``unclosed``."""
+    record = F.ltrim("record", F.lit("\N{ZERO WIDTH NO-BREAK SPACE}"))
+    unclosed = F.col("unclosed") if "unclosed" in records.columns else F.lit(False)
+    return records.withColumns({"record": F.rtrim(record, F.lit("\r")), "unclosed": unclosed})
+
+
 def _field_naming(*names: str) -> str:
     return '"? *(?:' + "|".join(map(re.escape, names)) + r') *"?(?:,|\z)'
 
 
-def _is_some_header(profile: Profile) -> Column:
+def is_some_header(profile: Profile) -> Column:
     """Whether two of the record's fields are the names of columns that every delivery must have."""
     required = profile.repaired_columns or tuple(profile.column_types)
     name = _field_naming(*required)
     return F.col("record").rlike(rf"(?i)\A(?:(?:(?!{name}){_FIELD},)*+{name}){{{min(2, len(required))}}}")
 
 
-def _is_header_of(columns: Sequence[str], profile: Profile) -> Column:
+def is_header_of(columns: Sequence[str], profile: Profile) -> Column:
     """Whether the record is a header that :func:`header_columns` would read as exactly these columns."""
     fields = []
     for place, column in enumerate(columns, start=1):
@@ -76,12 +84,17 @@ def _is_header_of(columns: Sequence[str], profile: Profile) -> Column:
 
 def header_columns(records: DataFrame, profile: Profile = VEHICLES) -> list[str]:
     """The lower-cased names in a delivery's header; the profile's own columns if the delivery is empty."""
-    header = records.where(_is_some_header(profile)).select("record").first()
+    header = plain_records(records).where(is_some_header(profile)).select("record").first()
     if header is None:
         if records.where(is_filled(F.col("record"))).isEmpty():
             return list(profile.column_types)
         raise DeliveryError(f"No header names the columns {', '.join(profile.repaired_columns)}.")
-    names = [name.strip(" ").lower() for name in next(csv.reader([header.record]))]
+    return columns_named_by(header.record, profile)
+
+
+def columns_named_by(header: str, profile: Profile = VEHICLES) -> list[str]:
+    """The columns of one header. Raises a :class:`DeliveryError` if their names cannot all be used."""
+    names = [name.strip(" ").lower() for name in next(csv.reader([header]))]
     columns = [profile.aliases.get(name, name) or f"column_{place}" for place, name in enumerate(names, start=1)]
     clashes = sorted(name for name, uses in Counter([*columns, *_OWN_COLUMNS]).items() if uses > 1)
     if clashes:
@@ -93,7 +106,8 @@ def _split(records: DataFrame, columns: Sequence[str], profile: Profile) -> Data
     """The data records with a ``reason`` if they are misshapen, and their fields as ``texts``, null where missing."""
     record = F.col("record")
     reason = (
-        F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z"), F.lit(None))
+        F.when(F.col("unclosed"), "broken_quoting")
+        .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(columns) - 1}}}+\z"), F.lit(None))
         .when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), "too_many_fields")
         .otherwise("broken_quoting")
     )
@@ -101,8 +115,8 @@ def _split(records: DataFrame, columns: Sequence[str], profile: Profile) -> Data
     missing = ["", *profile.missing_tokens]
     texts = F.transform(F.array("fields.*"), lambda text: F.when(~text.isin(missing), text))
     return (
-        on_all_cores(records)
-        .where(is_filled(record) & ~_is_header_of(columns, profile))
+        plain_records(on_all_cores(records))
+        .where(is_filled(record) & ~is_header_of(columns, profile))
         .withColumn("reason", once(reason))
         .withColumn("fields", once(fields))
         .withColumn("texts", once(texts))
@@ -141,9 +155,8 @@ def infer_types(records: DataFrame, columns: Sequence[str], profile: Profile = V
     return counts.select(name.alias("column_name"), "*", inferred.alias("inferred_type")).drop("place")
 
 
-def column_types(records: DataFrame, profile: Profile = VEHICLES) -> dict[str, str]:
+def column_types(records: DataFrame, columns: Sequence[str], profile: Profile = VEHICLES) -> dict[str, str]:
     """The delivery's columns in order, with the profile's types. Only unknown columns cost a further pass."""
-    columns = header_columns(records, profile)
     types = profile.column_types
     if unknown := [name for name in columns if name not in types]:
         log.warning("These columns are unknown, so they pass through and are not scored: %s", ", ".join(unknown))
@@ -158,12 +171,12 @@ def parse_delivery(records: DataFrame, types: dict[str, str], profile: Profile =
     for place, (name, data_type) in enumerate(types.items()):
         value = F.get("texts", place)
         if data_type != "string":
-            number = to_number(value, data_type)
+            number = to_whole_number(value) if data_type == "bigint" else to_number(value, data_type)
             has_bad_number |= value.isNotNull() & number.isNull()
             value = number
         values.append(value.alias(name))
     reason = F.coalesce("reason", F.when(has_bad_number, "bad_number"))
-    final_reason = F.when(_is_some_header(profile), OTHER_HEADER).otherwise(reason).alias("reason")
+    final_reason = F.when(is_some_header(profile), OTHER_HEADER).otherwise(reason).alias("reason")
     rejection = F.when(reason.isNotNull(), F.struct("record_no", "file_name", "record", final_reason))
     return Delivery(_split(records, list(types), profile).select("record_no", *values, rejection.alias("rejection")))
 
@@ -176,4 +189,4 @@ def read_delivery(spark: SparkSession, source: str | DataFrame, profile: Profile
         raise DeliveryError(f"There is no CSV data in {source}.")
     else:
         records = read_records(spark, source)
-    return parse_delivery(records, column_types(records, profile), profile)
+    return parse_delivery(records, column_types(records, header_columns(records, profile), profile), profile)

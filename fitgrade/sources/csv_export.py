@@ -23,6 +23,22 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[Column | str], single_
     ordered.write.csv(path, **_DIALECT)
 
 
+def publish_csv(
+    rows: DataFrame, folder: str, name: str, order: Sequence[Column | str], single_file: bool = False
+) -> str:
+    """Write the rows aside, and only when they are complete put them in the place of ``name`` in a folder.
+
+    That path, which is returned, is then one CSV file with ``single_file``, and else a folder of them.
+    """
+    spark = rows.sparkSession
+    with files.publishing(spark, folder, name) as staged:
+        parts = f"{staged}-parts" if single_file else staged
+        write_csv(rows, parts, order, single_file)
+        if single_file:
+            files.rename(spark, *files.matching(spark, parts, "part-*"), staged)
+    return files.join(folder, name)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read an export back. As in most tools, an empty text comes back as null."""
     return spark.read.csv(files.literal(path), schema, multiLine=True, lineSep="\n", mode="FAILFAST", **_DIALECT)

@@ -2,17 +2,19 @@
 
 A quoted field may hold line breaks. Spark's ``multiLine`` reader therefore gives each file to one task,
 and it reports neither a record's position nor its text. Here files are read as lines in ordinary blocks.
-Each block is worked out for both cases, that it starts outside or inside a quoted field, and a pass over
-one summary row per block then settles which case holds (the two-pass approach of Ge et al., "Speculative
-Distributed CSV Data Parsing for Big Data Analytics", SIGMOD 2019).
+Each block is summarised in place for both cases, that it starts outside or inside a quoted field, and a pass over
+one row per block then settles which case holds (the two-pass approach of Ge et al., "Speculative Distributed CSV
+Data Parsing for Big Data Analytics", SIGMOD 2019). Only the records that cross a block's edge are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window, WindowSpec
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
+from fitgrade.sources import csv_blocks
 from fitgrade.sources.scratch import materialize
 
 # Quoting by RFC 4180. Left alone, Spark escapes with a backslash and swallows a NUL that precedes a quote.
@@ -21,15 +23,12 @@ QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": "\uffff"}
 # A quoted field up to, but without, its closing quote.
 OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
 
-# A quote opens a field only at the field's start, so a stray one (17" wheels) spoils just its own record.
+# A quote opens a field only at the field's start, so a stray one (17" wheels) is ordinary text.
 _ENDS_INSIDE_FIELD = rf'\A(?:(?:{OPEN_FIELD}"|(?!"))[^,]*+,)*+{OPEN_FIELD}\z'
 
-# A record's lines meet in one task. One this long can only come from a quote that is never closed.
+# A record's lines meet in one task. A quote that stays open for longer than this counts as never closed.
 MAX_RECORD_BYTES = 64 * 1024 * 1024
 
-_BLOCK = ["file_name", "block"]
-_CASES = ("outside", "inside")
-
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of the files at a path, each with its file and the start of its block."""
@@ -48,96 +47,94 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 def assemble_records(lines: DataFrame) -> DataFrame:
     """Join the lines of :func:`read_lines` into ``record_no``, ``file_name`` and ``record``.
 
-    Records are numbered from 0 by file name and place in the file, and lose their final line break.
+    Records are numbered from 0 by file name and place in the file, and lose their final line break. The lines from
+    a quote that is never closed to the end of its file are not joined: each is a row, marked as ``unclosed``.
     """
-    traced = materialize(_trace_blocks(lines), "lines")
-    blocks = materialize(_settle_blocks(traced), "blocks")
-
-    def actual(figure: str) -> Column:
-        return F.when(F.col("starts_inside"), F.col(f"{figure}_inside")).otherwise(F.col(f"{figure}_outside"))
-
-    placed = traced.join(blocks, _BLOCK).select(
-        (F.col("first_record") + actual("ends_before")).alias("record_no"),
-        (actual("open_before") | actual("open_after")).alias("is_piece"),
-        *_BLOCK,
-        "line",
-        "text",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))
-    joined = (
-        placed.where("is_piece")
-        .groupBy("record_no", "file_name")
-        .agg(F.array_join(in_order["text"], "\n").alias("text"))
-    )
     text = F.col("text")
+    has_quote = text.contains('"')
+    lines = lines.withColumns(
+        {
+            "block_id": F.xxhash64("file_name", "block"),
+            "opens": has_quote & text.rlike(_ENDS_INSIDE_FIELD),
+            "stays": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_FIELD),
+        }
+    )
+    outlines = lines.withColumn("n_bytes", F.octet_length(text)).drop("text")
+    summaries = outlines.mapInArrow(csv_blocks.summarize, from_arrow_schema(csv_blocks.SUMMARY))
+    blocks = materialize(_number_blocks(_settle_blocks(summaries)), "blocks")
+
+    # What is broadcast is a few numbers per input block, far less than the list of files that Spark itself holds.
+    planned = lines.join(F.broadcast(blocks.select("block_id", "body_start", "body_stop", "body_record")), "block_id")
+    records = planned.mapInArrow(csv_blocks.whole_records, from_arrow_schema(csv_blocks.RECORD))
+    records = records.withColumn("unclosed", F.lit(False))
+    if not (crossed := blocks.where("body_start > 0 OR body_stop < n_lines")).isEmpty():
+        records = records.unionByName(_crossing_records(lines.join(F.broadcast(crossed), "block_id")))
     record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    whole = placed.where("NOT is_piece").select(joined.columns)
-    return whole.unionByName(joined).select("record_no", "file_name", record.alias("record"))
+    return records.select("record_no", "file_name", record.alias("record"), "unclosed")
 
 
-def _follow_quotes(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add whether a field is open after each step, for a run that starts outside and inside of one.
+def _settle_blocks(summaries: DataFrame) -> DataFrame:
+    """Which case holds for each block, and so where its body lies and how many records that has.
 
-    A step, be it a line or a block, ``opens`` a field when entered outside and ``stays`` in one when entered
-    inside. If the two agree, the step fixes the state. Otherwise it keeps or flips it, so the state is that
-    of the last fixing step, flipped as often as since then.
+    A block that ends alike in both cases fixes the state. Any other keeps or flips it, like a single line.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    opens, stays, flipped, fixed = map(F.col, ("opens", "stays", "flipped", "fixed"))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    so_far = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens, stays, flipped = map(F.col, ("outside.ends_inside", "inside.ends_inside", "flipped"))
+    fixed = F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far)
     return (
-        steps.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
-        .withColumn("fixed", F.last(F.when(opens == stays, opens != flipped), ignorenulls=True).over(so_far))
-        .withColumns(
-            {f"open_after_{case}": F.coalesce(fixed, F.lit(case == "inside")) != flipped for case in _CASES}
+        summaries.withColumn("flipped", F.count_if(opens & ~stays).over(so_far) % 2 == 1)
+        .withColumn("ends_inside", F.coalesce(fixed, F.lit(False)) != flipped)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .selectExpr("*", "IF(starts_inside, coalesce(inside.first_end, n_lines), 0) AS body_start")
+        .selectExpr(
+            "*",
+            "coalesce(IF(starts_inside, inside, outside).last_end, body_start) AS body_stop",
+            "IF(starts_inside, greatest(inside.n_ends - 1, 0), outside.n_ends) AS n_whole",
+            "starts_inside AND inside.n_ends > 0 AS head_ends",
         )
-        .drop("opens", "stays", "flipped", "fixed")
     )
 
 
-def _trace_blocks(lines: DataFrame) -> DataFrame:
-    """Each line's quoting state and the records finished before it in its block, in both cases."""
-    text = F.col("text")
-    has_quote = text.contains('"')
-    steps = lines.withColumns(
-        {
-            "line": F.monotonically_increasing_id(),
-            "opens": has_quote & text.rlike(_ENDS_INSIDE_FIELD),
-            "stays": ~has_quote | F.concat(F.lit('"'), text).rlike(_ENDS_INSIDE_FIELD),
-        }
-    )
-    in_block = Window.partitionBy(_BLOCK).orderBy("line")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    figures = {}
-    for case in _CASES:
-        open_after = F.col(f"open_after_{case}")
-        figures[f"open_before_{case}"] = F.lag(open_after, default=case == "inside").over(in_block)
-        figures[f"ends_before_{case}"] = F.count_if(~open_after).over(earlier)
-    return _follow_quotes(steps, in_block).withColumns(figures)
-
-
-def _settle_blocks(traced: DataFrame) -> DataFrame:
-    """Whether each block starts inside a quoted field, and the number of the record that it starts in."""
-    summaries = traced.groupBy(_BLOCK).agg(
-        F.max_by("open_after_outside", "line").alias("opens"),
-        F.max_by("open_after_inside", "line").alias("stays"),
-        F.sum(F.octet_length("text")).alias("n_bytes"),
-        *(F.count_if(~F.col(f"open_after_{case}")).alias(f"ends_{case}") for case in _CASES),
+def _number_blocks(blocks: DataFrame) -> DataFrame:
+    """The numbers of each block's first records, and whether its head and tail follow an unclosed quote.
+
+    Each tail starts a record that crosses blocks, and those are counted within their file.
+    """
+    in_file, same_record = Window.partitionBy("file_name").orderBy("block"), Window.partitionBy("file_name", "head_of")
+    has_tail = (F.col("body_stop") < F.col("n_lines")).cast("int")
+    swallowed = F.sum(F.expr("IF(starts_inside AND NOT head_ends, n_bytes, 0)")).over(same_record)
+    n_records = F.expr("n_in_head + n_whole + IF(tail_unclosed, n_lines - body_stop, 0)")
+    return (
+        blocks.withColumn("head_of", F.sum(has_tail).over(in_file) - has_tail)
+        .withColumn("head_unclosed", ~F.bool_or("head_ends").over(same_record) | (swallowed > MAX_RECORD_BYTES))
+        .withColumn("tail_unclosed", F.lead("head_unclosed", default=True).over(in_file))
+        .withColumn("n_in_head", F.expr("IF(head_unclosed, body_start, INT(head_ends))"))
+        # This window is not partitioned, but it has only one row per input block.
+        .withColumn("head_record", F.sum(n_records).over(Window.orderBy("file_name", "block")) - n_records)
+        .selectExpr(
+            "xxhash64(file_name, block) AS block_id",
+            *("n_lines", "body_start", "body_stop", "head_of", "head_unclosed", "tail_unclosed", "head_record"),
+            "head_record + n_in_head AS body_record",
+            "head_record + n_in_head + n_whole AS tail_record",
+        )
     )
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    open_after = F.col("open_after_outside")
-    blocks = _follow_quotes(summaries, in_file).withColumns(
-        {
-            "starts_inside": F.lag(open_after, default=False).over(in_file),
-            "cut_off": open_after & F.lead("block").over(in_file).isNull(),
-        }
+
+
+def _crossing_records(lines: DataFrame) -> DataFrame:
+    """The records that are not within one block. Each takes its number from the block in which it ends."""
+    edges = lines.mapInArrow(csv_blocks.edge_lines, f"{lines.schema.toDDL()}, line bigint")
+    in_head = F.col("line") < F.col("body_start")
+    head = F.expr("(head_of AS crossing, head_unclosed AS unclosed, head_record AS first, line AS place)")
+    tail = F.expr("(head_of + 1 AS crossing, tail_unclosed AS unclosed, tail_record AS first, line - body_stop AS place)")
+    edges = edges.select("file_name", "block", "text", F.when(in_head, head).otherwise(tail).alias("edge"))
+    edges = materialize(edges.select("file_name", "block", "text", "edge.*"), "edges")
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "place", "text")))
+    joined = (
+        edges.where("NOT unclosed")
+        .groupBy("file_name", "crossing", "unclosed")
+        .agg(F.max("first").alias("record_no"), F.array_join(in_order["text"], "\n").alias("text"))
     )
-    n_ends = F.when(F.col("starts_inside"), F.col("ends_inside")).otherwise(F.col("ends_outside"))
-    n_records = n_ends + F.col("cut_off").cast("int")
-    # This window is not partitioned, but it has only one row per input block.
-    first_record = F.sum(n_records).over(Window.orderBy(_BLOCK)) - n_records
-    numbered = blocks.withColumn("first_record", first_record)
-
-    swallowed = F.sum(F.when(n_ends == 0, F.col("n_bytes"))).over(Window.partitionBy("first_record"))
-    problem = F.format_string("A quote in %s is not closed; see before byte %d.", "file_name", "block")
-    checked = F.when(swallowed > MAX_RECORD_BYTES, F.raise_error(problem)).otherwise(F.col("first_record"))
-    return numbered.select(*_BLOCK, "starts_inside", checked.alias("first_record"))
+    single = edges.where("unclosed").selectExpr("first + place AS record_no", "file_name", "text", "unclosed")
+    return single.unionByName(joined.drop("crossing"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -43,6 +43,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(located) or [])
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, located = _locate(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder another name, which must be free."""
     file_system, located = _locate(spark, path)
@@ -64,34 +70,59 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def _next_number(spark: SparkSession, folder: str) -> str:
+    numbers = [int(path[-6:]) for path in matching(spark, folder, "[0-9]" * 6)]
+    return join(folder, f"{max(numbers, default=0) + 1:06d}")
+
+
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A numbered, unused path in a folder. Once the block has filled it, it takes the place of the last one.
-
-    The folder's file ``LATEST`` names the current version, so a reader never meets one that is half written.
-    """
-    numbers = [int(path[-6:]) for path in matching(spark, folder, "[0-9]" * 6)]
-    name = f"{max(numbers, default=0) + 1:06d}"
-    yield join(folder, name)
-    write_note(spark, join(folder, "LATEST"), name)
+    """A numbered, unused path in a folder. Once the block has filled it, a marker there makes it the latest."""
+    path = _next_number(spark, folder)
+    yield path
+    write_note(spark, join(path, "_FINISHED"))
 
 
 def latest_version(spark: SparkSession, folder: str) -> str:
     """The path of the last version that :func:`new_version` finished in a folder."""
-    if not exists(spark, join(folder, "LATEST")):
+    if not (markers := matching(spark, folder, "*/_FINISHED")):
         raise FileNotFoundError(f"Nothing has been saved in {folder} yet.")
-    return join(folder, read_note(spark, join(folder, "LATEST")))
+    return markers[-1].removesuffix("/_FINISHED")
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """A hidden path for the block to fill, which is then renamed to ``name`` in the folder.
+
+    If the block fails, what had that name stays as it was. Otherwise it is kept, numbered, under ``_earlier``.
+    """
+    with closing(TemporaryFolder(spark, folder, "_staging")) as staging:
+        staged, target = join(staging.path, name), join(folder, name)
+        yield staged
+        with ExitStack() as undo:
+            if exists(spark, target):
+                file_system, archive = _locate(spark, join(folder, "_earlier"))
+                file_system.mkdirs(archive)
+                rename(spark, target, kept := _next_number(spark, join(folder, "_earlier")))
+                undo.callback(rename, spark, kept, target)
+            rename(spark, staged, target)
+            undo.pop_all()
 
 
 class TemporaryFolder:
-    """A newly made folder below ``parent``, which lasts until it is removed or the application ends."""
+    """A newly made folder below ``parent``, which lasts until it is closed or the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.path = join(parent, f"fitgrade-{uuid4().hex}")
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "fitgrade") -> None:
+        self.path = join(parent, f"{prefix}-{uuid4().hex}")
         self._file_system, self._made = _locate(spark, self.path)
         self._file_system.mkdirs(self._made)
         self._file_system.deleteOnExit(self._made)
 
-    def remove(self) -> None:
+    def outlive_application(self) -> None:
+        """Have the folder stay unless it is closed, for a later run to find."""
+        self._file_system.cancelDeleteOnExit(self._made)
+
+    def close(self) -> None:
+        """Remove the folder."""
         self._file_system.delete(self._made, True)
         self._file_system.cancelDeleteOnExit(self._made)

@@ -44,7 +44,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scoped_folder.reset(outer)
-        folder.remove()
+        folder.close()
 
 
 def _application_folder(spark: SparkSession) -> str:

@@ -6,6 +6,7 @@ to a new numbered subfolder, which counts only once Spark has put its ``_SUCCESS
     equipment/000001-replace                  the whole table
     equipment/000002-append_5c1e07aa-march    more rows: a checksum of their schema, and the load's tag
     equipment/000003-upsert                   changed and deleted rows, by key
+    equipment/000004-delete                   the ids of vehicles whose rows are all gone
 
 A write therefore costs as much as the rows it touches, not as much as the table. Nothing is ever deleted:
 :meth:`Store.superseded` lists the folders that a retention policy may drop. One job writes a table at a time.
@@ -15,19 +16,20 @@ from __future__ import annotations
 
 import re
 import zlib
-from itertools import groupby
+from itertools import groupby, takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitgrade.functions.text import quoted
+from fitgrade.operators.joins import semi_join, within_ranges
 from fitgrade.sources import files
 from fitgrade.sources.scratch import scratch_path
 from fitgrade.sources.tables import KEYS, SCHEMAS, read_parquet, small_frame, table_path
 
 _TAG = r"[\w.-]+"
-_PART_NAME = re.compile(rf"(\d+)-(replace|link|append_[0-9a-f]+|upsert|compact|drop)(?:-({_TAG}))?")
+_PART_NAME = re.compile(rf"(\d+)-(replace|link|append_[0-9a-f]+|upsert|upserts|delete|compact|drop)(?:-({_TAG}))?")
 
 
 class Written(NamedTuple):
@@ -43,6 +45,11 @@ class _Part(NamedTuple):
     tag: str | None
     path: str
 
+    @property
+    def layout(self) -> str:
+        """Parts of one layout are read in one scan. Upserts look the same after they are merged."""
+        return "upsert" if self.kind == "upserts" else self.kind
+
 
 def _since_last(parts: list[_Part], *kinds: str) -> list[_Part]:
     start = max((place for place, part in enumerate(parts) if part.kind in ("drop", *kinds)), default=0)
@@ -57,26 +64,30 @@ def _union(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.withColumns(casts).unionByName(other.withColumns(casts), allowMissingColumns=True)
 
 
+def _newest(upserts: DataFrame, key: list[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_part")))
+    return upserts.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
 def _with_upserts(rows: DataFrame | None, upserts: DataFrame, key: list[str], n_writes: int) -> DataFrame:
     """The rows whose key no upsert has, and the newest upsert of every other key unless that deletes it."""
-    newest = upserts
-    if n_writes > 1:
-        age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_part")))
-        newest = upserts.withColumn("_age", age).where("_age = 1")
-    kept = newest.where("NOT _deleted").drop("_deleted", "_part", "_age")
+    newest = _newest(upserts, key) if n_writes > 1 else upserts
+    kept = newest.where("NOT _deleted").drop("_deleted", "_part")
     return kept if rows is None else rows.join(upserts, key, "left_anti").unionByName(kept)
 
 
 class Store:
     """Named tables under one root folder.
 
-    After ``compact_after`` upserts a table is rewritten whole, which keeps reading it cheap.
+    Every ``compact_after`` upserts are merged into one. A table is rewritten whole only if its upserts have by then
+    grown to ``compact_share`` of its bytes, so in the long run a change costs the same however large the table is.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32) -> None:
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = 32, compact_share: float = 0.25) -> None:
         self.spark = spark
         self.root = str(root)
         self.compact_after = compact_after
+        self.compact_share = compact_share
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -105,19 +116,28 @@ class Store:
         """Whether the table has been written, and not dropped since."""
         return bool(self._live_parts(table))
 
+    def version(self, table: str) -> int:
+        """A number that grows with every finished write to the table; 0 before the first."""
+        return max((part.number for part in self._parts(table)), default=0)
+
     def read(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now. Later writes do not affect the returned frame.
 
         ``matching`` holds values of some key columns and keeps only the rows with those. It is applied before
-        upserts are merged in, so looking up a few keys never shuffles the table.
+        upserts are merged in and without shuffling the table. Ids narrow the scan to the ranges that they lie in.
         """
-        rows = None
-        for kind, run in groupby(self._live_parts(table), key=lambda part: part.kind):
+        rows, ranges = None, F.lit(True)
+        if matching is not None and matching.dtypes[0][1] == "bigint":
+            ranges = within_ranges(matching, matching.columns[0])
+        for layout, run in groupby(self._live_parts(table), key=lambda part: part.layout):
             parts = list(run)
             scanned = self._scan(table, parts)
+            if layout == "delete":
+                rows = rows.join(scanned, scanned.columns, "left_anti").select(*map(quoted, rows.columns))
+                continue
             if matching is not None:
-                scanned = scanned.join(matching, matching.columns, "left_semi")
-            if kind == "upsert":
+                scanned = semi_join(scanned.where(ranges), matching)
+            if layout == "upsert":
                 rows = _with_upserts(rows, scanned, KEYS[table], len(parts))
             else:
                 rows = scanned if rows is None else _union(rows, scanned)
@@ -125,9 +145,9 @@ class Store:
             raise FileNotFoundError(f"The store at {self.root} has no table '{table}'.")
         return rows
 
-    def read_or_empty(self, table: str) -> DataFrame:
+    def read_or_empty(self, table: str, matching: DataFrame | None = None) -> DataFrame:
         """Like :meth:`read` for a table with fixed columns, but a missing one has no rows."""
-        return self.read(table) if self.has(table) else small_frame(self.spark, [], SCHEMAS[table])
+        return self.read(table, matching) if self.has(table) else small_frame(self.spark, [], SCHEMAS[table])
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make these rows the whole table. They may be computed from the table itself."""
@@ -142,26 +162,38 @@ class Store:
         return self._write(self._new_part(table, kind, tag), rows)
 
     def has_tag(self, table: str, tag: str) -> bool:
-        """Whether an append under this tag has finished since the table was last replaced."""
+        """Whether a write under this tag has finished since the table was last replaced."""
         return tag in self._tagged(table)
 
     def appended(self, table: str, tag: str) -> DataFrame:
         """The rows that were added under a tag."""
         return read_parquet(self.spark, table, self._tagged(table)[tag])
 
-    def upsert(self, table: str, rows: DataFrame, delete_where: Column | None = None) -> Written:
-        """Insert or update one row per key; where ``delete_where`` holds, remove the key instead."""
-        part = self._new_part(table, "upsert")
+    def upsert(
+        self, table: str, rows: DataFrame, delete_where: Column | None = None, tag: str | None = None
+    ) -> Written:
+        """Insert or update one row per key; where ``delete_where`` holds, remove the key instead.
+
+        As with :meth:`append`, a second write under the same tag does nothing.
+        """
+        if tag is not None and self.has_tag(table, tag):
+            return Written(rows.limit(0), 0)
+        part = self._new_part(table, "upsert", tag)
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
         marks = {"_deleted": deleted, "_part": F.lit(part.number)}
         written = self._write(part, rows.withColumns(marks))
-        if sum(live.kind == "upsert" for live in self._live_parts(table)) >= self.compact_after:
-            self.compact(table)
+        self._merge_upserts(table)
         return Written(written.rows.drop(*marks), written.n_rows)
 
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the rows that equal some row of ``keys`` in its columns, if there is such a table."""
+        if self.has(table):
+            self._write(self._new_part(table, "delete"), keys)
+
     def compact(self, table: str) -> Written:
-        """Rewrite the table in one piece without changing its rows or forgetting its tags."""
-        return self._write(self._new_part(table, "compact"), self.read(table))
+        """Rewrite the table in one piece, in order of its key, without changing its rows or forgetting its tags."""
+        rows = self.read(table)
+        return self._write(self._new_part(table, "compact"), rows.orderBy(KEYS[table]) if table in KEYS else rows)
 
     def drop(self, *tables: str) -> None:
         """Make tables count as missing. Their files stay."""
@@ -183,7 +215,23 @@ class Store:
         return self._listed(table, "/_SUCCESS")
 
     def _live_parts(self, table: str) -> list[_Part]:
-        return _since_last(self._parts(table), "replace", "link", "compact")
+        live = []
+        for part in _since_last(self._parts(table), "replace", "link", "compact"):
+            while part.kind == "upserts" and live and live[-1].kind == "upsert":
+                live.pop()
+            live.append(part)
+        return live
+
+    def _merge_upserts(self, table: str) -> None:
+        live = self._live_parts(table)
+        recent = list(takewhile(lambda part: part.kind == "upsert", reversed(live)))
+        if len(recent) < self.compact_after:
+            return
+        sizes = {part: files.size(self.spark, self._data_path(part)) for part in live}
+        if sum(sizes[part] for part in live if part.layout == "upsert") >= self.compact_share * sum(sizes.values()):
+            self.compact(table)
+        else:
+            self._write(self._new_part(table, "upserts"), _newest(self._scan(table, recent), KEYS[table]))
 
     def _tagged(self, table: str) -> dict[str, str]:
         return {part.tag: part.path for part in _since_last(self._parts(table), "replace", "link") if part.tag}
@@ -202,12 +250,15 @@ class Store:
         written = self.spark.read.schema(rows.schema).parquet(files.literal(part.path))
         return Written(written, counted.get["n"])
 
+    def _data_path(self, part: _Part) -> str:
+        return files.read_note(self.spark, files.join(part.path, "_TARGET")) if part.kind == "link" else part.path
+
     def _scan(self, table: str, parts: list[_Part]) -> DataFrame:
-        """The rows in consecutive parts of one kind."""
-        paths = [part.path for part in parts]
-        if parts[0].kind == "upsert":
+        """The rows in some parts of one layout."""
+        paths = [self._data_path(part) for part in parts]
+        if parts[0].layout == "upsert":
             reader = self.spark.read.schema(f"{SCHEMAS[table]}, _deleted boolean, _part int")
             return reader.parquet(*map(files.literal, paths))
-        if parts[0].kind == "link":
-            paths = [files.read_note(self.spark, files.join(paths[0], "_TARGET"))]
+        if parts[0].layout == "delete":
+            return self.spark.read.parquet(*map(files.literal, paths))
         return read_parquet(self.spark, table, *paths)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from fitgrade.sources import files
 
 CSV_RECORDS = "vehicle_csv"
+REISSUED_RECORDS = "reissued_csv"
 RAW_VEHICLES = "raw_vehicles"
 REJECTED_RECORDS = "rejected_records"
 VEHICLE_TABLE = "vehicles"
@@ -23,6 +24,7 @@ LABEL_FILES = "cache_files"
 LABEL_FILE_PROBLEMS = "cache_file_problems"
 LABEL_BATCHES = "label_batches"
 LABEL_REPLIES = "label_replies"
+FAILED_PAIRS = "failed_pairs"
 JUDGED_REPLIES = "judged_replies"
 REPLY_HEALTH = "reply_health"
 
@@ -35,6 +37,7 @@ REJECTED_CHANGES = "rejected_changes"
 
 ANALYSIS_REPORT = "analysis_report"
 RATING_TREND = "rating_trend"
+ERA_SUMS = "era_sums"
 ERA_CORRELATION = "era_correlation"
 MODEL_COMPARISON = "model_comparison"
 LINEAR_COEFFICIENTS = "linear_coefficients"
@@ -55,9 +58,10 @@ _CHANGE = (
 # ``change_id`` and ``batch_id`` trace a row to the correction or request behind it, and are null otherwise.
 SCHEMAS = {
     CSV_RECORDS: "record_no bigint, file_name string, record string",
+    REISSUED_RECORDS: "record_no bigint, file_name string, record string",
     REJECTED_RECORDS: "record_no bigint, file_name string, record string, reason string",
     EQUIPMENT: "vehicle_id bigint, feature string, raw_value string, change_id bigint",
-    SEEN_RECORDS: "fingerprint binary",
+    SEEN_RECORDS: "vehicle_id bigint, fingerprint binary",
     LABEL_CACHE: (
         "feature string, raw_value string, level int, confidence string, source string, batch_id bigint"
     ),
@@ -68,6 +72,7 @@ SCHEMAS = {
     LABEL_REPLIES: (
         "reply_id bigint, batch_id bigint, attempt int, replied_at timestamp, status int, body string"
     ),
+    FAILED_PAIRS: "feature string, raw_value string",
     JUDGED_REPLIES: "reply_id bigint, replied_at timestamp, attempt int, verdict string",
     LEVEL_TABLE: "vehicle_id bigint, feature string, level int, source string",
     SCORE_TABLE: "vehicle_id bigint, equipment_score double, n_features_scored bigint",

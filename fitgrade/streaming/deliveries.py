@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from contextlib import suppress
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fitgrade.functions.text import fingerprint
 from fitgrade.operators.cleaning import drop_copies, require_columns
-from fitgrade.plans.load import append_numbered, number_records, set_aside
+from fitgrade.plans.load import append_numbered, number_records
 from fitgrade.profiles import VEHICLES, Profile
-from fitgrade.sources.csv_delivery import parse_delivery
+from fitgrade.sources import csv_delivery, files
 from fitgrade.sources.csv_records import assemble_records, read_lines
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
-from fitgrade.sources.tables import SEEN_RECORDS
+from fitgrade.sources.tables import REJECTED_RECORDS, SEEN_RECORDS
 from fitgrade.streaming.sinks import Sink, run_sinks
 
 
@@ -24,16 +28,17 @@ def follow_csv(
     files_per_batch: int = 1000,
     profile: Profile = VEHICLES,
 ) -> None:
-    """Add each record that this stream has not seen before to the stored vehicles and equipment.
+    """Add each record that the store has not loaded before to its vehicles and equipment.
 
-    ``source`` is a folder in which headed CSV files arrive, or a stream of their records. ``types`` lists the
-    files' columns in order, by default the profile's. A vehicle keeps the id that it gets on arrival.
+    ``source`` is a folder in which headed CSV files arrive, or a stream of their records. The columns and their types
+    are those of the first usable header, unless ``types`` lists them, and are saved for restarts. A file with any other
+    header goes to ``rejected_records`` whole, and the stream goes on. A vehicle keeps the id that it gets on arrival.
 
     Records are remembered by digest in the table ``seen_records`` rather than in streaming state. That way a
     micro-batch collapses its own copies before any shuffle, and the memory of past records needs no expiry.
     """
-    types = types or profile.column_types
-    require_columns(types, profile)
+    if types:
+        require_columns(types, profile)
     are_records = isinstance(source, DataFrame)
     reader = store.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
 
@@ -41,19 +46,46 @@ def follow_csv(
         # The digests are written last, so until they are there a repeat finds the same new records.
         if store.has_tag(SEEN_RECORDS, tag):
             return
-        parsed = parse_delivery(batch if are_records else assemble_records(batch), types, profile).rows
-        distinct = drop_copies(parsed, "record_no").withColumn("fingerprint", fingerprint([*types, "rejection"]))
+        records = csv_delivery.plain_records(batch if are_records else assemble_records(batch))
+        layout = types or _layout(store, records, profile)
+        strays = F.broadcast(materialize(_stray_files(records, list(layout), not are_records, profile), "strays"))
+        parsed = csv_delivery.parse_delivery(records.join(strays, "file_name", "left_anti"), layout, profile).rows
+        distinct = drop_copies(parsed, "record_no").withColumn("fingerprint", fingerprint([*layout, "rejection"]))
         delivery = number_records(_unseen(store, distinct))
-        set_aside(store, delivery.rejected, tag)
-        kept = delivery.accepted
-        append_numbered(store, kept.drop("record_no", "n_copies", "fingerprint"), tag, profile)
-        store.append(SEEN_RECORDS, kept.select("fingerprint"), tag)
+        misfits = records.join(strays, "file_name").withColumn("reason", F.lit(csv_delivery.OTHER_HEADER))
+        store.append(REJECTED_RECORDS, delivery.rejected.unionByName(misfits.drop("unclosed")), tag)
+        append_numbered(store, delivery.accepted.drop("record_no"), tag, profile)
 
     run_sinks(store, Sink("csv", source if are_records else read_lines(reader, source), load), every=every)
 
 
+def _layout(store: Store, records: DataFrame, profile: Profile) -> dict[str, str]:
+    """The saved columns and types, else those of the first usable header here, else for now the profile's."""
+    folder = store.path("csv_layout")
+    with suppress(FileNotFoundError):
+        return json.loads(files.read_note(store.spark, files.join(files.latest_version(store.spark, folder), "types")))
+    headers = records.where(csv_delivery.is_some_header(profile)).groupBy("file_name")
+    for _, header in sorted(row.first for row in headers.agg(F.min(F.struct("record_no", "record")).alias("first")).collect()):
+        with suppress(csv_delivery.DeliveryError):
+            columns = csv_delivery.columns_named_by(header, profile)
+            require_columns(columns, profile)
+            alike = records.where(csv_delivery.is_header_of(columns, profile)).select("file_name").distinct()
+            layout = csv_delivery.column_types(records.join(F.broadcast(alike), "file_name"), columns, profile)
+            with files.new_version(store.spark, folder) as version:
+                files.write_note(store.spark, files.join(version, "types"), json.dumps(layout))
+            return layout
+    return profile.column_types
+
+
+def _stray_files(records: DataFrame, columns: list[str], are_whole: bool, profile: Profile) -> DataFrame:
+    """Those of a micro-batch's few files that have another header or, if they have come whole, lack the right one."""
+    is_right = csv_delivery.is_header_of(columns, profile)
+    is_stray = F.bool_or(csv_delivery.is_some_header(profile) & ~is_right) | (~F.bool_or(is_right) & F.lit(are_whole))
+    return records.groupBy("file_name").agg(is_stray.alias("is_stray")).where("is_stray").select("file_name")
+
+
 def _unseen(store: Store, rows: DataFrame) -> DataFrame:
-    """The rows whose digest is new. The long history is filtered by the short batch, so it is not shuffled."""
+    """The rows whose digest is new. The earlier digests are scanned against a filter of these, and not shuffled."""
     if not store.has(SEEN_RECORDS):
         return rows
     rows = materialize(rows, "arrivals")

@@ -7,32 +7,48 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from fitgrade.functions.cohorts import is_rated
 from fitgrade.operators import correlation, trends
+from fitgrade.operators.joins import semi_join, within_ranges
 from fitgrade.operators.populations import ratings_with_scores
 from fitgrade.operators.scores import scores_with_and_without_labels
 from fitgrade.plans.score import current_levels
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
-from fitgrade.sources.tables import ERA_CORRELATION, RATING_TREND
-from fitgrade.streaming.sinks import Sink, run_sinks
+from fitgrade.sources.tables import ERA_CORRELATION, ERA_SUMS, RATING_TREND
+from fitgrade.streaming.sinks import Sink, has_started, run_sinks
 
 
 def follow_rating_trend(
     store: Store, vehicles: DataFrame, every: str | None = None, profile: Profile = VEHICLES
 ) -> None:
     """Keep the table ``rating_trend``, the mean rating per model year and main type, current."""
-    _keep_current(store, RATING_TREND, trends.rating_by_year_and_segment(vehicles, profile), every)
+    trend = trends.rating_by_year_and_segment(vehicles, profile)
+    sink = Sink(RATING_TREND, trend, lambda rows, _: store.replace(RATING_TREND, rows), "complete")
+    run_sinks(store, sink, every=every)
 
 
 def follow_era_correlation(
     store: Store, vehicles: DataFrame, every: str | None = None, profile: Profile = VEHICLES
 ) -> None:
-    """Keep the table ``era_correlation`` current, with the store's scores as they are at the start."""
-    variants = materialize(scores_with_and_without_labels(current_levels(store, profile)), "scores")
-    rated = ratings_with_scores(vehicles, variants, profile)
-    _keep_current(store, ERA_CORRELATION, correlation.by_era(rated, profile), every)
-
-
-def _keep_current(store: Store, table: str, summary: DataFrame, every: str | None) -> None:
-    run_sinks(store, Sink(table, summary, lambda rows, _: store.replace(table, rows), "complete"), every=every)
+    """Keep the table ``era_correlation`` current, with the store's scores as they are at the start.
+
+    The scores are sorted by vehicle once. A micro-batch reads the ranges that it touches, shuffles only the scores
+    of its own vehicles, and adds a few rows of sums to the table ``era_sums``.
+    """
+    variants = scores_with_and_without_labels(current_levels(store, profile))
+    variants = materialize(variants.sortWithinPartitions("vehicle_id"), "scores")
+    if not has_started(store, ERA_SUMS):
+        store.drop(ERA_SUMS)
+
+    def add_up(batch: DataFrame, tag: str) -> None:
+        ids = batch.select("vehicle_id")
+        scores = semi_join(variants.where(within_ranges(ids, "vehicle_id")), ids)
+        store.append(ERA_SUMS, correlation.era_sums(ratings_with_scores(batch, scores, profile), profile), tag)
+        store.replace(ERA_CORRELATION, correlation.by_era_from_sums(store.read(ERA_SUMS)))
+        if store.version(ERA_SUMS) % store.compact_after == 0:
+            store.compact(ERA_SUMS)
+
+    rated = vehicles.where(is_rated(profile)).select("vehicle_id", profile.year, profile.outcome)
+    run_sinks(store, Sink(ERA_SUMS, rated, add_up), every=every)

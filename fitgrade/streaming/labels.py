@@ -14,12 +14,11 @@ from fitgrade.operators.pairs import residual
 from fitgrade.operators.replies import hourly_health, judge
 from fitgrade.plans.label import chosen_features, label_pairs
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import JUDGED_REPLIES, LABEL_BATCHES, PAIR, REPLY_HEALTH
 from fitgrade.streaming.sinks import Sink, run_sinks
 
-_HOUR = 3600
-
 
 def follow_new_texts(
     store: Store,
@@ -42,19 +41,20 @@ def follow_new_texts(
 def follow_reply_health(store: Store, replies: DataFrame, every: str | None = None) -> None:
     """Keep the hourly table ``reply_health`` current. A reply counts once, however late or often it comes.
 
-    Verdicts are kept in ``judged_replies``, and each micro-batch recounts only the span of hours that it covers.
-    Unlike streaming state, that table needs no watermark, and a flood of redeliveries is collapsed before
-    it is shuffled. Replies are judged by the requests that the store holds when they arrive.
+    Verdicts are kept in ``judged_replies``, and each micro-batch adds the counts of the reply ids that are not there
+    yet. Unlike streaming state, that table needs no watermark, and a flood of redeliveries is collapsed before it is
+    shuffled. Replies are judged by the requests that the store holds when they arrive.
     """
 
     def count(batch: DataFrame, tag: str) -> None:
-        judged = judge(batch, store.read_or_empty(LABEL_BATCHES))
-        store.append(JUDGED_REPLIES, judged.select("reply_id", "replied_at", "attempt", "verdict").distinct(), tag)
-        hour = F.floor(F.unix_seconds("replied_at") / _HOUR) * _HOUR
-        first, last = store.appended(JUDGED_REPLIES, tag).agg(F.min(hour), F.max(hour)).first()
-        if first is not None:
-            start, end = (F.timestamp_seconds(F.lit(second)) for second in (first, last + _HOUR))
-            recent = store.read(JUDGED_REPLIES).where((F.col("replied_at") >= start) & (F.col("replied_at") < end))
-            store.upsert(REPLY_HEALTH, hourly_health(recent.distinct()))
+        arrived = materialize(batch.distinct(), "replies")
+        seen = store.read_or_empty(JUDGED_REPLIES, matching=arrived.select("reply_id"))
+        requests = store.read_or_empty(LABEL_BATCHES, matching=arrived.select("batch_id"))
+        judged = judge(arrived.join(seen, "reply_id", "left_anti"), requests)
+        store.append(JUDGED_REPLIES, judged.select("reply_id", "replied_at", "attempt", "verdict"), tag)
+        added = hourly_health(store.appended(JUDGED_REPLIES, tag))
+        both = added.unionByName(store.read_or_empty(REPLY_HEALTH, matching=added.select("hour_start")))
+        totals = both.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in added.columns[1:]))
+        store.upsert(REPLY_HEALTH, totals, tag=tag)
 
     run_sinks(store, Sink("reply_health", replies, count), every=every)

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from fitgrade.operators.levels import equipment_levels
-from fitgrade.operators.scores import vehicle_scores
+from fitgrade.operators.scores import combined_scores, vehicle_scores
 from fitgrade.plans.correct import correct_and_rescore
 from fitgrade.plans.score import build_scores
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import LABEL_CACHE, LEVEL_TABLE, SCORE_TABLE
 from fitgrade.streaming.sinks import Sink, has_started, run_sinks
@@ -17,27 +18,34 @@ from fitgrade.streaming.sinks import Sink, has_started, run_sinks
 def follow_equipment(store: Store, equipment: DataFrame, every: str | None = None, profile: Profile = VEHICLES) -> None:
     """Build the level and score tables from a stream of all equipment rows, with the labels cached at the start.
 
-    A vehicle's rows may arrive far apart, so its running sum and count stay in streaming state with no
-    watermark. Each micro-batch appends its levels and upserts only the vehicles that it touched.
+    A vehicle's rows may arrive far apart. The stream keeps no state for that: each micro-batch is graded once and
+    appended, and its sums are added to the stored scores of just the vehicles that it touched.
     On its first start the stream takes the place of any such tables that the store already has.
     """
     if not has_started(store, "levels"):
         store.drop(LEVEL_TABLE, SCORE_TABLE)
-    levels = equipment_levels(equipment, store.read_or_empty(LABEL_CACHE), profile)
-    run_sinks(
-        store,
-        Sink("levels", levels, lambda rows, tag: store.append(LEVEL_TABLE, rows, tag)),
-        Sink("scores", vehicle_scores(levels), lambda changed, _: store.upsert(SCORE_TABLE, changed), "update"),
-        every=every,
-    )
+    labels = store.read_or_empty(LABEL_CACHE)
+
+    def score(batch: DataFrame, tag: str) -> None:
+        store.append(LEVEL_TABLE, equipment_levels(batch, labels, profile), tag)
+        scores = vehicle_scores(store.appended(LEVEL_TABLE, tag))
+        if store.has(SCORE_TABLE):
+            scores = materialize(scores, "scores")
+            scores = combined_scores(scores.unionByName(store.read(SCORE_TABLE, matching=scores.select("vehicle_id"))))
+        store.upsert(SCORE_TABLE, scores, tag=tag)
+
+    run_sinks(store, Sink("levels", equipment, score), every=every)
 
 
 def follow_corrections(store: Store, changes: DataFrame, every: str | None = None, profile: Profile = VEHICLES) -> None:
     """Apply arriving corrections to the stored equipment, levels and scores, building the scores first if need be.
 
-    A vehicle that is left without a resolved level loses its score.
+    A vehicle that is left without a resolved level loses its score. On its first start the stream sorts the levels
+    by vehicle, so that a micro-batch reads only the ranges of ids that it touches.
     """
     if not store.has(SCORE_TABLE):
         build_scores(store, profile)
+    if not has_started(store, "corrections"):
+        store.compact(LEVEL_TABLE)
     sink = Sink("corrections", changes, lambda batch, _: correct_and_rescore(store, batch, profile))
     run_sinks(store, sink, every=every)

@@ -22,16 +22,13 @@ from fitgrade.classifiers.protocol import Classifier, pairs_in
 from fitgrade.cli import all_queries
 from fitgrade.sources import tables
 from fitgrade.sources.store import Store
-from tests.odd_tables import INPUT_TABLES
 
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in INPUT_TABLES:
-            path = Path(tables.table_path(data_dir, table))
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -29,6 +29,10 @@ ODD_ROWS = {
         {"record_no": BIG + n, "file_name": "odd.csv", "record": record}
         for n, record in enumerate(['a,"b"c', '"open', " ", ",,,", "N/A", "a,b, 2015 ", "a,b,2015", "a,b,2015.5"])
     ],
+    tables.REISSUED_RECORDS: [
+        {"record_no": BIG + n, "file_name": "odd.csv", "record": record}
+        for n, record in enumerate(['"a","b",2015.0\r', 'a,17" wheels, "x" \r', "a,b,2.015E3", "\r", 'a,"open\r'])
+    ],
     tables.RAW_VEHICLES: [
         {"row_no": -1},
         {"row_no": BIG, "curb_weight": NAN, "overall_stars": NAN},

@@ -15,6 +15,7 @@ from fitgrade.sources.tables import CSV_RECORDS, small_frame
 from tests.helpers import assert_rows, rows_of, session_settings, table_of
 
 HEADER = "curb_weight,drive_train,body_frame,num_of_seating"
+BLOCK_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 def records_of(spark, *texts):
@@ -39,7 +40,7 @@ def test_records_are_whole_wherever_the_blocks_end(spark, tmp_path, line_end):
     records[60] = as_record(["spans", "several\n" * 100, "blocks"])
     (tmp_path / "a.csv").write_bytes((line_end.join(records[:100]) + line_end).encode())
     (tmp_path / "b.csv").write_bytes(line_end.join(records[100:]).encode())
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 157}):
+    with session_settings(spark, {BLOCK_BYTES: 157, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
         found = rows_of(read_records(spark, tmp_path).select("record_no", "record"))
     assert sorted(found) == list(enumerate(records))
 
@@ -47,16 +48,40 @@ def test_records_are_whole_wherever_the_blocks_end(spark, tmp_path, line_end):
 def test_damage_stays_within_its_record_or_file(spark, tmp_path):
     (tmp_path / "a.csv").write_text('\ufeffone\n17" wheels,x\n"two\nlines"\n\n"cut\noff')
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"next file\n"))
-    expected = ["one", '17" wheels,x', '"two\nlines"', "", '"cut\noff', "next file"]
+    expected = ["one", '17" wheels,x', '"two\nlines"', "", '"cut', "off", "next file"]
     assert sorted(rows_of(read_records(spark, tmp_path).select("record_no", "record"))) == list(enumerate(expected))
 
 
-def test_a_quote_that_swallows_the_rest_of_a_large_file_is_reported(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("block_bytes", [600, 10**6])
+def test_an_unclosed_quote_sets_the_same_lines_aside_however_many_blocks_they_fill(spark, tmp_path, block_bytes):
+    (tmp_path / "a.csv").write_text(f'{HEADER}\n1\n2,"never closed\n' + "3,more\n" * 500)
+    (tmp_path / "b.csv").write_text(f"{HEADER}\n4\n")
+    with session_settings(spark, {BLOCK_BYTES: block_bytes}):
+        delivery = read_delivery(spark, str(tmp_path))
+        assert_rows(delivery.accepted.select("record_no", "curb_weight"), [(1, 1.0), (504, 4.0)])
+        assert_rows(delivery.rejected.select("record_no", "reason"), [(n, "broken_quoting") for n in range(2, 503)])
+
+
+def test_a_quote_that_is_closed_far_too_late_is_not_gathered(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("fitgrade.sources.csv_records.MAX_RECORD_BYTES", 1000)
-    (tmp_path / "a.csv").write_text('one\n"never closed\n' + "more\n" * 1000)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 600}):
-        with pytest.raises(Exception, match="a.csv is not closed"):
-            read_records(spark, tmp_path)
+    lines = ["one", '"left open', *["more"] * 500, 'stray"', "last"]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with session_settings(spark, {BLOCK_BYTES: 600}):
+        found = rows_of(read_records(spark, tmp_path).select("record_no", "record", "unclosed"))
+    assert sorted(found) == [(number, line, line not in ("one", "last")) for number, line in enumerate(lines)]
+
+
+def test_records_within_a_block_are_not_shuffled(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('one\n"two\nlines"\n')
+    read_records(spark, tmp_path).explain()
+    assert " Exchange" not in capsys.readouterr().out
+
+
+def test_what_other_tools_write_is_accepted(spark):
+    texts = ['2011.0,1,17" wheels\r', '2.012E3,1, "x" y', '"2013.",1,a""b', "2011.5", "1e30"]
+    delivery = read_delivery(spark, records_of(spark, f'\ufeff"model_yr",{HEADER}\r', *texts))
+    assert_rows(delivery.accepted.select("model_yr", "drive_train"), [(2011, '17" wheels'), (2012, ' "x" y'), (2013, 'a""b')])
+    assert_rows(delivery.rejected.select("record", "reason"), [("2011.5", "bad_number"), ("1e30", "bad_number")])
 
 
 def test_every_text_survives_parsing(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitgrade.operators.components import connected_components
-from fitgrade.operators.joins import lookup_join
+from fitgrade.operators.joins import lookup_join, semi_join, within_ranges
 from fitgrade.operators.numbering import number_rows
 from fitgrade.operators.pairs import uncached
 from fitgrade.sizing import fits_broadcast, on_all_cores
@@ -61,6 +61,19 @@ def test_a_hot_key_is_spread_without_changing_the_result(spark, how):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_keys_too_many_to_broadcast_still_find_all_their_rows(spark):
+    rows, keys = spark.range(-50_000, 50_000), spark.range(-70_000, 70_000, 7)
+    with session_settings(spark, NO_BROADCAST):
+        assert sorted(rows_of(semi_join(rows, keys))) == [(key,) for key in range(-49_994, 50_000, 7)]
+
+
+def test_ranges_hold_every_key_and_little_else(spark):
+    keys = [-(2**63), 5, 9, 2**62, None]
+    values = small_frame(spark, [[value] for value in [*keys, 4, 7, 10, 2**61]], "id bigint")
+    inside = values.where(within_ranges(small_frame(spark, [[key] for key in keys], "id bigint"), "id"))
+    assert sorted(rows_of(inside)) == [(-(2**63),), (5,), (7,), (9,), (2**62,)]
+
+
 def test_a_few_pairs_are_checked_against_a_large_cache(spark):
     labels = spark.range(0, 100_000, 2).selectExpr("'abs' AS feature", "STRING(id) AS raw_value")
     pairs = small_frame(spark, [("abs", "4"), ("abs", "5"), ("adl", "4")], "feature string, raw_value string")

@@ -8,10 +8,11 @@ import urllib.error
 import pytest
 from pyspark.sql import functions as F
 
+from fitgrade import Store
 from fitgrade.classifiers.chat import ChatClassifier
 from fitgrade.classifiers.offline import guess_by_initial
 from fitgrade.classifiers.protocol import INSTRUCTIONS, REPLY_SCHEMA, is_acceptable, pairs_in, prompt, reply_with
-from fitgrade.classifiers.requests import RequestPolicy, pack, to_batches, try_request
+from fitgrade.classifiers.requests import RequestPolicy, pack, send, to_batches, try_request
 from fitgrade.operators.replies import answered_pairs, unanswered_pairs, verdicts
 from fitgrade.plans.cache import MergeReport, merge_replies
 from fitgrade.plans.label import LabellingFailed, label_residual, validate
@@ -73,6 +74,8 @@ def test_every_pending_pair_gets_one_prompt_line(spark, small_data):
         ([GOOD], [200], []),
         ([urllib.error.HTTPError("", 429, "busy", {}, None), reply_with([]), GOOD], [429, 200, 200], [2, 4]),
         ([ConnectionError(), "prose", None], [None, 200, 200], [2, 4]),
+        ([urllib.error.HTTPError("", 503, "busy", {"Retry-After": "30"}, None), "", GOOD], [503, 200, 200], [30, 4]),
+        ([urllib.error.HTTPError("", 401, "no key", {}, None)], [401], []),
     ],
 )
 def test_a_request_is_tried_three_times_with_growing_waits(monkeypatch, outcomes, statuses, waits):
@@ -116,12 +119,49 @@ def test_a_failed_run_keeps_its_finished_batches(store, tmp_path):
     assert_rows(store.read(LABEL_BATCHES).select("batch_id"), [(1,), (2,), (3,), (4,)])
 
 
-def test_a_dead_service_ends_the_run_early(store, tmp_path):
-    policy = RequestPolicy(batch_size=1, attempts=1, concurrency=1, batches_per_task=2)
-    with_texts(store, "x1", "x2", "x3")
+def test_a_refused_first_portion_holds_up_no_other_pair(store, tmp_path):
+    policy = RequestPolicy(batch_size=2, attempts=1, concurrency=1, batches_per_task=1)
+    with_texts(store, "ax1", "ax2", "b", "c", "d")
+    with pytest.raises(LabellingFailed, match="2 of 5"):
+        label_residual(store, recording_classifier(tmp_path / "asked", "ax"), policy=policy)
+    assert_rows(cached(store), [("b", 1), ("c", 1), ("d", 1)])
+
+
+def test_a_run_that_gives_up_leaves_the_failed_pairs_for_last_in_the_next(store, tmp_path):
+    policy = RequestPolicy(batch_size=1, attempts=1, concurrency=1, batches_per_task=2, give_up_after=1)
+    with_texts(store, "x1", "x2", "y3")
     with pytest.raises(LabellingFailed, match="3 of 3"):
         label_residual(store, recording_classifier(tmp_path / "asked", "x"), policy=policy)
     assert texts_asked(tmp_path / "asked") == ["x1", "x2"]
+    with pytest.raises(LabellingFailed, match="2 of 3"):
+        label_residual(store, recording_classifier(tmp_path / "asked", "x"), policy=policy)
+    assert_rows(cached(store), [("y3", 1)])
+
+
+def test_a_run_that_dies_pays_again_only_for_the_request_under_way(spark, tmp_path):
+    store = with_texts(Store(spark, tmp_path / "odd [name] 100%"), "a", "b", "c", "d", "e", "f", "g")
+    answer = recording_classifier(tmp_path / "asked")
+
+    def answer_and_die(request):
+        reply = answer(request)
+        if '"e"' in request:
+            raise SystemExit("killed")
+        return reply
+
+    policy = RequestPolicy(batch_size=2, concurrency=1)
+    with pytest.raises(Exception, match="killed"):
+        label_residual(store, answer_and_die, policy=policy)
+    assert label_residual(store, answer, policy=policy).n_cached == 7 == cached(store).count()
+    assert texts_asked(tmp_path / "asked") == list("abcdeeffg")
+
+
+def test_a_repeated_task_reuses_the_answers_that_it_saved(spark, tmp_path):
+    batches = table_of(spark, LABEL_BATCHES, (1, None, [("abs", "x")]), (2, None, [("abs", "y")]))
+    (tmp_path / "2.json").write_text('{"reply_id": 201, "cut sh')
+    classifier = recording_classifier(tmp_path / "asked")
+    first, again = (rows_of(send(batches, classifier, tmp_path.as_uri(), QUICK)) for _ in range(2))
+    assert_rows(first, again)
+    assert texts_asked(tmp_path / "asked") == ["x", "y"]
 
 
 def test_logged_replies_survive_a_crash_before_the_cache_is_written(store):

@@ -61,6 +61,13 @@ def test_a_missing_column_stops_the_load(store, tmp_path):
     assert not store.has(VEHICLE_TABLE)
 
 
+def test_a_wholly_rejected_delivery_leaves_the_store_alone(store, tmp_path):
+    load_csv(store, folder_with(tmp_path, a=HEADER + "A,1,,,,S\n"))
+    with pytest.raises(DeliveryError, match="Every record is rejected"):
+        load_csv(store, folder_with(tmp_path, b=HEADER + "B,heavy\n"))
+    assert_rows(cells(store), [(0, "S")])
+
+
 def test_an_empty_folder_is_no_delivery(store, tmp_path):
     with pytest.raises(DeliveryError, match="no CSV data"):
         load_csv(store, folder_with(tmp_path, a=""))

@@ -68,9 +68,9 @@ def test_a_tag_is_loaded_once_until_the_table_is_replaced(spark, store):
         store.append(SCORE_TABLE, rows, "../elsewhere")
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_upserts_and_appends_apply_in_order(spark, tmp_path, compact_after):
-    store = Store(spark, tmp_path / "odd [name], {really}", compact_after)
+@pytest.mark.parametrize(("compact_after", "compact_share"), [(2, 0.25), (2, 1.0), (1, 1.0), (32, 0.25)])
+def test_upserts_and_appends_apply_in_order(spark, tmp_path, compact_after, compact_share):
+    store = Store(spark, tmp_path / "odd [name], {really}", compact_after, compact_share)
     gone = F.col("equipment_score") < 0
     store.replace(SCORE_TABLE, scores(spark, (1, 1.0), (2, 1.0), (3, 1.0), (4, 1.0)))
     store.upsert(SCORE_TABLE, scores(spark, (1, 0.5), (2, -1.0), (3, -1.0), (5, 0.5)), gone)
@@ -81,6 +81,23 @@ def test_upserts_and_appends_apply_in_order(spark, tmp_path, compact_after):
     assert_rows(some.select("vehicle_id", "equipment_score"), [(2, 2.0), (3, 0.0)])
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path):
+    store = Store(spark, tmp_path, compact_after=2)
+    store.replace(SCORE_TABLE, spark.range(50_000).selectExpr("id AS vehicle_id", "sin(id) AS equipment_score"))
+    for number in (1, 2, 3, 4, 3):
+        store.upsert(SCORE_TABLE, scores(spark, (7, float(number))), tag=f"batch-{number}")
+    assert "000001-replace" not in [Path(path).name for path in store.superseded(SCORE_TABLE)]
+    assert len(store.superseded(SCORE_TABLE)) == 4
+    assert_rows(stored(store).where("vehicle_id = 7"), [(7, 4.0)])
+
+
+def test_deleted_rows_stay_gone_until_they_are_added_again(spark, store):
+    store.replace(SCORE_TABLE, scores(spark, (1, 1.0), (2, 1.0), (3, 1.0)))
+    store.delete(SCORE_TABLE, spark.range(3).toDF("vehicle_id"))
+    store.append(SCORE_TABLE, scores(spark, (2, 2.0)))
+    assert_rows(stored(store), [(2, 2.0), (3, 1.0)])
+
+
 def test_a_copy_leaves_its_original_alone_and_takes_new_columns(spark, store, tmp_path):
     small_frame(spark, [[1]], "vehicle_id bigint").write.parquet(str(tmp_path / "vehicles.parquet"))
     store.copy_from(tmp_path, VEHICLE_TABLE)

@@ -1,5 +1,6 @@
 """Updating stored equipment, levels and scores in place of a rebuild."""
 
+import csv
 from datetime import UTC, datetime
 
 import pytest
@@ -7,8 +8,19 @@ import pytest
 from fitgrade.operators.levels import equipment_levels
 from fitgrade.operators.scores import vehicle_scores
 from fitgrade.plans.correct import correct_and_rescore
+from fitgrade.plans.load import append_rows, load_rows
 from fitgrade.plans.score import apply_new_labels, build_scores
-from fitgrade.sources.tables import CHANGES, EQUIPMENT, LABEL_CACHE, LEVEL_TABLE, REJECTED_CHANGES, SCORE_TABLE
+from fitgrade.plans.update import Arrivals, UpdateReport, update_and_publish
+from fitgrade.sources.tables import (
+    CHANGES,
+    EQUIPMENT,
+    LABEL_CACHE,
+    LEVEL_TABLE,
+    REJECTED_CHANGES,
+    SCORE_TABLE,
+    SEEN_RECORDS,
+    small_frame,
+)
 from tests.helpers import assert_rows, rows_of, stopping_at, table_of
 
 
@@ -51,3 +63,37 @@ def test_an_older_change_in_a_later_run_neither_overrides_nor_revives(spark, sco
     assert_rows(scored.read(SCORE_TABLE), [(1, 1.0, 1), (4, 2.0, 1)])
     assert_rows(scored.read(REJECTED_CHANGES).select("change_id"), [(9,)])
     assert_like_a_rebuild(scored)
+
+
+def delivery(spark, *texts):
+    """Rated cars, each with its texts for three features."""
+    rows = small_frame(spark, [(n, *row) for n, row in enumerate(texts)], "row_no long, abs string, adl string, ars string")
+    blank = ("make", "model", "vehicle_class", "drive_train", "body_frame", "num_of_seating")
+    fixed = ("2015L AS model_yr", "'PC' AS vehicle_type", "1D AS curb_weight", "4D AS overall_stars")
+    return rows.selectExpr("*", *fixed, *(f"STRING(NULL) AS {name}" for name in blank))
+
+
+@pytest.mark.parametrize(("stop", "rebuild"), [(SCORE_TABLE, False), (EQUIPMENT, True), (SEEN_RECORDS, True)])
+def test_appended_vehicles_are_scored_once_whatever_comes_between(spark, scored, stop, rebuild):
+    with stopping_at(stop):
+        append_rows(scored, delivery(spark, ("S", "No", "??")), "row_no")
+    if rebuild:
+        build_scores(scored)
+    append_rows(scored, delivery(spark, ("S", "No", "??")), "row_no")
+    assert_rows(scored.read(SCORE_TABLE).where("vehicle_id = 4"), [(4, 1.0, 2)])
+    assert_like_a_rebuild(scored)
+
+
+def test_an_update_publishes_what_a_full_rebuild_would(spark, store, tmp_path):
+    load_rows(store, delivery(spark, ("Opt", "Sd", None)), "row_no")
+    build_scores(store)
+    arrivals = Arrivals(
+        delivery=delivery(spark, ("S", "S", "S")),
+        changes=table_of(spark, CHANGES, (1, 1, "abs", "No", day(1))),
+        labels=table_of(spark, LABEL_CACHE, ("adl", "Sd", 2)),
+    )
+    for expected in (UpdateReport(1, 1, 1, 1), UpdateReport(0, 1, 0, 0)):
+        assert update_and_publish(store, arrivals, tmp_path, single_file=True)[0] == expected
+        assert_like_a_rebuild(store)
+        published = csv.DictReader((tmp_path / "dashboard.csv").read_text().splitlines())
+        assert [(float(row["equipment_score"]), row["n_features_scored"]) for row in published] == [(1.5, "2"), (4 / 3, "3")]

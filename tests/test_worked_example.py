@@ -15,7 +15,8 @@ from fitgrade.plans.load import load_csv
 from fitgrade.plans.refresh import refresh
 from fitgrade.plans.score import build_scores
 from fitgrade.queries.scoring_sql import APPLY_EQUIPMENT_CHANGES
-from fitgrade.sources import files, tables
+from fitgrade.sources import tables
+from fitgrade.sources.csv_export import publish_csv, write_csv
 from tests.helpers import Stop, assert_rows, assert_same_table, rows_of, run_sql, stopping_at, table_of
 
 DELIVERY = """\
@@ -87,13 +88,38 @@ def test_findings(scored):
     assert_rows(scores.label_effect(rated), [(4, 0.125, 0.125)])
 
 
-def test_only_a_finished_export_replaces_the_earlier_one(spark, scored, tmp_path):
-    first = write_dashboard(scored, tmp_path)
-    with mock.patch("fitgrade.plans.export.write_csv", side_effect=Stop), pytest.raises(Stop):
-        write_dashboard(scored, tmp_path)
-    assert files.latest_version(spark, tmp_path) == first.path
-    second = write_dashboard(scored, tmp_path)
-    assert files.latest_version(spark, tmp_path) == second.path != first.path
+@pytest.mark.parametrize("single_file", [False, True])
+def test_only_a_finished_export_replaces_the_earlier_one(spark, scored, tmp_path, single_file):
+    path = tmp_path / "dashboard.csv"
+
+    def seen():
+        parts = [path] if single_file else sorted(path.glob("*.csv"))
+        return [row["vehicle_id"] for part in parts for row in csv.DictReader(part.read_text().splitlines())]
+
+    def write_and_stop(*arguments):
+        write_csv(*arguments)
+        raise Stop
+
+    publish_csv(spark.range(9, 10).toDF("vehicle_id"), tmp_path, path.name, ["vehicle_id"], single_file)
+    with mock.patch("fitgrade.sources.csv_export.write_csv", write_and_stop), pytest.raises(Stop):
+        write_dashboard(scored, tmp_path, single_file)
+    assert seen() == ["9"]
+    assert write_dashboard(scored, tmp_path, single_file).path == str(path)
+    assert seen() == ["0", "2", "1", "3"]
+
+
+def test_following_the_file_stores_what_loading_it_does_and_strays_block_nothing(scored, store, tmp_path, run):
+    folder = tmp_path / "arriving"
+    folder.mkdir()
+    (folder / "a.csv").write_text("curb_weight,drive_train\n1,too few columns\n")
+    (folder / "b.csv").write_text(DELIVERY)
+    run("follow", "csv", folder)
+    (folder / "c.csv").write_text("curb_weight,drive_train,body_frame,num_of_seating\n1\n")
+    (folder / "d.txt").write_text("no header\n")
+    run("follow", "csv", folder)
+    for table in (tables.VEHICLE_TABLE, tables.EQUIPMENT):
+        assert_same_table(store.read(table).toArrow(), scored.read(table).toArrow())
+    assert_rows(store.read(tables.REJECTED_RECORDS).select("reason"), [("other_header",)] * 5)
 
 
 def test_a_stopped_refresh_resumes_and_ends_the_same(spark, source, tmp_path):
@@ -110,7 +136,7 @@ def test_a_stopped_refresh_resumes_and_ends_the_same(spark, source, tmp_path):
         assert_rows(stopped.read(table), rows_of(steady.read(table)))
 
 
-def test_the_same_work_from_the_command_line(store, source, tmp_path, run):
+def test_the_same_work_from_the_command_line(store, source, small_data, tmp_path, run):
     saved = tmp_path / "labels.json"
     names = ("feature", "value", "level", "confidence", "source")
     saved.write_text(json.dumps({f"abs||{label[1]}": dict(zip(names, label, strict=True)) for label in LABELS}))
@@ -119,11 +145,13 @@ def test_the_same_work_from_the_command_line(store, source, tmp_path, run):
     assert "n_added=2" in run("import-labels", saved)
     assert "n_vehicles=6" in run("score")
     assert "n_rows=4" in run("export", tmp_path, "--single-file")
-    (part,) = (tmp_path / (tmp_path / "LATEST").read_text()).glob("*.csv")
-    assert [row["vehicle_id"] for row in csv.DictReader(part.read_text().splitlines())] == ["0", "2", "1", "3"]
+    published = csv.DictReader((tmp_path / "dashboard.csv").read_text().splitlines())
+    assert [row["vehicle_id"] for row in published] == ["0", "2", "1", "3"]
     assert "n_cached=3" in run("label", "--offline", "--features", "abs, adl")
     assert "n_cells=1, n_vehicles=1" in run("rescore")
     assert_rows(store.read(tables.SCORE_TABLE), [*SCORES, (4, 2.0, 1)])
+    assert "kept=8, added=0, withdrawn=0" in run("sync", source)
+    assert "n_rows=5" in run("update", tmp_path, "--log", small_data)
 
 
 def test_a_query_from_the_command_line(spark, small_data, capsys):
