@@ -1,8 +1,13 @@
-"""Finding labelled texts that resemble an unlabelled one."""
+"""Finding labelled texts that resemble an unlabelled one.
+
+Two similar sets must share one of their few rarest trigrams (the prefix filter of Chaudhuri et al., ICDE 2006), and
+how few follows from the sizes of both. So texts are joined on their feature, such a trigram, and the size bands of
+both sides. The wording that many texts have in common is then seldom in a key, and no similar pair is missed.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.functions.text import fold, trigrams
@@ -14,76 +19,85 @@ from fitgrade.sources.tables import PAIR
 # Keeps the filters on the safe side of floating-point error at the threshold.
 _SLACK = 1e-9
 
+# The sizes in one band differ by less than this factor.
+_BAND_RATIO = 1.2
+
+_SIGNATURE = ["feature", "gram", "band", "known_band"]
+
 
 def similar_labels(pairs: DataFrame, labels: DataFrame, threshold: float = 0.6) -> DataFrame:
     """For each pair, every label of the same feature whose text is at least ``threshold`` similar.
 
     Similarity is the Jaccard index of the trigram sets of the folded texts. The search is exact, and it runs
-    on distinct folded texts, so a text that appears under many features and paddings is compared only once.
+    on distinct folded texts, so a text that appears in many cases and paddings is compared only once.
     """
-    folded = fold(F.col("raw_value"))
-    wanted = materialize(pairs.select(*PAIR, folded.alias("text")), "wanted")
-    known = labels.select(
-        "feature",
-        F.col("raw_value").alias("cached_value"),
-        F.col("level").alias("cached_level"),
-        folded.alias("known_text"),
+    wanted = materialize(_identified(pairs.select(PAIR)), "wanted")
+    known = _identified(labels.select(*PAIR, "level"))
+    ours, theirs = _trigram_sets(wanted), _trigram_sets(known)
+    candidates = _meetings(ours, theirs, threshold).distinct()
+
+    n_shared = F.array_size(F.array_intersect("grams", "known_grams"))
+    compared = (
+        lookup_join(candidates, theirs.selectExpr("id AS known_id", "grams AS known_grams"), ["known_id"], "inner")
+        .join(ours, "id")
+        .withColumn("n_shared", n_shared)
+        .selectExpr("id", "known_id", "n_shared / (size(grams) + size(known_grams) - n_shared) AS similarity")
     )
-    matches = similar_texts(wanted.select("text"), known.select("known_text"), threshold)
-    labelled = lookup_join(wanted.join(matches, "text"), known, ["feature", "known_text"], "inner")
-    return labelled.select(*PAIR, "cached_value", "cached_level", "similarity")
+    matches = wanted.join(compared.where(F.col("similarity") >= threshold), "id")
+    cached = known.selectExpr("id AS known_id", "raw_value AS cached_value", "level AS cached_level")
+    return lookup_join(matches, cached, ["known_id"], "inner").select(*PAIR, "cached_value", "cached_level", "similarity")
 
 
-def similar_texts(texts: DataFrame, known_texts: DataFrame, threshold: float) -> DataFrame:
-    """``text``, ``known_text`` and ``similarity`` for the similar texts of two one-column frames.
+def candidate_count(pairs: DataFrame, labels: DataFrame, threshold: float = 0.6) -> int:
+    """How many rows the join behind :func:`similar_labels` makes, to size a search before running it."""
+    return _meetings(_trigram_sets(_identified(pairs)), _trigram_sets(_identified(labels)), threshold).count()
 
-    Sets that similar must share one of their few rarest trigrams (the prefix filter of Chaudhuri et al.,
-    ICDE 2006), so only those are joined. Candidates whose sizes or remaining trigrams cannot reach the
-    threshold are dropped before the comparison (Xiao et al., WWW 2008).
-    """
+
+def _identified(pairs: DataFrame) -> DataFrame:
+    """Add the folded ``text``, and a short ``id`` that stands in for it and its feature in shuffles."""
+    folded = pairs.withColumn("text", fold(F.col("raw_value")))
+    return folded.withColumn("id", F.unhex(F.md5(F.to_json(F.array("feature", "text")))))
+
+
+def _trigram_sets(pairs: DataFrame) -> DataFrame:
+    distinct = pairs.select("id", "feature", "text").distinct()
+    # Partitioned by id, a set can be taken apart and put together again without a shuffle.
+    by_id = distinct.repartition(shuffle_partitions(pairs.sparkSession), "id")
+    return by_id.select("id", "feature", trigrams(F.col("text")).alias("grams"))
+
+
+def _meetings(ours: DataFrame, theirs: DataFrame, threshold: float) -> DataFrame:
+    """The ``id`` and ``known_id`` of two sets, once for each signature that they share."""
     if not 0 < threshold <= 1:
         raise ValueError("The similarity threshold must be above 0 and at most 1.")
-    ours, theirs = _trigram_sets(texts), _trigram_sets(known_texts)
     frequencies = theirs.select(F.explode("grams").alias("gram")).groupBy("gram").count()
+    frequencies = materialize(frequencies, "frequencies")
+    index = _signatures(theirs, frequencies, threshold)
+    index = index.toDF("feature", "gram", "known_band", "band", "known_id", "known_size", "known_n_left")
+    joined = lookup_join(_signatures(ours, frequencies, threshold), materialize(index, "signatures"), _SIGNATURE, "inner")
+    enough_left = F.least("n_left", "known_n_left") >= _overlap_needed(F.col("size"), F.col("known_size"), threshold)
+    return joined.where(enough_left).select("id", "known_id")
 
-    def known(frame: DataFrame) -> DataFrame:
-        return frame.toDF(*(name if name == "gram" else f"known_{name}" for name in frame.columns))
 
-    index = materialize(known(_rarest_trigrams(theirs, frequencies, threshold)), "trigrams")
-    needed = (F.col("size") + F.col("known_size")) * (threshold / (1 + threshold))
-    candidates = (
-        lookup_join(_rarest_trigrams(ours, frequencies, threshold), index, ["gram"], "inner")
-        .where(F.least("n_left", "known_n_left") >= needed - _SLACK)
-        .select("id", "known_id")
-        .distinct()
-    )
-    n_shared = F.col("n_shared")
-    similarity = n_shared / (F.array_size("grams") + F.array_size("known_grams") - n_shared)
-    return (
-        lookup_join(candidates, known(theirs), ["known_id"], "inner")
-        .join(ours, "id")
-        .withColumn("n_shared", F.array_size(F.array_intersect("grams", "known_grams")))
-        .select("text", "known_text", similarity.alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
+def _overlap_needed(size: Column, other_size: Column, threshold: float) -> Column:
+    return (size + other_size) * (threshold / (1 + threshold)) - _SLACK
 
 
-def _trigram_sets(texts: DataFrame) -> DataFrame:
-    """Each distinct text with its trigrams and a short ``id`` that stands in for it in shuffles."""
-    text = F.col("text")
-    distinct = texts.toDF("text").distinct().select(F.unhex(F.md5(text)).alias("id"), text)
-    # Partitioned by id, a set can be taken apart and put together again without a shuffle.
-    return distinct.repartition(shuffle_partitions(texts.sparkSession), "id").withColumn("grams", trigrams(text))
+def _band(size: Column) -> Column:
+    return F.floor(F.log(_BAND_RATIO, size)).cast("int")
 
 
-def _rarest_trigrams(sets: DataFrame, frequencies: DataFrame, threshold: float) -> DataFrame:
-    """The trigrams of each set, rarest first, for as long as enough are left (``n_left``) to match on."""
-    grams = lookup_join(sets.select("id", F.explode("grams").alias("gram")), frequencies, ["gram"])
-    ranked = grams.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))
-    size = F.col("size")
+def _signatures(sets: DataFrame, frequencies: DataFrame, threshold: float) -> DataFrame:
+    """For each band that a similar set can be in, a set's trigrams from the rarest on, while enough are left."""
+    grams = lookup_join(sets.select("id", "feature", F.explode("grams").alias("gram")), frequencies, ["gram"])
+    ranked = grams.groupBy("id", "feature").agg(F.sort_array(F.collect_list(F.struct("count", "gram"))).alias("ranked"))
+    size, n_left = F.col("size"), F.col("n_left")
+    smallest = F.ceil(size * threshold - _SLACK)
+    largest = F.floor(n_left * (1 + threshold) / threshold - size + _SLACK)
     return (
-        ranked.select("id", F.array_size("ranked").alias("size"), F.posexplode("ranked"))
+        ranked.select("id", "feature", F.array_size("ranked").alias("size"), F.posexplode("ranked"))
         .withColumn("n_left", size - F.col("pos"))
-        .where(F.col("col.count").isNotNull() & (F.col("n_left") >= size * threshold - _SLACK))
-        .select("col.gram", "id", size, "n_left")
+        .where(F.col("col.count").isNotNull() & (largest >= smallest))
+        .withColumn("known_band", F.explode(F.sequence(_band(smallest), _band(largest))))
+        .select("feature", "col.gram", _band(size).alias("band"), "known_band", "id", size, n_left)
     )

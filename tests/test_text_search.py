@@ -12,7 +12,7 @@ import pytest
 
 from fitgrade.models.label_model import fit_label_model, propose_levels
 from fitgrade.operators import pairs
-from fitgrade.operators.similarity import similar_labels
+from fitgrade.operators.similarity import candidate_count, similar_labels
 from fitgrade.operators.spelling import spelling_families
 from fitgrade.operators.trends import score_quantiles
 from fitgrade.queries import texts
@@ -69,6 +69,17 @@ def test_similar_labels_equal_those_from_comparing_all_texts(spark, threshold):
     assert_rows(similar_labels(pending, table_of(spark, LABEL_CACHE, *labels), threshold), expected)
 
 
+def test_candidates_follow_the_texts_and_matches_as_the_cache_grows_tenfold(spark):
+    def remarks(start, stop):
+        wording = "elt(INT(id % 3) + 1, 'Std from serial D', 'Order with kit T', 'Option code X')"
+        serial = "lpad(STRING(pmod(xxhash64(id), 100000000)), 8, '0')"
+        return spark.range(start, stop).selectExpr("STRING(id % 8) AS feature", f"{wording} || {serial} AS raw_value")
+
+    for n_texts in (1000, 10_000):
+        pending, labels = remarks(0, n_texts), remarks(n_texts, 2 * n_texts).selectExpr("*", "1 AS level")
+        assert candidate_count(pending, labels) < n_texts + 100 * similar_labels(pending, labels).count()
+
+
 @pytest.fixture
 def long_tail(spark):
     """Of 200,000 rows, texts hold 30, 0.5 and 0.24 percent, and the others occur once."""
