@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
+from fitgrade.llm.arrays import CHUNK_BYTES
+
 # Odd multipliers: the increment and the two mixing constants of the SplitMix64 generator.
 _BASE = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -35,3 +39,14 @@ class RollingHash:
     def of(self, starts: np.ndarray | slice, stops: np.ndarray | slice) -> np.ndarray:
         """The hash of each stretch, which depends on its bytes alone."""
         return scramble((self._sums[stops] - self._sums[starts]) * self._inverse_powers[starts])
+
+
+def hash_spans(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The hashes of stretches in order of start, a chunk at a time so that a long text needs little memory."""
+    hashes = np.empty(len(starts), np.uint64)
+    bounds = np.searchsorted(starts, range(0, len(data) + CHUNK_BYTES, CHUNK_BYTES))
+    for first, stop in pairwise(np.unique(bounds).tolist()):
+        lot, origin = slice(first, stop), starts[first]
+        rolling = RollingHash(np.frombuffer(data, np.uint8)[origin : stops[lot].max()])
+        hashes[lot] = rolling.of(starts[lot] - origin, stops[lot] - origin)
+    return hashes

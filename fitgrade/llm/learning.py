@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fitgrade.llm.arrays import offsets_of, run_starts
 from fitgrade.llm.documents import text_bytes
 from fitgrade.llm.execution import save_step, use_small_batches
-from fitgrade.llm.hashing import RollingHash
+from fitgrade.llm.hashing import hash_spans
 
 _BLANK, _SIGN, _LETTER = 0, 1, 2
 
@@ -46,11 +46,11 @@ class Tokens:
         self.is_word = kinds[self.starts] == _LETTER
         self.text_starts = offsets_of([len(text) + 1 for text in texts])
         self.counts = np.diff(np.searchsorted(self.starts, self.text_starts))
-        self._rolling = RollingHash(np.frombuffer(self.data.lower(), np.uint8))
 
     def hashes(self, n_bytes: int | None = None) -> np.ndarray:
         """A hash of each token, or of its first bytes, with A to Z in lower case."""
-        return self._rolling.of(self.starts, np.minimum(self.stops, self.starts + n_bytes) if n_bytes else self.stops)
+        stops = np.minimum(self.stops, self.starts + n_bytes) if n_bytes else self.stops
+        return hash_spans(self.data.lower(), self.starts, stops)
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:

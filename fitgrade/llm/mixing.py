@@ -55,7 +55,8 @@ def plan_mix(
     ranges = save_step(rows.groupBy("source", "range").agg(F.sum("size").alias("size")), "ranges")
     sources = ranges.groupBy("source").agg(F.sum("size").alias("source_size"))
     before_range = _size_before(Window.partitionBy("source").orderBy("range")).alias("before_range")
-    ranges = ranges.select("source", "range", before_range).join(_targets(sources, weights, share, max_epochs), "source")
+    targets = _targets(sources, weights, share, max_epochs)
+    ranges = ranges.select("source", "range", before_range).join(targets, "source")
 
     in_range = Window.partitionBy("source", "range").orderBy("key", "row.doc_id", "size")
     placed = rows.join(ranges, ["source", "range"]).withColumns(

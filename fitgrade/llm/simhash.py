@@ -89,7 +89,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, code_blocks: i
             nodes, roots = np.hstack([spanning_links(*tile, max_distance) for tile in sides])
             yield pa.record_batch({"node": nodes, "root": roots})
 
-    visitors = fingerprints.select("fingerprint").mapInArrow(visit_anchors, "anchor long, fingerprint long, is_home boolean")
+    visit = "anchor bigint, fingerprint bigint, is_home boolean"
+    visitors = fingerprints.select("fingerprint").mapInArrow(visit_anchors, visit)
     return _tiles(visitors, tile_size).mapInArrow(link_tiles, "node bigint, root bigint")
 
 
@@ -147,7 +148,8 @@ def _tiles(visitors: DataFrame, tile_size: int) -> DataFrame:
     is_resident, step = F.col("is_resident"), F.col("step")
     roles = F.when(F.col("is_home"), F.lit([True, False])).otherwise(F.lit([False]))
     n_steps = F.when(is_resident, F.col("n_columns")).otherwise(F.col("n_rows"))
-    seats = placed.withColumn("is_resident", F.explode(roles)).withColumn("step", F.explode(F.sequence(F.lit(0), n_steps - 1)))
+    steps = F.sequence(F.lit(0), n_steps - 1)
+    seats = placed.withColumn("is_resident", F.explode(roles)).withColumn("step", F.explode(steps))
     tile = F.when(is_resident, row * F.col("n_columns") + step).otherwise(step * F.col("n_columns") + column)
     tiles = seats.groupBy("anchor", tile.alias("tile")).agg(
         F.collect_list(F.when(is_resident, F.col("fingerprint"))).alias("residents"),
@@ -166,7 +168,7 @@ def _groups(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The ``fingerprint`` of each row, the ``root`` of each fingerprint, and the first document of each root."""
     if shingle_words < 1 or tile_size < 1 or not 0 <= max_distance <= 64 or code_blocks not in (None, 1, 2):
-        raise ValueError("Shingles and tiles must not be empty, the distance is 0 to 64, and the code has 1 or 2 blocks.")
+        raise ValueError("Sizes must be at least 1, the distance 0 to 64, and the code's blocks 1 or 2.")
     use_small_batches(documents.sparkSession)
     signed = documents.select("doc_id", *key_columns(), fingerprint(text_bytes(), shingle_words).alias("fingerprint"))
     signed = save_step(signed, "fingerprints")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from fitgrade.llm.arrays import owners, ranges, text_chunks
 from fitgrade.llm.documents import text_bytes, unpack
 from fitgrade.llm.execution import save_step, use_small_batches
-from fitgrade.llm.hashing import RollingHash
+from fitgrade.llm.hashing import hash_spans
 from fitgrade.llm.repeats import KeyedSpans, covered_runs, repeated_spans, stretches_around_shared, with_spans
 from fitgrade.llm.words import Words, without_words
 
@@ -71,7 +71,7 @@ def anchors(texts: list[bytes], window: int, period: int, cover: list[int]) -> K
     is_covered = np.isin(np.arange(period), cover)[places % period]
     rows, places = owners(n_places)[is_covered], places[is_covered]
     firsts = words.firsts[rows] + places
-    keys = RollingHash(np.frombuffer(words.data, np.uint8)).of(*words.byte_spans(firsts, firsts + width))
+    keys = hash_spans(words.data, *words.byte_spans(firsts, firsts + width))
     starts = np.maximum(places - period + 1, 0)
     return KeyedSpans(rows, starts, np.minimum(places + window, words.counts[rows]) - starts, keys[:, None])
 
@@ -95,4 +95,5 @@ def _cut_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
     for row in np.flatnonzero(spans.is_valid()).tolist():
         firsts, stops = covered_runs(spans[row])
         n_removed[row], kept[row] = (stops - firsts).sum(), without_words(texts[row].as_py(), firsts, stops)
-    return pa.StructArray.from_arrays([n_words, n_removed, pa.array(kept, pa.binary())], ["n_words", "n_removed", "kept"])
+    columns = {"n_words": n_words, "n_removed": n_removed, "kept": pa.array(kept, pa.binary())}
+    return pa.record_batch(columns).to_struct_array()

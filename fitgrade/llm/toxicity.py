@@ -76,8 +76,10 @@ class CleanSegments:
 
     def passages(self, scan: Column) -> Column:
         """The segments that chance would give less than once in a text of their length, with their ``surprise``."""
-        n_expected = F.log(self.rate * (scan["n_tokens"] + 1))
-        rated = F.transform(scan["segments"], lambda s: s.withField("surprise", self.decay * s["log_odds"] - n_expected))
+        log_expected = F.log(self.rate * (scan["n_tokens"] + 1))
+        rated = F.transform(
+            scan["segments"], lambda one: one.withField("surprise", self.decay * one["log_odds"] - log_expected)
+        )
         return F.filter(rated, lambda segment: segment["surprise"] > 0)
 
 
@@ -181,7 +183,11 @@ def _learn_lexicon(texts: DataFrame, settings: ToxicitySettings) -> Lexicon:
     if not n_clean or not n_toxic:
         return Lexicon(np.empty(0, np.int64), np.empty((3, 0)), settings)
     clean, toxic, share = F.col("clean"), F.col("toxic"), n_toxic / (n_clean + n_toxic)
-    cases = {_WITHOUT_A_CLEAN_TEXT: (clean - 1, toxic), _WITHOUT_A_TOXIC_TEXT: (clean, toxic - 1), _FOR_NEW_TEXTS: (clean, toxic)}
+    cases = {
+        _WITHOUT_A_CLEAN_TEXT: (clean - 1, toxic),
+        _WITHOUT_A_TOXIC_TEXT: (clean, toxic - 1),
+        _FOR_NEW_TEXTS: (clean, toxic),
+    }
     scores = [_log_odds(*cases[row], share, settings).alias(f"score_{row}") for row in sorted(cases)]
     buckets, *scores = counts.select("bucket", *scores).where(f"score_{_WITHOUT_A_CLEAN_TEXT} > 0").toArrow().columns
     return Lexicon(buckets.to_numpy(), np.stack([column.to_numpy() for column in scores]), settings)
@@ -192,7 +198,7 @@ def _log_odds(clean: Column, toxic: Column, toxic_share: float, settings: Toxici
     counts, shares = [F.greatest(count, F.lit(0)) for count in (clean, toxic)], (1 - toxic_share, toxic_share)
     n_uses, by_class = counts[0] + counts[1], list(zip(counts, shares, strict=True))
     in_clean, in_toxic = (F.log(count / share + settings.prior_texts) for count, share in by_class)
-    evidence = 2 * sum(F.when(count > 0, count * F.log(count / n_uses / share)).otherwise(0) for count, share in by_class)
+    evidence = 2 * sum(F.when(n > 0, n * F.log(n / n_uses / share)).otherwise(0) for n, share in by_class)
     return F.when(evidence >= settings.min_evidence, F.greatest(in_toxic - in_clean, F.lit(0.0))).otherwise(0.0)
 
 

@@ -33,7 +33,8 @@ def in_order(rows):
 
 
 def stored(folder, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in rows.to_pylist()]
 
 
 def prose(seed, n_words, vocabulary=5000):

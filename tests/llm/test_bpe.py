@@ -46,11 +46,13 @@ def test_ids_equal_those_of_another_library_and_decode_to_the_text(spark, file_n
     assert len(rows) == len(texts)
     for row in rows:
         assert row.token_ids == expected(row.text or "")
-        assert (row.n_tokens, row.decoded_text, row.decoded_bytes) == (len(row.token_ids), row.text or "", row.decoded_text.encode())
+        assert row.n_tokens == len(row.token_ids)
+        assert row.decoded_bytes.decode() == row.decoded_text == (row.text or "")
 
 
 def test_offsets_equal_those_of_encoding_each_text_whole(spark, vocabulary):
-    for row in bpe.encode(frame(spark, enumerate(awkward_texts(500))), vocabulary, offsets=True, decoded=True).collect():
+    documents = frame(spark, enumerate(awkward_texts(500)))
+    for row in bpe.encode(documents, vocabulary, offsets=True, decoded=True).collect():
         assert row.decoded_text == row.text
         assert list(zip(row.token_starts, row.token_ends, strict=True)) == vocabulary.tokenizer.encode(row.text).offsets
 

@@ -80,7 +80,8 @@ def test_junk_is_known_by_its_shape_in_unseen_words(spark):
         return kinds[number % 10] if number % 10 < 3 else " ".join(words)
 
     documents = frame(spark, [(n, sample(n, "a")) for n in range(400)])
-    labels, sharded = frame(spark, [(n, int(n % 10 >= 3)) for n in range(400)], LABELS), quality.QualitySettings(shard_rows=150)
+    labels = frame(spark, [(n, int(n % 10 >= 3)) for n in range(400)], LABELS)
+    sharded = quality.QualitySettings(shard_rows=150)
     model = quality.train(documents, labels, sharded)
     scored = quality.score(frame(spark, [(n, sample(n, "b")) for n in range(50)]), model).collect()
     assert all((row.score >= 0.5) == (row.doc_id % 10 >= 3) for row in scored)
@@ -90,7 +91,8 @@ def test_junk_is_known_by_its_shape_in_unseen_words(spark):
 @pytest.mark.parametrize(("module", "untrained"), [(quality, 0.5), (toxicity, 1 / (1 + math.exp(3)))])
 def test_odd_rows_and_empty_tables(spark, examples, module, untrained):
     rows = [(1, None), (None, ""), (2, " "), (3, "\0😀"), (3, "\0😀"), (4, "é" * 500_000)]
-    documents, model = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'old' AS score"), module.train(*examples)
+    documents = with_clashing_columns(frame(spark, rows)).selectExpr("*", "'old' AS score")
+    model = module.train(*examples)
     scored = module.score(documents, model).collect()
     assert len(scored) == len(rows) and all(0 <= row.score <= 1 for row in scored)
     assert len({row.score for row in scored if not (row.text or "").strip()}) == 1

@@ -124,7 +124,8 @@ def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     [suffix_dedup.remove_repeated_bytes, substring_dedup.remove_repeated_windows, simhash.drop_near_duplicates],
 )
 def test_extra_columns_pass_through_and_empty_tables_stay_empty(spark, operator):
-    documents = with_clashing_columns(frame(spark, [(1, prose(1, 100), "old")], "doc_id int, text string, N_Removed string"))
+    schema = "doc_id int, text string, N_Removed string"
+    documents = with_clashing_columns(frame(spark, [(1, prose(1, 100), "old")], schema))
     result = operator(documents)
     assert [result.first()[name] for name in CLASHING] == ["mine"] * len(CLASHING)
     assert [name.lower() for name in result.columns].count("n_removed") == 1
@@ -163,11 +164,13 @@ def test_links_connect_what_all_pairs_would(spark, max_distance, code_blocks, ti
 
 def test_near_copies_share_a_group(spark):
     base = prose(0, 3000)
-    texts = [*ODD_TEXTS, *(f"{base} {prose(n, 4 * n)}" for n in range(1, 25)), base.upper(), prose(1, 50_000), "a b c " * 9]
+    near_copies = [base.upper(), *(f"{base} {prose(n, 4 * n)}" for n in range(1, 25))]
+    texts = [*ODD_TEXTS, *near_copies, prose(1, 50_000), "a b c " * 9]
     fingerprints = [brute_force.simhash(text) for text in texts]
     groups = brute_force.components(fingerprints)
     first_ids = [min(map(fingerprints.index, groups[value])) for value in fingerprints]
     result = sorted(simhash.near_duplicate_groups(frame(spark, enumerate(texts))).collect())
     assert [(row.fingerprint % 2**64, row.component_id) for row in result] == list(zip(fingerprints, first_ids))
     assert len(set(first_ids)) < len(set(fingerprints))
-    assert {row.doc_id for row in simhash.drop_near_duplicates(frame(spark, enumerate(texts))).collect()} == set(first_ids)
+    kept = simhash.drop_near_duplicates(frame(spark, enumerate(texts))).collect()
+    assert sorted(row.doc_id for row in kept) == sorted(set(first_ids))

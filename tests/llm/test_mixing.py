@@ -10,6 +10,7 @@ from tests.llm import brute_force
 from tests.llm.brute_force import CLASHING, frame, rows_of, with_clashing_columns
 
 SIZED = "doc_id long, source string, size long"
+TEXTS = "doc_id long, source string, text string"
 
 
 def weights_of(spark, **weights):
@@ -25,7 +26,8 @@ def test_each_source_gives_exactly_its_budget_in_any_layout(spark):
     counts = {"hot": 900, "tiny": 3, "small": 95, "middling": 200, None: 150}
     rows = [(hash((len(source or ""), n)), source, n % 40) for source, count in counts.items() for n in range(count)]
     weights = {"hot": 1.0, "tiny": 5.0, "small": 3.0, "middling": 2.0, None: 1.5, "wordless": 4.0}
-    sized, table = frame(spark, [*rows, (0, "wordless", 0)], SIZED), frame(spark, weights.items(), "source string, weight double")
+    sized = frame(spark, [*rows, (0, "wordless", 0)], SIZED)
+    table = frame(spark, weights.items(), "source string, weight double")
     plan = plan_mix(sized, table).collect()
 
     sizes = {source: sum(row.size for row in plan if row.source == source) for source in weights}
@@ -42,8 +44,10 @@ def test_each_source_gives_exactly_its_budget_in_any_layout(spark):
 
 
 def test_odd_sizes_weights_and_ids(spark):
-    rows = [(1, "a", 4), (1, "a", 4), (None, "a", 2), (2, "a", None), (3, "a", -5), (4, "b", 50), (5, "c", 50), (6, "d", 9)]
-    plan = plan_mix(frame(spark, rows, SIZED).selectExpr("*", "'old' AS taken"), weights_of(spark, a=1.0, b=None, d=-1.0))
+    rows = [(1, "a", 4), (1, "a", 4), (None, "a", 2), (2, "a", None), (3, "a", -5)]
+    rows += [(4, "b", 50), (5, "c", 50), (6, "d", 9)]
+    sized = frame(spark, rows, SIZED).selectExpr("*", "'old' AS taken")
+    plan = plan_mix(sized, weights_of(spark, a=1.0, b=None, d=-1.0))
     assert plan.columns == ["doc_id", "source", "size", "taken", "source_size", "target"]
     assert rows_of(plan, "doc_id", "taken") == [(1, 12), (1, 12), (2, 0), (3, 0), (4, 0), (5, 0), (6, 0), (None, 6)]
 
@@ -51,12 +55,12 @@ def test_odd_sizes_weights_and_ids(spark):
 def test_the_mix_repeats_documents_and_cuts_the_last_one_between_words(spark):
     long_text = " x\n" * 200_000
     rows = [(1, "a", " one\t two\nthree "), (2, "b", "1 2 3 4 5"), (3, "a", None), (4, "a", " ")]
-    documents = with_clashing_columns(frame(spark, rows, "doc_id long, source string, text string")).selectExpr("*", "7 AS size")
+    documents = with_clashing_columns(frame(spark, rows, TEXTS)).selectExpr("*", "7 AS size")
     mix = mix_documents(documents, weights_of(spark, a=1.0))
     assert mix.columns == documents.columns
     assert rows_of(mix, "text") == [(" one\t two",), *[(" one\t two\nthree ",)] * 2]
     assert [mix.first()[name] for name in [*CLASHING, "size"]] == [*["mine"] * len(CLASHING), 7]
 
-    halved = mix_documents(frame(spark, [(1, "a", long_text)], "doc_id long, source string, text string"), weights_of(spark, a=1.0), share=0.5)
+    halved = mix_documents(frame(spark, [(1, "a", long_text)], TEXTS), weights_of(spark, a=1.0), share=0.5)
     assert halved.first().text == long_text[:299_999]
     assert mix_documents(documents.limit(0), cycled_weights(documents.limit(0), (1,))).collect() == []

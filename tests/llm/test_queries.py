@@ -13,13 +13,13 @@ from fitgrade.llm.execution import save_step
 from fitgrade.sources.tables import read_table
 from tests.helpers import assert_same_table, run_sql
 from tests.llm import brute_force
-from tests.llm.brute_force import CLASHING, stored, with_clashing_columns, words_of
+from tests.llm.brute_force import CLASHING, kept_bytes, stored, with_clashing_columns, words_of
 from tests.llm.test_bpe import independent_encoder
 
 ODD_ROWS = {
     "documents": [{"doc_id": -2}, {"doc_id": -1, "text": "", "source": ""}],
     "labels": [{"doc_id": -2, "quality": 0, "toxic": 0}, {"doc_id": -1}],
-    "embeddings": [{"vec_id": -20}, {"vec_id": -40, "embedding": [0.0] * 64}, {"vec_id": -60, "embedding": [None] * 64}],
+    "embeddings": [{"vec_id": -20}, *({"vec_id": n, "embedding": [x] * 64} for n, x in ((-40, 0.0), (-60, None)))],
     "pages": [{"page_id": -1}, *({"page_id": -n, "html": "é" * 50} for n in (2, 3, 4))],
 }
 
@@ -38,7 +38,9 @@ def texts(data):
     return dict(sorted(stored(data, "documents", "doc_id", "text")))
 
 
-@pytest.mark.parametrize("name", ["nearest_embeddings", "top_grid_products", "archived_pages", "repeated_windows_removed"])
+@pytest.mark.parametrize(
+    "name", ["nearest_embeddings", "top_grid_products", "archived_pages", "repeated_windows_removed"]
+)
 def test_a_query_equals_its_sql(spark, data, name):
     assert_same_table(getattr(queries, name)(spark, data).toArrow(), run_sql(data, getattr(queries_sql, name.upper())))
 
@@ -67,19 +69,22 @@ def test_token_round_trip(spark, data, texts):
 def test_near_duplicate_groups(spark, data, texts):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
     groups = brute_force.components(prints.values())
-    expected = [(one, f"{value:016x}", min(n for n in prints if prints[n] in groups[value])) for one, value in prints.items()]
+    first_ids = {value: min(n for n in prints if prints[n] in group) for value, group in groups.items()}
+    expected = [(doc_id, f"{value:016x}", first_ids[value]) for doc_id, value in prints.items()]
     assert sorted(queries.near_duplicate_groups(spark, data).collect()) == expected
 
 
 def test_repeated_bytes_removed(spark, data, texts):
     expected = [
-        (doc_id, len(gone), sum(gone), (b"\0" + gone).count(b"\0\1"), sha256(brute_force.kept_bytes(text, gone)).hexdigest())
+        (doc_id, len(gone), sum(gone), (b"\0" + gone).count(b"\0\1"), sha256(kept_bytes(text, gone)).hexdigest())
         for (doc_id, text), gone in zip(texts.items(), brute_force.removed_bytes(texts.values(), 400), strict=True)
     ]
     assert sorted(queries.repeated_bytes_removed(spark, data).collect()) == expected
 
 
-@pytest.mark.parametrize(("query", "label", "rare"), [(queries.quality_scores, "quality", 0), (queries.toxicity_scores, "toxic", 1)])
+@pytest.mark.parametrize(
+    ("query", "label", "rare"), [(queries.quality_scores, "quality", 0), (queries.toxicity_scores, "toxic", 1)]
+)
 def test_accuracy_on_held_out_labels(spark, large_data, query, label, rare):
     judged = query(spark, large_data).where("held_out").join(read_table(spark, large_data, "labels"), "doc_id")
     outcomes = Counter((row[label] == rare, row.predicted == rare) for row in judged.collect())
@@ -91,14 +96,16 @@ def test_accuracy_on_held_out_labels(spark, large_data, query, label, rare):
 def test_held_out_labels_change_no_score(spark, data, tmp_path, query):
     scores = query(spark, data)
     flips = [f"IF(held_out, 1 - {name}, {name}) AS {name}" for name in ("quality", "toxic")]
-    read_table(spark, data, "labels").join(scores, "doc_id").selectExpr("doc_id", *flips).write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = read_table(spark, data, "labels").join(scores, "doc_id").selectExpr("doc_id", *flips)
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     read_table(spark, data, "documents").select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(query(spark, str(tmp_path)).collect()) == sorted(scores.collect())
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data):
     plain = read_table(spark, data, "documents")
-    odd = plain.where("doc_id BETWEEN 0 AND 9").unionByName(plain.where("doc_id = 11").drop("doc_id"), allowMissingColumns=True)
+    without_id = plain.where("doc_id = 11").drop("doc_id")
+    odd = plain.where("doc_id BETWEEN 0 AND 9").unionByName(without_id, allowMissingColumns=True)
     docs = with_clashing_columns(plain.unionByName(odd)).selectExpr("*", "'mine' AS score", "'mine' AS n_words")
     columns, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
@@ -116,14 +123,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data):
     assert distinct == [row for place, row in enumerate(good) if groups[prints[place]].isdisjoint(prints[:place])]
 
     left = zip(distinct, brute_force.kept_words([row.text for row in distinct], 20), strict=True)
-    assert [(row.doc_id, words_of(row.text)) for row in cut] == [(row.doc_id, words) for row, words in left if words or not row.text]
+    expected = [(row.doc_id, words) for row, words in left if words or not row.text]
+    assert [(row.doc_id, words_of(row.text)) for row in cut] == expected
 
     n_before, n_after = (sum(len(words_of(row.text)) for row in rows) for rows in (cut, mixed))
     assert abs(n_after - n_before) <= 11 and max(Counter(row.doc_id for row in mixed).values()) == 3
-    assert all(row.n_chars == len(row.text) and {row[name] for name in [*CLASHING, "score", "n_words"]} == {"mine"} for row in mixed)
+    assert all(row.n_chars == len(row.text) for row in mixed)
+    assert {row[name] for row in mixed for name in [*CLASHING, "score", "n_words"]} == {"mine"}
 
     encode = independent_encoder()
-    assert sorted((row.doc_id, row.token_ids) for row in tokenized) == sorted((row.doc_id, encode(row.text)) for row in mixed)
+    expected = sorted((row.doc_id, encode(row.text)) for row in mixed)
+    assert sorted((row.doc_id, row.token_ids) for row in tokenized) == expected
     assert all(row.round_trips for row in tokenized)
 
 

@@ -27,7 +27,8 @@ def on_grid(vectors):
 @pytest.mark.parametrize("block_values", [700, 10**6])
 def test_nearest_neighbours_are_exact(spark, block_values):
     rows = vectors_with_ties_and_odd_rows()
-    found = nearest_neighbours(frame(spark, rows[:70], VECTORS), frame(spark, rows, VECTORS), 7, block_values=block_values)
+    queries, candidates = (frame(spark, some, VECTORS) for some in (rows[:70], rows))
+    found = nearest_neighbours(queries, candidates, 7, block_values=block_values)
     usable = [row for row in rows if is_finite(row[1]) and any(row[1])]
     assert sorted(found.collect()) == top_k([row for row in usable if row[0] < rows[70][0]], usable, 7)
 
@@ -52,7 +53,8 @@ def test_few_repeated_and_missing_rows(spark, search):
     rows = [(1, [2]), (1, [2]), (2, [5]), (2, [3]), (None, [9])]
     vectors = frame(spark, rows, "vec_id int, embedding array<int>").selectExpr("*", "0 AS tile_row", "0 AS score")
     assert sorted(search(vectors, vectors).collect()) == [(1, 1, 2, 6), (2, 1, 1, 6)]
-    for queries, candidates in ((vectors, vectors.limit(0)), (vectors.limit(0), vectors), [vectors.where("vec_id = 1")] * 2):
+    none, one = vectors.limit(0), vectors.where("vec_id = 1")
+    for queries, candidates in ((vectors, none), (none, vectors), (one, one)):
         assert search(queries, candidates).collect() == []
 
 
@@ -71,4 +73,4 @@ def test_segment_bounds_tighten_and_prune_smooth_vectors():
     twentieth = np.sort(products, axis=1)[:, -20]
     assert SegmentIndex(walks).survivors(resolutions(queries), slice(None), twentieth).mean() < 0.02
     rows, columns, _ = SegmentIndex(walks).search(queries, 20)
-    assert sorted(zip(rows, columns, strict=True)) == list(zip(*np.nonzero(products >= twentieth[:, None]), strict=True))
+    assert sorted(np.column_stack([rows, columns]).tolist()) == np.argwhere(products >= twentieth[:, None]).tolist()

@@ -45,7 +45,8 @@ def test_equal_payloads_are_stored_once_and_all_come_back(spark, tmp_path):
 
 
 def test_files_are_gzip_members_of_standard_records(spark, tmp_path):
-    archived(spark, tmp_path / "out", [(1, "http://a.invalid/\r\nWARC-Type: forged", PAGE), (2, "http://b.invalid/", PAGE)])
+    rows = [(1, "http://a.invalid/\r\nWARC-Type: forged", PAGE), (2, "http://b.invalid/", PAGE)]
+    archived(spark, tmp_path / "out", rows)
     content, records = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("*.warc.gz")), {}
     while content:
         member = zlib.decompressobj(wbits=31)
@@ -75,7 +76,8 @@ def test_other_tools_archives_are_deduplicated_with_fresh_headers(spark, tmp_pat
     rows = warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "out")), with_payloads=True).collect()
     assert sorted(row.record_type for row in rows) == ["response", "revisit", "revisit"]
     assert sorted(row.url for row in rows) == [f"http://{number}.invalid/" for number in (1, 2, 3)]
-    assert {(row.http_headers, row.payload, row.record_id[:10]) for row in rows} == {(headers, PAGE.encode(), "<urn:uuid:")}
+    assert {(row.http_headers, row.payload) for row in rows} == {(headers, PAGE.encode())}
+    assert all(row.record_id.startswith("<urn:uuid:") for row in rows)
 
 
 def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
@@ -84,7 +86,8 @@ def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(sound) + gzip.compress(sound)[:30])
     (tmp_path / "noise.warc").write_bytes(sound + b"noise")
     records = warc.read_archives(spark, str(tmp_path))
-    assert rows_of(records.selectExpr("payload", "problem IS NULL AS sound")) == [(None, False)] * 3 + [(b"whole", True)] * 3
+    found = rows_of(records.selectExpr("payload", "problem IS NULL AS sound"))
+    assert found == [(None, False)] * 3 + [(b"whole", True)] * 3
     with pytest.raises(ValueError, match="is damaged"):
         warc.deduplicate_archives(spark, str(tmp_path), str(tmp_path / "out"))
 
