@@ -7,6 +7,8 @@ null and repeated ids, extra columns and empty tables are treated as each stage'
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from fitgrade.llm import bpe, mixing, quality, simhash, substring_dedup
 from fitgrade.llm.documents import restore, set_aside
 from fitgrade.llm.execution import save_step
 from fitgrade.llm.queries import QUALITY_THRESHOLD, SOURCE_WEIGHTS, training_labels
+from fitgrade.session import build_session
 from fitgrade.sources.tables import read_table
 
 
@@ -65,3 +68,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _with_true_lengths(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.folder).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
