@@ -135,7 +135,8 @@ def try_request(classifier: Classifier, request: str, n_pairs: int, policy: Requ
     asked_wait = 0.0
     for attempt in range(1, policy.attempts + 1):
         if attempt > 1:
-            time.sleep(max(policy.first_wait_seconds * 2 ** (attempt - 2), min(asked_wait, policy.longest_wait_seconds)))
+            usual_wait = policy.first_wait_seconds * 2 ** (attempt - 2)
+            time.sleep(max(usual_wait, min(asked_wait, policy.longest_wait_seconds)))
         try:
             status, body, asked_wait = STATUS_OK, classifier(request), 0.0
         except Exception as error:

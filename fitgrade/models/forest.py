@@ -10,7 +10,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitgrade.models.design import SEED
 from fitgrade.sources.tables import small_frame

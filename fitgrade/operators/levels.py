@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.functions.rules import rule_level, rule_token
@@ -63,9 +63,15 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
     return matched.select(*rows.columns, level.alias("level"), source.alias("source"), "confidence")
 
 
+def level_columns() -> list[Column | str]:
+    """The level table's columns of graded rows. An unresolved cell keeps its text, for labels that come later."""
+    text = F.when(F.col("source") == UNRESOLVED, F.col("raw_value"))
+    return [*CELL, "level", "source", text.alias("unresolved_text")]
+
+
 def equipment_levels(equipment: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
     """The level table: one row per core equipment cell, with its level and where that came from."""
-    return grade(equipment, labels, profile).select(*CELL, "level", "source")
+    return grade(equipment, labels, profile).select(level_columns())
 
 
 def count_by_source(levels: DataFrame) -> DataFrame:

@@ -45,7 +45,8 @@ def similar_labels(pairs: DataFrame, labels: DataFrame, threshold: float = 0.6)
     )
     matches = wanted.join(compared.where(F.col("similarity") >= threshold), "id")
     cached = known.selectExpr("id AS known_id", "raw_value AS cached_value", "level AS cached_level")
-    return lookup_join(matches, cached, ["known_id"], "inner").select(*PAIR, "cached_value", "cached_level", "similarity")
+    labelled = lookup_join(matches, cached, ["known_id"], "inner")
+    return labelled.select(*PAIR, "cached_value", "cached_level", "similarity")
 
 
 def candidate_count(pairs: DataFrame, labels: DataFrame, threshold: float = 0.6) -> int:
@@ -74,7 +75,8 @@ def _meetings(ours: DataFrame, theirs: DataFrame, threshold: float) -> DataFrame
     frequencies = materialize(frequencies, "frequencies")
     index = _signatures(theirs, frequencies, threshold)
     index = index.toDF("feature", "gram", "known_band", "band", "known_id", "known_size", "known_n_left")
-    joined = lookup_join(_signatures(ours, frequencies, threshold), materialize(index, "signatures"), _SIGNATURE, "inner")
+    index = materialize(index, "signatures")
+    joined = lookup_join(_signatures(ours, frequencies, threshold), index, _SIGNATURE, "inner")
     enough_left = F.least("n_left", "known_n_left") >= _overlap_needed(F.col("size"), F.col("known_size"), threshold)
     return joined.where(enough_left).select("id", "known_id")
 

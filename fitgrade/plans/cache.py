@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.operators.pairs import uncached
 from fitgrade.operators.replies import answered_pairs, first_labels
+from fitgrade.profiles import Profile
 from fitgrade.session import concurrently
 from fitgrade.sources.label_files import file_problems, label_entries, oldest_labels, with_column_names
 from fitgrade.sources.scratch import materialize

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.functions.text import is_filled
-from fitgrade.operators.levels import grade
+from fitgrade.operators.levels import grade, level_columns
 from fitgrade.plans.score import RescoreReport, update_levels
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
@@ -66,5 +66,5 @@ def correct_and_rescore(store: Store, changes: DataFrame, profile: Profile = VEH
     """Apply changes and bring the stored levels and scores of the touched vehicles in line with them."""
     graded = grade(apply_changes(store, changes).winners, store.read_or_empty(LABEL_CACHE), profile)
     still_there = is_filled(F.col("raw_value"))
-    figures = [F.when(still_there, F.col(name)).alias(name) for name in ("level", "source")]
-    return update_levels(store, graded.select(*CELL, *figures))
+    figures = {name: F.when(still_there, F.col(name)) for name in ("level", "source")}
+    return update_levels(store, graded.withColumns(figures).select(level_columns()))

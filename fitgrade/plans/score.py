@@ -8,12 +8,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fitgrade.operators.levels import equipment_levels
+from fitgrade.operators.joins import lookup_join
+from fitgrade.operators.levels import equipment_levels, level_columns
 from fitgrade.operators.scores import vehicle_scores
 from fitgrade.profiles import BY_LABEL, SOURCES, UNRESOLVED, VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
-from fitgrade.sources.tables import CELL, EQUIPMENT, LABEL_CACHE, LEVEL_TABLE, SCORE_TABLE
+from fitgrade.sources.tables import CELL, EQUIPMENT, LABEL_CACHE, LEVEL_TABLE, PAIR, SCORE_TABLE
 
 log = logging.getLogger(__name__)
 
@@ -68,11 +69,14 @@ def current_scores(store: Store, profile: Profile = VEHICLES) -> DataFrame:
 
 
 def apply_new_labels(store: Store, profile: Profile = VEHICLES) -> RescoreReport:
-    """Give the unresolved level rows the labels that the cache has gained, and rescore only their vehicles."""
+    """Give the unresolved level rows the labels that the cache has gained, and rescore only their vehicles.
+
+    Those rows have kept their texts, so the equipment is not read.
+    """
     unresolved = store.read(LEVEL_TABLE).where(F.col("source") == UNRESOLVED)
-    graded = equipment_levels(store.read(EQUIPMENT), store.read_or_empty(LABEL_CACHE), profile)
-    # Both sides are cut down to the few rows that the rules miss before they meet.
-    return update_levels(store, graded.where(F.col("source") == BY_LABEL).join(unresolved, CELL, "left_semi"))
+    cells = materialize(unresolved.selectExpr(*CELL, "unresolved_text AS raw_value"), "unresolved")
+    labelled = lookup_join(cells, store.read_or_empty(LABEL_CACHE).select(*PAIR, "level"), PAIR, "inner")
+    return update_levels(store, labelled.withColumn("source", F.lit(BY_LABEL)).select(level_columns()))
 
 
 def update_levels(store: Store, changed: DataFrame) -> RescoreReport:

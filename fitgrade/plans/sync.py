@@ -75,7 +75,8 @@ def sync_csv(store: Store, source: str | DataFrame, profile: Profile = VEHICLES)
         outcomes = outcomes.unionByName(new.join(store.appended(SEEN_RECORDS, tag), "fingerprint"))
     if counts["withdrawn"]:
         _withdraw(store, matched.where("outcome = 'withdrawn'").select("vehicle_id"))
-    report = SyncReport(**counts, rejected_records=n_rejected, outcomes=outcomes.select("vehicle_id", "outcome", "record_no"))
+    outcomes = outcomes.select("vehicle_id", "outcome", "record_no")
+    report = SyncReport(**counts, rejected_records=n_rejected, outcomes=outcomes)
     log.info("%s", report)
     return report
 

@@ -41,7 +41,7 @@ def _labelled_cells(store: Store) -> DataFrame:
 
 def resolve_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every core equipment cell with its level, and whether that came from a rule, a label or nowhere."""
-    return equipment_levels(*equipment_and_labels(spark, data_dir))
+    return equipment_levels(*equipment_and_labels(spark, data_dir)).drop("unresolved_text")
 
 
 def source_counts(spark: SparkSession, data_dir: str) -> DataFrame:

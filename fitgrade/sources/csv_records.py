@@ -126,7 +126,9 @@ def _crossing_records(lines: DataFrame) -> DataFrame:
     edges = lines.mapInArrow(csv_blocks.edge_lines, f"{lines.schema.toDDL()}, line bigint")
     in_head = F.col("line") < F.col("body_start")
     head = F.expr("(head_of AS crossing, head_unclosed AS unclosed, head_record AS first, line AS place)")
-    tail = F.expr("(head_of + 1 AS crossing, tail_unclosed AS unclosed, tail_record AS first, line - body_stop AS place)")
+    tail = F.expr(
+        "(head_of + 1 AS crossing, tail_unclosed AS unclosed, tail_record AS first, line - body_stop AS place)"
+    )
     edges = edges.select("file_name", "block", "text", F.when(in_head, head).otherwise(tail).alias("edge"))
     edges = materialize(edges.select("file_name", "block", "text", "edge.*"), "edges")
 

@@ -74,7 +74,7 @@ SCHEMAS = {
     ),
     FAILED_PAIRS: "feature string, raw_value string",
     JUDGED_REPLIES: "reply_id bigint, replied_at timestamp, attempt int, verdict string",
-    LEVEL_TABLE: "vehicle_id bigint, feature string, level int, source string",
+    LEVEL_TABLE: "vehicle_id bigint, feature string, level int, source string, unresolved_text string",
     SCORE_TABLE: "vehicle_id bigint, equipment_score double, n_features_scored bigint",
     CHANGES: _CHANGE,
     APPLIED_CHANGES: _CHANGE,

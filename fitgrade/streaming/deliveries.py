@@ -65,7 +65,8 @@ def _layout(store: Store, records: DataFrame, profile: Profile) -> dict[str, str
     with suppress(FileNotFoundError):
         return json.loads(files.read_note(store.spark, files.join(files.latest_version(store.spark, folder), "types")))
     headers = records.where(csv_delivery.is_some_header(profile)).groupBy("file_name")
-    for _, header in sorted(row.first for row in headers.agg(F.min(F.struct("record_no", "record")).alias("first")).collect()):
+    first_of_each_file = headers.agg(F.min(F.struct("record_no", "record"))).collect()
+    for _, header in sorted(first for _, first in first_of_each_file):
         with suppress(csv_delivery.DeliveryError):
             columns = csv_delivery.columns_named_by(header, profile)
             require_columns(columns, profile)

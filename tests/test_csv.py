@@ -80,7 +80,8 @@ def test_records_within_a_block_are_not_shuffled(spark, tmp_path, capsys):
 def test_what_other_tools_write_is_accepted(spark):
     texts = ['2011.0,1,17" wheels\r', '2.012E3,1, "x" y', '"2013.",1,a""b', "2011.5", "1e30"]
     delivery = read_delivery(spark, records_of(spark, f'\ufeff"model_yr",{HEADER}\r', *texts))
-    assert_rows(delivery.accepted.select("model_yr", "drive_train"), [(2011, '17" wheels'), (2012, ' "x" y'), (2013, 'a""b')])
+    expected = [(2011, '17" wheels'), (2012, ' "x" y'), (2013, 'a""b')]
+    assert_rows(delivery.accepted.select("model_yr", "drive_train"), expected)
     assert_rows(delivery.rejected.select("record", "reason"), [("2011.5", "bad_number"), ("1e30", "bad_number")])
 
 

@@ -87,7 +87,7 @@ def test_scoring(store, small_data, feed, check):
     store.copy_from(small_data, tables.LABEL_CACHE)
     store.replace(tables.LEVEL_TABLE, table_of(store.spark, tables.LEVEL_TABLE, (-1, "left over")))
     feed(tables.EQUIPMENT, lambda rows: follow_equipment(store, rows), tables.SCORE_TABLE)
-    check(store.read(tables.LEVEL_TABLE), scoring_sql.RESOLVE_LEVELS)
+    check(store.read(tables.LEVEL_TABLE).drop("unresolved_text"), scoring_sql.RESOLVE_LEVELS)
     check(store.read(tables.SCORE_TABLE), scoring_sql.BUILD_EQUIPMENT_SCORES)
 
 

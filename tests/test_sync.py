@@ -17,7 +17,8 @@ BY_VEHICLE = (tables.VEHICLE_TABLE, tables.EQUIPMENT, tables.LEVEL_TABLE, tables
 
 
 def edition(spark, records):
-    rows = [(number, "a.csv", record) for number, record in enumerate([f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}", *records])]
+    header = f"\N{ZERO WIDTH NO-BREAK SPACE}{HEADER}"
+    rows = [(number, "a.csv", record) for number, record in enumerate([header, *records])]
     return table_of(spark, tables.CSV_RECORDS, *rows)
 
 

@@ -67,7 +67,8 @@ def test_an_older_change_in_a_later_run_neither_overrides_nor_revives(spark, sco
 
 def delivery(spark, *texts):
     """Rated cars, each with its texts for three features."""
-    rows = small_frame(spark, [(n, *row) for n, row in enumerate(texts)], "row_no long, abs string, adl string, ars string")
+    schema = "row_no long, abs string, adl string, ars string"
+    rows = small_frame(spark, [(n, *row) for n, row in enumerate(texts)], schema)
     blank = ("make", "model", "vehicle_class", "drive_train", "body_frame", "num_of_seating")
     fixed = ("2015L AS model_yr", "'PC' AS vehicle_type", "1D AS curb_weight", "4D AS overall_stars")
     return rows.selectExpr("*", *fixed, *(f"STRING(NULL) AS {name}" for name in blank))
@@ -96,4 +97,5 @@ def test_an_update_publishes_what_a_full_rebuild_would(spark, store, tmp_path):
         assert update_and_publish(store, arrivals, tmp_path, single_file=True)[0] == expected
         assert_like_a_rebuild(store)
         published = csv.DictReader((tmp_path / "dashboard.csv").read_text().splitlines())
-        assert [(float(row["equipment_score"]), row["n_features_scored"]) for row in published] == [(1.5, "2"), (4 / 3, "3")]
+        scores = [(float(row["equipment_score"]), row["n_features_scored"]) for row in published]
+        assert scores == [(1.5, "2"), (4 / 3, "3")]
