@@ -24,7 +24,7 @@ from fitgrade.llm.execution import save_step, use_small_batches
 from fitgrade.llm.hashing import scramble, top_bits
 from fitgrade.llm.learning import Tokens, labelled_texts, logistic
 
-# The rows of a lexicon's scores.
+# The rows of a lexicon's scores. A labelled text is scanned by the row of its label, which leaves it uncounted.
 _WITHOUT_A_CLEAN_TEXT, _WITHOUT_A_TOXIC_TEXT, _FOR_NEW_TEXTS = 0, 1, 2
 
 # The intercept and slope that the calibration leans to, by which a text without passages is taken for clean.
@@ -43,6 +43,7 @@ class ToxicitySettings:
         stem_bytes: A word's first bytes are its stem, through which its unseen forms are known.
         prior_texts: The weight of the Dirichlet prior: so many texts that use a word alike in both classes.
         min_evidence: The likelihood-ratio statistic from which a word's lean to toxic texts is believed.
+        margin: A word counts only by what its log-odds exceed this, so mild leanings cannot add up in a long text.
         token_cost: What every token takes off a segment's score, which decides how thin a passage may be.
         max_training_rows: The most labelled ids to learn from.
     """
@@ -51,6 +52,7 @@ class ToxicitySettings:
     stem_bytes: int = 5
     prior_texts: float = 10.0
     min_evidence: float = 12.0
+    margin: float = 1.5
     token_cost: float = 0.02
     max_training_rows: int = 100_000
 
@@ -60,7 +62,7 @@ DEFAULT_SETTINGS = ToxicitySettings()
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The buckets that lean to toxic texts, and three rows of their log-odds: see ``_FOR_NEW_TEXTS``."""
+    """The buckets that lean to toxic texts, and three rows of their scores."""
 
     buckets: np.ndarray
     scores: np.ndarray
@@ -194,12 +196,13 @@ def _learn_lexicon(texts: DataFrame, settings: ToxicitySettings) -> Lexicon:
 
 
 def _log_odds(clean: Column, toxic: Column, toxic_share: float, settings: ToxicitySettings) -> Column:
-    """How much a bucket that so many texts use raises the odds of toxic; 0 unless it does so beyond chance."""
+    """How much a bucket that so many texts use raises the log-odds of toxic, beyond chance and the margin."""
     counts, shares = [F.greatest(count, F.lit(0)) for count in (clean, toxic)], (1 - toxic_share, toxic_share)
     n_uses, by_class = counts[0] + counts[1], list(zip(counts, shares, strict=True))
     in_clean, in_toxic = (F.log(count / share + settings.prior_texts) for count, share in by_class)
     evidence = 2 * sum(F.when(n > 0, n * F.log(n / n_uses / share)).otherwise(0) for n, share in by_class)
-    return F.when(evidence >= settings.min_evidence, F.greatest(in_toxic - in_clean, F.lit(0.0))).otherwise(0.0)
+    excess = F.greatest(in_toxic - in_clean - settings.margin, F.lit(0.0))
+    return F.when(evidence >= settings.min_evidence, excess).otherwise(0.0)
 
 
 def _scan(spark: SparkSession, lexicon: Lexicon, text: Column, scores_row: Column) -> Column:
