@@ -36,7 +36,7 @@ class QualitySettings:
         hash_bits: There are ``2 ** hash_bits`` weights, which bounds the model that is broadcast.
         longest_ngram: The most words in a feature.
         max_training_rows: The most labelled ids to learn from.
-        shard_rows: About how many texts one task learns from.
+        shard_rows, shard_bytes: About the most texts that one task learns from, and the most bytes of them.
         epochs: How often a task goes through its shard.
         alpha, beta: A weight's learning rate is ``alpha / (beta + root of its summed squared gradients)``.
         l1, l2: The penalties. The first keeps the weights of rare n-grams at exactly 0.
@@ -46,6 +46,7 @@ class QualitySettings:
     longest_ngram: int = 2
     max_training_rows: int = 50_000
     shard_rows: int = 2000
+    shard_bytes: int = 16 << 20
     epochs: int = 5
     alpha: float = 4.0
     beta: float = 0.5
@@ -72,8 +73,9 @@ def train(documents: DataFrame, labels: DataFrame, settings: QualitySettings = D
     text the model has no weights, and scores everything 0.5.
     """
     texts = labelled_texts(documents, labels, settings.max_training_rows)
-    n_texts = texts.count()
-    shard = F.pmod(F.xxhash64("text"), F.lit(max(1, ceil(n_texts / settings.shard_rows))))
+    n_texts, n_bytes = texts.select(F.count("*"), F.sum(F.length("text"))).first()
+    n_shards = max(1, ceil(n_texts / settings.shard_rows), ceil((n_bytes or 0) / settings.shard_bytes))
+    shard = F.pmod(F.xxhash64("text"), F.lit(n_shards))
 
     def train_shard(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("text")

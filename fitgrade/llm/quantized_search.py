@@ -12,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitgrade.llm.tiles import BLOCK_VALUES, search_tiles, squared_length
+from fitgrade.llm.tiles import BLOCK_VALUES, pair_products, search_tiles, squared_length
 
 _LARGEST_CODE = 127
 
 # Widens every bound by this share of the vectors' lengths, which is far more than double precision loses.
 _ROUNDING = 1e-9
-_PRODUCTS_AT_ONCE = 1 << 20
 
 
 def nearest_neighbours(
@@ -64,10 +63,4 @@ class Quantized:
         lower, upper = self.bounds(Quantized(queries))
         kth = max(0, len(self.vectors) - k)
         rows, columns = np.nonzero(upper >= np.partition(lower, kth, axis=1)[:, kth, None])
-        scores = np.empty(len(rows))
-        step = max(1, _PRODUCTS_AT_ONCE // queries.shape[1])
-        for start in range(0, len(rows), step):
-            lot = slice(start, start + step)
-            # A running sum adds in one fixed order, so equal vectors tie exactly in whichever tile they lie.
-            scores[lot] = np.cumsum(queries[rows[lot]] * self.vectors[columns[lot]], axis=1)[:, -1] + 0.0
-        return rows, columns, scores
+        return rows, columns, pair_products(queries, self.vectors, rows, columns)

@@ -3,6 +3,7 @@
 Over a segment of ``n`` components, the squared distance of two vectors is at least ``n`` times that of their
 (mean, deviation) pairs (Hwang, Han and Ahn, "A Fast Nearest Neighbor Search Algorithm by Nonlinear Embedding",
 CVPR 2012). Those statistics keep a vector's length, so their inner product bounds the true one from above.
+Only the pairs whose bound reaches their query's k-th best score so far, at every resolution, are scored exactly.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitgrade.llm.arrays import place_in_run, run_starts
-from fitgrade.llm.tiles import BLOCK_VALUES, search_tiles, squared_length
+from fitgrade.llm.tiles import BLOCK_VALUES, pair_products, search_tiles, squared_length
 
 # Vectors of a smaller squared length have inner products that fit 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
@@ -26,7 +27,7 @@ _ROUNDING = 1e-9
 # Candidates come in growing lots, so that few are scored before there is a score to beat.
 _FIRST_LOT, _LARGEST_LOT = 128, 2048
 
-# While more than this share of the pairs is left, one matrix product is faster than picking them out.
+# While more than this share of the pairs is left, bounding all in one matrix product is faster than picking them out.
 _DENSE_SHARE = 1 / 32
 
 
@@ -53,21 +54,24 @@ def top_inner_products(
     return search_tiles(*usable, k, lambda block: SegmentIndex(block).search, pa.int64(), block_values)
 
 
-def segment_statistics(vectors: np.ndarray, segment_length: int) -> np.ndarray:
-    """Each segment's mean and deviation, times the root of its length. The last segment may be shorter."""
-    starts = np.arange(0, vectors.shape[1], segment_length)
+def segment_statistics(vectors: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The mean and deviation of the segment from each start, times the root of its length."""
     sizes = np.diff(starts, append=vectors.shape[1])
     means = np.add.reduceat(vectors, starts, axis=1) / sizes
     spreads = np.add.reduceat((vectors - np.repeat(means, sizes, axis=1)) ** 2, starts, axis=1)
-    return np.hstack([means * np.sqrt(sizes), np.sqrt(spreads)])
+    return np.hstack([means * np.sqrt(sizes), np.sqrt(spreads[:, sizes > 1])])
 
 
 def resolutions(vectors: np.ndarray) -> list[np.ndarray]:
-    """The statistics of one segment for the whole vector, and then of ever shorter ones, down to two components."""
-    lengths = [2]
-    while lengths[-1] < vectors.shape[1]:
+    """The statistics of one segment for the whole vector, and then of ever shorter ones.
+
+    The last resolution splits three quarters of the pairs, which vectors without smooth stretches need.
+    """
+    width, lengths = vectors.shape[1], [2]
+    while lengths[-1] < width:
         lengths.append(4 * lengths[-1])
-    return [segment_statistics(vectors, length) for length in reversed(lengths)]
+    cuts = [np.arange(0, width, length) for length in reversed(lengths)]
+    return [segment_statistics(vectors, starts) for starts in (*cuts, np.union1d(cuts[-1], np.arange(3 * width // 4)))]
 
 
 class SegmentIndex:
@@ -82,16 +86,13 @@ class SegmentIndex:
     def search(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query rows, candidate rows and scores of the pairs that reach their query's k-th best score."""
         statistics = resolutions(queries)
-        largest = np.linalg.norm(queries, axis=1) * self._longest
-        exact_type = np.float64 if largest.max() < 2**52 else np.int64
+        margins = _ROUNDING * np.linalg.norm(queries, axis=1) * self._longest
         to_beat = np.full(len(queries), np.iinfo(np.int64).min)
         best = np.empty((3, 0), np.int64)
         for lot in self._lots():
-            alive = self.survivors(statistics, lot, to_beat - _ROUNDING * largest)
-            scores = _products(queries.astype(exact_type), self._vectors[lot].astype(exact_type), alive)
-            rows, columns = np.nonzero(alive & (scores >= to_beat[:, None]))
-            found = np.stack([rows, self._order[lot][columns], scores[rows, columns].astype(np.int64)])
-            best = np.hstack([best, found])
+            rows, columns = np.nonzero(self.survivors(statistics, lot, to_beat - margins))
+            scores = pair_products(queries, self._vectors[lot], rows, columns)
+            best = np.hstack([best, np.stack([rows, self._order[lot][columns], scores])[:, scores >= to_beat[rows]]])
             rows, _, scores = best = best[:, np.lexsort((-best[2], best[0]))]
             is_kth = place_in_run(run_starts(rows)) == k - 1
             to_beat[rows[is_kth]] = scores[is_kth]
@@ -118,5 +119,5 @@ def _products(queries: np.ndarray, candidates: np.ndarray, wanted: np.ndarray) -
         return queries @ candidates.T
     rows, columns = np.nonzero(wanted)
     products = np.zeros(wanted.shape, queries.dtype)
-    products[rows, columns] = np.einsum("ij,ij->i", queries[rows], candidates[columns])
+    products[rows, columns] = pair_products(queries, candidates, rows, columns)
     return products

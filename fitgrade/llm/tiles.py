@@ -28,6 +28,7 @@ BLOCK_VALUES = 1 << 20
 _MIN_BLOCK_ROWS = 1024
 _QUERIES_AT_ONCE = 64
 _LISTS_AT_ONCE = 1024
+_VALUES_AT_ONCE = 1 << 16
 
 # Built from a matrix of candidates, an index takes a matrix of queries and a number k. It returns the query rows,
 # candidate rows and exact scores of some pairs, among them all that score as high as their query's k-th best.
@@ -39,6 +40,15 @@ def squared_length(vector: Column) -> Column:
     return F.aggregate(vector.cast("array<double>"), F.lit(0.0), lambda total, x: total + x * x)
 
 
+def pair_products(queries: np.ndarray, candidates: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner products of just some pairs. They are summed in one fixed order, so equal vectors tie in any tile."""
+    products, step = np.zeros(len(rows), queries.dtype), max(1, _VALUES_AT_ONCE // queries.shape[1])
+    for start in range(0, len(rows), step):
+        lot = slice(start, start + step)
+        products[lot] += np.cumsum(queries[rows[lot]] * candidates[columns[lot]], axis=1)[:, -1]
+    return products
+
+
 def search_tiles(
     queries: DataFrame,
     candidates: DataFrame,

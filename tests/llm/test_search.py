@@ -74,3 +74,9 @@ def test_segment_bounds_tighten_and_prune_smooth_vectors():
     assert SegmentIndex(walks).survivors(resolutions(queries), slice(None), twentieth).mean() < 0.02
     rows, columns, _ = SegmentIndex(walks).search(queries, 20)
     assert sorted(np.column_stack([rows, columns]).tolist()) == np.argwhere(products >= twentieth[:, None]).tolist()
+
+
+def test_few_pairs_of_rough_vectors_are_scored_exactly():
+    noise = np.random.default_rng(3).integers(-20, 21, size=(5000, 64))
+    twentieth = np.sort(noise[:30] @ noise.T, axis=1)[:, -20]
+    assert SegmentIndex(noise).survivors(resolutions(noise[:30]), slice(None), twentieth).mean() < 0.05
