@@ -48,7 +48,7 @@ def follow_csv(
             return
         records = csv_delivery.plain_records(batch if are_records else assemble_records(batch))
         layout = types or _layout(store, records, profile)
-        strays = F.broadcast(materialize(_stray_files(records, list(layout), not are_records, profile), "strays"))
+        strays = materialize(_stray_files(records, list(layout), not are_records, profile), "strays")
         parsed = csv_delivery.parse_delivery(records.join(strays, "file_name", "left_anti"), layout, profile).rows
         distinct = drop_copies(parsed, "record_no").withColumn("fingerprint", fingerprint([*layout, "rejection"]))
         delivery = number_records(_unseen(store, distinct))
@@ -71,7 +71,8 @@ def _layout(store: Store, records: DataFrame, profile: Profile) -> dict[str, str
             columns = csv_delivery.columns_named_by(header, profile)
             require_columns(columns, profile)
             alike = records.where(csv_delivery.is_header_of(columns, profile)).select("file_name").distinct()
-            layout = csv_delivery.column_types(records.join(F.broadcast(alike), "file_name"), columns, profile)
+            their_records = records.join(materialize(alike, "files"), "file_name")
+            layout = csv_delivery.column_types(their_records, columns, profile)
             with files.new_version(store.spark, folder) as version:
                 files.write_note(store.spark, files.join(version, "types"), json.dumps(layout))
             return layout
@@ -79,7 +80,7 @@ def _layout(store: Store, records: DataFrame, profile: Profile) -> dict[str, str
 
 
 def _stray_files(records: DataFrame, columns: list[str], are_whole: bool, profile: Profile) -> DataFrame:
-    """Those of a micro-batch's few files that have another header or, if they have come whole, lack the right one."""
+    """The files that have another header or, if they have come whole, lack the right one."""
     is_right = csv_delivery.is_header_of(columns, profile)
     is_stray = F.bool_or(csv_delivery.is_some_header(profile) & ~is_right) | (~F.bool_or(is_right) & F.lit(are_whole))
     return records.groupBy("file_name").agg(is_stray.alias("is_stray")).where("is_stray").select("file_name")
