@@ -23,11 +23,13 @@ def save_step(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a step's result to the shared working folder, and release the shuffle files that led to it.
 
     Spark would keep those until the next garbage collection, so a job would need room for all its steps at once.
+    A session that has made its own choice about that is left alone.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
+    if settings.get(_SHUFFLE_CLEANUP, None) is not None:
+        return materialize(frame, purpose)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
         return materialize(frame, purpose)
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        settings.unset(_SHUFFLE_CLEANUP)

@@ -27,7 +27,7 @@ SHINGLE_SEED = 42
 
 # At 3 bits, a second block of the code takes four times the visits and a thousandth of the comparisons, which
 # pays from about this many distinct fingerprints. Either finds the same links.
-_SECOND_BLOCK_FROM = 10_000_000
+_SECOND_BLOCK_FROM = 100_000_000
 
 _FINGERPRINTS_AT_ONCE = 512
 _COMPARISONS_AT_ONCE = 1 << 18
