@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.cohorts import year_bin
 from fitgrade.functions.stats import correlation_from_sums, total, varies
-from fitgrade.models.moments import NOISE, moments_of
+from fitgrade.models.moments import NOISE, collect_groups, moments_of
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
@@ -77,7 +77,7 @@ def within_line_and_year(design: DataFrame, profile: Profile = VEHICLES) -> Data
 def _products_with_years(rows: DataFrame) -> tuple[list[int], np.ndarray]:
     """The years, and the sums of products of their indicators, ``x`` and ``y``."""
     sums = map(F.expr, ("count(*)", "sum(x)", "sum(y)", "sum(x * x)", "sum(x * y)", "sum(y * y)"))
-    per_year = rows.groupBy("year").agg(*sums).collect()
+    per_year = collect_groups(rows.groupBy("year").agg(*sums))
     figures = np.array([row[1:] for row in per_year], dtype=float).reshape(-1, 6)
     xx, xy, yy = figures[:, 3:].sum(axis=0)
     with_years = figures[:, 1:3]

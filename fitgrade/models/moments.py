@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitgrade.functions.text import quoted
@@ -19,6 +19,9 @@ from fitgrade.functions.text import quoted
 # A sum of squares that cancels to this share of its size is floating-point error.
 NOISE = 1e-11
 
+# The sums of each group are solved in memory, so a column of ids must not be taken for one of years.
+MAX_GROUPS = 10_000
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -50,6 +53,14 @@ class Moments:
         return self.products - np.outer(self.sums[0, 1:], self.sums[0, 1:]) / self.n
 
 
+def collect_groups(sums: DataFrame, rows_per_group: int = 1) -> list[Row]:
+    """All rows of an aggregate over a few groups. Raises ``ValueError`` if they are more than ``MAX_GROUPS``."""
+    rows = sums.take(MAX_GROUPS * rows_per_group + 1)
+    if len(rows) > MAX_GROUPS * rows_per_group:
+        raise ValueError(f"A model cannot have an effect for each of more than {MAX_GROUPS} years or folds.")
+    return rows
+
+
 def moments_by(
     rows: DataFrame, columns: Sequence[str], group: Column, origin: Sequence[float] | None = None
 ) -> dict[int, Moments]:
@@ -73,7 +84,7 @@ def moments_by(
         .agg(*(F.expr(f"sum(col * {name})") for name in names))
     )
     sums = defaultdict(lambda: np.zeros((len(names), len(names))))
-    for key, place, *line in lines.collect():
+    for key, place, *line in collect_groups(lines, len(names)):
         sums[key][place] = line
     return {key: Moments(np.array(origin), sums[key]) for key in sorted(sums)}
 

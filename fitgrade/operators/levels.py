@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fitgrade.functions.rules import rule_level, rule_token
 from fitgrade.functions.text import look_up
-from fitgrade.operators.joins import lookup_join
+from fitgrade.operators.joins import lookup_join, semi_join
 from fitgrade.profiles import BY_LABEL, BY_RULE, SOURCES, UNRESOLVED, VEHICLES, Profile
 from fitgrade.sizing import fits_broadcast
 from fitgrade.sources.scratch import materialize
@@ -44,7 +44,7 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
 
     A rule beats a label, and a label counts only for its exact feature and text. ``confidence`` is the
     label's where one was used. With a small cache no row is shuffled. With a large one, the few rows
-    that the rules miss are set apart, and only they are.
+    that the rules miss are set apart, and only they and their labels are.
     """
     by_rule = F.col("rule_level").isNotNull()
     # A null key spares the rows that the rules have read from being looked up at all.
@@ -56,7 +56,8 @@ def grade(rows: DataFrame, labels: DataFrame, profile: Profile = VEHICLES) -> Da
     if fits_broadcast(cached):
         matched = lookup_join(core, cached, key)
     else:
-        looked_up = lookup_join(materialize(core.where(~by_rule), "missed"), cached, key)
+        missed = materialize(core.where(~by_rule), "missed")
+        looked_up = lookup_join(missed, semi_join(cached, missed.select(key)), key)
         matched = looked_up.unionByName(core.where(by_rule), allowMissingColumns=True)
     source = F.when(by_rule, BY_RULE).when(F.col("label_level").isNotNull(), BY_LABEL).otherwise(UNRESOLVED)
     level = F.coalesce("rule_level", "label_level")

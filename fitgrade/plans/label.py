@@ -15,20 +15,21 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fitgrade.classifiers.protocol import Classifier
-from fitgrade.classifiers.requests import DEFAULT_POLICY, RequestPolicy, pack, send, to_batches
+from fitgrade.classifiers.requests import DEFAULT_POLICY, Packed, RequestPolicy, pack, send, to_batches
 from fitgrade.functions.stats import level_counts
 from fitgrade.functions.text import is_filled
 from fitgrade.operators.levels import with_rule_level
 from fitgrade.operators.pairs import first_sample, pair_counts, uncached
-from fitgrade.operators.replies import answered_pairs, first_labels
+from fitgrade.operators.replies import answered_pairs
 from fitgrade.plans.cache import merge_replies
-from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.profiles import BY_LABEL, VEHICLES, Profile
 from fitgrade.sources import files
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
     EQUIPMENT,
     FAILED_PAIRS,
+    LABEL,
     LABEL_BATCHES,
     LABEL_CACHE,
     LABEL_REPLIES,
@@ -107,9 +108,7 @@ def label_pairs(
             unless the policy says to give up. Run again to ask for the rest.
     """
     after_id, n_cached = _catch_up_with_log(store)
-    wanted = uncached(pairs, store.read_or_empty(LABEL_CACHE)).select(PAIR)
-    failures = store.read_or_empty(FAILED_PAIRS).groupBy(PAIR).agg(F.count("*").alias("n_failures"))
-    packed = pack(wanted.join(failures, PAIR, "left"), policy.batch_size, first_by=["n_failures"])
+    packed = _failures_last(store, uncached(pairs, store.read_or_empty(LABEL_CACHE)), policy.batch_size)
     n_saved = n_fruitless = 0
     for items in packed.portions(policy.n_tasks(store.spark) * policy.batches_per_task):
         n_added = _label_portion(store, to_batches(items, after_id), classifier, policy)
@@ -181,6 +180,13 @@ def validate(
     return validation
 
 
+def _failures_last(store: Store, pairs: DataFrame, batch_size: int) -> Packed:
+    if not store.has(FAILED_PAIRS):
+        return pack(pairs, batch_size)
+    failures = store.read(FAILED_PAIRS).groupBy(PAIR).agg(F.count("*").alias("n_failures"))
+    return pack(pairs.join(failures, PAIR, "left"), batch_size, first_by=["n_failures"])
+
+
 def _label_portion(store: Store, batches: DataFrame, classifier: Classifier, policy: RequestPolicy) -> int:
     """Log some requests, send them, log their replies, and return how many labels those gave."""
     batches = store.append(LABEL_BATCHES, batches).rows
@@ -188,7 +194,8 @@ def _label_portion(store: Store, batches: DataFrame, classifier: Classifier, pol
     journal.outlive_application()
     replies = store.append(LABEL_REPLIES, send(batches, classifier, journal.path, policy), _tag_of(journal.path)).rows
     journal.close()
-    return store.append(LABEL_CACHE, first_labels(answered_pairs(replies, batches))).n_rows
+    labels = answered_pairs(replies, batches).withColumn("source", F.lit(BY_LABEL))
+    return store.append(LABEL_CACHE, labels.select(*LABEL, "batch_id")).n_rows
 
 
 def _tag_of(journal: str) -> str:

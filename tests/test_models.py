@@ -122,6 +122,14 @@ def test_a_score_that_varies_only_between_groups_has_no_within_effect(spark):
     assert_rows(fixed_effects.within_segment_and_era(spark.createDataFrame(rows)), [(200, 6, None, None, pooled)])
 
 
+def test_too_many_years_are_refused_before_they_are_collected(spark, monkeypatch):
+    monkeypatch.setattr("fitgrade.models.moments.MAX_GROUPS", 8)
+    rows = spark.createDataFrame(invented_vehicles(200))
+    for model in (fixed_effects.within_line_and_year, validation.backtest_by_year):
+        with pytest.raises(ValueError, match="more than 8 years"):
+            model(rows.withColumn("model_yr", rows.vehicle_id))
+
+
 def test_the_forest_finds_a_planted_signal_in_any_layout(spark):
     rows = spark.createDataFrame(invented_vehicles(2000).assign(model_yr=2015))
     one, other = (fit_forest(laid, 2000, PREDICTORS, STARS, FEW_TREES) for laid in (rows, rows.repartition(3)))
