@@ -36,6 +36,7 @@ from fitgrade.llm.repeats import (
 )
 from fitgrade.llm.suffix_array import permuted_common_prefixes, suffix_array
 from fitgrade.operators.joins import lookup_join
+from fitgrade.sizing import fits_broadcast
 
 _PIECE = pa.schema(dict.fromkeys(["minimizer", *KEY, "start"], pa.int64()) | {"text": pa.binary()})
 _SPAN = pa.schema(dict.fromkeys([*KEY, "span"], pa.int64()))
@@ -110,6 +111,9 @@ def _repeats(documents: DataFrame, length: int, shard_bytes: int) -> DataFrame:
             for_shards.append(pieces)
             break
         pieces = lookup_join(pieces, crowded, ["minimizer"])
+        if not fits_broadcast(crowded):
+            # Each of the three readers below would repeat the join's shuffle.
+            pieces = save_step(pieces, "counted-pieces")
         for_shards.append(pieces.where(F.isnull("count")).drop("count"))
         pieces = pieces.where(F.isnotnull("count")).drop("count")
         copies.append(save_step(repeated_spans(pieces, _whole_pieces, 2, spare_first=False), "copied-pieces"))

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from fitgrade.llm import covering, simhash, substring_dedup, suffix_dedup
 from fitgrade.llm.suffix_array import permuted_common_prefixes, suffix_array
 from fitgrade.operators.components import connected_components
+from tests.helpers import session_settings
 from tests.llm import brute_force
 from tests.llm.brute_force import CLASHING, frame, in_order, prose, rows_of, with_clashing_columns
 
@@ -62,11 +63,12 @@ def test_repeated_bytes_go_from_every_copy(spark):
     assert_same_bytes_removed(spark, texts)
 
 
-@pytest.mark.parametrize("length", [1, 12, 80])
-def test_crowded_minimizers_are_split_without_loss(spark, length):
+@pytest.mark.parametrize(("length", "broadcast_limit"), [(1, "10m"), (12, -1), (80, "10m")])
+def test_crowded_minimizers_are_split_without_loss(spark, length, broadcast_limit):
     common = prose(0, 40)
     texts = [f"{prose(n, n % 9, 12)} {common[: 60 + n]} {prose(-n, n % 7, 12)}" for n in range(150)] + [common] * 20
-    assert_same_bytes_removed(spark, [*texts, "ab" * 300, "Q"], length=length, shard_bytes=16 * length)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_bytes_removed(spark, [*texts, "ab" * 300, "Q"], length=length, shard_bytes=16 * length)
 
 
 @pytest.mark.parametrize("period", range(1, 70))
