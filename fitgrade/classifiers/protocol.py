@@ -99,11 +99,15 @@ def _not_json(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _short_integer(digits: str) -> int:
+    """An integer cut to a length that Python converts. One that is cut is still outside any batch."""
+    return int(digits[:19])
+
+
 def _is_valid(answer: object) -> bool:
     if not isinstance(answer, dict):
         return False
-    index, level = answer.get("index"), answer.get("level")
-    is_index = type(index) is int and -(2**63) <= index < 2**63
+    is_index, level = type(answer.get("index")) is int, answer.get("level")
     return is_index and type(level) in (int, float) and level in LEVELS and answer.get("confidence") in CONFIDENCES
 
 
@@ -113,7 +117,7 @@ def is_acceptable(reply: str | None, n_pairs: int) -> bool:
     ``operators.replies.judge`` applies the same test to the stored log.
     """
     try:
-        answers = json.loads(reply, parse_constant=_not_json)["classifications"]
+        answers = json.loads(reply, parse_int=_short_integer, parse_constant=_not_json)["classifications"]
     except (ValueError, TypeError, KeyError, RecursionError):
         return False
     if not isinstance(answers, list) or not all(map(_is_valid, answers)):

@@ -23,6 +23,9 @@ UNKNOWN_BATCH = "unknown_batch"
 
 _REPLY = "classifications array<struct<index: bigint, level: double, confidence: string>>"
 
+# JSON integers have no bound. Cut to its first 18 digits, a longer one fits a bigint and is still outside any batch.
+_LONG_INTEGER = r"(?<![\d.])([1-9]\d{17})\d++(?![.eE])"
+
 
 def _is_valid(answer: Column) -> Column:
     valid = answer["index"].isNotNull() & answer["level"].isin(*LEVELS) & answer["confidence"].isin(*CONFIDENCES)
@@ -38,11 +41,12 @@ def judge(replies: DataFrame, batches: DataFrame) -> DataFrame:
     """
     succeeded = F.col("status").eqNullSafe(STATUS_OK)
     answers, n_pairs = F.col("answers"), F.col("n_pairs")
+    body = F.regexp_replace("body", _LONG_INTEGER, "$1")
     parsed = F.when(succeeded, parse_object(F.col("body"), _REPLY)["classifications"])
     sizes = batches.select("batch_id", F.array_size("pairs").alias("n_pairs"))
     # Identical rows would get one salt, so redeliveries are collapsed where the lookup has to shuffle.
     spread = on_all_cores(replies) if fits_broadcast(sizes) else replies.distinct()
-    read = spread.withColumn("answers", once(parsed)).drop("body")
+    read = spread.withColumn("body", once(body)).withColumn("answers", once(parsed)).drop("body")
     answered = F.array_distinct(F.filter(answers["index"], lambda index: (index >= 0) & (index < n_pairs)))
     sound = F.forall(answers, _is_valid)
     verdict = (

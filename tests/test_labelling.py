@@ -213,6 +213,16 @@ def test_the_retry_check_and_the_log_check_agree(spark):
     assert len(accepted) > 50
 
 
+def test_an_extra_index_of_any_length_does_no_harm(spark):
+    whole = [str(2**63), str(-(2**70)), "1" + "0" * 40, "9" * 5000]
+    not_whole = [f"{2**70}.5", f"{2**70}e3", f'"{2**70}"', f"0{2**70}"]
+    bodies = [reply_with([(2, "high"), (0, "low")]).replace(": 1,", f": {index},") for index in whole + not_whole]
+    replies = table_of(spark, LABEL_REPLIES, *[(n, 1, 1, None, 200, text) for n, text in enumerate(bodies)])
+    judged = sorted(verdicts(replies, table_of(spark, LABEL_BATCHES, (1, None, [("abs", "x")]))).collect())
+    assert [row.verdict for row in judged] == ["accepted"] * 4 + ["malformed"] * 4
+    assert [is_acceptable(text, 1) for text in bodies] == [True] * 4 + [False] * 4
+
+
 def test_answers_are_tied_to_pairs_by_index(spark):
     def body(*answers):
         return json.dumps({"classifications": [{"index": i, "level": n, "confidence": "low"} for i, n in answers]})
