@@ -14,6 +14,7 @@ from fitgrade.functions.cohorts import in_main_segment, is_rated
 from fitgrade.operators.numbering import number_rows
 from fitgrade.operators.populations import comparable_vehicles
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.sources.scratch import materialize
 
 SEED = 42
 
@@ -79,7 +80,8 @@ def holdout(design: DataFrame, test_share: Fraction = Fraction(1, 5), seed: int
     Unlike ``randomSplit``, this gives exact sizes and the same vehicles however the data is partitioned.
     """
     lot = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("vehicle_id").cast("string"))), 1, 8)
-    ranked = number_rows(design, [lot, "vehicle_id"], "split_rank")
+    # A range sort reads its input twice, first to sample it, so the joins behind the design are stored beforehand.
+    ranked = number_rows(materialize(design, "design"), [lot, "vehicle_id"], "split_rank")
     n_test = math.ceil(ranked.n_rows * test_share)
     side = F.when(F.col("split_rank") < n_test, "test").otherwise("train")
     return Split(ranked.rows.withColumn("split", side), ranked.n_rows - n_test, n_test)

@@ -53,9 +53,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
 
 def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal some row of ``keys`` in its columns. Hardly any other row is shuffled.
+    """The rows that equal some row of ``keys`` in its columns. Only those that pass :func:`prefilter` are shuffled."""
+    likely = prefilter(rows, keys)
+    return likely if fits_broadcast(keys) else likely.join(keys, keys.columns, "left_semi")
 
-    Keys too many to broadcast are first hashed into a blocked Bloom filter of bounded size, which is.
+
+def prefilter(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal some row of ``keys`` in its columns, and perhaps others, without shuffling any.
+
+    Keys too many to broadcast are hashed into a blocked Bloom filter of bounded size, which is. The more keys it
+    holds, the more other rows get through.
     """
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), keys.columns, "left_semi")
@@ -65,7 +72,7 @@ def semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), at) for at in places))
     words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     may_match = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
-    return rows.join(F.broadcast(words), may_match, "left_semi").join(keys, keys.columns, "left_semi")
+    return rows.join(F.broadcast(words), may_match, "left_semi")
 
 
 def within_ranges(keys: DataFrame, name: str) -> Column:

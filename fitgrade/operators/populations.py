@@ -12,6 +12,11 @@ from fitgrade.functions.cohorts import in_main_segment, is_rated, protocol_era,
 from fitgrade.profiles import VEHICLES, Profile
 
 
+def comparable_ids(vehicles: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
+    """The ids of the rated vehicles of the main types: :func:`comparable_vehicles` needs no other's score."""
+    return vehicles.where(is_rated(profile) & in_main_segment(profile)).select("vehicle_id")
+
+
 def comparable_vehicles(vehicles: DataFrame, scores: DataFrame, profile: Profile = VEHICLES) -> DataFrame:
     """The rated, scored vehicles of the main types, with the columns of both tables."""
     return vehicles.where(is_rated(profile) & in_main_segment(profile)).join(scores, "vehicle_id")

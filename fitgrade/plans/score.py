@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fitgrade.operators.joins import lookup_join
+from fitgrade.operators.joins import lookup_join, prefilter
 from fitgrade.operators.levels import equipment_levels, level_columns
 from fitgrade.operators.scores import vehicle_scores
 from fitgrade.profiles import BY_LABEL, SOURCES, UNRESOLVED, VEHICLES, Profile
@@ -63,9 +63,15 @@ def current_levels(store: Store, profile: Profile = VEHICLES) -> DataFrame:
     return equipment_levels(store.read(EQUIPMENT), store.read_or_empty(LABEL_CACHE), profile)
 
 
-def current_scores(store: Store, profile: Profile = VEHICLES) -> DataFrame:
-    """The stored score table, or the same rows worked out on the fly if it has not been built."""
-    return store.read(SCORE_TABLE) if store.has(SCORE_TABLE) else vehicle_scores(current_levels(store, profile))
+def current_scores(store: Store, profile: Profile = VEHICLES, needed: DataFrame | None = None) -> DataFrame:
+    """The stored score table, or the same rows worked out on the fly if it has not been built.
+
+    If only the vehicle ids in ``needed`` matter, other vehicles may be left out before they are shuffled.
+    """
+    if store.has(SCORE_TABLE):
+        return store.read(SCORE_TABLE)
+    levels = current_levels(store, profile)
+    return vehicle_scores(levels if needed is None else prefilter(levels, needed))
 
 
 def apply_new_labels(store: Store, profile: Profile = VEHICLES) -> RescoreReport:

@@ -11,6 +11,7 @@ from fitgrade.models.forest import DEFAULT_FOREST, ForestSettings, importance_ta
 from fitgrade.models.linear import coefficient_table
 from fitgrade.models.rating import RatingModels
 from fitgrade.models.validation import compare_models
+from fitgrade.operators.populations import comparable_ids
 from fitgrade.plans.score import current_scores
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
@@ -37,7 +38,9 @@ class TrainingReport:
 
 def training_split(store: Store, profile: Profile = VEHICLES) -> Split:
     """The store's rated vehicles, split into those to learn from and those to measure on."""
-    return holdout(design_matrix(store.read(VEHICLE_TABLE), current_scores(store, profile), profile))
+    vehicles = store.read(VEHICLE_TABLE)
+    scores = current_scores(store, profile, needed=comparable_ids(vehicles, profile))
+    return holdout(design_matrix(vehicles, scores, profile))
 
 
 def train_models(

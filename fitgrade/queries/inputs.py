@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitgrade.operators.joins import prefilter
 from fitgrade.operators.levels import grade
+from fitgrade.operators.populations import comparable_ids
 from fitgrade.operators.scores import vehicle_scores
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import EQUIPMENT, LABEL_CACHE, VEHICLE_TABLE, read_table
@@ -28,3 +30,10 @@ def graded_equipment(spark: SparkSession, data_dir: str) -> DataFrame:
 def vehicles_and_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The vehicle table and the score table."""
     return read_table(spark, data_dir, VEHICLE_TABLE), vehicle_scores(graded_equipment(spark, data_dir))
+
+
+def vehicles_and_model_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The vehicle table, and the scores of at least those vehicles that the models learn from."""
+    vehicles = read_table(spark, data_dir, VEHICLE_TABLE)
+    equipment, labels = equipment_and_labels(spark, data_dir)
+    return vehicles, vehicle_scores(grade(prefilter(equipment, comparable_ids(vehicles)), labels))

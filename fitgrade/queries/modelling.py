@@ -12,7 +12,7 @@ from fitgrade.models.rating import RatingModels, predict
 from fitgrade.plans.score import current_scores
 from fitgrade.plans.train import predict_ratings, save_models, train_models, training_split
 from fitgrade.profiles import VEHICLES
-from fitgrade.queries.inputs import graded_equipment, vehicles_and_scores, working_copy
+from fitgrade.queries.inputs import graded_equipment, vehicles_and_model_scores, vehicles_and_scores, working_copy
 from fitgrade.sources.tables import EQUIPMENT, LABEL_CACHE, SCORE_TABLE, VEHICLE_TABLE, read_table
 
 _PREDICTION = ["vehicle_id", VEHICLES.outcome, "prediction"]
@@ -32,7 +32,7 @@ def _forest(split: design.Split) -> PipelineModel | None:
 
 def model_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models' input: year, score, one indicator per type, and the rating to predict."""
-    return design.design_matrix(*vehicles_and_scores(spark, data_dir))
+    return design.design_matrix(*vehicles_and_model_scores(spark, data_dir))
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitgrade.operators.components import connected_components
-from fitgrade.operators.joins import lookup_join, semi_join, within_ranges
+from fitgrade.operators.joins import lookup_join, prefilter, semi_join, within_ranges
 from fitgrade.operators.numbering import number_rows
 from fitgrade.operators.pairs import uncached
 from fitgrade.sizing import fits_broadcast, on_all_cores
@@ -67,6 +67,15 @@ def test_keys_too_many_to_broadcast_still_find_all_their_rows(spark):
         assert sorted(rows_of(semi_join(rows, keys))) == [(key,) for key in range(-49_994, 50_000, 7)]
 
 
+@pytest.mark.parametrize("chosen", [{}, NO_BROADCAST])
+def test_a_prefilter_keeps_every_match_and_shuffles_no_row(spark, chosen):
+    rows = spark.range(0, 70_000, numPartitions=5).withColumn("task", F.spark_partition_id())
+    with session_settings(spark, chosen):
+        kept = prefilter(rows, spark.range(0, 70_000, 7)).withColumn("task_after", F.spark_partition_id()).collect()
+    assert {row.id for row in kept} >= set(range(0, 70_000, 7)) and len(kept) < 10_100
+    assert all(row.task == row.task_after for row in kept)
+
+
 def test_ranges_hold_every_key_and_little_else(spark):
     keys = [-(2**63), 5, 9, 2**62, None]
     values = small_frame(spark, [[value] for value in [*keys, 4, 7, 10, 2**61]], "id bigint")
