@@ -1,21 +1,36 @@
-"""A random forest of regression trees, grown by MLlib."""
+"""A random forest of regression trees, grown a level at a time from histograms that Spark shuffles by tree.
+
+No tree can tell equal rows apart, so they are counted first, and each tree draws how many of them its bootstrap
+sample holds. That is as good as drawing row by row, but the work per tree follows only the distinct rows.
+"""
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import functions as F
 
+from fitgrade.models import trees
 from fitgrade.models.design import SEED
+from fitgrade.operators.numbering import number_rows
+from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 
-# A row carries one bootstrap count per tree, so a full partition takes about 100 MB with 200 trees.
-_MAX_PARTITION_ROWS = 100_000
+# This module's code travels with each task, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(trees)
+
+# A task works on one block and one tree at a time.
+_MAX_BLOCK_ROWS = 100_000
+
+_HISTOGRAM = "tree bigint, slots array<bigint>, counts array<double>, sums array<double>"
+_SPLIT = "node bigint, predictor bigint, bin bigint, gain double, mean double, left_mean double, right_mean double"
 
 
 @dataclass(frozen=True)
@@ -34,52 +49,144 @@ class ForestSettings:
     max_bins: int = 512
     seed: int = SEED
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or self.max_depth < 0 or self.max_bins < 2:
+            raise ValueError(f"A forest needs a tree, two bins and a depth of at least 0: {self}")
+
 
 DEFAULT_FOREST = ForestSettings()
 
 
+@dataclass(frozen=True)
+class Forest:
+    """The names of the predictors, and the nodes of all trees, each with the fields of ``trees.NODE``."""
+
+    predictors: list[str]
+    nodes: list[tuple] = field(repr=False)
+
+    def prediction(self) -> Column:
+        """The trees' mean prediction; null where a predictor is missing."""
+        nodes = np.array(self.nodes, trees.NODE)
+
+        def predict(*columns: pa.Array) -> pa.Array:
+            values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns])
+            return pa.array(trees.mean_prediction(nodes, values), mask=np.isnan(values).any(axis=1))
+
+        return F.arrow_udf(predict, "double")(*(F.col(name).cast("double") for name in self.predictors))
+
+    def importances(self) -> dict[str, float]:
+        """Each predictor's share in a tree's reduction of error, averaged over the trees that split."""
+        nodes = np.array(self.nodes, trees.NODE)
+        splits = nodes[nodes["gain"] > 0]
+        in_tree = splits["gain"] / np.bincount(splits["tree"], splits["gain"])[splits["tree"]]
+        shares = np.bincount(splits["predictor"], in_tree, len(self.predictors))
+        return dict(zip(self.predictors, (shares / (shares.sum() or 1)).tolist(), strict=True))
+
+    def to_json(self) -> str:
+        return json.dumps({"predictors": self.predictors, "nodes": self.nodes})
+
+    @classmethod
+    def from_json(cls, text: str) -> Forest:
+        saved = json.loads(text)
+        return cls(saved["predictors"], list(map(tuple, saved["nodes"])))
+
+
 def fit_forest(
     rows: DataFrame,
     n_rows: int,
     predictors: Sequence[str],
     outcome: str,
     settings: ForestSettings = DEFAULT_FOREST,
-) -> PipelineModel | None:
+) -> Forest | None:
     """Grow each tree on a bootstrap sample of the rows, trying every predictor at every split; None without rows.
 
-    The model's ``transform`` adds a ``prediction`` column. MLlib draws its samples per partition, so the rows
-    are laid out by their ``vehicle_id`` and their number alone. The samples are then the same on any cluster.
+    All values must be finite. The samples depend on those values and the seed alone, so they are the same on any
+    cluster. Only the thresholds and the chosen splits are collected.
     """
     if not n_rows:
         return None
-    laid_out = (
-        rows.select("vehicle_id", *predictors, outcome)
-        .repartition(_partitions_for(n_rows), "vehicle_id")
-        .sortWithinPartitions("vehicle_id")
-    )
-    assembler = VectorAssembler(inputCols=list(predictors), outputCol="features")
-    forest = RandomForestRegressor(
-        labelCol=outcome,
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        featureSubsetStrategy="all",
-    )
-    return PipelineModel([assembler, forest.fit(assembler.transform(laid_out))])
-
-
-def _partitions_for(n_rows: int) -> int:
-    """Every partition ships a histogram per tree node, so their number grows slowly until they are full."""
-    return max(math.ceil(math.sqrt(n_rows) / 16), math.ceil(n_rows / _MAX_PARTITION_ROWS))
-
-
-def importance_table(spark: SparkSession, forest: PipelineModel | None) -> DataFrame:
+    values = F.array(*(F.col(name).cast("double") for name in (*predictors, outcome)))
+    distinct = materialize(rows.groupBy(*predictors, outcome).count().select(values.alias("values"), "count"), "rows")
+    thresholds, blocks = _thresholds(distinct, len(predictors), settings.max_bins), _blocks(distinct)
+
+    nodes = [(tree, 0, math.inf, tree, 0.0, 0.0) for tree in range(settings.n_trees)]
+    first_open = 0
+    for depth in range(max(settings.max_depth, 1)):
+        splits, first_open = _best_splits(blocks, thresholds, nodes, first_open, settings), len(nodes)
+        for node, predictor, last_bin, gain, mean, *child_means in sorted(splits):
+            tree, left = nodes[node][0], len(nodes)
+            if gain > 0 and depth < settings.max_depth:
+                nodes[node] = (tree, predictor, float(thresholds[predictor][last_bin]), left, mean, gain)
+                nodes += [(tree, 0, math.inf, child, value, 0.0) for child, value in enumerate(child_means, left)]
+            else:
+                nodes[node] = (tree, 0, math.inf, node, mean, 0.0)
+        if first_open == len(nodes):
+            break
+    return Forest(list(predictors), nodes)
+
+
+def _thresholds(distinct: DataFrame, n_predictors: int, max_bins: int) -> list[np.ndarray]:
+    """For each predictor, the midpoints between its values, or evenly ranked values if it has more than bins."""
+    values = distinct.select(F.posexplode(F.slice("values", 1, n_predictors))).distinct()
+    rank = F.row_number().over(Window.partitionBy("pos").orderBy("col"))
+    lowest = values.withColumn("rank", rank).where(F.col("rank") <= max_bins + 1).collect()
+
+    def of_predictor(place: int) -> np.ndarray:
+        known = np.sort([row.col for row in lowest if row.pos == place])
+        if len(known) <= max_bins:
+            middles = (known[:-1] + known[1:]) / 2
+            # The midpoint of two neighbouring floats may round up, and would then not part them.
+            return np.where(middles < known[1:], middles, known[:-1])
+        ranked = number_rows(values.where(F.col("pos") == place), ["col"], "rank")
+        last_in_bin = [ranked.n_rows * number // max_bins - 1 for number in range(1, max_bins)]
+        return np.sort([row.col for row in ranked.rows.where(F.col("rank").isin(last_in_bin)).collect()])
+
+    return [of_predictor(place) for place in range(n_predictors)]
+
+
+def _blocks(distinct: DataFrame) -> DataFrame:
+    """The distinct rows in sorted blocks. Each ships a histogram per node, so they multiply slowly until full."""
+    n_rows = distinct.count()
+    n_blocks = max(1, math.ceil(math.sqrt(n_rows) / 16), math.ceil(n_rows / _MAX_BLOCK_ROWS))
+    block = F.pmod(F.xxhash64("values"), F.lit(n_blocks)).cast("int").alias("block")
+    blocks = distinct.groupBy(block).agg(F.sort_array(F.collect_list(F.struct("values", "count"))).alias("rows"))
+    flat = blocks.select("block", F.flatten("rows.values").alias("values"), "rows.count")
+    return materialize(flat.repartitionById(n_blocks, "block"), "blocks")
+
+
+def _best_splits(
+    blocks: DataFrame, thresholds: list[np.ndarray], grown: list[tuple], first_open: int, settings: ForestSettings
+) -> list[Row]:
+    """The best split of every node from ``first_open`` on, from one pass over the blocks."""
+    nodes, n_trees, seed = np.array(grown, trees.NODE), settings.n_trees, settings.seed
+    n_predictors, width = len(thresholds), max(map(len, thresholds)) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, values, n_copies in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+            values, n_copies = values.values.to_numpy().reshape(-1, n_predictors + 1), n_copies.values.to_numpy()
+            if not np.isfinite(values).all():
+                raise ValueError("A forest learns from finite values only.")
+            bins = np.column_stack([np.searchsorted(cuts, values[:, place]) for place, cuts in enumerate(thresholds)])
+            for tree in range(n_trees):
+                drawn = trees.bootstrap_counts(n_copies, [seed, block.as_py(), tree])
+                at = trees.leaves_of(nodes, tree, values)
+                if (used := (at >= first_open) & (drawn > 0)).any():
+                    parts = trees.histogram(at[used], bins[used], drawn[used], (drawn * values[:, -1])[used], width)
+                    lists = [pa.ListArray.from_arrays([0, len(part)], part) for part in parts]
+                    yield pa.record_batch([np.array([tree], np.int64), *lists], ["tree", "slots", "counts", "sums"])
+
+    def choose(histograms: pa.Table) -> pa.Table:
+        parts = (histograms[name].combine_chunks().flatten().to_numpy() for name in ("slots", "counts", "sums"))
+        return pa.table(trees.best_splits(*parts, n_predictors, width))
+
+    n_tasks = min(n_trees, blocks.sparkSession.sparkContext.defaultParallelism)
+    histograms = blocks.mapInArrow(count, _HISTOGRAM).repartition(n_tasks, "tree")
+    return histograms.groupBy("tree").applyInArrow(choose, _SPLIT).collect()
+
+
+def importance_table(spark: SparkSession, forest: Forest | None) -> DataFrame:
     """Each predictor's share in the trees' reduction of error, largest first; no rows without a forest."""
-    shares = {}
-    if forest:
-        assembler, trees = forest.stages
-        shares = dict(zip(assembler.getInputCols(), trees.featureImportances.toArray().tolist(), strict=True))
+    shares = forest.importances() if forest else {}
     ranked = sorted(shares, key=lambda name: (-shares[name], name))
     rows = [(name, shares[name], rank) for rank, name in enumerate(ranked, start=1)]
     return small_frame(spark, rows, "feature string, importance double, importance_rank int")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitgrade.models.design import Split, predictors
-from fitgrade.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
+from fitgrade.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest
 from fitgrade.models.linear import LinearModel, fit_linear
 from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
@@ -18,12 +18,14 @@ from fitgrade.sizing import on_all_cores
 from fitgrade.sources import files
 
 
-def predict(model: LinearModel | PipelineModel | None, rows: DataFrame, name: str = "prediction") -> DataFrame:
+def predict(model: LinearModel | Forest | PipelineModel | None, rows: DataFrame, name: str = "prediction") -> DataFrame:
     """Add a model's prediction as a column. A model that had no training rows predicts for no row."""
     if model is None:
         return rows.limit(0).withColumn(name, F.lit(None).cast("double"))
     if isinstance(model, LinearModel):
         return rows.withColumn(name, model.prediction())
+    if isinstance(model, Forest):
+        return on_all_cores(rows).withColumn(name, model.prediction())
     return model.transform(on_all_cores(rows)).drop("features").withColumnRenamed("prediction", name)
 
 
@@ -32,7 +34,7 @@ class RatingModels:
     """A linear model and a forest that were fitted on the same rows; both None if there were none."""
 
     linear: LinearModel | None
-    forest: PipelineModel | None
+    forest: Forest | PipelineModel | None
 
     @classmethod
     def fit(cls, split: Split, settings: ForestSettings = DEFAULT_FOREST, profile: Profile = VEHICLES) -> RatingModels:
@@ -51,15 +53,19 @@ class RatingModels:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Save both models into a new folder."""
-        if self.forest:
+        if isinstance(self.forest, Forest):
+            files.write_note(spark, files.join(folder, "forest.json"), self.forest.to_json())
+        elif self.forest:
             self.forest.save(files.join(folder, "forest"))
         linear = asdict(self.linear) if self.linear else None
         files.write_note(spark, files.join(folder, "linear.json"), json.dumps(linear))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> RatingModels:
-        """Load the models that :meth:`save` put in a folder."""
+        """Load the models that :meth:`save` put in a folder. Older folders hold the forest as an MLlib pipeline."""
         linear = json.loads(files.read_note(spark, files.join(folder, "linear.json")))
         if linear is None:
             return cls(None, None)
+        if files.exists(spark, path := files.join(folder, "forest.json")):
+            return cls(LinearModel(**linear), Forest.from_json(files.read_note(spark, path)))
         return cls(LinearModel(**linear), PipelineModel.load(files.join(folder, "forest")))

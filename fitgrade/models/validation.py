@@ -22,7 +22,7 @@ from fitgrade.session import concurrently
 from fitgrade.sources.scratch import materialize
 from fitgrade.sources.tables import small_frame
 
-# Each forest keeps its own bootstrapped copy of the rows in the executors' memory.
+# A second forest keeps the cores busy while the first is between two levels.
 _FORESTS_AT_ONCE = 2
 
 

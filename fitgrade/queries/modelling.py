@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from fitgrade.models import design, fixed_effects, validation
-from fitgrade.models.forest import fit_forest, importance_table
+from fitgrade.models.forest import Forest, fit_forest, importance_table
 from fitgrade.models.linear import LinearModel, coefficient_table, fit_linear, fit_on_feature_levels
 from fitgrade.models.rating import RatingModels, predict
 from fitgrade.plans.score import current_scores
@@ -26,7 +25,7 @@ def _linear(split: design.Split) -> LinearModel | None:
     return fit_linear(split.train, design.predictors(), VEHICLES.outcome)
 
 
-def _forest(split: design.Split) -> PipelineModel | None:
+def _forest(split: design.Split) -> Forest | None:
     return fit_forest(split.train, split.n_train, design.predictors(), VEHICLES.outcome)
 
 
