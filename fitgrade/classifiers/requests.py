@@ -28,6 +28,14 @@ _REPLY_IDS_PER_BATCH = 100
 # Client errors that can pass: a timeout, a conflict, too early, and too many requests. No other is tried again.
 _PASSING_CLIENT_ERRORS = (408, 409, 425, 429)
 
+# Logging and caching a portion takes a dozen Spark jobs, however small it is. So after one that is done within
+# these seconds, the next is so many times as large.
+_QUICK_PORTION_SECONDS = 60
+_PORTION_GROWTH = 4
+
+# Portions grow no further than this, which bounds the files in one journal.
+_MAX_PORTION_BATCHES = 20_000
+
 _ATTEMPT = pa.schema(
     {
         "reply_id": pa.int64(),
@@ -51,10 +59,11 @@ class RequestPolicy:
         longest_wait_seconds: The longest pause that a service may ask for instead, by ``Retry-After``.
         concurrency: The most requests under way at once. Set it from the service's rate limit; None uses
             every core of the cluster.
-        batches_per_task: How many requests each task sends in one portion, after which the labels are added to
-            the cache and progress is reported. Each answer is saved as it arrives, whatever this is.
+        batches_per_task: How many requests each task sends in the first portion. After a portion the labels are
+            added to the cache and progress is reported, and portions grow while they are quick. Each answer is
+            saved as it arrives, whatever this is.
         give_up_after: If set, a run ends after so many portions in a row without any label, taking the service
-            to be down. By default every pair is asked.
+            to be down. Portions then keep their first size. By default every pair is asked.
     """
 
     batch_size: int = 25
@@ -76,6 +85,12 @@ class RequestPolicy:
         """How many tasks send requests, one at a time each."""
         return self.concurrency or spark.sparkContext.defaultParallelism
 
+    def next_portion(self, n_batches: int, seconds: float) -> int:
+        """How many batches to send after a portion of ``n_batches`` that took so long."""
+        if self.give_up_after or seconds >= _QUICK_PORTION_SECONDS:
+            return n_batches
+        return max(n_batches, min(n_batches * _PORTION_GROWTH, _MAX_PORTION_BATCHES))
+
 
 DEFAULT_POLICY = RequestPolicy()
 
@@ -103,10 +118,9 @@ class Packed:
         """The pairs with their ``batch_no``, from 1, and ``item_index``, from 0."""
         return self._dealt(self.numbered.rows)
 
-    def portions(self, n_batches: int) -> Iterator[DataFrame]:
-        """The items, so many batches at a time."""
-        step = n_batches * self.batch_size
-        return (self._dealt(self.numbered.between(start, start + step)) for start in range(0, self.n_pairs, step))
+    def portion(self, n_before: int, n_batches: int) -> DataFrame:
+        """The items of at most ``n_batches`` batches, which follow the first ``n_before``."""
+        return self._dealt(self.numbered.between(n_before * self.batch_size, (n_before + n_batches) * self.batch_size))
 
     def _dealt(self, pairs: DataFrame) -> DataFrame:
         size = self.batch_size

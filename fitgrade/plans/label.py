@@ -8,6 +8,7 @@ Until a portion's replies are in the log they lie in a journal in the store, fro
 from __future__ import annotations
 
 import logging
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -109,9 +110,12 @@ def label_pairs(
     """
     after_id, n_cached = _catch_up_with_log(store)
     packed = _failures_last(store, uncached(pairs, store.read_or_empty(LABEL_CACHE)), policy.batch_size)
-    n_saved = n_fruitless = 0
-    for items in packed.portions(policy.n_tasks(store.spark) * policy.batches_per_task):
-        n_added = _label_portion(store, to_batches(items, after_id), classifier, policy)
+    n_sent = n_saved = n_fruitless = 0
+    n_batches = policy.n_tasks(store.spark) * policy.batches_per_task
+    while n_sent < packed.n_batches:
+        started = time.monotonic()
+        n_added = _label_portion(store, to_batches(packed.portion(n_sent, n_batches), after_id), classifier, policy)
+        n_sent, n_batches = n_sent + n_batches, policy.next_portion(n_batches, time.monotonic() - started)
         n_saved, n_fruitless = n_saved + n_added, 0 if n_added else n_fruitless + 1
         log.info("Saved labels for %d of %d pairs", n_saved, packed.n_pairs)
         if n_fruitless == policy.give_up_after:
@@ -207,7 +211,8 @@ def _catch_up_with_log(store: Store) -> tuple[int, int]:
     for journal in files.matching(store.spark, store.path(_JOURNALS), "journal-*"):
         if not store.has_tag(LABEL_REPLIES, _tag_of(journal)):
             saved = store.spark.read.json(files.literal(journal), SCHEMAS[LABEL_REPLIES], mode="DROPMALFORMED")
-            store.append(LABEL_REPLIES, saved, _tag_of(journal))
+            # Spark would start a task, and write a file, for every few dozen of these tiny files.
+            store.append(LABEL_REPLIES, saved.coalesce(store.spark.sparkContext.defaultParallelism), _tag_of(journal))
     last_id = F.coalesce(F.max("batch_id"), F.lit(0))
     last_saved, n_cached = store.read_or_empty(LABEL_CACHE).agg(last_id, F.count("*")).first()
     last_sent = store.read(LABEL_BATCHES).agg(last_id).first()[0] if store.has(LABEL_BATCHES) else 0

@@ -155,6 +155,23 @@ def test_a_run_that_dies_pays_again_only_for_the_request_under_way(spark, tmp_pa
     assert texts_asked(tmp_path / "asked") == list("abcdeeffg")
 
 
+def test_a_long_backlog_takes_few_portions(store, tmp_path):
+    texts = [f"x{number:02d}" for number in range(41)]
+    policy = RequestPolicy(batch_size=2, concurrency=1, batches_per_task=1)
+    label_residual(with_texts(store, *texts), recording_classifier(tmp_path / "asked"), policy=policy)
+    assert store.version(LABEL_CACHE) == 3
+    assert texts_asked(tmp_path / "asked") == texts
+    assert_rows(cached(store), [(text, 1) for text in texts])
+
+
+def test_portions_stop_growing_when_slow_or_large_or_counted():
+    assert RequestPolicy().next_portion(200, seconds=1) == 800
+    assert RequestPolicy().next_portion(200, seconds=600) == 200
+    assert RequestPolicy().next_portion(12_800, seconds=1) == 20_000
+    assert RequestPolicy().next_portion(50_000, seconds=1) == 50_000
+    assert RequestPolicy(give_up_after=2).next_portion(200, seconds=1) == 200
+
+
 def test_a_repeated_task_reuses_the_answers_that_it_saved(spark, tmp_path):
     batches = table_of(spark, LABEL_BATCHES, (1, None, [("abs", "x")]), (2, None, [("abs", "y")]))
     (tmp_path / "2.json").write_text('{"reply_id": 201, "cut sh')
