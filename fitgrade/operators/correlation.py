@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fitgrade.functions.cohorts import is_rated, year_bin
 from fitgrade.functions.stats import correlation_from_sums, pearson, slope
 from fitgrade.profiles import VEHICLES, Profile
+from fitgrade.sizing import fits_broadcast, partitions_for
 
 _VARIANTS = ("full", "rule_only")
 
@@ -108,14 +109,21 @@ def after_equipment_changes(vehicles: DataFrame, levels: DataFrame, profile: Pro
 
     A step compares the means of one line's rated vehicles in two consecutive years, over those that have a
     level for the feature. Vehicles are averaged first, so a window holds one row per year however big the line.
+    There are nearly as many of those means as cells, so every shuffle gets tasks in proportion to the tables.
     """
     line, year = [profile.make, profile.model], F.col(profile.year)
     rated = vehicles.where(is_rated(profile)).dropna(subset=[*line, profile.year])
+    rated = rated.select("vehicle_id", *line, year, profile.outcome)
+    cells = levels.where(F.col("level").isNotNull()).select("vehicle_id", "feature", "level")
+    n_tasks = partitions_for(cells, rated)
+    if not fits_broadcast(rated):
+        cells, rated = (side.repartition(n_tasks, "vehicle_id") for side in (cells, rated))
     yearly = (
-        levels.where(F.col("level").isNotNull())
-        .join(rated, "vehicle_id")
+        cells.join(rated, "vehicle_id")
+        .repartition(n_tasks, *line, "feature", year)
         .groupBy(*line, "feature", year)
         .agg(F.avg("level").alias("level"), F.avg(profile.outcome).alias("stars"))
+        .repartition(n_tasks, *line, "feature")
     )
 
     def change(value: Column) -> Column:

@@ -1,15 +1,17 @@
 """Numbering, skewed joins and connected components, spread over many partitions."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from fitgrade.operators.components import connected_components
+from fitgrade.operators.correlation import after_equipment_changes
 from fitgrade.operators.joins import lookup_join, prefilter, semi_join, within_ranges
 from fitgrade.operators.numbering import number_rows
 from fitgrade.operators.pairs import uncached
-from fitgrade.sizing import fits_broadcast, on_all_cores
+from fitgrade.sizing import fits_broadcast, on_all_cores, partitions_for, shuffle_partitions
 from fitgrade.sources.tables import small_frame
 from tests.helpers import assert_rows, rows_of, session_settings
 
@@ -50,6 +52,36 @@ def test_only_a_modest_table_is_shared_out_before_parsing(spark):
     assert on_all_cores(modest).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
 
 
+def upgrades_of(spark, n_vehicles):
+    """Lines of two vehicles a year, whose level goes 0, 1, 0 and whose rating goes 1, 2, 5."""
+    ids = spark.range(n_vehicles).selectExpr("id AS vehicle_id", "id DIV 6 AS line", "id % 3 AS age")
+    line = ["STRING(line % 7) AS make", "STRING(line DIV 7) AS model"]
+    vehicles = ids.selectExpr("vehicle_id", *line, "2011 + age AS model_yr", "1D + age * age AS overall_stars")
+    levels = ids.selectExpr("vehicle_id", "IF(line % 2 = 0, 'abs', 'adl') AS feature", "age % 2 AS level")
+    return after_equipment_changes(vehicles, levels)
+
+
+def test_every_large_shuffle_of_the_upgrades_gets_more_tasks_for_more_vehicles(spark, capsys):
+    def n_tasks(n_vehicles):
+        upgrades_of(spark, n_vehicles).explain()
+        found = re.findall(r"Exchange hashpartitioning\(.*(?:vehicle_id|model)#.*, (\d+)\)", capsys.readouterr().out)
+        return min(map(int, found))
+
+    assert n_tasks(10**10) == pytest.approx(10 * n_tasks(10**9), rel=0.01)
+
+
+@pytest.mark.parametrize("chosen", [{}, NO_BROADCAST])
+def test_upgrades_are_the_same_with_either_join(spark, chosen):
+    steps = [("raised", 50, 1.0), ("lowered", 50, 3.0)]
+    with session_settings(spark, chosen):
+        assert_rows(upgrades_of(spark, 600), [(feature, *step) for feature in ("abs", "adl") for step in steps])
+
+
+def test_a_source_of_unknown_size_gets_the_partitions_of_the_session(spark):
+    unknown = spark.createDataFrame(spark.sparkContext.parallelize([(1,)]), "id bigint")
+    assert partitions_for(spark.range(10), unknown) == shuffle_partitions(spark)
+
+
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_key_is_spread_without_changing_the_result(spark, how):
     rows = spark.range(6000).selectExpr("CASE WHEN id % 2 = 0 THEN 0 WHEN id > 9 THEN id END AS key", "id")
