Shuffle a CSV delivery as lines, not wide rows, in clean_and_load

Symptom: clean_and_load shuffled more than ten times the size of the delivery that it read.
Evidence: On the large input, dropping copies (60 MB) and numbering (58 MB) each moved all 68 columns, at eight bytes a column even when null.
Fix: The typed values go through both shuffles as one lossless CSV line and are split afterwards; copies are still compared exactly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 862 -> 541 s, shuffle 1.57 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.87 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 143 -> 113 MB; at 6 GB of input CPU 2471 -> 1851 s, shuffle 9.43 -> 5.89 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 5.24 GB, longest task 69 -> 56 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 774 -> 524 s, shuffle 1.57 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.87 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 143 -> 113 MB.

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from fitgrade.functions.lines import from_line, to_line
 from fitgrade.functions.stats import total
 from fitgrade.functions.text import fingerprint
 from fitgrade.operators.cleaning import (
@@ -143,11 +144,17 @@ def append_numbered(store: Store, kept: DataFrame, delivery_id: str, profile: Pr
 
 
 def read_distinct(store: Store, source: str | DataFrame, profile: Profile = VEHICLES) -> Delivery:
-    """The numbered, distinct rows of a CSV delivery with their ``fingerprint``, and its rejected records."""
+    """The numbered, distinct rows of a CSV delivery with their ``fingerprint``, and its rejected records.
+
+    Dropping copies and numbering each shuffle the whole delivery, so its typed values go through both as one line.
+    """
     parsed = read_delivery(store.spark, source, profile).rows
     require_columns(parsed.columns, profile)
-    rows = number_records(drop_copies(parsed, "record_no")).rows
-    return Delivery(rows.withColumn("fingerprint", fingerprint(parsed.drop("record_no", "rejection").columns)))
+    values = parsed.drop("record_no", "rejection").schema
+    lines = parsed.select("record_no", to_line(values).alias("line"), "rejection")
+    kept = number_records(drop_copies(lines, "record_no")).rows.withColumn("typed", from_line(F.col("line"), values))
+    rows = kept.select("vehicle_id", "typed.*", "rejection", "record_no", "n_copies")
+    return Delivery(rows.withColumn("fingerprint", fingerprint(values.names)))
 
 
 def number_records(distinct: DataFrame) -> Delivery:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -138,3 +139,21 @@ def session_settings(spark: SparkSession, values: dict[str, object]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def counting_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, the ``rows_read``, ``rows_shuffled`` and ``bytes_shuffled`` of the jobs in it."""
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work["rows_read"] += stage.inputRecords()
+        work["rows_shuffled"] += stage.shuffleWriteRecords()
+        work["bytes_shuffled"] += stage.shuffleWriteBytes()

@@ -1,16 +1,28 @@
 """Loading and appending deliveries. The records, damaged ones included, are made up for these tests."""
 
 from dataclasses import replace
+from itertools import product
 
 import pytest
 
 from fitgrade import VEHICLES
+from fitgrade.functions.text import fingerprint
+from fitgrade.operators.cleaning import drop_copies
 from fitgrade.plans.cache import import_labels
-from fitgrade.plans.load import LoadReport, append_csv, append_rows, load_csv, load_rows
+from fitgrade.plans.load import LoadReport, append_csv, append_rows, load_csv, load_rows, number_records, read_distinct
 from fitgrade.plans.score import build_scores, current_scores
-from fitgrade.sources.csv_delivery import DeliveryError
-from fitgrade.sources.tables import EQUIPMENT, LABEL_FILES, REJECTED_RECORDS, SCORE_TABLE, VEHICLE_TABLE, small_frame
-from tests.helpers import assert_rows, stopping_at, table_of
+from fitgrade.sources.csv_delivery import DeliveryError, read_delivery
+from fitgrade.sources.tables import (
+    CSV_RECORDS,
+    EQUIPMENT,
+    LABEL_FILES,
+    REJECTED_RECORDS,
+    SCORE_TABLE,
+    VEHICLE_TABLE,
+    read_table,
+    small_frame,
+)
+from tests.helpers import assert_rows, counting_work, stopping_at, table_of
 
 HEADER = "MAKE,CURB_WEIGHT,DRIVE_TRAIN,BODY_FRAME,NUM_OF_SEATING,ABS,Wheel.Base\n"
 COLUMNS = "row_no bigint, curb_weight double, drive_train string, body_frame string, num_of_seating string, abs string"
@@ -55,6 +67,42 @@ def test_csv_files_become_vehicles_and_equipment(store, tmp_path):
     assert store.read(REJECTED_RECORDS).isEmpty()
 
 
+def distinct_by_columns(spark, records):
+    """The numbered, distinct rows, found by shuffling and comparing every column."""
+    parsed = read_delivery(spark, records).rows
+    rows = number_records(drop_copies(parsed, "record_no")).rows
+    return rows.withColumn("fingerprint", fingerprint(parsed.drop("record_no", "rejection").columns))
+
+
+def test_a_delivery_is_shuffled_in_far_less_room_than_its_columns_take(spark, store, medium_data):
+    records = read_table(spark, medium_data, CSV_RECORDS)
+    with counting_work(spark) as by_columns:
+        distinct_by_columns(spark, records)
+    with counting_work(spark) as work:
+        read_distinct(store, records)
+    assert 0 < work["bytes_shuffled"] < 0.6 * by_columns["bytes_shuffled"]
+
+
+def test_awkward_values_are_told_apart_and_kept_as_by_their_columns(spark, store):
+    marks = ["", "a", " ", ",", '"', "\\", "\n", "\r", "\t", "\0", "#", "\ufeff", "\uffff", "😀"]
+    texts = sorted({"".join(three) for three in product(marks, repeat=3)})
+    fields = [*texts, *('"' + text.replace('"', '""') + '"' for text in texts), "N/A", "null", "x" * 100_000]
+    numbers = ["0", "-0", "-0.0", "1e999", "-1e999", "5e-324", "0.1", "0.10000000000000002", "4", "4.0", "heavy"]
+    lines = [
+        "_corrupt_record,curb_weight,drive_train,body_frame,num_of_seating,model_yr,line,typed",
+        *(layout.format(field) for layout in ("{},1", ",,{}", ",,,{}", ",,,,,,,{}") for field in fields),
+        *(f"A,{number}" for number in numbers),
+        *(f"A,,,,,{year}" for year in ("2011", "2011.0", 2**63 - 1, -(2**63))),
+        None,
+    ]
+    rows = [(number, "a.csv", line) for number, line in enumerate(lines)]
+    repeats = [*rows[-20:], *((len(rows) + number, "b.csv", line) for number, _, line in rows[::7])]
+    records = table_of(spark, CSV_RECORDS, *rows, *repeats, (None, "a.csv", "no number"))
+    actual, expected = read_distinct(store, records).rows, distinct_by_columns(spark, records)
+    assert actual.dtypes == expected.dtypes
+    assert sorted(map(repr, actual.collect())) == sorted(map(repr, expected.collect()))
+
+
 def test_a_missing_column_stops_the_load(store, tmp_path):
     with pytest.raises(DeliveryError, match="body_frame"):
         load_csv(store, folder_with(tmp_path, a="curb_weight,drive_train,num_of_seating\n1,a,2\n"))
