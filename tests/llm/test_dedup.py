@@ -102,6 +102,19 @@ def test_windows_of_other_lengths(spark, window, period):
     assert_same_words_removed(spark, texts, window=window, period=period)
 
 
+@pytest.mark.parametrize("batch_rows", [3, 10_000])
+def test_the_earliest_of_many_near_copies_is_spared_however_they_are_batched(spark, batch_rows):
+    words = prose(0, 200).split()
+    edited = [" ".join([*words[n % 30 : 3 * n], f"edit{n}", *words[3 * n + 1 : 200 - n]]) for n in range(50, 0, -1)]
+    texts = [*ODD_TEXTS, *edited, *edited[:5], " ".join(words * 2)]
+    rows = [*enumerate(texts[:-1]), (None, texts[-1])]
+    expected = {doc_id: kept for (doc_id, _), kept in zip(rows, brute_force.kept_words(texts, 20), strict=True)}
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        result = substring_dedup.remove_repeated_windows(frame(spark, rows[::-1] + rows[::4])).collect()
+    assert len(result) == len(rows + rows[::4])
+    assert all(brute_force.words_of(row.text) == expected[row.doc_id] for row in result)
+
+
 def test_cut_text_keeps_its_white_space(spark):
     texts = ["a b c", " x\n\ny a\tb  c\nz ", "p\na b c\n", "a b c"]
     result = substring_dedup.remove_repeated_windows(frame(spark, enumerate(texts)), window=3)

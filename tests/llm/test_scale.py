@@ -10,8 +10,8 @@ from fitgrade.llm.documents import keyed_texts
 from fitgrade.llm.execution import save_step
 from fitgrade.llm.repeats import repeated_spans
 from fitgrade.sources.scratch import shared_folder
-from tests.helpers import session_settings
-from tests.llm.brute_force import frame
+from tests.helpers import counting_work, session_settings
+from tests.llm.brute_force import frame, prose
 
 
 def test_a_phrase_that_is_everywhere_is_spread_over_the_tasks(spark):
@@ -23,6 +23,15 @@ def test_a_phrase_that_is_everywhere_is_spread_over_the_tasks(spark):
     assert sum(loads) == 2999 and max(loads) < 600
 
 
+def test_the_windows_of_near_copies_are_not_shuffled_once_for_each(spark):
+    texts = [f"{prose(-number - 1, 13)} {prose(number % 10, 500)}" for number in range(100)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        with counting_work(spark) as work:
+            rows = substring_dedup.remove_repeated_windows(frame(spark, enumerate(texts))).collect()
+    assert sum(row.n_removed >= 500 for row in rows) == 90
+    assert work["rows_shuffled"] < 0.55 * sum(row.n_words for row in rows)
+
+
 def test_near_copies_give_links_in_proportion_to_their_number_not_their_pairs(spark):
     values = [1 << a | 1 << b for a in range(23, 63) for b in range(23, a + 1)]
     links = simhash.fingerprint_links(frame(spark, zip(values), "fingerprint long"), 3, 1, 16_384)
