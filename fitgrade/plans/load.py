@@ -10,6 +10,7 @@ import json
 import logging
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -195,10 +196,14 @@ def next_vehicle_id(store: Store) -> int:
             noted = json.loads(files.read_note(store.spark, path))
     if noted["versions"] == _versions(store):
         return noted["next_id"]
-    stored = [store.read(table) for table in (VEHICLE_TABLE, EQUIPMENT) if store.has(table)]
-    largest = concurrently(store.spark, *(rows.agg(F.max("vehicle_id")).first for rows in stored))
-    above = [vehicle_id + 1 for (vehicle_id,) in largest if vehicle_id is not None]
-    return max(above + [noted["next_id"]] if noted["versions"] else above, default=0)
+    used = [noted["next_id"] - 1] if noted["versions"] else []
+    stored = filter(store.has, (VEHICLE_TABLE, EQUIPMENT))
+    for rows in concurrently(store.spark, *(partial(store.read, table) for table in stored)):
+        # Equipment seldom has an id above all vehicles, so its scan can skip nearly every row group.
+        larger = rows.where(F.col("vehicle_id") > max(used)) if used else rows
+        if (largest := larger.agg(F.max("vehicle_id")).first()[0]) is not None:
+            used.append(largest)
+    return max(used, default=-1) + 1
 
 
 def note_next_vehicle_id(store: Store, next_id: int) -> None:

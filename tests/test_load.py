@@ -9,7 +9,17 @@ from fitgrade import VEHICLES
 from fitgrade.functions.text import fingerprint
 from fitgrade.operators.cleaning import drop_copies
 from fitgrade.plans.cache import import_labels
-from fitgrade.plans.load import LoadReport, append_csv, append_rows, load_csv, load_rows, number_records, read_distinct
+from fitgrade.plans.load import (
+    LoadReport,
+    append_csv,
+    append_rows,
+    load_csv,
+    load_rows,
+    next_vehicle_id,
+    note_next_vehicle_id,
+    number_records,
+    read_distinct,
+)
 from fitgrade.plans.score import build_scores, current_scores
 from fitgrade.sources.csv_delivery import DeliveryError, read_delivery
 from fitgrade.sources.tables import (
@@ -152,6 +162,26 @@ def test_a_delivery_is_appended_once_above_all_stored_ids(spark, store):
     assert_rows(store.read(VEHICLE_TABLE).select("source_row_no", "drive_train"), [(0, "AWD"), (10, "AWD")])
 
 
+def test_the_next_id_is_found_without_reading_the_equipment_of_known_vehicles(spark, store):
+    store.replace(VEHICLE_TABLE, spark.range(100).toDF("vehicle_id"))
+    store.replace(EQUIPMENT, spark.range(5000).selectExpr("id % 100 AS vehicle_id", "STRING(id) AS feature"))
+    with counting_work(spark) as work:
+        assert next_vehicle_id(store) == 100
+    assert work["rows_read"] == 100
+
+
+@pytest.mark.parametrize(
+    ("noted", "vehicle_ids", "equipment_ids", "expected"),
+    [(None, [], [], 0), (None, [None], [3, 3, None], 4), (None, [-9], [-5], -4), (9, [3], [8], 9), (9, [9, 9], [], 10)],
+)
+def test_the_next_id_follows_odd_and_withdrawn_ones(spark, store, noted, vehicle_ids, equipment_ids, expected):
+    if noted:
+        note_next_vehicle_id(store, noted)
+    store.replace(VEHICLE_TABLE, small_frame(spark, zip(vehicle_ids), "vehicle_id bigint"))
+    store.replace(EQUIPMENT, table_of(spark, EQUIPMENT, *zip(equipment_ids)))
+    assert next_vehicle_id(store) == expected
+
+
 def test_a_stopped_append_is_finished_even_after_another_delivery(spark, store):
     with stopping_at(EQUIPMENT):
         append_rows(store, delivery(spark, "a", "b"), "row_no")
