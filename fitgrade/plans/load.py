@@ -32,6 +32,7 @@ from fitgrade.profiles import VEHICLES, Profile
 from fitgrade.session import concurrently
 from fitgrade.sources import files
 from fitgrade.sources.csv_delivery import OTHER_HEADER, Delivery, DeliveryError, read_delivery
+from fitgrade.sources.scratch import materialize
 from fitgrade.sources.store import Store
 from fitgrade.sources.tables import (
     APPLIED_CHANGES,
@@ -106,7 +107,11 @@ def append_rows(
     """
     require_columns(rows.columns, profile)
     kept = _number_distinct(rows, position)
-    return append_numbered(store, kept, delivery_id or content_tag(kept), profile)
+    if delivery_id:
+        return append_numbered(store, kept, delivery_id, profile)
+    # The tag and the store both need the digests, which take a pass over every column.
+    digests = materialize(kept.select("vehicle_id", "fingerprint"), "digests")
+    return append_numbered(store, kept, content_tag(digests), profile, digests)
 
 
 def append_csv(store: Store, source: str | DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
@@ -119,26 +124,32 @@ def append_csv(store: Store, source: str | DataFrame, delivery_id: str, profile:
     return append_numbered(store, delivery.accepted.drop("record_no"), delivery_id, profile)
 
 
-def append_numbered(store: Store, kept: DataFrame, delivery_id: str, profile: Profile = VEHICLES) -> AppendReport:
+def append_numbered(
+    store: Store, kept: DataFrame, delivery_id: str, profile: Profile = VEHICLES, digests: DataFrame | None = None
+) -> AppendReport:
     """Repair and add distinct rows whose ``vehicle_id`` counts from 0, moving their ids above all stored ones.
 
     The vehicles go in first and so claim their ids, and their digests last. If the job stops in between, the next
     call finds those ids and adds only what is missing, even after other deliveries. Scores go in before their
     equipment, so that a rebuild of the scores in between cannot lead to any being added twice.
+
+    ``digests`` holds the rows' ``vehicle_id`` and ``fingerprint``, if the caller has already saved those.
     """
     if store.has_tag(SEEN_RECORDS, delivery_id):
         return AppendReport(delivery_id, 0, 0)
     first_id = free_id = next_vehicle_id(store)
     if store.has_tag(VEHICLE_TABLE, delivery_id):
         first_id = store.appended(VEHICLE_TABLE, delivery_id).agg(F.min("vehicle_id")).first()[0] or 0
-    rows = kept.withColumn("vehicle_id", F.col("vehicle_id") + first_id)
+    moved_id = F.col("vehicle_id") + first_id
+    rows = kept.withColumn("vehicle_id", moved_id)
+    seen = (kept if digests is None else digests).select(moved_id.alias("vehicle_id"), "fingerprint")
     cells = equipment_cells(rows, "vehicle_id", profile)
     vehicles = store.append(VEHICLE_TABLE, _vehicle_rows(rows, profile), delivery_id)
     if not store.has_tag(EQUIPMENT, delivery_id):
         add_scores(store, cells, delivery_id, profile)
     equipment = store.append(EQUIPMENT, cells, delivery_id)
     note_next_vehicle_id(store, free_id + vehicles.n_rows)
-    store.append(SEEN_RECORDS, rows.select("vehicle_id", "fingerprint"), delivery_id)
+    store.append(SEEN_RECORDS, seen, delivery_id)
     report = AppendReport(delivery_id, vehicles.n_rows, equipment.n_rows)
     log.info("%s", report)
     return report

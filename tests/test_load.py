@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from itertools import product
+from unittest import mock
 
 import pytest
 
@@ -28,6 +29,7 @@ from fitgrade.sources.tables import (
     LABEL_FILES,
     REJECTED_RECORDS,
     SCORE_TABLE,
+    SEEN_RECORDS,
     VEHICLE_TABLE,
     read_table,
     small_frame,
@@ -162,6 +164,18 @@ def test_a_delivery_is_appended_once_above_all_stored_ids(spark, store):
     assert_rows(store.read(VEHICLE_TABLE).select("source_row_no", "drive_train"), [(0, "AWD"), (10, "AWD")])
 
 
+def test_the_digests_that_name_a_delivery_are_stored_without_hashing_it_again(spark, store, capsys):
+    rows = delivery(spark, "a", None, "", "a", None)
+    append_rows(store, rows, "row_no", "named")
+    with mock.patch.object(store, "append", wraps=store.append) as append:
+        tag = append_rows(store, rows, "row_no").delivery_id
+    next(call.args[1] for call in append.call_args_list if call.args[0] == SEEN_RECORDS).explain()
+    assert "sha2" not in capsys.readouterr().out
+    named = store.appended(SEEN_RECORDS, "named").collect()
+    assert_rows(store.appended(SEEN_RECORDS, tag), [(vehicle_id + 3, digest) for vehicle_id, digest in named])
+    assert append_rows(store, delivery(spark), "row_no").vehicles == 0
+
+
 def test_the_next_id_is_found_without_reading_the_equipment_of_known_vehicles(spark, store):
     store.replace(VEHICLE_TABLE, spark.range(100).toDF("vehicle_id"))
     store.replace(EQUIPMENT, spark.range(5000).selectExpr("id % 100 AS vehicle_id", "STRING(id) AS feature"))
